@@ -1,0 +1,267 @@
+"""Audits of the source tables: structure, implausible values, and money that does not add up."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.missing import all_null, any_null, nan_as_null
+from orderloom.functions.numbers import total_money
+from orderloom.functions.text import clean_text, quoted
+from orderloom.functions.times import hours_between
+from orderloom.operators import constraints, profiling, sketches, summaries
+from orderloom.operators.reshape import long_form, numeric_values, union_all
+from orderloom.operators.staging import conform
+from orderloom.quality.repair import MAX_WEIGHT_G
+from orderloom.tables import (
+    APPROVAL,
+    BOX,
+    DELAYS,
+    DELIVERY,
+    HANDOVER,
+    ITEMS,
+    LISTING,
+    MILESTONES,
+    MONEY_TOTAL,
+    ORDERS,
+    PAYMENTS,
+    PRODUCT_NUMBERS,
+    PRODUCTS,
+    PURCHASE,
+    SOURCES,
+    TEXT,
+    Frames,
+    Table,
+)
+
+# Above these limits a value deserves a second look.
+MAX_PAYMENT = 5000
+MAX_PRICE = 5000
+MAX_FREIGHT = 300
+MAX_APPROVAL_HOURS = 1000
+
+# How far a cancelled order got, by the number of milestones it reached without skipping one.
+CANCELLATION_STAGES = ("before_approval", "approved", "with_carrier", "delivered")
+
+
+def _for_each_source(sources: Frames, audit: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
+    return union_all(
+        audit(sources[table.name], table).select(F.lit(table.name).alias("table_name"), "*")
+        for table in SOURCES
+    )
+
+
+def null_profiles(sources: Frames) -> DataFrame:
+    return _for_each_source(sources, lambda rows, table: profiling.null_profile(rows, table.key))
+
+
+def distinct_text_estimates(sources: Frames) -> DataFrame:
+    def audit(rows: DataFrame, table: Table) -> DataFrame:
+        text = [field.name for field in table.schema if field.dataType == TEXT]
+        return sketches.distinct_estimates(rows, text)
+
+    return _for_each_source(sources, audit)
+
+
+def repeated_row_counts(sources: Frames) -> DataFrame:
+    """Per table, its rows and how many of them are further copies of another."""
+
+    def audit(rows: DataFrame, _: Table) -> DataFrame:
+        groups = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+        total = F.zeroifnull(F.sum("_copies"))
+        return groups.agg(total.alias("row_count"), (total - F.count("*")).alias("repeated_rows"))
+
+    return _for_each_source(sources, audit)
+
+
+def primary_key_violations(sources: Frames) -> DataFrame:
+    """The key values that are null or repeated once their text is trimmed."""
+
+    def audit(rows: DataFrame, table: Table) -> DataFrame:
+        number = F.col(table.key[1]) if len(table.key) > 1 else F.lit(None).cast("bigint")
+        keys = rows.withColumn("key_id", clean_text(table.key[0]))
+        broken = constraints.broken_keys(keys, ["key_id", *table.key[1:]])
+        return broken.select("key_id", number.alias("key_no"), "row_count", "problem")
+
+    return _for_each_source(sources, audit)
+
+
+def foreign_key_violations(sources: Frames) -> DataFrame:
+    """The foreign-key values, exactly as stored, that have no parent row."""
+    return union_all(
+        constraints.orphans(sources[table.name], sources[parent], column).select(
+            F.lit(table.name).alias("child_table"),
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("missing_value"),
+            "row_count",
+        )
+        for table in SOURCES
+        for column, parent in table.parents.items()
+    )
+
+
+def suspect_values(sources: Frames) -> DataFrame:
+    """One row per plausibility rule and record that meets it, from one scan of each table."""
+    payment, price, freight = F.col("payment_value"), F.col("price"), F.col("freight_value")
+    weight, wait = F.col("product_weight_g"), hours_between(PURCHASE, APPROVAL)
+    rules = {
+        PAYMENTS.name: [("high_payment", payment, payment > MAX_PAYMENT)],
+        ITEMS.name: [
+            ("high_price", price, price > MAX_PRICE),
+            ("zero_freight", freight, freight == 0),
+            ("high_freight", freight, freight > MAX_FREIGHT),
+        ],
+        PRODUCTS.name: [("heavy_product", weight, (weight > MAX_WEIGHT_G) & ~F.isnan(weight))],
+        ORDERS.name: [("slow_approval", wait, wait > MAX_APPROVAL_HOURS)],
+    }
+
+    def findings(table: Table) -> DataFrame:
+        number = F.col(table.key[1]) if len(table.key) > 1 else F.lit(None).cast("bigint")
+        any_met, observed = F.lit(False), {}
+        for name, value, met in rules[table.name]:
+            any_met |= met
+            observed[name] = F.when(met, value.cast("double"))
+        records = sources[table.name].where(any_met)
+        records = records.withColumns({"record_id": F.col(table.key[0]), "record_no": number})
+        return long_form(records, observed, ids=["record_id", "record_no"])
+
+    found = union_all(findings(table) for table in SOURCES if table.name in rules)
+    return found.selectExpr(
+        "measure AS rule_name", "record_id", "record_no", "value AS observed"
+    ).distinct()
+
+
+def items_of_suspect_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales of products that are too heavy or lack their box or their listing."""
+    reason = (
+        F.when(F.col("product_weight_g") > MAX_WEIGHT_G, "heavy")
+        .when(any_null(BOX), "no_box")
+        .when(all_null(LISTING), "no_listing")
+    )
+    suspects = nan_as_null(products).select("product_id", reason.alias("reason")).dropna()
+    sold = items.join(suspects, "product_id")
+    return sold.select(*ITEMS.columns, "reason").drop("shipping_limit_date").distinct()
+
+
+def money_entries(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Items as amounts ``due`` and payments as amounts ``paid``, in one batch or stream."""
+    due = F.zeroifnull("price") + F.zeroifnull("freight_value")
+    charges = items.select("order_id", F.col("order_item_id").alias("entry_no"), due.alias("due"))
+    receipts = payments.select(
+        "order_id",
+        F.col("payment_sequential").alias("entry_no"),
+        F.zeroifnull("payment_value").alias("paid"),
+    )
+    return charges.unionByName(receipts, allowMissingColumns=True)
+
+
+def order_balances(entries: DataFrame) -> DataFrame:
+    """Per order, what is due, what was paid and their difference; a side without rows is null."""
+    totals = entries.groupBy("order_id").agg(
+        total_money("due").alias("amount_due"), total_money("paid").alias("amount_paid")
+    )
+    difference = F.zeroifnull("amount_paid") - F.zeroifnull("amount_due")
+    return totals.withColumn("difference", difference.cast(MONEY_TOTAL))
+
+
+def reconcile_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The balance of every order with a verdict. Repeated rows count once."""
+    verdict = (
+        F.when(F.isnull("amount_due"), "no_items")
+        .when(F.isnull("amount_paid"), "no_payments")
+        .when(F.col("difference") > 0, "overpaid")
+        .when(F.col("difference") < 0, "underpaid")
+        .otherwise("matched")
+    )
+    return order_balances(money_entries(items, payments).distinct()).withColumn("verdict", verdict)
+
+
+def staging_losses(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Item rows and their value by what staging does to them or to their order."""
+    whole_orders = (
+        conform(orders, ORDERS)
+        .groupBy("order_id")
+        .agg(F.bool_or(~any_null(ORDERS.columns)).alias("order_whole"))
+    )
+    value = F.zeroifnull("price") + F.zeroifnull("freight_value")
+    surplus = F.col("count") - 1
+    # Summing per order first leaves at most two rows of any order to join.
+    per_order = (
+        conform(items, ITEMS)
+        .groupBy(*ITEMS.columns)
+        .count()
+        .groupBy("order_id", any_null(ITEMS.columns).alias("incomplete"))
+        .agg(
+            F.count("*").alias("first_rows"),
+            total_money(value).alias("first_value"),
+            F.sum(surplus).alias("surplus_rows"),
+            total_money(value * surplus).alias("surplus_value"),
+        )
+    )
+
+    def share(copies: str, fate: Column) -> Column:
+        return F.struct(
+            F.when(F.col("incomplete"), "item_incomplete").otherwise(fate).alias("fate"),
+            F.col(f"{copies}_rows").alias("rows"),
+            F.col(f"{copies}_value").alias("value"),
+        )
+
+    by_order = (
+        F.when(F.isnull("order_whole"), "order_unknown")
+        .when(F.col("order_whole"), "complete")
+        .otherwise("order_incomplete")
+    )
+    return (
+        per_order.join(whole_orders, "order_id", "left")
+        .select(F.inline(F.array(share("first", by_order), share("surplus", F.lit("item_repeated")))))
+        .where("rows > 0")
+        .groupBy("fate")
+        .agg(F.sum("rows").alias("row_count"), total_money("value").alias("item_value"))
+    )
+
+
+def sequence_violations(orders: DataFrame) -> DataFrame:
+    """The milestones that precede the one before them, with the gap in negative hours."""
+    gaps = {
+        "carrier_before_approval": hours_between(APPROVAL, HANDOVER),
+        "delivery_before_carrier": hours_between(HANDOVER, DELIVERY),
+    }
+    backwards = orders.where(f"{HANDOVER} < {APPROVAL} OR {DELIVERY} < {HANDOVER}")
+    return (
+        long_form(backwards, gaps, ids=["order_id", "order_status"])
+        .where("value < 0")
+        .selectExpr("order_id", "measure AS violation", "order_status", "value AS delay_hours")
+    )
+
+
+def cancellation_stages(orders: DataFrame) -> DataFrame:
+    """How far each cancelled order got, and how many got as far."""
+    reached = F.array(*map(F.isnotnull, MILESTONES))
+    matches = (
+        F.when(reached == F.lit([step < count for step in range(len(MILESTONES))]), stage)
+        for count, stage in enumerate(CANCELLATION_STAGES)
+    )
+    cancelled = orders.where(F.col("order_status") == "canceled").select(
+        "order_id", F.coalesce(*matches, F.lit("other")).alias("stage")
+    )
+    totals = cancelled.groupBy("stage").agg(F.count("*").alias("stage_orders"))
+    return cancelled.join(F.broadcast(totals), "stage").select("order_id", "stage", "stage_orders")
+
+
+def delay_hours(orders: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """The three delays of each order in long form, as signed hours."""
+    return long_form(orders, {name: hours_between(*span) for name, span in DELAYS.items()}, ids)
+
+
+def source_boxplots(sources: Frames) -> DataFrame:
+    """Box plots of the amounts, the product numbers and the order delays."""
+    columns = {
+        PAYMENTS.name: ("payment_value",),
+        ITEMS.name: ("price", "freight_value"),
+        PRODUCTS.name: PRODUCT_NUMBERS,
+    }
+    stored = [numeric_values(sources[table], names) for table, names in columns.items()]
+    measures = [name for names in (*columns.values(), DELAYS) for name in names]
+    return summaries.boxplots(union_all([*stored, delay_hours(sources[ORDERS.name])]), measures)

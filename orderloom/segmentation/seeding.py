@@ -1,0 +1,76 @@
+"""Starting centres for k-means.
+
+A poor start costs many passes over the table and can end in a poor optimum. So the restarts
+that guard against it run on a coreset: a weighted sample of fixed size that favours distant
+points (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.vectors import squared_length
+from orderloom.operators.sampling import lot
+from orderloom.tables import SCALED_FEATURES
+from orderloom.workspace import to_matrix
+
+CORESET_SIZE = 8192
+RESTARTS = 12
+_MAX_STEPS = 100
+
+
+def starting_centres(
+    points: DataFrame, key: str, total: int, k: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` centres for ``total`` points, and how many sampled points back each one."""
+    sample = _coreset(points, key, total, seed)
+    coordinates, weights = sample[:, 1:], sample[:, 0]
+    random = np.random.default_rng(seed)
+    attempts = (
+        _settle(coordinates, weights, _spread_out(coordinates, weights, k, random))
+        for _ in range(RESTARTS)
+    )
+    _, centres, members = min(attempts, key=lambda attempt: attempt[0])
+    largest_first = np.lexsort((*centres.round(6).T, -members))
+    return centres[largest_first], members[largest_first]
+
+
+def _coreset(points: DataFrame, key: str, total: int, seed: int) -> np.ndarray:
+    """Rows of weight and coordinates. Standardised points lie around the origin."""
+    importance = 0.5 + 0.5 * squared_length(SCALED_FEATURES) / len(SCALED_FEATURES)
+    chance = F.least(importance * (CORESET_SIZE / total), F.lit(1.0))
+    drawn = points.withColumns({"chance": chance, "lot": lot(key, seed)}).where("lot < chance")
+    bounded = drawn.orderBy("lot").limit(2 * CORESET_SIZE)
+    return to_matrix(bounded.selectExpr("1 / chance", *SCALED_FEATURES))
+
+
+def _spread_out(
+    coordinates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """k-means++: draw each centre in proportion to its squared distance from the earlier ones."""
+    centres, gaps, appeal = [], np.inf, weights
+    while len(centres) < k and appeal.sum() > 0:
+        centres.append(coordinates[random.choice(len(appeal), p=appeal / appeal.sum())])
+        gaps = np.minimum(gaps, ((coordinates - centres[-1]) ** 2).sum(axis=1))
+        appeal = weights * gaps
+    return np.array(centres)
+
+
+def _settle(
+    coordinates: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Move centres to their weighted means until nothing changes: cost, centres and members."""
+    labels = None
+    for _ in range(_MAX_STEPS):
+        scores = (centres * centres).sum(axis=1) - 2 * (coordinates @ centres.T)
+        previous, labels = labels, scores.argmin(axis=1)
+        if np.array_equal(previous, labels):
+            break
+        shares = (labels == np.arange(len(centres))[:, None]) * weights
+        mass = shares.sum(axis=1, keepdims=True)
+        centres = np.divide(shares @ coordinates, mass, out=centres.copy(), where=mass > 0)
+    cost = weights @ ((coordinates - centres[labels]) ** 2).sum(axis=1)
+    # Rounded, so that the last bits of a sum never decide between equally good restarts.
+    return float(f"{cost:.9g}"), centres, np.bincount(labels, minlength=len(centres))
