@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import finite, finite_sql, ratio
-from orderloom.operators.quantiles import exact_quantiles
+from orderloom.operators.quantiles import Distribution
 from orderloom.operators.reshape import numeric_values, per_column, text_values
 
 LIST_FILTERS = ("customer_state", "dominant_payment_type", "favorite_category")
@@ -68,12 +68,16 @@ def select_segment(profiles: DataFrame, wanted: SegmentFilter) -> DataFrame:
     if not wanted.high_value:
         return segment
 
-    spend = numeric_values(segment, ["monetary"])
-    found = exact_quantiles(spend, ["measure"], {"threshold": HIGH_VALUE_QUANTILE}).collect()
+    spend = Distribution(numeric_values(segment, ["monetary"]))
+    found = spend.quantiles({"threshold": HIGH_VALUE_QUANTILE}).collect()
     threshold = F.lit(found[0].threshold if found else None).cast("double")
     return segment.where(F.col("monetary") >= threshold).withColumn("threshold", threshold)
 
 
+def default_segment(profiles: DataFrame) -> DataFrame:
+    return select_segment(profiles, default_filter(profiles))
+
+
 def filter_domains(profiles: DataFrame) -> DataFrame:
     """What the filters offer: the choices of each list and whole-number bounds for each range."""
     preselected = (F.col("column_name") != "favorite_category") | F.col("choice").isin(

@@ -9,39 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import clean_text, strip
+from orderloom.functions.text import empty_as_null, strip
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:
-    """The raw fields of an RFC 4180 line, quotes still on, or null if its quoting is broken."""
+    """The unquoted, trimmed fields of an RFC 4180 line, or null if its quoting is broken."""
     # Possessive quantifiers keep the match linear and off the stack, however long the line is.
     field = rf'("(?:[^"]++|"")*+"|[^"{separator}]*+)[{separator}]'
     closed = F.concat(line, F.lit(separator))
-    return F.when(~line.contains('"'), F.split(line, f"\\{separator}")).when(
-        closed.rlike(rf"^(?:{field})++\z"), F.regexp_extract_all(closed, F.lit(field))
-    )
+    plain = F.transform(F.split(line, f"\\{separator}"), strip)
+    with_quotes = F.transform(F.regexp_extract_all(closed, F.lit(field)), _unquoted)
+    return F.when(~line.contains('"'), plain).when(closed.rlike(rf"^(?:{field})++\z"), with_quotes)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_names(fields: Column) -> Column:
-    """The raw fields of a header as trimmed names."""
-    return F.transform(fields, lambda field: strip(_unquote(field)))
-
-
-def field_value(field: Column) -> Column:
-    """A raw field as a trimmed value; blank is null."""
-    return clean_text(_unquote(field))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return strip(F.when(field.startswith('"'), inner).otherwise(field))
 
 
 def named_field(fields: Column | str, names: Column | str, name: str) -> Column:
-    """The field under the first use of ``name``, or null if ``names`` lacks it."""
-    return F.get(fields, (F.array_position(names, name) - 1).cast("int"))
+    """The field under the first use of ``name``; null if it is empty or ``names`` lacks it."""
+    return empty_as_null(F.get(fields, (F.array_position(names, name) - 1).cast("int")))
 
 
 def json_object(line: Column) -> Column:
@@ -54,5 +44,5 @@ def json_object(line: Column) -> Column:
 
 def json_member(members: Column, name: str) -> Column:
     """The trimmed value of the member whose trimmed name is ``name``; blank is null."""
-    names = F.transform(F.map_keys(members), strip)
-    return clean_text(named_field(F.map_values(members), names, name))
+    names, values = (F.transform(part(members), strip) for part in (F.map_keys, F.map_values))
+    return named_field(values, names, name)

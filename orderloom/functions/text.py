@@ -27,11 +27,26 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """``text`` without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_text(text: Column | str) -> Column:
-    """Stripped ``text``, or null when nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+def empty_as_null(text: Column) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
+def clean_text_sql(name: str) -> str:
+    """SQL for a stripped text column, or null when nothing is left.
+
+    Most values begin and end with visible ASCII. Two byte comparisons spare them the search
+    through all the white space characters.
+    """
+    text = quoted(name)
+    tidy = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return f"if({tidy}, {text}, nullif(btrim({text}, {sql_text(WHITE_SPACE)}), ''))"
+
+
+def clean_text(name: str) -> Column:
+    """A stripped text column, or null when nothing is left."""
+    return F.expr(clean_text_sql(name))

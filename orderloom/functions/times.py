@@ -15,6 +15,7 @@ FEED_TIME = rf"^({_DAY}(?:\z|{_CLOCK})){_ZONE}?\z"
 EXPORT_TIME = rf"^({_DAY}{_CLOCK})Z?\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _MICROS_PER_SECOND = 1_000_000
 
 
@@ -28,29 +29,25 @@ def parse_time(text: Column, spelling: str = ISO_TIME) -> Column:
 
 def instant_in_utc(instant: Column) -> Column:
     """A zoned timestamp as a zone-less UTC time."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-
-
-def _seconds(span: Column) -> Column:
-    return span.cast("decimal(18,6)")
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
 
 
 def _micros(span: Column) -> Column:
-    return (_seconds(span) * _MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", span, F.expr(_MICROSECOND))
 
 
 def micros_between(start: str, end: str) -> Column:
-    return _micros(F.col(end) - F.col(start))
+    return F.expr(f"({end} - {start}) div {_MICROSECOND}")
 
 
 def hours_between(start: str, end: str) -> Column:
     """Signed fractional hours from ``start`` to ``end``."""
-    return _seconds(F.col(end) - F.col(start)).cast("double") / 3600
+    return micros_between(start, end) / (3600 * _MICROS_PER_SECOND)
 
 
 def days_between(start: Column, end: Column) -> Column:
     """Elapsed 24-hour spans, rounded down: one hour early is -1."""
-    return F.floor(_seconds(end - start).cast("double") / 86400)
+    return F.floor(_micros(end - start) / (86400 * _MICROS_PER_SECOND))
 
 
 def is_after(time: str, deadline: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.missing import all_null, any_null
-from orderloom.operators.quantiles import MEDIAN, exact_quantiles
+from orderloom.operators.quantiles import MEDIAN, Distribution
 from orderloom.operators.reshape import numeric_values
 from orderloom.workspace import materialize
 
@@ -20,9 +20,12 @@ from orderloom.workspace import materialize
 def group_medians(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """The exact ``median_<column>`` of each column for every non-null value of ``group``."""
     values = numeric_values(rows.where(F.isnotnull(group)), columns, ids=[group])
-    medians = exact_quantiles(values, [group, "measure"], MEDIAN)
-    wide = medians.groupBy(group).pivot("measure", list(columns)).max("median")
-    return materialize(wide.toDF(group, *(f"median_{name}" for name in columns)))
+    medians = Distribution(values, [group, "measure"]).quantiles(MEDIAN)
+    by_column = (
+        F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}")
+        for name in columns
+    )
+    return materialize(medians.groupBy(group).agg(*by_column))
 
 
 def replace_with_group_median(

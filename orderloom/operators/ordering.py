@@ -12,6 +12,8 @@ from orderloom.workspace import materialize
 
 # monotonically_increasing_id holds the row's position within its partition in these low bits.
 _POSITION_BITS = 33
+# A running total is taken over at most 2^15 rows at a time.
+_WINDOW_BITS = 15
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -33,29 +35,32 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return ranges.select((F.get(firsts, "_range") + F.col("_position")).alias(name), *rows.columns)
 
 
-def running_totals(rows: DataFrame, group: str, order: str, amounts: Sequence[str]) -> DataFrame:
-    """Add ``<amount>_total``, the sum of each amount up to and including the row in its group.
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Add each amount's total up to and including the row, ``<amount>_so_far``, and its total
+    over the whole group, ``<amount>_overall``.
 
-    ``group`` must not be null, and ``order`` must be unique within it. Each group is cut into
-    ranges; one window runs inside a range and another over the subtotals of the ranges.
+    ``keys`` must not be null, and ``order`` must be unique within a group. Each group is cut
+    into ranges; one window runs inside a range and another over the subtotals of the ranges.
     """
     ranges = materialize(
-        rows.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*keys, order)
+        .sortWithinPartitions(*keys, order)
+        .withColumn("_range", F.shiftright(F.monotonically_increasing_id(), _WINDOW_BITS))
     )
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ranges.groupBy(group, "_range").agg(
-        *(F.sum(F.sum(name)).over(before).alias(f"{name}_carried") for name in amounts)
+    group = f"PARTITION BY {', '.join(keys)}"
+    earlier_ranges = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    own_range = f"{group}, _range ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    subtotals = ranges.groupBy(*keys, "_range").agg(
+        *(F.expr(f"sum(sum({x})) OVER ({earlier_ranges}) AS {x}_carried") for x in amounts),
+        *(F.expr(f"sum(sum({x})) OVER ({group}) AS {x}_overall") for x in amounts),
     )
-    within = (
-        Window.partitionBy(group, "_range")
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.join(subtotals, [*keys, "_range"]).selectExpr(
+        *rows.columns,
+        *(f"nvl({x}_carried, 0) + sum({x}) OVER ({own_range}) AS {x}_so_far" for x in amounts),
+        *(f"{x}_overall" for x in amounts),
     )
-    totals = [
-        (F.sum(name).over(within) + F.zeroifnull(f"{name}_carried")).alias(f"{name}_total")
-        for name in amounts
-    ]
-    return ranges.join(carried, [group, "_range"]).select(*rows.columns, *totals)
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:

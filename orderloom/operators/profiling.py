@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from orderloom.functions.missing import nan_as_null
 from orderloom.functions.numbers import percent
-from orderloom.functions.text import WHITE_SPACE, quoted, sql_text
+from orderloom.functions.text import clean_text_sql, quoted
 from orderloom.functions.times import month_label, month_start
 from orderloom.operators.ordering import top_per_group
 from orderloom.operators.reshape import per_column, text_values
@@ -22,11 +22,11 @@ def null_profile(rows: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 
     def aggregates(field: StructField) -> str:
         name = quoted(field.name)
-        blank = f"btrim({name}, {sql_text(WHITE_SPACE)}) = ''" if field.dataType == TEXT else "false"
+        blank = f"{name} IS NOT NULL AND {clean_text_sql(field.name)} IS NULL"
         return f"""
             '{type_group(field.dataType)}' AS type_group, {field.name in required} AS is_required,
             count(*) AS row_count, count_if({name} IS NULL) AS null_count,
-            count_if({blank}) AS blank_count"""
+            count_if({blank if field.dataType == TEXT else False}) AS blank_count"""
 
     counts = per_column(nan_as_null(rows), {each.name: aggregates(each) for each in rows.schema})
     return counts.withColumn("null_pct", percent("null_count", "row_count"))

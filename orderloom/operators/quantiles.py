@@ -1,99 +1,56 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in one task. For a group too large
-for that, a sketch first brackets each quantile between two values, and every further pass
-narrows the bracket about a hundredfold. Clamping the values to the bracket leaves the quantile
-as it was but removes nearly all distinct values, so ``percentile`` can finish exactly. The
-values themselves are scanned, never shuffled.
+One scan reduces the values to a count per distinct value. Spark's ``percentile`` would keep all
+of a group's distinct values in one task, so it finishes the job only when there are few.
+Otherwise the counts get running totals, range by range, and the wanted ranks are picked out.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.workspace import materialize
+from orderloom.operators.ordering import running_totals
+from orderloom.workspace import RowCounter, materialize
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-MAX_DISTINCT_PER_GROUP = 250_000
+MAX_DISTINCT_IN_ONE_TASK = 250_000
 
-_GRID_STEPS = 1000
-# The sketch errs by at most a tenth of a grid step, and brackets keep a whole step in reserve.
-_SKETCH_ACCURACY = 10 * _GRID_STEPS
-_STEPS_PER_BRACKET = 5
 
-
-def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, float],
-    max_distinct: int = MAX_DISTINCT_PER_GROUP,
-) -> DataFrame:
-    """One row per group with a column for each named probability, interpolated linearly.
+class Distribution:
+    """How often each value occurs in each group, stored as ``counts``.
 
     ``values`` holds ``keys`` and a double ``value``, none of them null or NaN.
     """
-    keys = list(keys)
-    values = values.select(*keys, "value")
-    sizes = values.groupBy(keys).agg(
-        F.count("*").alias("n"), F.approx_count_distinct("value", 0.15).alias("distinct")
-    )
-    large = sizes.where(F.col("distinct") > max_distinct)
-    undecided = large.agg(F.max("n")).first()[0]
-    if undecided is None:
-        found = F.percentile("value", list(quantiles.values()))
-        return values.groupBy(keys).agg(*(found[i].alias(name) for i, name in enumerate(quantiles)))
-
-    brackets = materialize(large.select(keys)).withColumns(
-        {f"{name}_low": F.lit(-math.inf) for name in quantiles}
-        | {f"{name}_high": F.lit(math.inf) for name in quantiles}
-    )
-    while undecided > max_distinct:
-        brackets = materialize(_narrow(values.join(brackets, keys), keys, quantiles))
-        undecided *= min(0.5, len(quantiles) * _STEPS_PER_BRACKET / _GRID_STEPS)
-    clamped = [
-        F.percentile(_clamp(F.col("value"), name), probability).alias(name)
-        for name, probability in quantiles.items()
-    ]
-    return values.join(brackets, keys, "left").groupBy(keys).agg(*clamped)
-
 
-def _clamp(value: Column, name: str) -> Column:
-    """``value`` moved into a bracket; a group without one keeps its values."""
-    return F.least(F.greatest(value, F.col(f"{name}_low")), F.col(f"{name}_high"))
-
-
-def _narrow(bracketed: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Tighter brackets, from one sketch of the values strictly inside the present ones."""
-    ends = [f"{name}_{end}" for name in quantiles for end in ("low", "high")]
-    inside = F.expr(" OR ".join(f"value > {q}_low AND value < {q}_high" for q in quantiles))
-    steps = F.expr(f"array({', '.join(f'{i / _GRID_STEPS}D' for i in range(_GRID_STEPS + 1))})")
-    sketches = bracketed.groupBy(keys).agg(
-        *(F.first(end).alias(end) for end in ends),
-        F.count("*").alias("n"),
-        F.count_if(inside).alias("sketched"),
-        F.percentile_approx(F.when(inside, F.col("value")), steps, _SKETCH_ACCURACY).alias("grid"),
-        *(
-            F.count_if(~inside & (F.col("value") <= F.col(f"{name}_low"))).alias(f"{name}_passed")
-            for name in quantiles
-        ),
+    def __init__(self, values: DataFrame, keys: Sequence[str] = ("measure",)):
+        self.keys = list(keys)
+        counter = RowCounter()
+        self.counts = materialize(counter.watch(values.groupBy(*keys, "value").count()))
+        self._distinct_values = counter.total
+
+    def quantiles(
+        self, probabilities: Mapping[str, float], max_distinct: int = MAX_DISTINCT_IN_ONE_TASK
+    ) -> DataFrame:
+        """One row per group with a column for each named probability, interpolated linearly."""
+        if self._distinct_values <= max_distinct:
+            rows = self.counts
+            found = F.percentile("value", list(probabilities.values()), F.col("count"))
+            columns = [found[i].alias(name) for i, name in enumerate(probabilities)]
+        else:
+            rows = running_totals(self.counts, self.keys, "value", ["count"])
+            columns = [_by_rank(p).alias(name) for name, p in probabilities.items()]
+        return rows.groupBy(self.keys).agg(*columns)
+
+
+def _by_rank(probability: float) -> Column:
+    """The quantile as an aggregate over distinct values with their running counts."""
+    position = (F.col("count_overall") - 1) * probability
+    below, above = (
+        F.min(F.when(F.col("count_so_far") > rank, F.col("value")))
+        for rank in (F.floor(position), F.ceil(position))
     )
-
-    tighter = []
-    for name, probability in quantiles.items():
-        rank = (F.col("n") - 1) * probability - F.col(f"{name}_passed")
-        below = F.floor(F.try_divide(rank - 2, "sketched") * _GRID_STEPS) - 1
-        above = F.ceil(F.try_divide(rank + 3, "sketched") * _GRID_STEPS) + 1
-        low = F.when(below >= 0, _grid_value(below)).otherwise(F.col(f"{name}_low"))
-        high = F.when(above <= _GRID_STEPS, _grid_value(above)).otherwise(F.col(f"{name}_high"))
-        tighter.append(_clamp(low, name).alias(f"{name}_low"))
-        tighter.append(_clamp(high, name).alias(f"{name}_high"))
-    return sketches.select(*keys, *tighter)
-
-
-def _grid_value(step: Column) -> Column:
-    return F.get("grid", F.greatest(F.least(step, F.lit(_GRID_STEPS)), F.lit(0)).cast("int"))
+    return below + (above - below) * F.max(position - F.floor(position))

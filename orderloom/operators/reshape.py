@@ -57,24 +57,22 @@ def for_every_measure(summary: DataFrame, measures: Sequence[str]) -> DataFrame:
     return names.join(F.broadcast(summary), "measure", "left")
 
 
-def paired_values(
-    rows: DataFrame, pairs: Iterable[tuple[str, str]], ids: Sequence[str] = ()
-) -> DataFrame:
-    """One row of ``pair``, ``x`` and ``y`` for each pair of SQL expressions where both are set.
+def column_pairs(rows: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """One row of ``ids``, ``pair``, ``x`` and ``y`` for every two other columns that are not null.
 
-    ``pair`` is the position in ``pairs``.
+    ``x`` comes from the earlier column, and ``pair`` numbers the pairs in column order.
     """
-    structs = ", ".join(
-        f"struct({number} AS pair, {x} AS x, {y} AS y)" for number, (x, y) in enumerate(pairs)
-    )
-    paired = rows.selectExpr(*ids, f"inline(array({structs}))")
-    return paired.where("x IS NOT NULL AND y IS NOT NULL")
-
-
-def column_pairs(rows: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
-    """``paired_values`` for every two columns other than ``ids``, the earlier one as ``x``."""
     columns = [quoted(name) for name in rows.columns if name not in ids]
-    return paired_values(rows, combinations(columns, 2), ids)
+    positions = ", ".join(
+        f"struct({number} AS pair, {first} AS first, {second} AS second)"
+        for number, (first, second) in enumerate(combinations(range(len(columns)), 2))
+    )
+    return (
+        rows.selectExpr(*ids, f"array({', '.join(columns)}) AS cells")
+        .selectExpr("*", f"inline(array({positions}))")
+        .selectExpr(*ids, "pair", "cells[first] AS x", "cells[second] AS y")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+    )
 
 
 def _pair_names(spark: SparkSession, columns: Sequence[str], first: str, second: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from orderloom.functions.missing import any_null
 from orderloom.functions.numbers import parse_decimal, parse_whole
-from orderloom.functions.text import WHITE_SPACE, clean_text, quoted, strip
+from orderloom.functions.text import WHITE_SPACE, clean_text, quoted
 from orderloom.functions.times import ISO_TIME, instant_in_utc, parse_time
 from orderloom.tables import SOURCES, TEXT, TIME, Frames, Table, type_group
 
 log = logging.getLogger(__name__)
 
+_FLOATING = (T.FloatType, T.DoubleType)
 _TIME_IN_NAME = re.compile("date|time", re.IGNORECASE)
 
 
@@ -48,17 +49,16 @@ def check_columns(raw: DataFrame, table: Table) -> DataFrame:
 
 
 def convert(
-    value: Column, found: T.DataType, wanted: T.DataType, time_spelling: str = ISO_TIME
+    name: str, found: T.DataType, wanted: T.DataType, time_spelling: str = ISO_TIME
 ) -> Column:
-    """``value`` as the ``wanted`` type. Blank text, NaN and whatever does not fit become null."""
-    if isinstance(found, (T.FloatType, T.DoubleType)):
-        value = F.when(~F.isnan(value), value)
-    if wanted == TEXT:
-        return clean_text(value if found == TEXT else value.cast(TEXT))
+    """A column as the ``wanted`` type. Blank text, NaN and whatever does not fit become null."""
+    if found == TEXT:
+        return parse(clean_text(name), wanted, time_spelling)
+    value = F.col(quoted(name))
+    if isinstance(found, _FLOATING):
+        value = _not_nan(value)
     if found == wanted:
         return value
-    if found == TEXT:
-        return parse(strip(value), wanted, time_spelling)
     if isinstance(found, T.TimestampType) and wanted == TIME:
         return instant_in_utc(value)
     if (type_group(found), type_group(wanted)) == ("float", "integer"):
@@ -66,6 +66,10 @@ def convert(
     return value.try_cast(wanted)
 
 
+def _not_nan(number: Column) -> Column:
+    return F.when(~F.isnan(number), number)
+
+
 def parse(text: Column, wanted: T.DataType, time_spelling: str = ISO_TIME) -> Column:
     """Trimmed ``text`` as the ``wanted`` type, or null if it does not spell such a value."""
     if wanted == TEXT:
@@ -76,7 +80,8 @@ def parse(text: Column, wanted: T.DataType, time_spelling: str = ISO_TIME) -> Co
         return parse_whole(text).try_cast(wanted)
     if isinstance(wanted, T.DecimalType):
         return parse_decimal(text, wanted)
-    return convert(text.try_cast(wanted), wanted, wanted)
+    value = text.try_cast(wanted)
+    return _not_nan(value) if isinstance(wanted, _FLOATING) else value
 
 
 def conform(raw: DataFrame, table: Table, time_spelling: str = ISO_TIME) -> DataFrame:
@@ -92,8 +97,7 @@ def conform(raw: DataFrame, table: Table, time_spelling: str = ISO_TIME) -> Data
             wanted = table.schema[field.name].dataType
         elif wanted == TEXT and _TIME_IN_NAME.search(field.name):
             wanted = TIME
-        value = F.col(quoted(field.name))
-        return convert(value, field.dataType, wanted, time_spelling).alias(field.name)
+        return convert(field.name, field.dataType, wanted, time_spelling).alias(field.name)
 
     return rows.select(*map(conformed, rows.schema))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.quantiles import QUARTILES, exact_quantiles
+from orderloom.operators.quantiles import QUARTILES, Distribution
 from orderloom.operators.reshape import for_every_measure, numeric_values, text_values
 
 FENCE_REACH = 1.5
@@ -36,7 +36,7 @@ def _describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("maximum"),
         F.when(n < 3, None).when(constant, 0.0).otherwise(adjusted_skewness).alias("skewness"),
     )
-    summary = moments.join(exact_quantiles(values, ["measure"], QUARTILES), "measure")
+    summary = moments.join(Distribution(values).quantiles(QUARTILES), "measure")
     return for_every_measure(summary, columns).select(
         "measure", "n", "mean", "std", "minimum", *QUARTILES, "maximum", "skewness"
     )
@@ -53,10 +53,10 @@ def _describe_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_measure(summary, columns)
 
 
-def _with_fences(values: DataFrame) -> DataFrame:
+def _with_fences(values: DataFrame, distribution: Distribution) -> DataFrame:
     """Long-form values with their measure's quartiles and fences, and the ``side`` they cross."""
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
-    fences = exact_quantiles(values, ["measure"], QUARTILES).withColumns(
+    fences = distribution.quantiles(QUARTILES).withColumns(
         {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
     )
     side = F.when(F.col("lower_fence") - F.col("value") > FENCE_MARGIN, "low").when(
@@ -72,11 +72,12 @@ def boxplots(values: DataFrame, measures: Sequence[str]) -> DataFrame:
         return F.first(name).alias(name)
 
     within = F.when(F.isnull("side"), F.col("value"))
+    distribution = Distribution(values)
     summary = (
-        _with_fences(values)
+        _with_fences(distribution.counts, distribution)
         .groupBy("measure")
         .agg(
-            F.count("*").alias("n"),
+            F.sum("count").alias("n"),
             F.min("value").alias("minimum"),
             *map(shared, QUARTILES),
             F.max("value").alias("maximum"),
@@ -84,7 +85,7 @@ def boxplots(values: DataFrame, measures: Sequence[str]) -> DataFrame:
             shared("upper_fence"),
             F.min(within).alias("low_whisker"),
             F.max(within).alias("high_whisker"),
-            F.count("side").alias("outliers"),
+            F.sum(F.when(F.isnotnull("side"), F.col("count"))).alias("outliers"),
         )
     )
     return for_every_measure(summary, measures).fillna(0, ["n", "outliers"])
@@ -93,7 +94,8 @@ def boxplots(values: DataFrame, measures: Sequence[str]) -> DataFrame:
 def outliers(rows: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """Each value beyond a box-plot fence of its column, with the side and the fence."""
     crossed = F.when(F.col("side") == "low", F.col("lower_fence")).otherwise(F.col("upper_fence"))
-    beyond = _with_fences(numeric_values(rows, columns, ids)).where("side IS NOT NULL")
+    values = numeric_values(rows, columns, ids)
+    beyond = _with_fences(values, Distribution(values)).where("side IS NOT NULL")
     return beyond.select(
         *ids, "measure", F.col("value").alias("observed"), "side", crossed.alias("fence")
     )

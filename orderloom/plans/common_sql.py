@@ -22,7 +22,7 @@ def trimmed(text: str) -> str:
 
 
 def not_nan(number: str) -> str:
-    return f"nullif({number}, 'NaN'::DOUBLE)"
+    return f"CASE WHEN NOT isnan({number}) THEN {number} END"
 
 
 def finite(number: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.customers import dashboard, features
+from orderloom.operators.densities import pair_grids
 from orderloom.operators.sampling import sample_rows
 from orderloom.quality.cleaning import clean_tables
 from orderloom.sources.csv import write_csv
@@ -65,9 +66,14 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures under its default filters."""
-    profiles = read_table(spark, data_dir, PROFILES)
-    segment = dashboard.select_segment(profiles, dashboard.default_filter(profiles))
-    return dashboard.overview(segment)
+    return dashboard.overview(dashboard.default_segment(read_table(spark, data_dir, PROFILES)))
+
+
+def dashboard_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default segment on grids of frequency, recency and spend, per payment type."""
+    segment = dashboard.default_segment(read_table(spark, data_dir, PROFILES))
+    cells = pair_grids(segment, dashboard.RANGE_FILTERS, by=["dominant_payment_type"])
+    return cells.withColumnRenamed("row_count", "customers")
 
 
 def export_high_value_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,17 @@ def duplicate_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_rows(read_table(spark, data_dir, ITEMS))
 
 
+def repeated_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source table are further copies of another."""
+    return audits.repeated_row_counts(read_tables(spark, data_dir))
+
+
+def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per status as stored, which shows misspelled and missing statuses too."""
+    counts = profiling.value_counts(read_table(spark, data_dir, ORDERS), "order_status")
+    return counts.withColumnsRenamed({"row_count": "order_count", "pct": "order_pct"})
+
+
 def nullity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each two product attributes go missing together."""
     return nullity.nullity_correlation(read_table(spark, data_dir, PRODUCTS), PRODUCT_ATTRIBUTES)

@@ -5,7 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from orderloom.plans.common_sql import listed, micros, not_nan, stripped, tidied, trimmed, union_all
+from orderloom.plans.common_sql import (
+    finite,
+    listed,
+    micros,
+    not_nan,
+    stripped,
+    tidied,
+    trimmed,
+    union_all,
+)
 from orderloom.tables import (
     APPROVAL,
     BOX,
@@ -85,6 +94,17 @@ SELECT *, count(*) AS copies, count(*) - 1 AS extra_copies FROM order_items
 GROUP BY {listed(ITEMS.columns)} HAVING copies > 1
 """
 
+REPEATED_ROW_COUNTS = union_all(
+    f"""SELECT '{table.name}' AS table_name, count(*) AS row_count,
+               count(*) - count(DISTINCT t) AS repeated_rows FROM {table.name} t"""
+    for table in SOURCES
+)
+
+ORDER_STATUS_COUNTS = """
+SELECT order_status, count(*) AS order_count, 100 * count(*) / sum(count(*)) OVER () AS order_pct
+FROM shop_orders GROUP BY order_status
+"""
+
 NULLITY_CORRELATION = union_all(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) FILTER (x AND y) AS both_missing,
                corr(x::INT, y::INT) AS correlation
@@ -197,10 +217,11 @@ FROM order_items WHERE shipping_limit_date IS NOT NULL GROUP BY year_month
 
 
 def densities_of(source: str, columns: Sequence[str], overhang: int) -> str:
-    values = union_all(f"SELECT '{name}' AS column_name, {name} AS v FROM source" for name in columns)
+    values = union_all(
+        f"SELECT '{name}' AS column_name, {finite(name)} AS v FROM {source}" for name in columns
+    )
     return f"""
-    WITH source AS {source},
-    observed AS (SELECT * FROM ({values}) WHERE v IS NOT NULL),
+    WITH observed AS (SELECT * FROM ({values}) WHERE v IS NOT NULL),
     extents AS (
         SELECT column_name, stddev_samp(v) * pow(count(*), -0.2) AS bandwidth,
                min(v) - {overhang} * bandwidth AS low, max(v) + {overhang} * bandwidth AS high
@@ -215,7 +236,7 @@ def densities_of(source: str, columns: Sequence[str], overhang: int) -> str:
         FROM curves JOIN observed USING (column_name) GROUP BY ALL)"""
 
 
-PRODUCT_DENSITIES = densities_of(_PRODUCTS, PRODUCT_NUMBERS, overhang=3)
+PRODUCT_DENSITIES = densities_of("products", PRODUCT_NUMBERS, overhang=3)
 
 
 def _from_category(columns: Sequence[str]) -> str:

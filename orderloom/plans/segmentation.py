@@ -66,6 +66,12 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.transform(points).select(_KEY, "pc1", "pc2", *explained)
 
 
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two leading components are made of, and the variance that each explains."""
+    store = Lake.scratch(spark).models
+    return Components.fit(_scaled_profiles(spark, data_dir, save_to=store)).save(store)
+
+
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means segments, with each customer's distance to the mean of their segment."""
     store = Lake.scratch(spark).models
@@ -129,19 +135,37 @@ def predict_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", "model_name", "centre_id", "cluster_no", "distance")
 
 
+def _dashboard_members(points: DataFrame, model: CentreModel) -> DataFrame:
+    return model.assign(dashboard.default_segment(points))
+
+
+def dashboard_personas(spark: SparkSession, data_dir: str, model_name: str = "kmeans") -> DataFrame:
+    """Size, mean features and persona of each cluster under the dashboard's default filters."""
+    model = _stored_model(spark, data_dir, model_name)
+    return profiles.personas(_dashboard_members(_scaled_profiles(spark, data_dir), model))
+
+
 def dashboard_cluster_view(
     spark: SparkSession, data_dir: str, model_name: str = "kmeans"
 ) -> DataFrame:
     """Cluster and persona of the customers under the dashboard's default filters."""
     model = _stored_model(spark, data_dir, model_name)
-    points = _scaled_profiles(spark, data_dir)
-    members = model.assign(dashboard.select_segment(points, dashboard.default_filter(points)))
+    members = _dashboard_members(_scaled_profiles(spark, data_dir), model)
     clusters = profiles.personas(members)
     for cluster in clusters.collect():
         log.info("%s: %s", model_name, cluster.asDict())
     return profiles.with_persona(members, clusters).select(_KEY, "cluster_no", "persona")
 
 
+def dashboard_cluster_map(
+    spark: SparkSession, data_dir: str, model_name: str = "kmeans"
+) -> DataFrame:
+    """The dashboard's customers by cluster, in the plane of the two leading components."""
+    model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
+    placed = Components.fit(points).transform(_dashboard_members(points, model))
+    return placed.select(_KEY, "cluster_no", "pc1", "pc2")
+
+
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Calinski-Harabasz and Davies-Bouldin scores of each stored model."""
     models = _stored_models(spark, data_dir)

@@ -68,6 +68,12 @@ named AS (
 
 SEGMENT_PERSONAS = f"{_PERSONAS} SELECT profile_id, cluster_no, persona FROM named"
 
+PERSONA_PROFILES = f"""{_PERSONAS}
+SELECT cluster_no, count(*) AS customers,
+       {listed(f"avg({finite(name)}) AS {name}" for name in FEATURES)}, persona
+FROM named GROUP BY cluster_no, persona
+"""
+
 CLUSTER_QUALITY = f"""{SCORED_TABLES},
 means AS (SELECT model, cluster_no, {_MEAN_Z} AS mean FROM members GROUP BY model, cluster_no),
 clusters AS (

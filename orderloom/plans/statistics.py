@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import association, densities, profiling, summaries
+from orderloom.operators.reshape import name_pairs, numeric_values
 from orderloom.sources.parquet import read_table
 from orderloom.tables import CONTINUOUS_FEATURES, COUNT_FEATURES, FEATURES, NOMINALS, PROFILES
 
@@ -31,6 +32,18 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return bins.withColumnsRenamed(_CUSTOMER_TERMS)
 
 
+def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The density curve to draw over each feature's histogram."""
+    profiles = read_table(spark, data_dir, PROFILES)
+    return densities.kernel_densities(profiles, CONTINUOUS_FEATURES, overhang=0)
+
+
+def feature_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, fences and whiskers of each continuous feature."""
+    values = numeric_values(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
+    return summaries.boxplots(values, CONTINUOUS_FEATURES)
+
+
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers beyond the box-plot fences of each continuous feature."""
     profiles = read_table(spark, data_dir, PROFILES)
@@ -48,6 +61,13 @@ def linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.linear_fits(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
 
 
+def nominal_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per pair of labels for every two nominal columns, without the empty cells."""
+    cells = association.crosstabs(read_table(spark, data_dir, PROFILES), NOMINALS)
+    named = name_pairs(cells, NOMINALS, "column_a", "column_b")
+    return named.withColumnsRenamed({"x": "label_a", "y": "label_b", "observed": "customers"})
+
+
 def nominal_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test and Cramer's V of every two nominal columns."""
     return association.chi_square_tests(read_table(spark, data_dir, PROFILES), NOMINALS)

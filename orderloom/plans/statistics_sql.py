@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from orderloom.plans.common_sql import finite, union_all
+from orderloom.plans.customers_sql import DEFAULT_SEGMENT
+from orderloom.plans.quality_sql import boxplots_of, densities_of
 from orderloom.tables import CONTINUOUS_FEATURES, COUNT_FEATURES, FEATURES, NOMINALS
 
 
-def _long(columns: Sequence[str], value_of=finite) -> str:
+def _long(columns: Sequence[str], value_of: Callable[[str], str] = finite) -> str:
     selects = (
         f"""SELECT profile_id, {position} AS position, '{name}' AS feature, {value_of(name)} AS v
             FROM shopper_profiles"""
@@ -63,6 +65,12 @@ FROM extents JOIN observed USING (feature), range(30) AS t(bin_no)
 GROUP BY feature, bin_no, n, low, high
 """
 
+FEATURE_DENSITIES = densities_of("shopper_profiles", CONTINUOUS_FEATURES, overhang=0)
+
+FEATURE_BOXPLOTS = boxplots_of(
+    {name: f"{finite(name)} FROM shopper_profiles" for name in CONTINUOUS_FEATURES}
+)
+
 FEATURE_OUTLIERS = f"""
 WITH quartiles AS (
     SELECT *, quantile_cont(v, 0.25) OVER own AS q1, quantile_cont(v, 0.75) OVER own AS q3
@@ -119,14 +127,25 @@ SELECT column_a, column_b, n, (r - 1) * (c - 1) AS dof, round_even(exact, 2) AS
 FROM sums
 """
 
-_BINNED = f"""(
+
+def _binned(long: str) -> str:
+    return f"""(
     SELECT * REPLACE (
         if(min(v) OVER own = max(v) OVER own, 0,
            least(floor(30 * (v - min(v) OVER own) / (max(v) OVER own - min(v) OVER own)), 29)
         )::INT AS v)
-    FROM {_long(CONTINUOUS_FEATURES)} WHERE v IS NOT NULL WINDOW own AS (PARTITION BY feature))"""
+    FROM {long} WHERE v IS NOT NULL WINDOW own AS (PARTITION BY feature))"""
+
 
 PAIR_DENSITIES = f"""
 SELECT first AS feature_x, second AS feature_y, x AS bin_x, y AS bin_y, count(*) AS customers
-FROM {_pairs(_BINNED)} GROUP BY ALL
+FROM {_pairs(_binned(_long(CONTINUOUS_FEATURES)))} GROUP BY ALL
+"""
+
+SEGMENT_SCATTER = f"""
+WITH segment AS ({DEFAULT_SEGMENT}),
+plotted AS (SELECT * FROM {_long(FEATURES[:3])} SEMI JOIN segment USING (profile_id))
+SELECT first AS feature_x, second AS feature_y, dominant_payment_type, x AS bin_x, y AS bin_y,
+       count(*) AS customers
+FROM {_pairs(_binned("plotted"))} JOIN segment USING (profile_id) GROUP BY ALL
 """

@@ -66,6 +66,11 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.product_dimension(_staged(spark, data_dir, PRODUCTS))
 
 
+def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paid order's first payment type and its largest number of instalments."""
+    return star.payment_summary(_staged(spark, data_dir, PAYMENTS))
+
+
 def dim_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of status, first payment type, most instalments and lateness."""
     orders, payments = (_staged(spark, data_dir, table) for table in (ORDERS, PAYMENTS))

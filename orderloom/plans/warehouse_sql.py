@@ -90,6 +90,7 @@ logistics_cube AS (
     QUALIFY late_orders * 10 >= max(late_orders) OVER ())
 """
 
+PAYMENT_SUMMARY = f"{STAR_TABLES} SELECT * FROM order_payment"
 DIM_CUSTOMER = f"{STAR_TABLES} SELECT * FROM dim_customer"
 DIM_SELLER = f"{STAR_TABLES} SELECT * FROM dim_seller"
 DIM_PRODUCT = f"{STAR_TABLES} SELECT * FROM dim_product"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.missing import nan_as_null
 from orderloom.functions.times import is_after, micros_between, shift_to_second
 from orderloom.operators import imputation
-from orderloom.operators.quantiles import MEDIAN, exact_quantiles
+from orderloom.operators.quantiles import MEDIAN, Distribution
 from orderloom.operators.reshape import long_form
 from orderloom.tables import (
     APPROVAL,
@@ -57,7 +57,7 @@ def typical_delays(orders: DataFrame) -> dict[tuple[str, str], float]:
     delays = {name: micros_between(*span).cast("double") for name, span in DELAYS.items()}
     fillable = orders.where(F.col("order_status").isin(*_EXPECTED_DELAYS))
     values = long_form(fillable, delays, ids=["order_status"]).where("value > 0")
-    medians = exact_quantiles(values, ["order_status", "measure"], MEDIAN).collect()
+    medians = Distribution(values, ["order_status", "measure"]).quantiles(MEDIAN).collect()
     return {
         (status, delay): median
         for status, delay, median in medians

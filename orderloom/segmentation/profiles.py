@@ -85,7 +85,8 @@ def personas(members: DataFrame) -> DataFrame:
 
 def with_persona(members: DataFrame, named_clusters: DataFrame) -> DataFrame:
     """``members`` with the persona that ``personas`` gave their cluster."""
-    return members.join(F.broadcast(named_clusters.select("cluster_no", "persona")), "cluster_no")
+    names = named_clusters.select("cluster_no", "persona")
+    return members.join(F.broadcast(names), "cluster_no", "left")
 
 
 def _persona_names(clusters: Sequence[Row]) -> list[str]:

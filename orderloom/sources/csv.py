@@ -46,7 +46,6 @@ def read_csv(
 
     def typed(name: str) -> Column:
         kind = table.schema[name].dataType if name in table.columns else TEXT
-        column = F.col(quoted(name))
-        return column if kind == TEXT else convert(column, TEXT, kind).alias(name)
+        return F.col(quoted(name)) if kind == TEXT else convert(name, TEXT, kind).alias(name)
 
     return text.select(*map(typed, text.columns))

@@ -7,8 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.records import field_value, json_member, json_object, named_field
-from orderloom.functions.text import clean_text
+from orderloom.functions.records import json_member, json_object, named_field
+from orderloom.functions.text import clean_text, empty_as_null
 from orderloom.functions.times import instant_in_utc
 from orderloom.operators.reshape import union_all, with_column_once
 from orderloom.sources.filesystem import FileSystem
@@ -109,7 +109,7 @@ def _records(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     )
     members = F.col("members")
     formats = [
-        (delimited, field_value(named_field("fields", "names", id_column)), F.lit(False)),
+        (delimited, named_field("fields", "names", id_column), F.lit(False)),
         (_json_lines(spark, folder), json_member(members, id_column), members.isNull()),
         (parquet, clean_text(id_column), F.lit(False)),
     ]
@@ -128,7 +128,7 @@ def _read_delimited(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     file = split_files(scan_lines(spark.read, path, [suffix]))
     header = file.headers.first()
     names = header.names if header else []
-    columns = (field_value(F.get("fields", i)).alias(name) for i, name in enumerate(names))
+    columns = (empty_as_null(F.get("fields", i)).alias(name) for i, name in enumerate(names))
     return well_formed(file.records).select(*columns)
 
 

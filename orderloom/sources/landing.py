@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderloom.functions.numbers import PLAIN_NUMBER
-from orderloom.functions.records import field_names, field_value, named_field, split_fields
+from orderloom.functions.records import named_field, split_fields
 from orderloom.functions.times import EXPORT_TIME
 from orderloom.operators.reshape import with_column_once
 from orderloom.operators.staging import parse
@@ -24,7 +24,7 @@ from orderloom.workspace import materialize
 
 class DelimitedFiles(NamedTuple):
     """``headers`` has each file's column ``names``. ``records`` has each later non-empty
-    ``line`` with those ``names`` and its raw ``fields``, null when the quoting is broken."""
+    ``line`` with those ``names`` and its ``fields``, null when the quoting is broken."""
 
     headers: DataFrame
     records: DataFrame
@@ -96,7 +96,7 @@ def split_files(lines: DataFrame) -> DelimitedFiles:
         .select(
             "file_name",
             F.col("first.line_id").alias("header_id"),
-            F.coalesce(field_names(_fields(F.col("first.line"))), F.array()).alias("names"),
+            F.coalesce(_fields(F.col("first.line")), F.array()).alias("names"),
         )
     )
     body = numbered.join(headers, "file_name").where("line_id != header_id AND line != ''")
@@ -125,9 +125,7 @@ def take_in(files: DelimitedFiles, table: Table) -> Intake:
     records, absent columns and values that cannot be parsed are null.
     """
     values = {
-        each.name: parse(
-            field_value(named_field("fields", "names", each.name)), each.dataType, EXPORT_TIME
-        )
+        each.name: parse(named_field("fields", "names", each.name), each.dataType, EXPORT_TIME)
         for each in table.schema
     }
     fault = F.when(F.isnull("fields"), "broken quoting").when(
@@ -152,11 +150,11 @@ def take_in(files: DelimitedFiles, table: Table) -> Intake:
 def infer_schemas(files: DelimitedFiles, table: Table) -> DataFrame:
     """Each file's columns set against ``table``, with the type that all their values fit."""
     cells = well_formed(files.records).select(
-        "file_name", F.posexplode("fields").alias("position", "field")
+        "file_name", F.posexplode("fields").alias("position", "value")
     )
     value = F.col("value")
     tallies = (
-        cells.withColumn("value", field_value(F.col("field")))
+        cells.where(value != "")
         .groupBy("file_name", "position")
         .agg(
             F.count(value).alias("filled"),

@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.sources.filesystem import FileSystem
@@ -65,12 +64,6 @@ class SnapshotStore:
         marked_writer(rows).parquet(path, compression="snappy")
         return self.read_paths([path], rows.schema)
 
-    def write_counted(self, table: str, rows: DataFrame, stamp: str | None = None) -> int:
-        """Write a snapshot and return its number of rows, without a second pass."""
-        written = Observation()
-        self.write(table, rows.observe(written, F.count("*").alias("rows")), stamp)
-        return written.get.get("rows", 0)
-
     def finished(self, table: str) -> dict[str, str]:
         """The path of each finished snapshot by stamp, oldest first."""
         return {stamp: path for stamp, path in self._attempts(table) if self._is_finished(path)}

@@ -19,7 +19,7 @@ from orderloom.streaming.sinks import BatchTable, ReplacedTable, UpsertTable, wr
 from orderloom.tables import ITEMS, MONEY_TOTAL, TEXT, Frames, Table, schema_of
 from orderloom.warehouse import cubes, star
 from orderloom.warehouse.schema import FACT_SALES, ITEM_VALUE, SALES_CUBE
-from orderloom.workspace import materialize
+from orderloom.workspace import RowCounter, materialize
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +94,10 @@ class ItemStager(StreamJob):
         return first_arrivals(complete_rows(items, ITEMS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.items.write(batch.withColumn("total_item_value", star.item_value()), batch_id)
-        self._kept[batch_id] = stored.count()
+        kept = RowCounter()
+        valued = batch.withColumn("total_item_value", star.item_value())
+        self.items.write(kept.watch(valued), batch_id)
+        self._kept[batch_id] = kept.total
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
         query = super().catch_up(*streams, state_partitions=state_partitions)

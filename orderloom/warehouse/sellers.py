@@ -13,7 +13,7 @@ from orderloom.operators.ordering import number_rows
 from orderloom.operators.staging import complete_rows
 from orderloom.sources.snapshots import SnapshotStore, stamp_of
 from orderloom.tables import FLAG, INT, LONG, SELLER_EXTRACTS, TEXT, TIME, Table, schema_of
-from orderloom.workspace import in_parallel
+from orderloom.workspace import RowCounter, in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -102,9 +102,10 @@ def add_new_sellers(extract: DataFrame, store: SnapshotStore) -> int:
     )
     highest = stored.agg(F.max("seller_key")).first()[0] or 0
     numbered = number_rows(fresh, ["first_seen", "seller_id"], "seller_key", start=highest + 1)
-    inserted = store.write_counted(KNOWN_SELLERS.name, numbered.select(*KNOWN_SELLERS.columns))
-    log.info("%s: inserted %d rows", KNOWN_SELLERS.name, inserted)
-    return inserted
+    inserted = RowCounter()
+    store.write(KNOWN_SELLERS.name, inserted.watch(numbered.select(*KNOWN_SELLERS.columns)))
+    log.info("%s: inserted %d rows", KNOWN_SELLERS.name, inserted.total)
+    return inserted.total
 
 
 def merge_seller_history(extracts: DataFrame, store: SnapshotStore) -> DataFrame:

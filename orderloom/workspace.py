@@ -14,7 +14,8 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class RowCounter:
+    """Counts rows while they are being written, which saves a second pass."""
+
+    def __init__(self) -> None:
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._observation, F.count("*").alias("rows"))
+
+    @property
+    def total(self) -> int:
+        """The count, once the watched rows are written. Spark reports none for an empty plan."""
+        return self._observation.get.get("rows", 0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a few passes. The lineage stays, so lost blocks are recomputed."""

@@ -17,7 +17,7 @@ from orderloom.tables import DOUBLE, TIME, Table
 from orderloom.workspace import small_table
 
 
-def _typed(value: Any, kind: DataType) -> Any:
+def typed(value: Any, kind: DataType) -> Any:
     if value is None:
         return None
     if kind == TIME and isinstance(value, str):
@@ -30,8 +30,8 @@ def _typed(value: Any, kind: DataType) -> Any:
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from tuples; times may be given as text and amounts as plain numbers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    typed = [[_typed(value, field.dataType) for value, field in zip(row, schema)] for row in rows]
-    return small_table(spark, typed, schema)
+    values = [[typed(value, field.dataType) for value, field in zip(row, schema)] for row in rows]
+    return small_table(spark, values, schema)
 
 
 def table_of(spark: SparkSession, table: Table, *rows: Mapping[str, Any]) -> DataFrame:
