@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.session import session_settings
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.workspace import small_table
 
@@ -39,21 +38,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """A stream and the tables that it maintains, with its checkpoint, all below ``root``.
 
@@ -92,7 +76,7 @@ class StreamJob(ABC):
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _session_settings(self.spark, settings):
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
