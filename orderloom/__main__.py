@@ -1,112 +1,6 @@
-"""The command line: ``python -m orderloom --help``."""
-
-from __future__ import annotations
-
-import argparse
-import inspect
-import logging
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import SparkSession
-
-from orderloom.operators.iceberg import Pruning
-from orderloom.plans import (
-    customers,
-    ingestion,
-    quality,
-    segmentation,
-    statistics,
-    streams,
-    warehouse,
-)
-from orderloom.session import build_session
-from orderloom.sources.jdbc import Database
-from orderloom.sources.lake import Lake
-from orderloom.sources.parquet import read_as_found
-from orderloom.warehouse import cubes, etl
-from orderloom.warehouse.extract import Source
-from orderloom.warehouse.store import Warehouse
-
-JOBS = {
-    name: job
-    for module in (ingestion, warehouse, quality, customers, statistics, segmentation, streams)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_")
-}
-
-
-def _source(spark: SparkSession, location: str) -> Source:
-    if location.startswith("jdbc:"):
-        return Database(spark, location).read
-    return partial(read_as_found, spark, location)
-
-
-def _prunings(options: argparse.Namespace) -> tuple[Pruning, Pruning]:
-    return (
-        Pruning(options.sales_support, options.sales_top or None),
-        Pruning(options.logistics_support, options.logistics_top or None),
-    )
-
-
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made job and show or store its result."""
-    result = JOBS[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
-
-
-def _run_etl(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Extract, transform and load what is new."""
-    target = Warehouse(spark, options.warehouse)
-    etl.run_etl(_source(spark, options.source), Lake(spark, options.lake), target, options.skip)
-
-
-def _store_cubes(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replace both cubes of a warehouse."""
-    etl.store_cubes(Warehouse(spark, options.warehouse), *_prunings(options))
-
-
-def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refill a warehouse from nothing and store both cubes."""
-    source, lake = _source(spark, options.source), Lake(spark, options.lake)
-    etl.rebuild(source, lake, Warehouse(spark, options.warehouse), *_prunings(options)).show()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderloom")
-    commands = parser.add_subparsers(required=True)
-    actions = {"job": _run_job, "etl": _run_etl, "cubes": _store_cubes, "rebuild": _rebuild}
-    parsers = {name: commands.add_parser(name, help=run.__doc__) for name, run in actions.items()}
-    for name, run in actions.items():
-        parsers[name].set_defaults(run=run)
-
-    parsers["job"].add_argument("name", choices=sorted(JOBS))
-    parsers["job"].add_argument("--data", required=True, help="the folder of the input tables")
-    parsers["job"].add_argument("--output", help="a new folder for the result as Parquet")
-    parsers["etl"].add_argument("--skip", nargs="+", choices=etl.STEPS, default=[])
-    for name in ("etl", "cubes", "rebuild"):
-        parsers[name].add_argument("--warehouse", required=True)
-    for name in ("etl", "rebuild"):
-        parsers[name].add_argument("--source", required=True, help="a folder or a JDBC URL")
-        parsers[name].add_argument("--lake", required=True, help="the folder for snapshots")
-    defaults = {"sales": cubes.SALES_PRUNING, "logistics": cubes.LOGISTICS_PRUNING}
-    for name in ("cubes", "rebuild"):
-        for cube, pruning in defaults.items():
-            add = parsers[name].add_argument
-            add(f"--{cube}-support", type=float, default=pruning.support)
-            add(f"--{cube}-top", type=int, default=pruning.top_k, help="0 keeps all cells")
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("orderloom").setLevel(logging.INFO)
-    options.run(build_session(), options)
+"""Runs the command line: ``python -m orderloom --help``."""
 
+from orderloom.cli import main
 
 if __name__ == "__main__":
     main()

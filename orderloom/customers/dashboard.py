@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import finite, finite_sql, ratio
-from orderloom.operators.quantiles import Distribution
-from orderloom.operators.reshape import numeric_values, per_column, text_values
+from orderloom.operators.quantiles import quantiles
+from orderloom.operators.reshape import per_column, text_values
+from orderloom.workspace import materialize, small_table
 
 LIST_FILTERS = ("customer_state", "dominant_payment_type", "favorite_category")
 RANGE_FILTERS = ("frequency", "recency", "monetary")
@@ -68,13 +69,13 @@ def select_segment(profiles: DataFrame, wanted: SegmentFilter) -> DataFrame:
     if not wanted.high_value:
         return segment
 
-    spend = Distribution(numeric_values(segment, ["monetary"]))
-    found = spend.quantiles({"threshold": HIGH_VALUE_QUANTILE}).collect()
-    threshold = F.lit(found[0].threshold if found else None).cast("double")
+    (spend,) = quantiles(segment, ["monetary"], [HIGH_VALUE_QUANTILE])["monetary"]
+    threshold = F.lit(spend).cast("double")
     return segment.where(F.col("monetary") >= threshold).withColumn("threshold", threshold)
 
 
 def default_segment(profiles: DataFrame) -> DataFrame:
+    """The customers that the dashboard shows before anyone touches a filter."""
     return select_segment(profiles, default_filter(profiles))
 
 
@@ -101,17 +102,20 @@ def filter_domains(profiles: DataFrame) -> DataFrame:
 def overview(segment: DataFrame) -> DataFrame:
     """Size and mean figures of a segment: overall, for its largest states, per payment type."""
     state, payment = "customer_state", "dominant_payment_type"
-    figures = [
-        F.count("*").alias("customers"),
-        *(F.avg(finite(column)).alias(name) for name, column in HEADLINE_MEANS.items()),
-    ]
-    overall = segment.agg(F.lit("all").alias("axis"), F.lit("all").alias("label"), *figures)
-    groups = (
-        segment.unpivot(list(HEADLINE_MEANS.values()), [state, payment], "axis", "label")
+    means = (F.avg(finite(column)).alias(name) for name, column in HEADLINE_MEANS.items())
+    groups = materialize(
+        segment.withColumn("all", F.lit("all"))
+        .unpivot(list(HEADLINE_MEANS.values()), ["all", state, payment], "axis", "label")
         .groupBy("axis", "label")
-        .agg(*figures)
+        .agg(F.count("*").alias("customers"), *means)
     )
+    nobody = ("all", "all", 0, *[None] * len(HEADLINE_MEANS))
+    overall = groups.where("axis = 'all'").first() or nobody
     states = groups.where(F.col("axis") == state).orderBy(F.desc("customers"), "label")
-    rows = overall.union(states.limit(TOP_STATES)).union(groups.where(F.col("axis") == payment))
-    share = ratio("customers", overall.select("customers").scalar())
+    rows = (
+        small_table(segment.sparkSession, [overall], groups.schema)
+        .union(states.limit(TOP_STATES))
+        .union(groups.where(F.col("axis") == payment))
+    )
+    share = ratio("customers", F.lit(overall[groups.columns.index("customers")]))
     return rows.select("axis", "label", "customers", share.alias("share"), *HEADLINE_MEANS)

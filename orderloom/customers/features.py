@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import ratio, total_money
 from orderloom.functions.times import days_between, is_after
 from orderloom.operators.modes import usual_values
+from orderloom.operators.skew import HotKeys, lookup_join, partition_unless_skewed
 from orderloom.sources.csv import write_csv
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import (
@@ -37,6 +38,13 @@ log = logging.getLogger(__name__)
 
 PERSON = "customer_unique_id"
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
+BASKET = (
+    "total_item",
+    "unique_category",
+    "payment_type_diversity",
+    "favorite_category",
+    "dominant_payment_type",
+)
 FEATURE_INPUTS = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS, PAYMENTS)
 FEATURE_TABLE = "customer_features"
 FEATURE_EXPORT = "customer_features_csv"
@@ -44,26 +52,17 @@ FEATURE_EXPORT = "customer_features_csv"
 
 def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders with their person, who may be null, and address."""
-    return orders.where(F.col("order_status") == "delivered").join(customers, "customer_id")
+    delivered = orders.where(F.col("order_status") == "delivered")
+    return lookup_join(delivered, customers, "customer_id", "inner", spread_by=ORDERS.key)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
+    """Per order, its number of payment rows and what they ``paid``."""
     return payments.groupBy("order_id").agg(
         F.count("*").alias("payment_rows"), F.sum("payment_value").alias("paid")
     )
 
 
-def _item_totals(items: DataFrame) -> DataFrame:
-    freight_ratio = ratio("freight_value", F.col("price") + F.col("freight_value"))
-    return items.groupBy("order_id").agg(
-        F.count("*").alias("item_rows"),
-        F.count("freight_value").alias("freight_rows"),
-        F.sum("freight_value").cast("double").alias("freight_sum"),
-        F.count(freight_ratio).alias("ratio_rows"),
-        F.sum(freight_ratio).alias("ratio_sum"),
-    )
-
-
 def order_ledger(tables: Frames, paired: bool = True) -> DataFrame:
     """One row per delivered order with its person, its totals and its weights.
 
@@ -84,15 +83,6 @@ def order_ledger(tables: Frames, paired: bool = True) -> DataFrame:
     )
 
 
-def _position(*within_order: str) -> Column:
-    """Sorts a person's rows by purchase time, nulls last, then by order and place in it."""
-    return F.struct(F.isnull(PURCHASE), PURCHASE, "order_id", *within_order)
-
-
-def _known(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull(PERSON))
-
-
 def purchase_totals() -> list[Column]:
     """The aggregates behind recency, frequency and spend, over orders with what was ``paid``."""
     return [
@@ -102,89 +92,27 @@ def purchase_totals() -> list[Column]:
     ]
 
 
-def _recency(delivered: DataFrame) -> Column:
-    """Whole days from ``last_purchase`` to one day after the latest purchase of anyone."""
-    return days_between(F.col("last_purchase"), delivered.agg(F.max(PURCHASE)).scalar()) + 1
-
-
-def _item_count() -> Column:
-    return F.sum(F.zeroifnull("item_rows") * F.col("item_weight")).alias("total_item")
-
-
-def _delivery_averages() -> list[Column]:
-    weight = F.col("item_weight").cast("double")
-    detail_rows = weight * F.coalesce("item_rows", F.lit(1))
-
-    def per_order(value: Column) -> Column:
-        return F.sum(value * detail_rows) / F.sum(F.when(value.isNotNull(), detail_rows))
-
-    def per_item(name: str) -> Column:
-        return ratio(F.sum(F.col(f"{name}_sum") * weight), F.sum(F.col(f"{name}_rows") * weight))
-
-    purchase, delivery, estimate = F.col(PURCHASE), F.col(DELIVERY), F.col(ESTIMATE)
-    return [
-        per_order(days_between(purchase, delivery)).alias("avg_delivery_days"),
-        per_order(days_between(estimate, delivery)).alias("avg_shipping_delay"),
-        per_order(is_after(DELIVERY, ESTIMATE).cast("int")).alias("late_delivery_ratio"),
-        per_item("ratio").alias("avg_freight_ratio"),
-        per_item("freight").alias("avg_freight_value"),
-        per_order(days_between(purchase, estimate)).alias("avg_estimated_gap"),
-    ]
-
-
-def _category_habits(ledger: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    per_order = (
-        items.join(products.select("product_id", CATEGORY), "product_id", "left")
-        .groupBy("order_id", CATEGORY)
-        .agg(F.count("*").alias("rows"), F.max("order_item_id").alias("last_row"))
-    )
-    votes = _known(ledger).join(per_order, "order_id", "left")
-    weight = F.col("rows") * F.col("item_weight")
-    habits = usual_values(votes, PERSON, [CATEGORY], weight, _position("last_row"))
-    return habits.toDF(PERSON, "favorite_category", "unique_category")
-
-
-def _payment_habits(ledger: DataFrame, payments: DataFrame) -> DataFrame:
-    per_order = payments.groupBy("order_id", "payment_type").agg(
-        F.count("*").alias("rows"), F.max("payment_sequential").alias("last_row")
-    )
-    votes = _known(ledger).join(per_order, "order_id", "left")
-    weight = F.col("rows") * F.col("payment_weight")
-    habits = usual_values(votes, PERSON, ["payment_type"], weight, _position("last_row"))
-    return habits.toDF(PERSON, "dominant_payment_type", "payment_type_diversity")
-
-
 def rfm(delivered: DataFrame, payments: DataFrame) -> DataFrame:
     """Each person's order count, days since the last purchase, and spend."""
-    paid = _known(delivered).join(payment_totals(payments), "order_id", "left")
-    people = paid.groupBy(PERSON).agg(*purchase_totals())
-    return people.select(PERSON, "frequency", _recency(delivered).alias("recency"), "monetary")
+    paid = delivered.join(payment_totals(payments), "order_id", "left")
+    people = materialize(paid.groupBy(PERSON).agg(*purchase_totals()))
+    recency = _recency(people, "last_purchase").alias("recency")
+    return _known(people).select(PERSON, "frequency", recency, "monetary")
 
 
 def location(delivered: DataFrame) -> DataFrame:
     """Each person's usual zip, city and state, each chosen on its own."""
-    usual = usual_values(_known(delivered), PERSON, ADDRESS, F.lit(1), _position())
-    return usual.select(PERSON, *ADDRESS)
-
-
-def _with_habits(people: DataFrame, ledger: DataFrame, tables: Frames) -> DataFrame:
-    categories = _category_habits(ledger, tables[ITEMS.name], tables[PRODUCTS.name])
-    payments = _payment_habits(ledger, tables[PAYMENTS.name])
-    return people.join(categories, PERSON).join(payments, PERSON)
+    orders = materialize(_known(delivered).select(PERSON, "order_id", PURCHASE, *ADDRESS))
+    return _usual_address(partition_unless_skewed(orders, PERSON))
 
 
 def basket(tables: Frames, paired: bool = True) -> DataFrame:
     """Each person's item count, range of categories, favourite category and payment habits."""
     columns = ("order_id", PERSON, PURCHASE, "item_rows", "item_weight", "payment_weight")
     ledger = materialize(_known(order_ledger(tables, paired)).select(*columns))
-    return _with_habits(ledger.groupBy(PERSON).agg(_item_count()), ledger, tables).select(
-        PERSON,
-        "total_item",
-        "unique_category",
-        "payment_type_diversity",
-        "favorite_category",
-        "dominant_payment_type",
-    )
+    people = ledger.groupBy(PERSON).agg(_item_count())
+    habits = _habits(ledger, tables, HotKeys(ledger, PERSON))
+    return people.join(habits, PERSON).select(PERSON, *BASKET)
 
 
 def delivery(tables: Frames, paired: bool = True) -> DataFrame:
@@ -196,15 +124,17 @@ def all_features(tables: Frames, paired: bool = True) -> DataFrame:
     """The seventeen features of every person with a delivered order."""
     if missing := [table.name for table in FEATURE_INPUTS if table.name not in tables]:
         raise ValueError(f"Features need the cleaned tables {', '.join(missing)}")
-    ledger = materialize(order_ledger(tables, paired))
-    people = (
-        _known(ledger)
-        .groupBy(PERSON)
+    all_orders = materialize(order_ledger(tables, paired))
+    ledger = _known(all_orders)
+    hot_people = HotKeys(ledger, PERSON)
+    return (
+        ledger.groupBy(PERSON)
         .agg(*purchase_totals(), _item_count(), *_delivery_averages())
-        .withColumn("recency", _recency(ledger))
-        .join(location(ledger), PERSON)
+        .withColumn("recency", _recency(all_orders, PURCHASE))
+        .join(_usual_address(hot_people.partition(ledger, PERSON)), PERSON)
+        .join(_habits(ledger, tables, hot_people), PERSON)
+        .select(PERSON, *FEATURES, *NOMINALS)
     )
-    return _with_habits(people, ledger, tables).select(PERSON, *FEATURES, *NOMINALS)
 
 
 def store_features(cleaned: Frames, store: SnapshotStore) -> DataFrame:
@@ -220,3 +150,82 @@ def store_features(cleaned: Frames, store: SnapshotStore) -> DataFrame:
 def export_features(features: DataFrame, store: SnapshotStore) -> None:
     """Write the features as anonymous CSV, in which people with equal features are one row."""
     write_csv(features.drop(PERSON).distinct(), store.new_path(FEATURE_EXPORT))
+
+
+def _known(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull(PERSON))
+
+
+def _item_totals(items: DataFrame) -> DataFrame:
+    freight_ratio = ratio("freight_value", F.col("price") + F.col("freight_value"))
+    return items.groupBy("order_id").agg(
+        F.count("*").alias("item_rows"),
+        F.count("freight_value").alias("freight_rows"),
+        F.sum("freight_value").cast("double").alias("freight_sum"),
+        F.count(freight_ratio).alias("ratio_rows"),
+        F.sum(freight_ratio).alias("ratio_sum"),
+    )
+
+
+def _recency(everyone: DataFrame, purchase: str) -> Column:
+    """Whole days from ``last_purchase`` to one day after the latest ``purchase`` of anyone."""
+    return days_between(F.col("last_purchase"), everyone.agg(F.max(purchase)).scalar()) + 1
+
+
+def _item_count() -> Column:
+    return F.sum(F.zeroifnull("item_rows") * F.col("item_weight")).alias("total_item")
+
+
+def _delivery_averages() -> list[Column]:
+    weight = F.col("item_weight").cast("double")
+    detail_rows = weight * F.coalesce("item_rows", F.lit(1))
+
+    def per_order(value: Column) -> Column:
+        return F.sum(value * detail_rows) / F.sum(F.when(value.isNotNull(), detail_rows))
+
+    def per_item(name: str) -> Column:
+        return ratio(F.sum(F.col(f"{name}_sum") * weight), F.sum(F.col(f"{name}_rows") * weight))
+
+    purchase, delivery, estimate = F.col(PURCHASE), F.col(DELIVERY), F.col(ESTIMATE)
+    return [
+        per_order(days_between(purchase, delivery)).alias("avg_delivery_days"),
+        per_order(days_between(estimate, delivery)).alias("avg_shipping_delay"),
+        per_order(is_after(DELIVERY, ESTIMATE).cast("int")).alias("late_delivery_ratio"),
+        per_item("ratio").alias("avg_freight_ratio"),
+        per_item("freight").alias("avg_freight_value"),
+        per_order(days_between(purchase, estimate)).alias("avg_estimated_gap"),
+    ]
+
+
+def _position(*within_order: str) -> Column:
+    """Sorts a person's rows by purchase time, nulls last, then by order and place in it."""
+    return F.struct(F.isnull(PURCHASE), PURCHASE, "order_id", *within_order)
+
+
+def _usual_address(orders: DataFrame) -> DataFrame:
+    return usual_values(orders, PERSON, ADDRESS, F.lit(1), _position()).select(PERSON, *ADDRESS)
+
+
+def _habits(ledger: DataFrame, tables: Frames, hot_people: HotKeys) -> DataFrame:
+    """Each person's usual category and payment type, and how many of each they have used."""
+    items, payments = tables[ITEMS.name], tables[PAYMENTS.name]
+    hot_items = HotKeys(items, "order_id", "product_id")
+    catalogue = tables[PRODUCTS.name].select("product_id", CATEGORY)
+    bought = hot_items.join(items, catalogue, "product_id", "left", spread_by=ITEMS.key)
+
+    def usual(rows: DataFrame, hot_rows: HotKeys, label: str, place: str, weight: str) -> DataFrame:
+        per_order = (
+            hot_rows.partition(rows, "order_id")
+            .groupBy("order_id", label)
+            .agg(F.count("*").alias("rows"), F.max(place).alias("last_row"))
+        )
+        votes = hot_people.partition(ledger.join(per_order, "order_id", "left"), PERSON)
+        detail_rows = F.col("rows") * F.col(weight)
+        return usual_values(votes, PERSON, [label], detail_rows, _position("last_row"))
+
+    hot_payments = HotKeys(payments, "order_id")
+    categories = usual(bought, hot_items, CATEGORY, "order_item_id", "item_weight")
+    kinds = usual(payments, hot_payments, "payment_type", "payment_sequential", "payment_weight")
+    return categories.toDF(PERSON, "favorite_category", "unique_category").join(
+        kinds.toDF(PERSON, "dominant_payment_type", "payment_type_diversity"), PERSON
+    )

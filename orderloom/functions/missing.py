@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +23,10 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
 
 
 def any_null(columns: Sequence[str]) -> Column:
-    return reduce(operator.or_, (F.isnull(quoted(name)) for name in columns))
+    """Whether at least one of ``columns`` is null."""
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
 
 
 def all_null(columns: Sequence[str]) -> Column:
-    return reduce(operator.and_, (F.isnull(quoted(name)) for name in columns))
+    """Whether every one of ``columns`` is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in columns))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -23,9 +26,11 @@ def parse_decimal(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(kind))
 
 
-def sql_double(number: float) -> str:
+def sql_double(number: float | None) -> str:
     """``number`` as an SQL double, to the last bit."""
-    return f"double('{float(number)!r}')"
+    if number is None:
+        return "double(null)"
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
 def finite_sql(name: str) -> str:
@@ -39,6 +44,11 @@ def finite(name: str) -> Column:
     return F.expr(finite_sql(name))
 
 
+def as_finite(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in ``keep`` as they are, and ``columns`` as doubles that are finite or null."""
+    return rows.selectExpr(*keep, *(f"{finite_sql(name)} AS {quoted(name)}" for name in columns))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double, or null when the denominator is zero."""
     top = F.col(numerator) if isinstance(numerator, str) else numerator
@@ -46,6 +56,7 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
+    """``part`` as a percentage of ``whole``, or null when that is zero."""
     return ratio(F.try_multiply(part, F.lit(100.0)), whole)
 
 

@@ -15,6 +15,7 @@ def _special_function(family: str, name: str, *arguments: Column) -> Column:
 
 
 def zero_if_negligible(value: Column) -> Column:
+    """A probability or density, reported as 0 where its digits would only be noise."""
     return F.when(value < NEGLIGIBLE, 0.0).otherwise(value)
 
 

@@ -33,6 +33,7 @@ def strip(text: Column) -> Column:
 
 
 def empty_as_null(text: Column) -> Column:
+    """``text``, or null if it has no characters."""
     return F.nullif(text, F.lit(""))
 
 
@@ -43,8 +44,10 @@ def clean_text_sql(name: str) -> str:
     through all the white space characters.
     """
     text = quoted(name)
-    tidy = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
-    return f"if({tidy}, {text}, nullif(btrim({text}, {sql_text(WHITE_SPACE)}), ''))"
+    starts_visibly = f"{text} >= '!' AND {text} < '~'"
+    ends_visibly = f"substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    stripped = f"nullif(btrim({text}, {sql_text(WHITE_SPACE)}), '')"
+    return f"if({starts_visibly} AND {ends_visibly}, {text}, {stripped})"
 
 
 def clean_text(name: str) -> Column:

@@ -37,6 +37,7 @@ def _micros(span: Column) -> Column:
 
 
 def micros_between(start: str, end: str) -> Column:
+    """Signed whole microseconds from ``start`` to ``end``."""
     return F.expr(f"({end} - {start}) div {_MICROSECOND}")
 
 
@@ -73,7 +74,21 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def calendar_parts(day: str) -> dict[str, Column]:
+    """The parts of a date column by name; weekdays run from 0 for Monday."""
+    return {
+        "date_key": date_key(day),
+        "day": F.dayofmonth(day),
+        "month": F.month(day),
+        "year": F.year(day),
+        "quarter": F.quarter(day),
+        "day_of_week": F.weekday(day),
+        "is_weekend": F.weekday(day) >= 5,
+    }
+
+
 def month_start(time: Column | str) -> Column:
+    """The first day of the month of a time."""
     return F.trunc(F.to_date(time), "month")
 
 

@@ -14,15 +14,18 @@ from orderloom.functions.numbers import sql_double
 
 # With more centres than this, a matrix product per Arrow batch beats generated code.
 MAX_INLINE_CENTRES = 32
-_BLOCK_CELLS = 1 << 18
+# A block of this many scores stays in the processor's cache.
+_BLOCK_CELLS = 1 << 16
 
 
 def dot_sql(columns: Sequence[str], weights: Sequence[float]) -> str:
+    """SQL for the dot product of a point with constant ``weights``."""
     terms = (f"{name} * {sql_double(weight)}" for name, weight in zip(columns, weights))
     return " + ".join(terms)
 
 
 def squared_length(columns: Sequence[str]) -> Column:
+    """The squared distance of a point from the origin."""
     return F.expr(" + ".join(f"{name} * {name}" for name in columns))
 
 
@@ -52,22 +55,23 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     if len(centres) > MAX_INLINE_CENTRES:
         return _nearest_by_matrix(columns, slopes, offsets)
     scores = ", ".join(
-        f"{dot_sql(columns, slope)} + {sql_double(offset)}" for slope, offset in zip(slopes, offsets)
+        f"{dot_sql(columns, slope)} + {sql_double(offset)}"
+        for slope, offset in zip(slopes, offsets)
     )
     return F.expr(f"int(array_position(array({scores}), least({scores})) - 1)")
 
 
 def _nearest_by_matrix(columns: Sequence[str], slopes: np.ndarray, offsets: np.ndarray) -> Column:
-    block = max(1, _BLOCK_CELLS // len(offsets))
+    block = max(8, _BLOCK_CELLS // len(offsets))
+    weights = np.vstack([slopes.T, offsets])
 
     # The function uses only NumPy and Arrow, so executors do not need this package installed.
     def nearest(*coordinates):
-        points = np.column_stack([column.to_numpy(zero_copy_only=False) for column in coordinates])
+        values = [column.to_numpy(zero_copy_only=False) for column in coordinates]
+        points = np.column_stack([*values, np.ones(len(values[0]))])
         found = np.empty(len(points), np.int32)
         for start in range(0, len(points), block):
-            scores = points[start : start + block] @ slopes.T
-            scores += offsets
-            found[start : start + block] = scores.argmin(axis=1)
+            found[start : start + block] = (points[start : start + block] @ weights).argmin(axis=1)
         return pa.array(found)
 
     return F.arrow_udf(nearest, "int")(*columns)

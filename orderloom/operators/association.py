@@ -1,26 +1,21 @@
-"""How columns relate, for every pair at once: rank correlation, linear fits and chi-square."""
+"""How columns relate, for every pair at once: linear fits and chi-square tests."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import finite_sql, round_half_even
+from orderloom.functions.numbers import as_finite, round_half_even
 from orderloom.functions.tails import chi_square_tail, correlation_tail, zero_if_negligible
 from orderloom.functions.text import quoted
-from orderloom.operators.ordering import running_totals
 from orderloom.operators.reshape import column_pairs, for_every_pair
-from orderloom.tables import DOUBLE, LONG, TEXT, schema_of
-from orderloom.workspace import materialize, small_table
+from orderloom.workspace import materialize
 
 SIGNIFICANCE = 0.05
 # Closer to 1 than this, a correlation differs from a perfect one only by rounding.
 _PERFECT = 1 - 1e-14
-_RANK_CORRELATIONS = schema_of(feature_a=TEXT, feature_b=TEXT, n=LONG, rho=DOUBLE)
 
 
 def _moments(pairs: DataFrame) -> DataFrame:
@@ -37,16 +32,12 @@ def _moments(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*(f"{finite_sql(name)} AS v{i}" for i, name in enumerate(columns)))
-
-
 def linear_fits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's test and the least-squares line of each later column on each earlier one."""
     r, dof = F.col("r"), F.col("n") - 2
     steepness = F.try_divide("std_y", "std_x")
     fits = (
-        _moments(column_pairs(_numbered_values(rows, columns)))
+        _moments(column_pairs(as_finite(rows, columns)))
         .withColumn("r", F.when(dof > 0, r))
         .select(
             "pair",
@@ -61,61 +52,6 @@ def linear_fits(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_pair(fits, columns, "feature_x", "feature_y")
 
 
-def _pairwise_ranks(values: DataFrame) -> DataFrame:
-    """For each distinct ``value`` of each ``column``, its ``ties`` and its ``ranks``.
-
-    Both are arrays with an entry per partner column, taken among the rows where that partner is
-    present. Tied values share their mean rank, and ranks are centred on zero.
-    """
-    ties = [f"with_{name}" for name in values.columns]
-    cells = values.selectExpr(
-        "*", f"posexplode(array({', '.join(values.columns)})) AS (column, value)"
-    )
-    counts = (
-        cells.where("value IS NOT NULL")
-        .groupBy("column", "value")
-        .agg(*(F.count(name).alias(f"with_{name}") for name in values.columns))
-    )
-    ranks = ", ".join(f"{tied}_so_far - ({tied} + {tied}_overall) / 2" for tied in ties)
-    return running_totals(counts, ["column"], "value", ties).selectExpr(
-        "column", "value", f"array({', '.join(ties)}) AS ties", f"array({ranks}) AS ranks"
-    )
-
-
-def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spearman's ``rho`` for every two columns, ranking each pair among its own complete rows.
-
-    Counts and spreads of the ranks follow from the distinct values. Only the products of ranks
-    need the rows, and one aggregate sums those for all pairs.
-    """
-    positions = range(len(columns))
-    ranked = _numbered_values(rows, columns)
-    ranks = materialize(_pairwise_ranks(ranked))
-    counts = ", ".join(f"sum(ties[{i}])" for i in positions)
-    squares = ", ".join(f"sum(ties[{i}] * ranks[{i}] * ranks[{i}])" for i in positions)
-    summaries = ranks.groupBy("column").agg(
-        F.count("*").alias("size"),
-        F.expr(f"array({counts}) AS n"),
-        F.expr(f"array({squares}) AS squares"),
-    )
-    of = dict.fromkeys(positions, Row(size=0, n=[0] * len(columns), squares=[0] * len(columns)))
-    of |= {summary.column: summary for summary in summaries.collect()}
-
-    # Columns with many distinct values need a shuffle, so they go while the rows are narrow.
-    for i in sorted(positions, key=lambda i: -of[i].size):
-        own = ranks.where(f"column = {i}").selectExpr(f"value AS v{i}", f"ranks AS ranks{i}")
-        ranked = ranked.join(own, f"v{i}", "left")
-    pairs = list(combinations(positions, 2))
-    products = ranked.selectExpr(*(f"sum(ranks{a}[{b}] * ranks{b}[{a}])" for a, b in pairs))
-
-    matrix = []
-    for (a, b), product in zip(pairs, products.first()):
-        spread = math.sqrt(of[a].squares[b] * of[b].squares[a])
-        rho = max(-1.0, min(1.0, product / spread)) if spread else None
-        matrix.append((columns[a], columns[b], of[a].n[b], rho))
-    return small_table(rows.sparkSession, matrix, _RANK_CORRELATIONS)
-
-
 def crosstabs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The non-empty cells of the contingency table of every two columns, as ``observed``."""
     labels = rows.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in columns))

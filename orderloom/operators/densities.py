@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import finite_sql, sql_double
@@ -21,6 +21,8 @@ from orderloom.operators.reshape import (
 from orderloom.tables import DOUBLE, INT, LONG, TEXT, schema_of
 from orderloom.workspace import small_table
 
+# This many bandwidths from its centre, a Gaussian has fallen below 1e-31 of its peak.
+_KERNEL_REACH = 12
 _BINS = schema_of(measure=TEXT, bin_no=INT, bin_start=DOUBLE, bin_width=DOUBLE, n=LONG)
 
 
@@ -82,7 +84,7 @@ def kernel_densities(
     """Gaussian density curves with Scott's bandwidth; constant columns have none.
 
     The grid reaches ``overhang`` bandwidths past the data. Equal values are counted first, so
-    the kernel is evaluated once per distinct value and grid point.
+    the kernel is evaluated once per distinct value and nearby grid point.
     """
     values = numeric_values(rows, columns)
     bandwidth = F.stddev_samp("value") * F.pow(F.count("*"), -0.2)
@@ -92,6 +94,7 @@ def kernel_densities(
         .agg(
             (F.min("value") < F.max("value")).alias("varies"),
             F.count("*").alias("n"),
+            F.min("value").alias("least"),
             bandwidth.alias("bandwidth"),
             start.alias("start"),
             ((end - start) / (points - 1)).alias("step"),
@@ -105,7 +108,7 @@ def kernel_densities(
         .count()
         .join(F.broadcast(grids), "measure")
         .withColumn("weight", weight)
-        .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+        .withColumn("point_no", F.explode(_points_in_reach(points)))
         .withColumn("x", F.col("start") + F.col("point_no") * F.col("step"))
         .groupBy(F.col("measure").alias("column_name"), "point_no")
         .agg(
@@ -114,3 +117,13 @@ def kernel_densities(
             zero_if_negligible(F.sum(F.col("weight") * F.exp(-0.5 * z * z))).alias("density"),
         )
     )
+
+
+def _points_in_reach(points: int) -> Column:
+    """The grid points that a value adds to. The least value takes all, so none is left out."""
+    position = (F.col("value") - F.col("start")) / F.col("step")
+    reach = _KERNEL_REACH * F.col("bandwidth") / F.col("step")
+    reach = F.when(F.col("value") == F.col("least"), points).otherwise(reach)
+    first = F.greatest(F.floor(position - reach), F.lit(0))
+    last = F.least(F.ceil(position + reach), F.lit(points - 1))
+    return F.sequence(first.cast("int"), last.cast("int"))

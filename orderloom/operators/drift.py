@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.missing import nan_as_null
 from orderloom.functions.numbers import finite_sql, percent
-from orderloom.functions.text import quoted
+from orderloom.functions.text import quoted, sql_text
 from orderloom.functions.times import month_label, month_start
 from orderloom.operators.reshape import per_column
 from orderloom.tables import LONG, TEXT, schema_of
@@ -74,6 +74,23 @@ def compare_months(
     return counts.withColumns({"year_month": month_label("year_month"), **shares})
 
 
+def changed_values(
+    before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]
+) -> DataFrame:
+    """One row for each value that differs between two tables in which ``key`` is unique.
+
+    ``columns`` must share a type, which ``value_before`` and ``value_after`` keep.
+    """
+    cells = ", ".join(
+        f"""struct({sql_text(name)} AS column_name,
+            before.{quoted(name)} AS value_before, after.{quoted(name)} AS value_after)"""
+        for name in columns
+    )
+    paired = nan_as_null(before).alias("before").join(nan_as_null(after).alias("after"), key)
+    listed = paired.selectExpr(key, f"inline(array({cells}))")
+    return listed.where("value_before IS DISTINCT FROM value_after")
+
+
 def compare_values(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per column: the nulls on both sides, and the rows whose value differs for the same key.
 

@@ -1,7 +1,7 @@
 """Filling and replacing values from other rows of the same table.
 
 Each operator aggregates first and joins the stored result back, so a group that holds much of
-the table is never gathered in one task.
+the table is never gathered in one task. ``total`` is the number of rows, if the caller knows it.
 """
 
 from __future__ import annotations
@@ -12,36 +12,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.missing import all_null, any_null
-from orderloom.operators.quantiles import MEDIAN, Distribution
-from orderloom.operators.reshape import numeric_values
+from orderloom.operators.quantiles import MEDIAN, group_quantiles
 from orderloom.workspace import materialize
 
 
-def group_medians(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """The exact ``median_<column>`` of each column for every non-null value of ``group``."""
-    values = numeric_values(rows.where(F.isnotnull(group)), columns, ids=[group])
-    medians = Distribution(values, [group, "measure"]).quantiles(MEDIAN)
-    by_column = (
-        F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}")
-        for name in columns
-    )
-    return materialize(medians.groupBy(group).agg(*by_column))
+def group_medians(
+    rows: DataFrame, group: str, columns: Sequence[str], total: int | None = None
+) -> DataFrame:
+    """The exact ``median_<column>`` of each column for the non-null values of ``group``."""
+    found = group_quantiles(rows, columns, MEDIAN, by=[group], total=total)
+    medians = (F.get(name, 0).alias(f"median_{name}") for name in columns)
+    return materialize(found.select(group, *medians))
 
 
 def replace_with_group_median(
-    rows: DataFrame, group: str, column: str, implausible: Column
+    rows: DataFrame, group: str, column: str, implausible: Column, total: int | None = None
 ) -> DataFrame:
     """Replace implausible values with the median of the other values of their group."""
     flagged = F.coalesce(implausible, F.lit(False))
-    medians = group_medians(rows.where(~flagged), group, [column])
+    medians = group_medians(rows.where(~flagged), group, [column], total)
     replaced = F.when(flagged, F.col(f"median_{column}")).otherwise(F.col(column))
     return rows.join(medians, group, "left").withColumn(column, replaced).select(*rows.columns)
 
 
-def fill_with_group_median(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+def fill_with_group_median(
+    rows: DataFrame, group: str, columns: Sequence[str], total: int | None = None
+) -> DataFrame:
     """Fill nulls with the median of their group, where the group has one."""
     filled = {name: F.coalesce(name, f"median_{name}") for name in columns}
-    joined = rows.join(group_medians(rows, group, columns), group, "left")
+    joined = rows.join(group_medians(rows, group, columns, total), group, "left")
     return joined.withColumns(filled).select(*rows.columns)
 
 
@@ -53,7 +52,9 @@ def fill_empty_records(rows: DataFrame, defaults: Mapping[str, object]) -> DataF
     )
 
 
-def fill_from_lookalikes(rows: DataFrame, match: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def fill_from_lookalikes(
+    rows: DataFrame, match: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Fill the rows that lack all of ``columns`` from rows with the same ``match`` values.
 
     Each column is filled on its own, and only when the look-alikes agree on a single value.

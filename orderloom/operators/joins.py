@@ -1,4 +1,4 @@
-"""Joins in which null is a key value like any other."""
+"""Joins in which null is a key value like any other, and broadcasts of a checked size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if their counted number allows it; otherwise Spark decides."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the key columns of ``left``."""

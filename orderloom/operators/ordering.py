@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderloom.workspace import materialize
@@ -24,15 +24,23 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     """
     ascending = [F.asc_nulls_last(column) for column in order]
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
+    spread = Observation()
     ranges = materialize(
         rows.repartitionByRange(*ascending)
         .sortWithinPartitions(*ascending)
         .withColumns({"_range": F.spark_partition_id(), "_position": position})
+        .observe(spread, F.max("_range").alias("last_range"))
     )
+    earlier = _rows_in_earlier_ranges(ranges) if spread.get.get("last_range") else F.lit(0)
+    return ranges.select((earlier + F.col("_position") + start).alias(name), *rows.columns)
+
+
+def _rows_in_earlier_ranges(ranges: DataFrame) -> Column:
+    """A lookup by ``_range`` in a list with one number per shuffle partition."""
     sizes = dict(ranges.groupBy("_range").count().collect())
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(earlier, initial=start))})")
-    return ranges.select((F.get(firsts, "_range") + F.col("_position")).alias(name), *rows.columns)
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(in_order, initial=0))
+    return F.expr(f"array({offsets})[_range]")
 
 
 def running_totals(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from orderloom.functions.missing import nan_as_null
+from orderloom.functions.missing import any_null, nan_as_null
 from orderloom.functions.numbers import percent
 from orderloom.functions.text import clean_text_sql, quoted
 from orderloom.functions.times import month_label, month_start
@@ -42,6 +42,13 @@ def null_profile_by(rows: DataFrame, group: str, columns: Sequence[str]) -> Data
     return counts.withColumn("null_pct", percent("null_count", "row_count"))
 
 
+def incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that miss any of ``columns``, with those ``missing_columns`` as one text."""
+    absent = (F.when(F.isnull(quoted(name)), name) for name in columns)
+    incomplete = nan_as_null(rows).where(any_null(columns))
+    return incomplete.withColumn("missing_columns", F.concat_ws(", ", *absent))
+
+
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its ``copies`` and ``extra_copies``."""
     counts = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))

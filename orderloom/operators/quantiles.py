@@ -1,56 +1,118 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, without sorting or shuffling their values.
 
-One scan reduces the values to a count per distinct value. Spark's ``percentile`` would keep all
-of a group's distinct values in one task, so it finishes the job only when there are few.
-Otherwise the counts get running totals, range by range, and the wanted ranks are picked out.
+Spark's ``percentile`` keeps all distinct values of a group in one task, so it is only ever given
+a bounded number of them. A large table is first condensed into buckets of neighbouring values,
+each with its ``low``, ``high`` and ``count``. A quantile depends on just two ranks, and only the
+buckets that hold such a rank are opened again. All others stand in as copies of their lowest
+value, which leaves the quantile as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordering import running_totals
-from orderloom.workspace import RowCounter, materialize
+from orderloom.functions.numbers import as_finite
+from orderloom.functions.text import quoted
+from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.reshape import numbered_values
+from orderloom.workspace import materialize
 
-MEDIAN = {"median": 0.5}
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-MAX_DISTINCT_IN_ONE_TASK = 250_000
+MEDIAN = (0.5,)
+QUARTILES = (0.25, 0.5, 0.75)
+MAX_ROWS_IN_ONE_TASK = 250_000
 
+# The first buckets are each about 0.2% wide; an opened bucket is cut into this many equal ones.
+_BUCKETS_PER_LOG_UNIT = 512
+_BUCKETS_PER_SPLIT = 4096
 
-class Distribution:
-    """How often each value occurs in each group, stored as ``counts``.
 
-    ``values`` holds ``keys`` and a double ``value``, none of them null or NaN.
+def group_quantiles(
+    rows: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    total: int | None = None,
+    max_rows: int = MAX_ROWS_IN_ONE_TASK,
+) -> DataFrame:
+    """One row per group, in which each of ``columns`` is the array of its quantiles.
+
+    Quantiles are interpolated linearly over the finite values and are null without any. Rows
+    with a null in ``by`` belong to no group. ``total`` is the number of rows, or more, if the
+    caller knows it.
     """
+    rows = rows.dropna(subset=list(by)) if by else rows
+    wanted = list(probabilities)
+    if (rows.count() if total is None else total) <= max_rows:
+        found = (F.percentile(quoted(name), wanted).alias(name) for name in columns)
+        return as_finite(rows, columns, keep=by).groupBy(*by).agg(*found)
+
+    values = numbered_values(rows, columns, ids=by)
+    condensed = _condense(values, [*by, "position"], wanted, max_rows)
+    found = (
+        F.percentile(F.expr(f"if(position = {i}, low, null)"), wanted, F.col("count")).alias(name)
+        for i, name in enumerate(columns)
+    )
+    return condensed.groupBy(*by).agg(*found)
+
+
+def quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """The quantiles of each column over the whole table; all None for a column without values."""
+    found = group_quantiles(rows, columns, probabilities).first()
+    return {name: found[name] or [None] * len(probabilities) for name in columns}
+
+
+def _condense(
+    values: DataFrame, keys: list[str], probabilities: list[float], max_rows: int
+) -> DataFrame:
+    """Buckets of ``values`` such that every wanted rank lies in a bucket of equal values."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    magnitude = F.signum(value) * F.log1p(F.abs(value))
+    buckets = _buckets(values, keys, F.floor(magnitude * _BUCKETS_PER_LOG_UNIT))
+    while True:
+        buckets, opened, largest = _store_marked(buckets, keys, probabilities)
+        closed = buckets.where("NOT open").drop("open")
+        if not opened:
+            return closed
+        open_buckets = broadcast_if_small(buckets.where("open"), opened)
+        inside = values.join(open_buckets, keys).where(value.between(low, high))
+        if 2 * len(probabilities) * largest <= max_rows:
+            singles = inside.withColumns({"low": value, "high": value, "count": F.lit(1)})
+            return closed.unionByName(singles.select(closed.columns))
+        part = F.floor((value - low) / (high - low) * _BUCKETS_PER_SPLIT)
+        buckets = closed.unionByName(_buckets(inside, keys, F.struct(low, part)))
+
+
+def _buckets(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    extent = F.min("value").alias("low"), F.max("value").alias("high")
+    grouped = values.groupBy(*keys, bucket.alias("bucket"))
+    return grouped.agg(*extent, F.count("*").alias("count")).drop("bucket")
+
+
+def _store_marked(
+    buckets: DataFrame, keys: list[str], probabilities: list[float]
+) -> tuple[DataFrame, int, int]:
+    """Mark as ``open`` the buckets that hold a wanted rank among unequal values.
+
+    Returns the stored buckets, how many are open, and the count of the largest open one.
+    """
+    group = Window.partitionBy(*keys)
+    ranked = buckets.withColumns(
+        {"end": F.sum("count").over(group.orderBy("low")), "n": F.sum("count").over(group)}
+    )
+
+    def holds_rank(probability: Column) -> Column:
+        position = probability * (F.col("n") - 1)
+        return (F.col("end") - F.col("count") <= F.ceil(position)) & (position < F.col("end"))
 
-    def __init__(self, values: DataFrame, keys: Sequence[str] = ("measure",)):
-        self.keys = list(keys)
-        counter = RowCounter()
-        self.counts = materialize(counter.watch(values.groupBy(*keys, "value").count()))
-        self._distinct_values = counter.total
-
-    def quantiles(
-        self, probabilities: Mapping[str, float], max_distinct: int = MAX_DISTINCT_IN_ONE_TASK
-    ) -> DataFrame:
-        """One row per group with a column for each named probability, interpolated linearly."""
-        if self._distinct_values <= max_distinct:
-            rows = self.counts
-            found = F.percentile("value", list(probabilities.values()), F.col("count"))
-            columns = [found[i].alias(name) for i, name in enumerate(probabilities)]
-        else:
-            rows = running_totals(self.counts, self.keys, "value", ["count"])
-            columns = [_by_rank(p).alias(name) for name, p in probabilities.items()]
-        return rows.groupBy(self.keys).agg(*columns)
-
-
-def _by_rank(probability: float) -> Column:
-    """The quantile as an aggregate over distinct values with their running counts."""
-    position = (F.col("count_overall") - 1) * probability
-    below, above = (
-        F.min(F.when(F.col("count_so_far") > rank, F.col("value")))
-        for rank in (F.floor(position), F.ceil(position))
+    is_open = F.exists(F.lit(probabilities), holds_rank) & (F.col("low") < F.col("high"))
+    open_count = F.when(F.col("open"), F.col("count"))
+    sizes = Observation()
+    marked = ranked.select(*buckets.columns, is_open.alias("open")).observe(
+        sizes, F.count(open_count).alias("opened"), F.max(open_count).alias("largest")
     )
-    return below + (above - below) * F.max(position - F.floor(position))
+    return materialize(marked), sizes.get.get("opened", 0), sizes.get.get("largest") or 0

@@ -9,13 +9,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import finite
+from orderloom.functions.numbers import finite, finite_sql
 from orderloom.functions.text import quoted, sql_text
 from orderloom.tables import INT, TEXT, schema_of
 from orderloom.workspace import small_table
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -29,8 +30,10 @@ def per_column(rows: DataFrame, aggregates: Mapping[str, str], by: Sequence[str]
 
     ``aggregates`` maps each column to an SQL select list, with the same aliases for all.
     """
-    structs = (f"struct({sql_text(name)} AS column_name, {sql})" for name, sql in aggregates.items())
-    summary = rows.groupBy(*by).agg(F.expr(f"array({', '.join(structs)})").alias("columns"))
+    structs = ", ".join(
+        f"struct({sql_text(name)} AS column_name, {sql})" for name, sql in aggregates.items()
+    )
+    summary = rows.groupBy(*by).agg(F.expr(f"array({structs})").alias("columns"))
     return summary.select(*by, F.inline("columns"))
 
 
@@ -46,6 +49,12 @@ def numeric_values(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] =
     return long_form(rows, {name: finite(name) for name in columns}, ids)
 
 
+def numbered_values(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
+    """Like ``numeric_values``, with the ``position`` of the column, which is cheaper to hash."""
+    cells = f"posexplode(array({', '.join(map(finite_sql, columns))})) AS (position, value)"
+    return rows.selectExpr(*ids, cells).where("value IS NOT NULL")
+
+
 def text_values(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """The non-null values of ``columns`` in long form, as text."""
     return long_form(rows, {name: F.col(quoted(name)).cast("string") for name in columns}, ids)

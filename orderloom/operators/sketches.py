@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import quoted
-from orderloom.operators.reshape import per_column
+from orderloom.operators.reshape import numeric_values, per_column
 
 # 2^15 registers give a standard error of about 0.6%.
 _REGISTER_BITS = 15
@@ -42,16 +42,17 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def quantile_estimates(
-    values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]
+    rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and ``percentile`` with the exact ``n`` and an estimated ``value``."""
+    """Per group, ``measure`` and ``percentile``: the exact ``n`` and an estimated ``value``."""
+    values, keys = numeric_values(rows, columns, ids=by), [*by, "measure"]
     estimates = F.percentile_approx("value", [p / 100 for p in percentiles], _RANK_ACCURACY)
     summary = values.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"),
     )
-    rows = summary.select(*keys, "n", F.explode("estimates").alias("percentile", "value"))
-    return rows.select(*keys, "percentile", "n", "value")
+    listed = summary.select(*keys, "n", F.explode("estimates").alias("percentile", "value"))
+    return listed.select(*keys, "percentile", "n", "value")
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

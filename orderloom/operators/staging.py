@@ -84,6 +84,19 @@ def parse(text: Column, wanted: T.DataType, time_spelling: str = ISO_TIME) -> Co
     return _not_nan(value) if isinstance(wanted, _FLOATING) else value
 
 
+def with_declared_types(raw: DataFrame, table: Table) -> DataFrame:
+    """Every row of ``raw`` with declared types, leaving text exactly as it is."""
+    rows = check_columns(raw, table)
+
+    def typed(field: T.StructField) -> Column:
+        wanted = table.schema[field.name] if field.name in table.columns else field
+        if wanted.dataType == field.dataType:
+            return F.col(quoted(field.name))
+        return convert(field.name, field.dataType, wanted.dataType).alias(field.name)
+
+    return rows.select(*map(typed, rows.schema))
+
+
 def conform(raw: DataFrame, table: Table, time_spelling: str = ISO_TIME) -> DataFrame:
     """Every row of ``raw`` with trimmed text and declared types.
 
@@ -115,8 +128,9 @@ def stage(raw: DataFrame, table: Table, required: Sequence[str] | None = None) -
     return complete_rows(raw, table, required).distinct()
 
 
-def stage_all(raw: Frames, tables: Iterable[Table] = SOURCES) -> dict[str, DataFrame]:
-    return {table.name: stage(raw[table.name], table) for table in tables}
+def complete_tables(raw: Frames, tables: Iterable[Table] = SOURCES) -> dict[str, DataFrame]:
+    """Staging without its shuffle, for jobs that remove repeats later from narrower rows."""
+    return {table.name: complete_rows(raw[table.name], table) for table in tables}
 
 
 def write_staged(

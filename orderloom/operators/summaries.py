@@ -1,34 +1,113 @@
-"""Summaries of columns: moments and quartiles, box plots, and the values outside their fences."""
+"""Summaries of columns: moments and quartiles, box plots, and the values outside their fences.
+
+The quartiles of a column are three numbers, so they go back into the plan as literals and each
+summary takes just one more scan.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.quantiles import QUARTILES, Distribution
-from orderloom.operators.reshape import for_every_measure, numeric_values, text_values
+from orderloom.functions.numbers import as_finite, sql_double
+from orderloom.functions.text import quoted, sql_text
+from orderloom.operators.quantiles import QUARTILES, quantiles
+from orderloom.operators.reshape import for_every_measure, numeric_values, per_column, text_values
+from orderloom.tables import DOUBLE, TEXT, schema_of
+from orderloom.workspace import small_table
 
 FENCE_REACH = 1.5
 # A value has to clear a fence by this much, so that rounding never makes an outlier.
 FENCE_MARGIN = 1e-9
 
+_QUARTILES = schema_of(column_name=TEXT, q1=DOUBLE, median=DOUBLE, q3=DOUBLE)
+_NUMBER_FIGURES = ("n", "mean", "std", "minimum", "q1", "median", "q3", "maximum", "skewness")
+
+
+class Box(NamedTuple):
+    """The quartiles of a column and the fences around them; all None without values."""
+
+    q1: float | None = None
+    median: float | None = None
+    q3: float | None = None
+    lower_fence: float | None = None
+    upper_fence: float | None = None
+
+    @classmethod
+    def around(cls, q1: float | None, median: float | None, q3: float | None) -> Box:
+        """The box whose fences lie ``FENCE_REACH`` interquartile ranges beyond the quartiles."""
+        if median is None:
+            return cls()
+        reach = FENCE_REACH * (q3 - q1)
+        return cls(q1, median, q3, q1 - reach, q3 + reach)
+
+    def select_sql(self, *figures: str) -> str:
+        """An SQL select list of the named figures."""
+        return ", ".join(f"{sql_double(getattr(self, name))} AS {name}" for name in figures)
+
+    def outside_sql(self, value: str) -> str:
+        """SQL for whether ``value`` lies beyond either fence."""
+        lower, upper = sql_double(self.lower_fence), sql_double(self.upper_fence)
+        return f"greatest({lower} - {value}, {value} - {upper}) > {FENCE_MARGIN}"
+
+
+def boxes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Box]:
+    """The exact quartiles and the fences of each column."""
+    return {name: Box.around(*found) for name, found in quantiles(rows, columns, QUARTILES).items()}
+
+
+def boxplots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The figures of a box plot for each column, which the result calls ``measure``."""
+
+    def aggregates(value: str, box: Box) -> str:
+        outside = box.outside_sql(value)
+        return f"""
+            count({value}) AS n, min({value}) AS minimum, {box.select_sql("q1", "median", "q3")},
+            max({value}) AS maximum, {box.select_sql("lower_fence", "upper_fence")},
+            min(if({outside}, null, {value})) AS low_whisker,
+            max(if({outside}, null, {value})) AS high_whisker,
+            count_if({outside}) AS outliers"""
+
+    figures = {name: aggregates(quoted(name), box) for name, box in boxes(rows, columns).items()}
+    return per_column(as_finite(rows, columns), figures).withColumnRenamed("column_name", "measure")
+
+
+def outliers(rows: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """Each value beyond a box-plot fence of its column, with the side and the fence."""
+
+    def finding(name: str, box: Box) -> str:
+        value, lower, upper = quoted(name), sql_double(box.lower_fence), sql_double(box.upper_fence)
+        return f"""
+            if({box.outside_sql(value)}, struct(
+                {sql_text(name)} AS measure, {value} AS observed,
+                if({value} < {lower}, 'low', 'high') AS side,
+                if({value} < {lower}, {lower}, {upper}) AS fence), null)"""
+
+    findings = ", ".join(finding(name, box) for name, box in boxes(rows, columns).items())
+    return (
+        as_finite(rows, columns, keep=ids)
+        .selectExpr(*ids, f"explode(array({findings})) AS finding")
+        .where("finding IS NOT NULL")
+        .select(*ids, "finding.*")
+    )
+
 
 def describe(rows: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """One row per column: exact distribution figures for numbers, the top value for labels."""
-    described = _describe_numbers(rows, numbers).unionByName(
-        _describe_labels(rows, labels), allowMissingColumns=True
-    )
-    return described.fillna(0, ["n"]).withColumnRenamed("measure", "column_name")
+    described_labels = _describe_labels(rows, labels)
+    return _describe_numbers(rows, numbers).unionByName(described_labels, allowMissingColumns=True)
 
 
 def _describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = numeric_values(rows, columns)
+    """Skewness is adjusted for the sample size, and is 0 for a constant column."""
     n = F.count("*").cast("double")
     constant = F.min("value") == F.max("value")
     adjusted_skewness = F.skewness("value") * F.sqrt(n * (n - 1)) / (n - 2)
-    moments = values.groupBy("measure").agg(
+    by_column = numeric_values(rows, columns).groupBy(F.col("measure").alias("column_name"))
+    moments = by_column.agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -36,9 +115,12 @@ def _describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("maximum"),
         F.when(n < 3, None).when(constant, 0.0).otherwise(adjusted_skewness).alias("skewness"),
     )
-    summary = moments.join(Distribution(values).quantiles(QUARTILES), "measure")
-    return for_every_measure(summary, columns).select(
-        "measure", "n", "mean", "std", "minimum", *QUARTILES, "maximum", "skewness"
+    found = [(name, *values) for name, values in quantiles(rows, columns, QUARTILES).items()]
+    return (
+        small_table(rows.sparkSession, found, _QUARTILES)
+        .join(F.broadcast(moments), "column_name", "left")
+        .fillna(0, ["n"])
+        .select("column_name", *_NUMBER_FIGURES)
     )
 
 
@@ -50,52 +132,5 @@ def _describe_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min(F.struct(-F.col("count"), "value"))["value"].alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    return for_every_measure(summary, columns)
-
-
-def _with_fences(values: DataFrame, distribution: Distribution) -> DataFrame:
-    """Long-form values with their measure's quartiles and fences, and the ``side`` they cross."""
-    reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
-    fences = distribution.quantiles(QUARTILES).withColumns(
-        {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
-    )
-    side = F.when(F.col("lower_fence") - F.col("value") > FENCE_MARGIN, "low").when(
-        F.col("value") - F.col("upper_fence") > FENCE_MARGIN, "high"
-    )
-    return values.join(F.broadcast(fences), "measure").withColumn("side", side)
-
-
-def boxplots(values: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The figures of a box plot for each of ``measures`` in long-form ``values``."""
-
-    def shared(name: str) -> Column:
-        return F.first(name).alias(name)
-
-    within = F.when(F.isnull("side"), F.col("value"))
-    distribution = Distribution(values)
-    summary = (
-        _with_fences(distribution.counts, distribution)
-        .groupBy("measure")
-        .agg(
-            F.sum("count").alias("n"),
-            F.min("value").alias("minimum"),
-            *map(shared, QUARTILES),
-            F.max("value").alias("maximum"),
-            shared("lower_fence"),
-            shared("upper_fence"),
-            F.min(within).alias("low_whisker"),
-            F.max(within).alias("high_whisker"),
-            F.sum(F.when(F.isnotnull("side"), F.col("count"))).alias("outliers"),
-        )
-    )
-    return for_every_measure(summary, measures).fillna(0, ["n", "outliers"])
-
-
-def outliers(rows: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    """Each value beyond a box-plot fence of its column, with the side and the fence."""
-    crossed = F.when(F.col("side") == "low", F.col("lower_fence")).otherwise(F.col("upper_fence"))
-    values = numeric_values(rows, columns, ids)
-    beyond = _with_fences(values, Distribution(values)).where("side IS NOT NULL")
-    return beyond.select(
-        *ids, "measure", F.col("value").alias("observed"), "side", crossed.alias("fence")
-    )
+    described = for_every_measure(summary, columns).fillna(0, ["n"])
+    return described.withColumnRenamed("measure", "column_name")

@@ -14,30 +14,37 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
 def stripped(text: str) -> str:
+    """Text without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def trimmed(text: str) -> str:
+    """Stripped text, or null if nothing is left."""
     return f"nullif({stripped(text)}, '')"
 
 
 def not_nan(number: str) -> str:
+    """A number, or null for NaN."""
     return f"CASE WHEN NOT isnan({number}) THEN {number} END"
 
 
 def finite(number: str) -> str:
+    """A number as a double, or null unless it is finite."""
     return f"CASE WHEN isfinite({number}::DOUBLE) THEN {number}::DOUBLE END"
 
 
 def micros(start: str, end: str) -> str:
+    """The microseconds between two times."""
     return f"(epoch_us({end}) - epoch_us({start}))"
 
 
 def listed(parts: Iterable[str]) -> str:
+    """A comma-separated list."""
     return ", ".join(parts)
 
 
 def union_all(selects: Iterable[str]) -> str:
+    """The rows of all statements."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
@@ -49,4 +56,5 @@ def tidied(table: Table) -> str:
 
 
 def staged(table: Table) -> str:
+    """The distinct tidied rows of a table that hold no null."""
     return f"(SELECT DISTINCT * FROM {tidied(table)} WHERE COLUMNS(*) IS NOT NULL)"

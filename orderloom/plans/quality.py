@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import densities, drift, nullity, profiling, sketches
-from orderloom.quality import audits
+from orderloom.operators import densities, drift, imputation, nullity, profiling, sketches
+from orderloom.quality import money, structure, suspects, timelines
 from orderloom.quality.cleaning import clean_tables
 from orderloom.quality.repair import repair_orders, repair_products
 from orderloom.sources.lake import Lake
 from orderloom.sources.parquet import read_table, read_tables
 from orderloom.tables import (
     CATEGORY,
+    DELAYS,
     ITEMS,
     MILESTONES,
     ORDERS,
@@ -26,17 +27,17 @@ _MEASURED = (PAYMENTS, ITEMS, PRODUCTS, ORDERS)
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values that are null or repeated once their text is trimmed."""
-    return audits.primary_key_violations(read_tables(spark, data_dir))
+    return structure.primary_key_violations(read_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign-key values without a parent row."""
-    return audits.foreign_key_violations(read_tables(spark, data_dir))
+    return structure.foreign_key_violations(read_tables(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every source column and how much of it is missing."""
-    return audits.null_profiles(read_tables(spark, data_dir))
+    return structure.null_profiles(read_tables(spark, data_dir))
 
 
 def null_profile_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def duplicate_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each source table are further copies of another."""
-    return audits.repeated_row_counts(read_tables(spark, data_dir))
+    return structure.repeated_row_counts(read_tables(spark, data_dir))
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,40 +75,51 @@ def nullity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, prices, freight, weights and approval times beyond their plausible limits."""
-    return audits.suspect_values(read_tables(spark, data_dir, _MEASURED))
+    return suspects.suspect_values(read_tables(spark, data_dir, _MEASURED))
 
 
 def items_of_suspect_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of doubtful products, whose price and freight hint at what is true."""
     items, products = read_tables(spark, data_dir, (ITEMS, PRODUCTS)).values()
-    return audits.items_of_suspect_products(items, products)
+    return suspects.items_of_suspect_products(items, products)
+
+
+def incomplete_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that miss attributes, and which ones."""
+    return suspects.incomplete_products(read_table(spark, data_dir, PRODUCTS))
+
+
+def items_of_high_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items behind implausibly high payments, to tell large orders from typing errors."""
+    items, payments = read_tables(spark, data_dir, (ITEMS, PAYMENTS)).values()
+    return suspects.items_of_high_payments(items, payments)
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order paid, against the price and freight of its items."""
     items, payments = read_tables(spark, data_dir, (ITEMS, PAYMENTS)).values()
-    return audits.reconcile_payments(items, payments)
+    return money.reconcile_payments(items, payments)
 
 
 def staging_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why warehouse totals fall short of the source: item value by what staging does to it."""
     items, orders = read_tables(spark, data_dir, (ITEMS, ORDERS)).values()
-    return audits.staging_losses(items, orders)
+    return money.staging_losses(items, orders)
 
 
 def sequence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose milestones run backwards."""
-    return audits.sequence_violations(read_table(spark, data_dir, ORDERS))
+    return timelines.sequence_violations(read_table(spark, data_dir, ORDERS))
 
 
 def cancellation_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each cancelled order got."""
-    return audits.cancellation_stages(read_table(spark, data_dir, ORDERS))
+    return timelines.cancellation_stages(read_table(spark, data_dir, ORDERS))
 
 
 def source_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences and whiskers of the amounts, product numbers and order delays."""
-    return audits.source_boxplots(read_tables(spark, data_dir, _MEASURED))
+    return suspects.source_boxplots(read_tables(spark, data_dir, _MEASURED))
 
 
 def monthly_shipping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +133,17 @@ def product_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     return densities.kernel_densities(read_table(spark, data_dir, PRODUCTS), PRODUCT_NUMBERS)
 
 
+def category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median of each product number per category: what a typical product looks like."""
+    products = read_table(spark, data_dir, PRODUCTS)
+    return imputation.group_medians(products, CATEGORY, PRODUCT_NUMBERS)
+
+
+def median_order_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median hours between milestones per status, which the order repair fills in."""
+    return timelines.median_delays(read_table(spark, data_dir, ORDERS))
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair and store the product catalogue."""
     raw = read_tables(spark, data_dir, [PRODUCTS])
@@ -133,6 +156,18 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_tables(raw, Lake.scratch(spark).cleaned)[ORDERS.name]
 
 
+def product_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product number that the repair replaces or fills, with its old and new value."""
+    products = read_table(spark, data_dir, PRODUCTS)
+    return drift.changed_values(products, repair_products(products), "product_id", PRODUCT_NUMBERS)
+
+
+def order_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every milestone that the repair voids, fills or rounds, with its old and new time."""
+    orders = read_table(spark, data_dir, ORDERS)
+    return drift.changed_values(orders, repair_orders(orders), "order_id", MILESTONES)
+
+
 def product_repair_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each product number before and after the repair."""
     products = read_table(spark, data_dir, PRODUCTS)
@@ -153,14 +188,14 @@ def order_repair_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the order delays per status in a single pass."""
-    delays = audits.delay_hours(read_table(spark, data_dir, ORDERS), ids=["order_status"])
-    estimates = sketches.quantile_estimates(delays, ["order_status", "measure"], (25, 50, 75))
+    delays = timelines.delay_hours(read_table(spark, data_dir, ORDERS), ids=["order_status"])
+    estimates = sketches.quantile_estimates(delays, list(DELAYS), (25, 50, 75), by=["order_status"])
     return estimates.withColumnRenamed("value", "hours")
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of distinct values in every text column of the sources."""
-    return audits.distinct_text_estimates(read_tables(spark, data_dir))
+    return structure.distinct_text_estimates(read_tables(spark, data_dir))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,6 +217,7 @@ FROM order_items WHERE shipping_limit_date IS NOT NULL GROUP BY year_month
 
 
 def densities_of(source: str, columns: Sequence[str], overhang: int) -> str:
+    """Gaussian density curves, summing the kernel over every value at every grid point."""
     values = union_all(
         f"SELECT '{name}' AS column_name, {finite(name)} AS v FROM {source}" for name in columns
     )
@@ -276,7 +277,8 @@ SELECT * REPLACE ({_from_category(LISTING_NUMBERS)}) FROM categorised
 
 def _to_second(halves: str) -> str:
     return f"""make_timestamp(1000000 * (
-        {halves} // 2000000 + ({halves} % 2000000 > 1000000 OR {halves} % 4000000 = 3000000)::INT))"""
+        {halves} // 2000000
+        + ({halves} % 2000000 > 1000000 OR {halves} % 4000000 = 3000000)::INT))"""
 
 
 # Times are counted in half microseconds, so that medians stay whole numbers.
@@ -332,3 +334,43 @@ ORDER_REPAIR_MONTHS = _both_sides("shop_orders", REPAIRED_ORDERS) + union_all(
         FROM sides GROUP BY year_month"""
     for name in MILESTONES
 )
+
+INCOMPLETE_PRODUCTS = f"""
+SELECT product_id,
+       CASE WHEN {_null_in(PRODUCT_ATTRIBUTES, "AND")} THEN 'everything'
+            WHEN {_null_in(LISTING, "AND")} THEN 'listing'
+            WHEN {_null_in(BOX, "AND")} THEN 'box' ELSE 'single_values' END AS gap,
+       concat_ws(', ', {listed(f"if({n} IS NULL, '{n}', NULL)" for n in PRODUCT_ATTRIBUTES)})
+           AS missing_columns
+FROM {_PRODUCTS} WHERE {_null_in(PRODUCT_ATTRIBUTES, "OR")}
+"""
+
+HIGH_PAYMENT_ITEMS = """
+SELECT DISTINCT * EXCLUDE (shipping_limit_date) FROM order_items
+JOIN (SELECT order_id, max(payment_value) AS highest_payment FROM order_payments GROUP BY ALL)
+USING (order_id) WHERE highest_payment > 5000
+"""
+
+CATEGORY_MEDIANS = f"""
+SELECT {CATEGORY}, {listed(f"median({name}) AS median_{name}" for name in PRODUCT_NUMBERS)}
+FROM {_PRODUCTS} WHERE {CATEGORY} IS NOT NULL GROUP BY ALL
+"""
+
+MEDIAN_DELAYS = f"""
+SELECT order_status,
+       {listed(f"median({_hours(n)}) FILTER ({_hours(n)} > 0) AS median_{n}" for n in DELAYS)}
+FROM shop_orders WHERE order_status IS NOT NULL GROUP BY ALL
+"""
+
+
+def _repair_log(before: str, after: str, key: str, columns: Sequence[str]) -> str:
+    return f"WITH repaired AS MATERIALIZED ({after})" + union_all(
+        f"""SELECT {key}, '{name}' AS column_name, b.{name} AS value_before, a.{name} AS value_after
+            FROM {before} b JOIN repaired a USING ({key})
+            WHERE b.{name} IS DISTINCT FROM a.{name}"""
+        for name in columns
+    )
+
+
+PRODUCT_REPAIR_LOG = _repair_log(_PRODUCTS, REPAIRED_PRODUCTS, "product_id", PRODUCT_NUMBERS)
+ORDER_REPAIR_LOG = _repair_log("shop_orders", REPAIRED_ORDERS, "order_id", MILESTONES)

@@ -129,10 +129,7 @@ def predict_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Lake.scratch(spark).models
     Scaler.fit(read_table(spark, data_dir, PROFILES)).save(store)
     centres.save_models(_stored_models(spark, data_dir), store)
-    requests = read_table(spark, data_dir, SCORE_REQUESTS).distinct()
-    points = Scaler.load(store).transform(requests)
-    scored = centres.assign_by_name(points, centres.load_models(store))
-    return scored.select("request_id", "model_name", "centre_id", "cluster_no", "distance")
+    return training.score_requests(read_table(spark, data_dir, SCORE_REQUESTS), store)
 
 
 def _dashboard_members(points: DataFrame, model: CentreModel) -> DataFrame:

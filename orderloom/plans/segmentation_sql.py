@@ -24,7 +24,8 @@ _SCALED = listed(f"({_filled(name)} - mean_{name}) / std_{name} AS z_{name}" for
 
 def _scored(table: str, key: str, join: str, condition: str) -> str:
     return f"""
-    SELECT p.*, c.model_name AS model, centre_id, cluster_no, list_distance({_Z}, centre) AS distance
+    SELECT p.*, c.model_name AS model, centre_id, cluster_no,
+           list_distance({_Z}, centre) AS distance
     FROM (SELECT t.*, {_SCALED} FROM {table} t, scaler) p {join} centres c ON {condition}
     QUALIFY row_number() OVER (PARTITION BY {key}, c.model_name ORDER BY distance, centre_id) = 1"""
 
@@ -36,7 +37,9 @@ members AS ({_scored("shopper_profiles", "profile_id", "JOIN", "true")}),
 requests AS ({_scored("score_requests", "request_id", "LEFT JOIN", "p.model_name = c.model_name")})
 """
 
-STANDARDIZED_FEATURES = f"{SCORED_TABLES} SELECT profile_id, {_SCALED} FROM shopper_profiles, scaler"
+STANDARDIZED_FEATURES = f"""{SCORED_TABLES}
+SELECT profile_id, {_SCALED} FROM shopper_profiles, scaler
+"""
 
 REQUEST_SEGMENTS = f"""{SCORED_TABLES}
 SELECT request_id, model_name, centre_id, cluster_no, distance FROM requests

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators import association, densities, profiling, summaries
-from orderloom.operators.reshape import name_pairs, numeric_values
+from orderloom.operators import association, densities, profiling, ranks, summaries
+from orderloom.operators.reshape import name_pairs
 from orderloom.sources.parquet import read_table
 from orderloom.tables import CONTINUOUS_FEATURES, COUNT_FEATURES, FEATURES, NOMINALS, PROFILES
 
@@ -40,8 +40,7 @@ def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, fences and whiskers of each continuous feature."""
-    values = numeric_values(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
-    return summaries.boxplots(values, CONTINUOUS_FEATURES)
+    return summaries.boxplots(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
 
 
 def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every two features."""
-    return association.spearman(read_table(spark, data_dir, PROFILES), FEATURES)
+    return ranks.spearman(read_table(spark, data_dir, PROFILES), FEATURES)
 
 
 def linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:

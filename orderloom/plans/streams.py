@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.staging import stage_all
+from orderloom.operators.staging import complete_tables
 from orderloom.segmentation.centres import read_models
 from orderloom.segmentation.scaler import Scaler
 from orderloom.sources.landing import file_arrivals
@@ -50,7 +50,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales cube current as items arrive."""
     sources = read_tables(spark, data_dir)
-    job = LiveSalesCube(spark, new_folder(spark, "stream"), stage_all(sources))
+    job = LiveSalesCube(spark, new_folder(spark, "stream"), complete_tables(sources))
     return replay(job, sources[ITEMS.name])
 
 

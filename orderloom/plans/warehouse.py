@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.iceberg import axis_totals
-from orderloom.operators.staging import stage, stage_all
+from orderloom.operators.staging import complete_rows, complete_tables
 from orderloom.sources.csv import write_csv
 from orderloom.sources.lake import Lake
 from orderloom.sources.parquet import read_as_found, read_table, read_tables
@@ -22,9 +22,9 @@ from orderloom.tables import (
     Frames,
     Table,
 )
-from orderloom.warehouse import cubes, etl, star
+from orderloom.warehouse import cubes, etl, routes, star
 from orderloom.warehouse.extract import extract
-from orderloom.warehouse.routes import late_route_estimates
+from orderloom.warehouse.sales import source_sales, stored_sales
 from orderloom.warehouse.schema import DIMENSIONS, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE
 from orderloom.warehouse.store import Warehouse
 from orderloom.workspace import new_folder
@@ -41,45 +41,43 @@ _SALE_ATTRIBUTES = (
 )
 
 
-def _staged(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return stage(read_table(spark, data_dir, table), table)
+def _complete(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return complete_rows(read_table(spark, data_dir, table), table)
 
 
-def _stored_star(spark: SparkSession, data_dir: str) -> tuple[Lake, Frames]:
-    """The star schema written to a fresh lake, staging the sources on the way."""
-    lake = Lake.scratch(spark)
-    return lake, star.transform(stage_all(read_tables(spark, data_dir)), lake.transformed)
+def _complete_sources(spark: SparkSession, data_dir: str) -> Frames:
+    return complete_tables(read_tables(spark, data_dir))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with gapless keys that do not depend on row order."""
-    return star.customer_dimension(_staged(spark, data_dir, CUSTOMERS))
+    return star.customer_dimension(_complete(spark, data_dir, CUSTOMERS))
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller dimension, with gapless keys that do not depend on row order."""
-    return star.seller_dimension(_staged(spark, data_dir, SELLERS))
+    return star.seller_dimension(_complete(spark, data_dir, SELLERS))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, with the volume of each package."""
-    return star.product_dimension(_staged(spark, data_dir, PRODUCTS))
+    return star.product_dimension(_complete(spark, data_dir, PRODUCTS))
 
 
 def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid order's first payment type and its largest number of instalments."""
-    return star.payment_summary(_staged(spark, data_dir, PAYMENTS))
+    return star.payment_summary(_complete(spark, data_dir, PAYMENTS))
 
 
 def dim_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of status, first payment type, most instalments and lateness."""
-    orders, payments = (_staged(spark, data_dir, table) for table in (ORDERS, PAYMENTS))
+    orders, payments = (_complete(spark, data_dir, table) for table in (ORDERS, PAYMENTS))
     return star.order_info_dimension(star.order_details(orders, payments))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of the days on which complete orders were approved."""
-    return star.date_dimension(_staged(spark, data_dir, ORDERS))
+    return star.date_dimension(_complete(spark, data_dir, ORDERS))
 
 
 def transform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +98,7 @@ def run_etl_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = Warehouse(spark, location)
     etl.run_etl(source, lake, warehouse, skip=["extract"])
-    stored = warehouse.star()
-    sales = star.with_attributes(stored[FACT_SALES.name], stored, _SALE_ATTRIBUTES)
+    sales = stored_sales(warehouse.star(), _SALE_ATTRIBUTES)
     return sales.select(*FACT_SALES.key, *_SALE_ATTRIBUTES, "total_item_value")
 
 
@@ -112,44 +109,49 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the high-value cells by year, payment type, state and category."""
-    lake, stored = _stored_star(spark, data_dir)
-    return lake.results.write(SALES_CUBE.name, cubes.sales_cube(stored))
+    """Store the star schema, then its high-value cells by year, payment, state and category."""
+    lake = Lake.scratch(spark)
+    stored = star.transform(_complete_sources(spark, data_dir), lake.transformed)
+    sales = stored_sales(stored, SALES_CUBE.key)
+    return lake.results.write(SALES_CUBE.name, cubes.sales_cube(sales))
 
 
 def logistics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the costly late routes by year and category."""
-    lake, stored = _stored_star(spark, data_dir)
-    return lake.results.write(LOGISTICS_CUBE.name, cubes.logistics_cube(stored))
+    """Store the star schema, then its costly late routes by year and category."""
+    lake = Lake.scratch(spark)
+    stored = star.transform(_complete_sources(spark, data_dir), lake.transformed)
+    late_sales = stored_sales(stored, LOGISTICS_CUBE.key, late_only=True)
+    return lake.results.write(LOGISTICS_CUBE.name, cubes.logistics_cube(late_sales))
 
 
-def _publish_and_rank(lake: Lake, cube: Table, cells: DataFrame, measure: str) -> DataFrame:
-    stored = lake.results.write(cube.name, cells)
-    write_csv(stored, lake.results.new_path(f"{cube.name}_csv"))
+def _publish_and_rank(cube: Table, cells: DataFrame, measure: str) -> DataFrame:
+    results = Lake.scratch(cells.sparkSession).results
+    stored = results.write(cube.name, cells)
+    write_csv(stored, results.new_path(f"{cube.name}_csv"))
     return axis_totals(stored, cube.key, measure)
 
 
 def sales_cube_axis_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and export the dashboard's sales cube, and rank its revenue along each axis."""
-    lake, stored = _stored_star(spark, data_dir)
-    cells = cubes.sales_cube(stored, cubes.DASHBOARD_PRUNING)
-    return _publish_and_rank(lake, SALES_CUBE, cells, "total_revenue")
+    sales = source_sales(_complete_sources(spark, data_dir), SALES_CUBE.key)
+    cells = cubes.sales_cube(sales, cubes.DASHBOARD_PRUNING)
+    return _publish_and_rank(SALES_CUBE, cells, "total_revenue")
 
 
 def logistics_cube_axis_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and export the dashboard's late-delivery cube, and rank its orders along each axis."""
-    lake, stored = _stored_star(spark, data_dir)
-    cells = cubes.logistics_cube(stored, cubes.DASHBOARD_PRUNING)
-    return _publish_and_rank(lake, LOGISTICS_CUBE, cells, "late_orders")
+    sales = source_sales(_complete_sources(spark, data_dir), LOGISTICS_CUBE.key, late_only=True)
+    cells = cubes.logistics_cube(sales, cubes.DASHBOARD_PRUNING)
+    return _publish_and_rank(LOGISTICS_CUBE, cells, "late_orders")
 
 
 def sales_cube_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales cube at every level, so that a drill-down shows true subtotals."""
-    _, stored = _stored_star(spark, data_dir)
-    return cubes.sales_rollups(stored)
+    return cubes.sales_rollups(source_sales(_complete_sources(spark, data_dir), SALES_CUBE.key))
 
 
 def approx_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct late orders per route, per seller state and overall."""
     tables = (ORDERS, ITEMS, SELLERS, CUSTOMERS)
-    return late_route_estimates(stage_all(read_tables(spark, data_dir, tables), tables))
+    complete = complete_tables(read_tables(spark, data_dir, tables), tables)
+    return routes.late_route_estimates(routes.late_items(complete))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.drift import compare_values
 from orderloom.operators.reshape import union_all
-from orderloom.quality.audits import repeated_row_counts
 from orderloom.quality.repair import repair_orders, repair_products
+from orderloom.quality.structure import repeated_row_counts
 from orderloom.sources.csv import read_csv, write_csv
 from orderloom.sources.lake import Lake
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
@@ -36,9 +36,12 @@ def clean_tables(raw: Frames, cleaned: SnapshotStore) -> dict[str, DataFrame]:
 
 def read_csv_tables(store: SnapshotStore) -> dict[str, DataFrame]:
     """The newest CSV snapshot of each of the six tables; fails if one is missing."""
-    paths = store.latest_paths([table.name for table in SOURCES])
-    reads = {each.name: partial(read_csv, store.spark, paths[each.name], each) for each in SOURCES}
-    return in_parallel(store.spark, reads)
+    found = store.latest([table.name for table in SOURCES])
+
+    def read(table: Table) -> DataFrame:
+        return read_csv(store.spark, found[table.name].path, table)
+
+    return in_parallel(store.spark, {table.name: partial(read, table) for table in SOURCES})
 
 
 def clean_files(lake: Lake) -> dict[str, DataFrame]:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.missing import nan_as_null
 from orderloom.functions.times import is_after, micros_between, shift_to_second
 from orderloom.operators import imputation
-from orderloom.operators.quantiles import MEDIAN, Distribution
-from orderloom.operators.reshape import long_form
+from orderloom.operators.quantiles import MEDIAN, group_quantiles
 from orderloom.tables import (
     APPROVAL,
     BOX,
@@ -22,6 +21,7 @@ from orderloom.tables import (
     MILESTONES,
     PRODUCT_NUMBERS,
     PURCHASE,
+    WEIGHT,
 )
 from orderloom.workspace import materialize
 
@@ -38,30 +38,33 @@ def repair_products(products: DataFrame) -> DataFrame:
     Weights and sizes come from the category's medians. A product without a listing borrows it
     from products in an identical box where they agree, and otherwise from category medians.
     """
-    too_heavy = F.col("product_weight_g") > MAX_WEIGHT_G
+    total = products.count()
+    too_heavy = F.col(WEIGHT) > MAX_WEIGHT_G
     placeholder = {CATEGORY: UNKNOWN_CATEGORY, **dict.fromkeys(PRODUCT_NUMBERS, 0.0)}
     return (
         nan_as_null(products)
-        .transform(imputation.replace_with_group_median, CATEGORY, "product_weight_g", too_heavy)
+        .transform(imputation.replace_with_group_median, CATEGORY, WEIGHT, too_heavy, total)
         .transform(imputation.fill_empty_records, placeholder)
-        .transform(imputation.fill_with_group_median, CATEGORY, BOX)
+        .transform(imputation.fill_with_group_median, CATEGORY, BOX, total)
         .transform(materialize)
         .transform(imputation.fill_from_lookalikes, BOX, LISTING)
         .fillna({CATEGORY: UNKNOWN_CATEGORY})
-        .transform(imputation.fill_with_group_median, CATEGORY, LISTING_NUMBERS)
+        .transform(imputation.fill_with_group_median, CATEGORY, LISTING_NUMBERS, total)
     )
 
 
 def typical_delays(orders: DataFrame) -> dict[tuple[str, str], float]:
     """The median positive delay in microseconds, for each status and delay that can be filled."""
-    delays = {name: micros_between(*span).cast("double") for name, span in DELAYS.items()}
-    fillable = orders.where(F.col("order_status").isin(*_EXPECTED_DELAYS))
-    values = long_form(fillable, delays, ids=["order_status"]).where("value > 0")
-    medians = Distribution(values, ["order_status", "measure"]).quantiles(MEDIAN).collect()
+    delays = {name: micros_between(*span) for name, span in DELAYS.items()}
+    positive = orders.where(F.col("order_status").isin(*_EXPECTED_DELAYS)).withColumns(
+        {name: F.when(delay > 0, delay) for name, delay in delays.items()}
+    )
+    medians = group_quantiles(positive, list(DELAYS), MEDIAN, ["order_status"], orders.count())
     return {
-        (status, delay): median
-        for status, delay, median in medians
-        if delay in _EXPECTED_DELAYS[status]
+        (found.order_status, delay): found[delay][0]
+        for found in medians.collect()
+        for delay in _EXPECTED_DELAYS[found.order_status]
+        if found[delay]
     }
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import sql_double
+from orderloom.operators.reshape import with_column_once
 from orderloom.segmentation.centres import CentreModel
 from orderloom.segmentation.kmeans import CLUSTERS
 from orderloom.tables import SCALED_FEATURES
@@ -38,11 +39,12 @@ def _cell_sql(radius: str) -> list[str]:
 
 def _promising_radii(points: DataFrame, radius: float, budget: int) -> Iterator[float]:
     """Ever larger radii, skipping those whose estimated number of cells is over the budget."""
-    cell = f"xxhash64({', '.join(_cell_sql('radius'))})"
+    cell = F.expr(f"xxhash64({', '.join(_cell_sql('radius'))})")
     while True:
         radii = [radius * _GROWTH**step for step in range(_RADII_PER_SCAN)]
         trials = points.withColumn("radius", F.explode(F.lit(radii)))
-        cells = dict(trials.groupBy("radius").agg(F.approx_count_distinct(F.expr(cell))).collect())
+        by_radius = with_column_once(trials, "cell", cell).groupBy("radius")
+        cells = dict(by_radius.agg(F.approx_count_distinct("cell")).collect())
         yield from (each for each in radii if cells.get(each, 0) <= budget)
         radius = radii[-1] * _GROWTH
 

@@ -55,13 +55,15 @@ class CentreModel:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """``points`` with ``centre_id``, ``cluster_no`` and ``distance`` of the nearest centre."""
-        return points.withColumn("_centre", self.nearest()).withColumns(self._facts()).drop("_centre")
+        indexed = points.withColumn("_centre", self.nearest())
+        return indexed.withColumns(self.centre_columns("_centre")).drop("_centre")
 
-    def _facts(self) -> dict[str, Column]:
+    def centre_columns(self, index: str) -> dict[str, Column]:
+        """The id and label of the centre in the column ``index``, and the distance to it."""
         return {
-            "centre_id": F.expr(element_sql(self.centre_ids, "BIGINT", "_centre")),
-            "cluster_no": F.expr(element_sql(self.cluster_nos, "INT", "_centre")),
-            "distance": distance_to(SCALED_FEATURES, self.positions, "_centre"),
+            "centre_id": F.expr(element_sql(self.centre_ids, "BIGINT", index)),
+            "cluster_no": F.expr(element_sql(self.cluster_nos, "INT", index)),
+            "distance": distance_to(SCALED_FEATURES, self.positions, index),
         }
 
 
@@ -79,6 +81,7 @@ def read_models(centres: DataFrame) -> list[CentreModel]:
 
 
 def save_models(models: Iterable[CentreModel], store: SnapshotStore) -> None:
+    """Save models together as one table with a row per centre."""
     rows = [
         (centre_id, model.name, cluster_no, *position)
         for model in models
@@ -91,9 +94,15 @@ def save_models(models: Iterable[CentreModel], store: SnapshotStore) -> None:
 
 
 def load_models(store: SnapshotStore) -> list[CentreModel]:
+    """The models that were saved last, by name."""
     return read_models(store.read_latest(SEGMENT_CENTRES.name, SEGMENT_CENTRES.schema))
 
 
+def load_model(store: SnapshotStore, name: str) -> CentreModel:
+    """One of the models that were saved last."""
+    return CentreModel.named(store.read_latest(SEGMENT_CENTRES.name, SEGMENT_CENTRES.schema), name)
+
+
 def with_labels(points: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
     """``points`` with ``labels``, an array of their cluster number under each model."""
     nearest = {f"_centre_{i}": model.nearest() for i, model in enumerate(models)}
@@ -111,17 +120,16 @@ def per_model(labelled: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
 
 def assign_by_name(points: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
     """``assign`` with the model that each row names; an unknown name gives nulls."""
+    nearest = {f"_centre_{i}": model.nearest() for i, model in enumerate(models)}
+    answers = {model.name: model.centre_columns(index) for model, index in zip(models, nearest)}
 
-    def of_own_model(choices: Iterable[Column], kind: str) -> Column:
-        cases = (F.when(F.col("model_name") == m.name, c) for m, c in zip(models, choices))
-        return F.coalesce(*cases, F.lit(None).cast(kind))
+    def from_own_model(column: str, kind: str) -> Column:
+        cases = (F.when(F.col("model_name") == name, own[column]) for name, own in answers.items())
+        return F.coalesce(*cases, F.lit(None).cast(kind)).alias(column)
 
-    nearest = {f"_centre_{i}": model.nearest() for i, model in enumerate(models)}
-    facts = [model._facts() for model in models]
-    kinds = {"centre_id": "bigint", "cluster_no": "int", "distance": "double"}
-    return (
-        points.withColumns(nearest)
-        .withColumn("_centre", of_own_model(map(F.col, nearest), "int"))
-        .withColumns({n: of_own_model((each[n] for each in facts), k) for n, k in kinds.items()})
-        .drop("_centre", *nearest)
+    return points.withColumns(nearest).select(
+        *points.columns,
+        from_own_model("centre_id", "bigint"),
+        from_own_model("cluster_no", "int"),
+        from_own_model("distance", "double"),
     )

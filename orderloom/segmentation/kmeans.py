@@ -102,7 +102,9 @@ def _start(points: DataFrame, key: str, k: int, seed: int) -> tuple[int, np.ndar
     return total, centres, support
 
 
-def fit_kmeans(points: DataFrame, key: str, k: int = CLUSTERS, seed: int = DEFAULT_SEED) -> KMeansFit:
+def fit_kmeans(
+    points: DataFrame, key: str, k: int = CLUSTERS, seed: int = DEFAULT_SEED
+) -> KMeansFit:
     """K-means over all ``points``, which should be cached. ``key`` identifies a point."""
     _, centres, _ = _start(points, key, k, seed)
     return refine(points, CentreModel.fitted("kmeans", centres))

@@ -31,6 +31,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Scaler:
+        """Measure all features in one scan."""
         template = """
             if(min({0}) < max({0}), avg({0}), nvl(min({0}), 0)) AS mean,
             if(min({0}) < max({0}), stddev_pop({0}), 1) AS deviation"""
@@ -40,6 +41,7 @@ class Scaler:
 
     @classmethod
     def load(cls, models: SnapshotStore) -> Scaler:
+        """The scaler that was saved last."""
         return cls._from_table(models.read_latest(_TABLE, _SCHEMA))
 
     @classmethod
@@ -47,6 +49,7 @@ class Scaler:
         return cls({feature: (mean, deviation) for feature, mean, deviation in table.collect()})
 
     def save(self, models: SnapshotStore) -> None:
+        """Save the scaler as a table with one row per feature."""
         rows = [(feature, *moments) for feature, moments in self.moments.items()]
         models.write(_TABLE, small_table(models.spark, rows, _SCHEMA).coalesce(1))
 

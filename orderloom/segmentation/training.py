@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderloom.segmentation.birch import fit_birch
 from orderloom.segmentation.centres import (
     CentreModel,
+    assign_by_name,
+    load_model,
     load_models,
     per_model,
     save_models,
@@ -46,13 +48,12 @@ class TrainedModels:
 
     @classmethod
     def load(cls, store: SnapshotStore) -> TrainedModels:
+        """The newest saved copy of each part."""
         return cls(Scaler.load(store), Components.load(store), load_models(store))
 
 
 @contextmanager
-def training_points(
-    customers: DataFrame, key: str, store: SnapshotStore
-) -> Iterator[DataFrame]:
+def training_points(customers: DataFrame, key: str, store: SnapshotStore) -> Iterator[DataFrame]:
     """Fit and save a scaler, and keep the standardised ``customers`` cached meanwhile."""
     scaler = Scaler.fit(customers)
     scaler.save(store)
@@ -103,6 +104,19 @@ def segment(customers: DataFrame, key: str, lake: Lake) -> DataFrame:
     with training_points(customers, key, lake.models) as points:
         model = fit_kmeans(points, key).model
     save_models([model], lake.models)
-    members = model.assign(Scaler.load(lake.models).transform(customers.fillna(0, FEATURES)))
+    return store_segments(customers, key, lake, model.name)
+
+
+def store_segments(customers: DataFrame, key: str, lake: Lake, model_name: str) -> DataFrame:
+    """Store each customer's cluster and persona under the newest saved scaler and models."""
+    points = Scaler.load(lake.models).transform(customers.fillna(0, FEATURES))
+    members = load_model(lake.models, model_name).assign(points)
     labelled = with_persona(members, personas(members)).select(key, "cluster_no", "persona")
     return lake.results.write(SEGMENT_TABLE, labelled)
+
+
+def score_requests(requests: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Each distinct request's nearest centre in the saved model that it names, or else nulls."""
+    points = Scaler.load(store).transform(requests.distinct())
+    scored = assign_by_name(points, load_models(store))
+    return scored.select("request_id", "model_name", "centre_id", "cluster_no", "distance")

@@ -9,13 +9,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.functions.text import quoted
-from orderloom.operators.staging import check_columns, convert
+from orderloom.operators.staging import with_declared_types
 from orderloom.sources.snapshots import marked_writer
-from orderloom.tables import TEXT, Table
+from orderloom.tables import Table
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -31,21 +29,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, table: Table, null_tokens: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    null_tokens: Sequence[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder, giving columns their declared types by name.
 
     Text stays as written. Values that cannot be parsed become null, and so does any value in
     ``null_tokens``, such as ``NA``. A missing key column is an error.
+
+    A file whose values may hold ``line_breaks`` has to be read by one task. Turn that off for
+    very large files without any, so that Spark reads them in splits.
     """
     # Spark reads "" as null unless null is spelled as something that no field holds.
-    text = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(path)
-    text = check_columns(text, table)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
+    text = reader.csv(path)
     if null_tokens:
         text = text.replace(list(null_tokens), None)
-
-    def typed(name: str) -> Column:
-        kind = table.schema[name].dataType if name in table.columns else TEXT
-        return F.col(quoted(name)) if kind == TEXT else convert(name, TEXT, kind).alias(name)
-
-    return text.select(*map(typed, text.columns))
+    return with_declared_types(text, table)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +18,11 @@ class FileSystem:
         self._storage = self._path(location).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._storage.exists(self._path(path))
 
     def require(self, path: str) -> None:
+        """Fail unless ``path`` exists."""
         if not self.exists(path):
             raise FileNotFoundError(f"No such file or folder: {path}")
 
@@ -32,8 +38,19 @@ class FileSystem:
         return self._storage.getContentSummary(self._path(path)).getLength()
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its missing parents."""
         self._storage.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder below ``parent``, and remove that folder when the block ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._storage.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file; an existing one is an error."""
         stream = self._storage.create(self._path(path), False)
@@ -43,5 +60,6 @@ class FileSystem:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or folder."""
         if not self._storage.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")

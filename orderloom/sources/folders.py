@@ -13,9 +13,11 @@ from orderloom.functions.times import instant_in_utc
 from orderloom.operators.reshape import union_all, with_column_once
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.landing import (
-    file_suffix,
+    PARTED_PREFIX,
+    entry_file_name,
+    has_suffix,
     scan_lines,
-    source_file_name,
+    source_entry,
     split_files,
     well_formed,
 )
@@ -34,14 +36,15 @@ def read_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if suffix == "parquet":
         return spark.read.parquet(path)
     if suffix == "json":
-        one_per_line = _json_lines(spark, path).where("members IS NULL").isEmpty()
-        return spark.read.json(path, multiLine=not one_per_line)
+        objects = _json_lines(scan_lines(spark.read, path, [suffix]))
+        return spark.read.json(path, multiLine=not objects.where("members IS NULL").isEmpty())
     if suffix == "txt":
         return spark.read.text(path)
     return spark.read.format("binaryFile").load(path)
 
 
 def preview_file(spark: SparkSession, folder: str, name: str, rows: int = 20) -> DataFrame:
+    """A few rows of one file."""
     return read_file(spark, folder, name).limit(rows)
 
 
@@ -57,34 +60,35 @@ def describe_folder(
     files = (
         spark.read.format("binaryFile")
         .load(folder, recursiveFileLookup=True)
-        .groupBy(source_file_name())
+        .groupBy(source_entry())
         .agg(
             F.sum("length").alias("size_bytes"),
             instant_in_utc(F.max("modificationTime")).alias("landed_at"),
         )
+        .select("*", entry_file_name())
     )
     if arrivals is not None:
         files = files.drop("landed_at").join(arrivals, "file_name", "left")
     contents = (
         _records(spark, folder, id_column)
-        .groupBy("file_name")
+        .groupBy("entry")
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("id").alias("ids"),
             F.bool_or("unreadable").alias("unreadable"),
         )
     )
-    suffix = file_suffix()
     file_format = (
-        F.when(suffix.isin(*_SEPARATORS), suffix)
-        .when(suffix == "json", F.when(F.col("unreadable"), "json").otherwise("json_lines"))
-        .when((suffix == "parquet") & F.isnotnull("records"), "parquet")
-        .when(suffix == "txt", "text")
+        F.when(has_suffix("csv"), "csv")
+        .when(has_suffix("tsv"), "tsv")
+        .when(has_suffix("json"), F.when(F.col("unreadable"), "json").otherwise("json_lines"))
+        .when(has_suffix("parquet") & F.isnotnull("records"), "parquet")
+        .when(has_suffix("txt"), "text")
         .otherwise("bytes")
     )
     tabular = F.col("file_format").isin(*_TABULAR)
     return (
-        files.join(contents, "file_name", "left")
+        files.join(contents, "entry", "left")
         .withColumn("file_format", file_format)
         .select(
             "file_name",
@@ -99,29 +103,30 @@ def describe_folder(
 
 def _records(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """The ``id`` of every record in the folder; a JSON line that is no object is unreadable."""
-    delimited = well_formed(split_files(scan_lines(spark.read, folder, list(_SEPARATORS))).records)
+    lines = scan_lines(spark.read, folder, [*_SEPARATORS, "json"])
+    delimited = well_formed(split_files(lines.where(has_suffix(*_SEPARATORS))).records)
     parquet = (
         spark.read.schema(f"{id_column} string")
         .options(recursiveFileLookup=True, ignoreCorruptFiles=True)
         .parquet(folder)
-        .select(source_file_name(), id_column)
-        .where(file_suffix() == "parquet")
+        .select(source_entry(), id_column)
+        .where(has_suffix("parquet"))
     )
     members = F.col("members")
     formats = [
         (delimited, named_field("fields", "names", id_column), F.lit(False)),
-        (_json_lines(spark, folder), json_member(members, id_column), members.isNull()),
+        (_json_lines(lines), json_member(members, id_column), members.isNull()),
         (parquet, clean_text(id_column), F.lit(False)),
     ]
     return union_all(
-        rows.select("file_name", record_id.alias("id"), unreadable.alias("unreadable"))
+        rows.select("entry", record_id.alias("id"), unreadable.alias("unreadable"))
         for rows, record_id, unreadable in formats
     )
 
 
-def _json_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = scan_lines(spark.read, path, ["json"]).where(clean_text("line").isNotNull())
-    return with_column_once(lines, "members", json_object(F.col("line")))
+def _json_lines(lines: DataFrame) -> DataFrame:
+    filled = lines.where(has_suffix("json")).where(clean_text("line").isNotNull())
+    return with_column_once(filled, "members", json_object(F.col("line")))
 
 
 def _read_delimited(spark: SparkSession, path: str, suffix: str) -> DataFrame:
@@ -135,6 +140,6 @@ def _read_delimited(spark: SparkSession, path: str, suffix: str) -> DataFrame:
 def _locate(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a plain or parted file, escaped so that Spark does not take it for a glob."""
     files = FileSystem(spark, folder)
-    entry = name if files.exists(f"{folder}/{name}") else f"file_name={name}"
+    entry = name if files.exists(f"{folder}/{name}") else PARTED_PREFIX + name
     files.require(f"{folder}/{entry}")
     return f"{folder}/" + _GLOB_CHARACTER.sub(r"\\\g<0>", entry)

@@ -14,7 +14,7 @@ from orderloom.workspace import new_folder
 
 # The stages that hold tables, and the files in each that count as data.
 DATA_FILES = {
-    "raw": "*.csv",
+    "raw": "*.{csv,parquet}",
     "staged": "*.parquet",
     "transformed": "*.parquet",
     "cleaned": "*.{csv,parquet}",

@@ -21,6 +21,8 @@ from orderloom.operators.staging import parse
 from orderloom.tables import Table
 from orderloom.workspace import materialize
 
+PARTED_PREFIX = "file_name="
+
 
 class DelimitedFiles(NamedTuple):
     """``headers`` has each file's column ``names``. ``records`` has each later non-empty
@@ -55,33 +57,41 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def source_file_name() -> Column:
-    """The name of the file that a scanned row came from."""
-    parted = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    name = F.when(parted != "", _unescape(parted)).otherwise(F.col("_metadata.file_name"))
-    return _unescape(name).alias("file_name")
+def source_entry() -> Column:
+    """The file, or folder of parts, that a scanned row came from, escaped as in its path."""
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    parted = F.when(parent.startswith(PARTED_PREFIX), parent)
+    return parted.otherwise(F.col("_metadata.file_name")).alias("entry")
+
 
+def entry_file_name() -> Column:
+    """The file name that ``entry`` stands for. Decoding is slow, so do it once per file."""
+    name = _unescape(F.col("entry"))
+    parted = _unescape(F.substr(name, F.lit(len(PARTED_PREFIX) + 1)))
+    return F.when(name.startswith(PARTED_PREFIX), parted).otherwise(name).alias("file_name")
 
-def file_suffix() -> Column:
-    return F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1))
+
+def has_suffix(*suffixes: str) -> Column:
+    """Whether ``entry`` ends in a dot and one of ``suffixes``, in any case."""
+    ending = F.lower(F.substring_index("entry", ".", -1))
+    return F.col("entry").contains(".") & ending.isin(*suffixes)
 
 
 def scan_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, suffixes: Sequence[str] = ("csv",)
 ) -> DataFrame:
-    """The lines of the files with one of ``suffixes`` in any case, as a batch or a stream."""
+    """The lines of the files with one of ``suffixes``, as a batch or a stream."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
     return lines.select(
-        source_file_name(),
+        source_entry(),
         F.col("_metadata.file_name").alias("part"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line"),
-    ).where(file_suffix().isin(*suffixes))
+    ).where(has_suffix(*suffixes))
 
 
 def _fields(line: Column) -> Column:
-    tabbed = F.lower("file_name").endswith(".tsv")
-    return F.when(tabbed, split_fields(line, "\t")).otherwise(split_fields(line))
+    return F.when(has_suffix("tsv"), split_fields(line, "\t")).otherwise(split_fields(line))
 
 
 def split_files(lines: DataFrame) -> DelimitedFiles:
@@ -91,22 +101,23 @@ def split_files(lines: DataFrame) -> DelimitedFiles:
     first = F.min(F.struct(F.length("part"), "part", "line_id", "line"))
     headers = materialize(
         numbered.where("in_first_split")
-        .groupBy("file_name")
+        .groupBy("entry")
         .agg(first.alias("first"))
         .select(
-            "file_name",
+            "entry",
+            entry_file_name(),
             F.col("first.line_id").alias("header_id"),
             F.coalesce(_fields(F.col("first.line")), F.array()).alias("names"),
         )
     )
-    body = numbered.join(headers, "file_name").where("line_id != header_id AND line != ''")
-    records = with_column_once(
-        body.select("file_name", "line", "names"), "fields", _fields(F.col("line"))
-    )
-    return DelimitedFiles(headers.drop("header_id"), records)
+    body = numbered.join(headers, "entry").where("line_id != header_id AND line != ''")
+    body = body.select("entry", "file_name", "line", "names")
+    records = with_column_once(body, "fields", _fields(F.col("line")))
+    return DelimitedFiles(headers.select("file_name", "names"), records)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
+    """The records that split into as many fields as their header."""
     return records.where(F.array_size("fields") == F.array_size("names"))
 
 

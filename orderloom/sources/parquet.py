@@ -10,6 +10,7 @@ from orderloom.tables import SOURCES, Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a table lies."""
     return f"{data_dir}/{table.name}.parquet"
 
 
@@ -21,6 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_tables(
     spark: SparkSession, data_dir: str, tables: Iterable[Table] = SOURCES
 ) -> dict[str, DataFrame]:
+    """Several tables by name, in the order given; by default the six sources."""
     return {table.name: read_table(spark, data_dir, table) for table in tables}
 
 

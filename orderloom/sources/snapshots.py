@@ -8,9 +8,10 @@ leaves the earlier snapshots readable, and running it again is safe.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +19,15 @@ from pyspark.sql.types import StructType
 from orderloom.sources.filesystem import FileSystem
 from orderloom.tables import Table
 
-_FOLDER_NAME = re.compile(r"(?P<stamp>[0-9T]+)@[0-9T]+")
+_FOLDER_NAME = re.compile(r"(?P<stamp>[0-9T]+)@(?P<attempt>[0-9T]+)")
+
+
+class Snapshot(NamedTuple):
+    """``stamp`` says which run the rows belong to, and ``attempt`` when they were written."""
+
+    stamp: str
+    attempt: str
+    path: str
 
 
 class MissingSnapshotError(FileNotFoundError):
@@ -34,6 +43,7 @@ def stamp_of(moment: datetime) -> str:
 
 
 def new_stamp() -> str:
+    """The stamp of this moment."""
     return stamp_of(datetime.now(timezone.utc))
 
 
@@ -51,6 +61,7 @@ class SnapshotStore:
 
     @cached_property
     def files(self) -> FileSystem:
+        """The storage that holds the snapshots."""
         return FileSystem(self.spark, self.root)
 
     def new_path(self, table: str, stamp: str | None = None) -> str:
@@ -64,38 +75,42 @@ class SnapshotStore:
         marked_writer(rows).parquet(path, compression="snappy")
         return self.read_paths([path], rows.schema)
 
+    def newest_first(self, table: str) -> Iterator[Snapshot]:
+        """The finished snapshots, one per stamp. Older folders are looked at only when reached."""
+        folder, last_stamp = f"{self.root}/{table}", None
+        for name in reversed(self.files.subfolders(folder)):
+            match = _FOLDER_NAME.fullmatch(name)
+            if not match or match["stamp"] == last_stamp:
+                continue
+            if self.files.exists(f"{folder}/{name}/_SUCCESS"):
+                last_stamp = match["stamp"]
+                yield Snapshot(**match.groupdict(), path=f"{folder}/{name}")
+
     def finished(self, table: str) -> dict[str, str]:
         """The path of each finished snapshot by stamp, oldest first."""
-        return {stamp: path for stamp, path in self._attempts(table) if self._is_finished(path)}
-
-    def latest_path(self, table: str) -> str | None:
-        newest_first = reversed(self._attempts(table))
-        return next((path for _, path in newest_first if self._is_finished(path)), None)
+        return {each.stamp: each.path for each in sorted(self.newest_first(table))}
 
-    def latest_paths(self, tables: Sequence[str]) -> dict[str, str]:
+    def latest(self, tables: Sequence[str]) -> dict[str, Snapshot]:
         """The newest finished snapshot of each table; fails naming all that have none."""
-        paths = {table: self.latest_path(table) for table in tables}
-        if missing := [table for table, path in paths.items() if path is None]:
+        found = {table: next(self.newest_first(table), None) for table in tables}
+        if missing := [table for table, snapshot in found.items() if snapshot is None]:
             raise MissingSnapshotError(self.root, missing)
-        return paths
+        return found
+
+    def latest_path(self, table: str) -> str | None:
+        """The folder of the newest finished snapshot, if there is one."""
+        return next((snapshot.path for snapshot in self.newest_first(table)), None)
 
     def read_latest(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The newest finished snapshot, found from folder names alone."""
-        return self.read_paths([self.latest_paths([table])[table]], schema)
+        return self.read_paths([self.latest([table])[table].path], schema)
 
     def read_all_latest(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
-        paths = self.latest_paths([table.name for table in tables])
-        return {table.name: self.read_paths([paths[table.name]], table.schema) for table in tables}
+        """The newest finished snapshot of each declared table."""
+        found = self.latest([table.name for table in tables])
+        return {each.name: self.read_paths([found[each.name].path], each.schema) for each in tables}
 
     def read_paths(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
         """The rows of several snapshots together; without any, an empty table."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)
-
-    def _attempts(self, table: str) -> list[tuple[str, str]]:
-        folder = f"{self.root}/{table}"
-        matches = map(_FOLDER_NAME.fullmatch, self.files.subfolders(folder))
-        return [(match["stamp"], f"{folder}/{match[0]}") for match in matches if match]
-
-    def _is_finished(self, path: str) -> bool:
-        return self.files.exists(f"{path}/_SUCCESS")

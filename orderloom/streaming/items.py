@@ -12,14 +12,15 @@ from pyspark.sql.types import StructField, StructType
 from orderloom.operators.iceberg import Pruning
 from orderloom.operators.joins import new_rows
 from orderloom.operators.staging import complete_rows
-from orderloom.quality.audits import money_entries, order_balances
+from orderloom.quality.money import money_entries, order_balances
 from orderloom.sources.landing import split_files, take_in
 from orderloom.streaming.job import StreamJob, first_arrivals
-from orderloom.streaming.sinks import BatchTable, ReplacedTable, UpsertTable, write_all
-from orderloom.tables import ITEMS, MONEY_TOTAL, TEXT, Frames, Table, schema_of
+from orderloom.streaming.sinks import BatchTable, UpsertTable, write_all
+from orderloom.tables import ITEMS, LONG, MONEY, MONEY_TOTAL, TEXT, Frames, Table, schema_of
 from orderloom.warehouse import cubes, star
-from orderloom.warehouse.schema import FACT_SALES, ITEM_VALUE, SALES_CUBE
-from orderloom.workspace import RowCounter, materialize
+from orderloom.warehouse.sales import SalesLookup
+from orderloom.warehouse.schema import ITEM_VALUE, SALES_CUBE
+from orderloom.workspace import RowCounter, cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +35,23 @@ STAGED_ITEMS = Table(
     "staged_items", StructType([*ITEMS.schema, StructField("total_item_value", ITEM_VALUE)]), key=()
 )
 SALES_CELLS = Table("sales_cells", StructType(SALES_CUBE.schema.fields[:-1]), SALES_CUBE.key)
-UNMATCHED_FACTS = Table("unmatched_facts", FACT_SALES.schema, FACT_SALES.key)
+UNMATCHED_ITEMS = Table(
+    "unmatched_items",
+    schema_of(
+        order_id=TEXT,
+        order_id_item=LONG,
+        product_key=LONG,
+        seller_key=LONG,
+        price=MONEY,
+        freight_value=MONEY,
+    ),
+    key=(),
+)
 BALANCES = Table(
     "order_balances",
-    schema_of(order_id=TEXT, amount_due=MONEY_TOTAL, amount_paid=MONEY_TOTAL, difference=MONEY_TOTAL),
+    schema_of(
+        order_id=TEXT, amount_due=MONEY_TOTAL, amount_paid=MONEY_TOTAL, difference=MONEY_TOTAL
+    ),
     key=("order_id",),
 )
 
@@ -79,6 +93,7 @@ class ItemFileLoader(StreamJob):
         return firsts.select(*ITEMS.key, "first.*")
 
     def result(self) -> DataFrame:
+        """One row per item, with the name of the file that it was taken from."""
         return self.items.read()
 
 
@@ -100,6 +115,7 @@ class ItemStager(StreamJob):
         self._kept[batch_id] = kept.total
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
+        """Process what has arrived, and log how many rows each batch kept and removed."""
         query = super().catch_up(*streams, state_partitions=state_partitions)
         for progress in query.recentProgress:
             kept = self._kept.pop(progress.batchId, 0)
@@ -108,6 +124,7 @@ class ItemStager(StreamJob):
         return query
 
     def result(self) -> DataFrame:
+        """Every distinct staged item with its total value."""
         return self.items.read()
 
 
@@ -121,28 +138,30 @@ class LiveSalesCube(StreamJob):
     def __init__(self, spark: SparkSession, root: str, staged: Frames, support: float = 0.1):
         super().__init__(spark, root)
         self.pruning = Pruning(support)
-        self.cells = ReplacedTable(self.store, SALES_CELLS)
-        self._unmatched = BatchTable(self.store, UNMATCHED_FACTS)
-        details, self._dimensions = star.write_dimensions(staged, self.store)
-        self._order_keys = materialize(star.order_keys(details, self._dimensions))
+        sums = dict.fromkeys(cubes.SALES_SUMS, F.sum)
+        self.cells = UpsertTable(self.store, SALES_CELLS, sums, full_every=1)
+        self._unmatched = BatchTable(self.store, UNMATCHED_ITEMS)
+        self._lookup = SalesLookup(staged, SALES_CUBE.key)
 
     def changes(self, items: DataFrame) -> DataFrame:
         return first_arrivals(complete_rows(items, ITEMS).drop("shipping_limit_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Items that differ only in an unknown product or seller are one fact. The stream's
-        # state cannot see that, so those few facts are remembered in a table.
-        facts = star.sales_fact(batch, self._order_keys, self._dimensions)
-        facts = materialize(new_rows(facts, self._unmatched.read(batch_id), FACT_SALES.columns))
-        added = cubes.sales_cells(star.with_attributes(facts, self._dimensions, SALES_CUBE.key))
-        cells = self.cells.read(before=batch_id).unionByName(added).groupBy(*SALES_CUBE.key)
+        # state cannot see that, so those few items are remembered in a table.
+        counted = self._unmatched.read(before=batch_id)
+        with cached(batch) as arrived:
+            hot = star.hot_item_keys(arrived)
+            keyed = self._lookup.keyed(arrived, hot)
+            items = materialize(new_rows(keyed, counted, UNMATCHED_ITEMS.columns))
         outputs = {
-            self.cells: cells.agg(*cubes.summed_sales()),
-            self._unmatched: facts.where("product_key IS NULL OR seller_key IS NULL"),
+            self.cells: cubes.sales_cells(self._lookup.with_orders(items, hot)),
+            self._unmatched: items.where("product_key IS NULL OR seller_key IS NULL"),
         }
         write_all(outputs, batch_id)
 
     def result(self) -> DataFrame:
+        """The cells that reach the support."""
         return cubes.prune_sales(self.cells.read(), self.pruning)
 
 
@@ -151,16 +170,15 @@ class OpenBalances(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.balances = UpsertTable(self.store, BALANCES)
+        sums = dict.fromkeys(("amount_due", "amount_paid", "difference"), F.sum)
+        self.balances = UpsertTable(self.store, BALANCES, sums)
 
     def changes(self, items: DataFrame, payments: DataFrame) -> DataFrame:
         return first_arrivals(money_entries(items, payments))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = materialize(order_balances(batch))
-        parts = self.balances.lookup(added, before=batch_id).unionByName(added)
-        entries = parts.selectExpr("order_id", "amount_due AS due", "amount_paid AS paid")
-        self.balances.write(order_balances(entries), batch_id)
+        self.balances.write(order_balances(batch), batch_id)
 
     def result(self) -> DataFrame:
+        """The orders whose payments differ from what their items cost."""
         return self.balances.read().where("difference != 0")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.session import session_settings
 from orderloom.sources.snapshots import SnapshotStore
-from orderloom.workspace import small_table
+from orderloom.workspace import small_table, temporary_steps
 
 # State grows with the number of keys, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -82,7 +82,9 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark plans stateful queries without adaptive execution. A plan that starts from the
         # job's own session has it, so the joins in apply can split their hot keys.
-        self.apply(small_table(self.spark, [], batch.schema).union(batch), batch_id)
+        adaptive = small_table(self.spark, [], batch.schema).union(batch)
+        with temporary_steps(self.spark):
+            self.apply(adaptive, batch_id)
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
         """Process everything that has arrived so far, then stop."""

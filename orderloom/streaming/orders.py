@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from orderloom.customers.features import PERSON, delivered_orders, payment_totals, purchase_totals
 from orderloom.functions.numbers import ratio
 from orderloom.functions.times import is_after, month_start
+from orderloom.operators.skew import lookup_join
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.sinks import ReplacedTable, UpsertTable
+from orderloom.streaming.sinks import UpsertTable
 from orderloom.tables import (
     DATE,
     DELIVERY,
@@ -61,6 +62,7 @@ class OrderUpserter(StreamJob):
             self.quarantine.write(newest.where("order_id IS NULL"), batch_id)
 
     def result(self) -> DataFrame:
+        """One row per order, with the message that it came from."""
         return self.orders.read()
 
 
@@ -70,50 +72,45 @@ class LateDeliveries(StreamJob):
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         super().__init__(spark, root)
         self.states = customers.select("customer_id", "customer_state")
-        self.counts = ReplacedTable(self.store, DELIVERY_COUNTS)
+        sums = {"delivered_orders": F.sum, "late_orders": F.sum}
+        self.counts = UpsertTable(self.store, DELIVERY_COUNTS, sums, full_every=1)
 
     def changes(self, orders: DataFrame) -> DataFrame:
         return orders.where(f"order_status = 'delivered' AND {DELIVERY} IS NOT NULL").select(
+            "order_id",
             "customer_id",
             month_start(DELIVERY).alias("month_start"),
-            F.lit(1).alias("delivered_orders"),
-            is_after(DELIVERY, ESTIMATE).cast("int").alias("late_orders"),
+            is_after(DELIVERY, ESTIMATE).alias("is_late"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.join(self.states, "customer_id", "left").drop("customer_id")
-        counts = self.counts.read(before=batch_id).unionByName(added)
-        sums = (F.sum(name).alias(name) for name in ("delivered_orders", "late_orders"))
-        self.counts.write(counts.groupBy(*DELIVERY_COUNTS.key).agg(*sums), batch_id)
+        located = lookup_join(batch, self.states, "customer_id", "left", spread_by=["order_id"])
+        counts = F.count("*").alias("delivered_orders"), F.count_if("is_late").alias("late_orders")
+        self.counts.write(located.groupBy(*DELIVERY_COUNTS.key).agg(*counts), batch_id)
 
     def result(self) -> DataFrame:
+        """Both counts and their ratio for every month and state."""
         return self.counts.read().withColumn("late_ratio", ratio("late_orders", "delivered_orders"))
 
 
 class CustomerPurchases(StreamJob):
-    """Keeps each person's order count, last purchase and spend, rewriting only who changed."""
+    """Keeps each person's order count, last purchase and spend, upserting only who changed."""
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame, payments: DataFrame):
         super().__init__(spark, root)
         self.customers = customers
         self.paid = materialize(payment_totals(payments).select("order_id", "paid"))
-        self.people = UpsertTable(self.store, PURCHASES)
+        combine = {"frequency": F.sum, "last_purchase": F.max, "monetary": F.sum}
+        self.people = UpsertTable(self.store, PURCHASES, combine)
 
     def changes(self, orders: DataFrame) -> DataFrame:
         return orders.select("order_id", "customer_id", "order_status", PURCHASE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         orders = delivered_orders(batch, self.customers).where(F.isnotnull(PERSON))
-        added = materialize(
-            orders.join(self.paid, "order_id", "left").groupBy(PERSON).agg(*purchase_totals())
-        )
-        parts = self.people.lookup(added, before=batch_id).unionByName(added)
-        changed = parts.groupBy(PERSON).agg(
-            F.sum("frequency").alias("frequency"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("monetary").alias("monetary"),
-        )
-        self.people.write(changed, batch_id)
+        paid_orders = orders.join(self.paid, "order_id", "left")
+        self.people.write(paid_orders.groupBy(PERSON).agg(*purchase_totals()), batch_id)
 
     def result(self) -> DataFrame:
+        """One row per person with a delivered order."""
         return self.people.read()

@@ -29,7 +29,8 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) ->
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(deliveries))
 
     def hold(rows: DataFrame, folder: str) -> None:
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
+        scheduled = rows.withColumn("delivery", delivery)
+        scheduled.write.partitionBy("delivery").parquet(f"{folder}/held")
 
     in_parallel(spark, {at: partial(hold, rows, at) for rows, at in zip(tables, folders)})
     streams = [

@@ -6,10 +6,10 @@ Spark runs a batch again after a stop, its new snapshot supersedes the first att
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,6 +17,17 @@ from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import LONG, Table
 from orderloom.workspace import in_parallel
 
+# Aggregates the values that several batches gave a column, such as F.sum or F.max.
+Combiner = Callable[[str], Column]
+
+
+def _stamp(batch_id: int) -> str:
+    return f"{batch_id:020d}"
+
+
+def _newest(column: str) -> Column:
+    return F.max_by(column, "batch_id")
+
 
 class BatchTable:
     """A table that every batch appends to."""
@@ -25,60 +36,70 @@ class BatchTable:
         self.store = store
         self.table = table
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store what one batch contributes and return it as stored."""
-        return self.store.write(self.table.name, rows.to(self.table.schema), f"{batch_id:020d}")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store what one batch contributes."""
+        self.store.write(self.table.name, rows.to(self.table.schema), _stamp(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self.store.read_paths(list(self._paths(before).values()), self.table.schema)
-
-    def _paths(self, before: int | None) -> dict[int, str]:
-        finished = self.store.finished(self.table.name)
-        paths = {int(stamp): path for stamp, path in finished.items()}
-        return {batch: path for batch, path in paths.items() if before is None or batch < before}
+        return self.store.read_paths([path for _, path in self._batches(before)], self.table.schema)
 
-
-class ReplacedTable(BatchTable):
-    """A small table that every batch writes in full."""
-
-    def _paths(self, before: int | None) -> dict[int, str]:
-        return dict(list(super()._paths(before).items())[-1:])
+    def _batches(self, before: int | None) -> Iterator[tuple[int, str]]:
+        """The id and path of each stored batch, newest first."""
+        for snapshot in self.store.newest_first(self.table.name):
+            if before is None or int(snapshot.stamp) < before:
+                yield int(snapshot.stamp), snapshot.path
 
 
 class UpsertTable(BatchTable):
-    """A keyed table to which a batch writes only the rows that it changed; the newest row wins.
+    """A keyed table that is merged on reading, so that a batch costs only what it changes.
 
-    Every so often a batch writes the whole table instead, which bounds what readers merge.
+    A batch writes one row for each key that it touches. A new key is inserted; for a stored key
+    the newest value of each column wins, unless ``combine`` says how old and new values add up.
+    One batch in ``full_every`` writes the whole table, which bounds what readers have to merge.
     """
 
-    FULL_EVERY = 16
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        versions = rows.to(self.table.schema).withColumn("batch_id", F.lit(batch_id).cast(LONG))
-        if batch_id and batch_id % self.FULL_EVERY == 0:
-            versions = self._newest(versions.unionByName(self._versions(batch_id)))
-        return self.store.write(self.table.name, versions, f"{batch_id:020d}").drop("batch_id")
+    def __init__(
+        self,
+        store: SnapshotStore,
+        table: Table,
+        combine: Mapping[str, Combiner] | None = None,
+        full_every: int = 16,
+    ):
+        super().__init__(store, table)
+        self.combine = combine or {}
+        self.full_every = full_every
+        self._stored_schema = StructType([*table.schema, StructField("batch_id", LONG)])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert ``rows``, in which no key may repeat."""
+        versions = rows.withColumn("batch_id", F.lit(batch_id)).to(self._stored_schema)
+        if batch_id and batch_id % self.full_every == 0:
+            versions = self._merged(versions.union(self._versions(self._live_paths(batch_id))))
+        self.store.write(self.table.name, versions, _stamp(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._newest(self._versions(before)).select(*self.table.columns)
-
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows with a key that occurs in ``wanted``, as they were before a batch."""
-        key = list(self.table.key)
-        matches = self._versions(before).join(wanted.select(key), key, "left_semi")
-        return self._newest(matches).select(*self.table.columns)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        paths = self._paths(before)
-        full = max((batch for batch in paths if batch % self.FULL_EVERY == 0), default=0)
-        schema = StructType([*self.table.schema, StructField("batch_id", LONG)])
-        return self.store.read_paths([paths[batch] for batch in paths if batch >= full], schema)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+        """One row per key, as it is now or as it was before a batch."""
+        paths = self._live_paths(before)
+        versions = self._versions(paths)
+        return (self._merged(versions) if len(paths) > 1 else versions).drop("batch_id")
+
+    def _live_paths(self, before: int | None) -> list[str]:
+        """The last full write and the batches since."""
+        paths = []
+        for batch_id, path in self._batches(before):
+            paths.append(path)
+            if batch_id % self.full_every == 0:
+                break
+        return paths
+
+    def _versions(self, paths: list[str]) -> DataFrame:
+        return self.store.read_paths(paths, self._stored_schema)
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
         others = [name for name in versions.columns if name not in self.table.key]
-        latest = (F.max_by(name, "batch_id").alias(name) for name in others)
-        return versions.groupBy(*self.table.key).agg(*latest)
+        combined = (self.combine.get(name, _newest)(name).alias(name) for name in others)
+        return versions.groupBy(*self.table.key).agg(*combined).to(self._stored_schema)
 
 
 def write_all(outputs: Mapping[BatchTable, DataFrame], batch_id: int) -> None:

@@ -24,6 +24,7 @@ Frames = Mapping[str, DataFrame]
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
@@ -53,12 +54,14 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The declared column names."""
         return self.schema.fieldNames()
 
 
 # The two misspelled names are the ones that the shop's exports use.
 LISTING_NUMBERS = ("product_name_lenght", "product_description_lenght", "product_photos_qty")
-BOX = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+WEIGHT = "product_weight_g"
+BOX = (WEIGHT, "product_length_cm", "product_height_cm", "product_width_cm")
 CATEGORY = "product_category_name"
 LISTING = (CATEGORY, *LISTING_NUMBERS)
 PRODUCT_NUMBERS = (*LISTING_NUMBERS, *BOX)

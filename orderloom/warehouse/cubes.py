@@ -1,4 +1,7 @@
-"""The sales cube and the late-delivery cube, both pruned to the cells that matter."""
+"""The sales cube and the late-delivery cube, both pruned to the cells that matter.
+
+``sales`` are facts with the axes of the cube as attributes; see ``orderloom.warehouse.sales``.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import ratio, total_money
 from orderloom.operators.iceberg import Pruning, prune
-from orderloom.tables import Frames
-from orderloom.warehouse.schema import DIM_ORDER_INFO, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE
-from orderloom.warehouse.star import with_attributes
+from orderloom.warehouse.schema import LOGISTICS_CUBE, SALES_CUBE
 from orderloom.workspace import materialize
 
 # The settings of the scheduled build, and those that the dashboard starts with.
@@ -17,6 +18,9 @@ SALES_PRUNING = Pruning(support=0.2, top_k=500)
 LOGISTICS_PRUNING = Pruning(support=0.1, top_k=500)
 DASHBOARD_PRUNING = Pruning(support=0.2)
 
+# The measures that add up when sales cells are combined.
+SALES_SUMS = ("total_revenue", "qty_items")
+
 
 def _decimal_average(total: str, count: str) -> Column:
     """An average to 17 decimals: unlike doubles, equal averages compare as equal."""
@@ -30,11 +34,6 @@ def sales_cells(sales: DataFrame) -> DataFrame:
     )
 
 
-def summed_sales() -> list[Column]:
-    """The aggregates that combine sales cells into larger ones."""
-    return [F.sum(name).alias(name) for name in ("total_revenue", "qty_items")]
-
-
 def prune_sales(cells: DataFrame, pruning: Pruning) -> DataFrame:
     """Finish stored sales cells: the top cells by average item value, then support by revenue."""
     average = _decimal_average("total_revenue", "qty_items")
@@ -42,26 +41,23 @@ def prune_sales(cells: DataFrame, pruning: Pruning) -> DataFrame:
     return kept.withColumn("avg_item_value", ratio("total_revenue", "qty_items"))
 
 
-def _all_sales_cells(star: Frames) -> DataFrame:
-    return sales_cells(with_attributes(star[FACT_SALES.name], star, SALES_CUBE.key))
-
-
-def sales_cube(star: Frames, pruning: Pruning = SALES_PRUNING) -> DataFrame:
+def sales_cube(sales: DataFrame, pruning: Pruning = SALES_PRUNING) -> DataFrame:
     """High-value cells by year, payment type, customer state and product category."""
-    return prune_sales(materialize(_all_sales_cells(star)), pruning)
+    return prune_sales(materialize(sales_cells(sales)), pruning)
 
 
-def sales_rollups(star: Frames, support: float = DASHBOARD_PRUNING.support) -> DataFrame:
+def sales_rollups(sales: DataFrame, support: float = DASHBOARD_PRUNING.support) -> DataFrame:
     """The sales cube at all 16 levels, each pruned against its own largest cell.
 
     ``rolled_up`` has a bit for every axis that is summed away, the year being the highest. The
     levels are derived from the finest cells, so the facts are aggregated only once.
     """
     pruning = Pruning(support)
+    sums = (F.sum(name).alias(name) for name in SALES_SUMS)
     levels = materialize(
-        _all_sales_cells(star)
+        sales_cells(sales)
         .cube(*SALES_CUBE.key)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *summed_sales())
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
     )
     largest = levels.groupBy("rolled_up").agg(F.max("total_revenue").alias("largest"))
     return (
@@ -72,18 +68,14 @@ def sales_rollups(star: Frames, support: float = DASHBOARD_PRUNING.support) -> D
     )
 
 
-def logistics_cube(star: Frames, pruning: Pruning = LOGISTICS_PRUNING) -> DataFrame:
+def logistics_cube(late_sales: DataFrame, pruning: Pruning = LOGISTICS_PRUNING) -> DataFrame:
     """Costly late routes by year, seller state, customer state and product category.
 
     The top cells go by average freight per item, and support by distinct late orders.
     """
     axes = LOGISTICS_CUBE.key
-    late_kinds = star[DIM_ORDER_INFO.name].where("is_late_delivery")
-    late = star[FACT_SALES.name].join(late_kinds, DIM_ORDER_INFO.surrogate, "left_semi")
     cells = materialize(
-        with_attributes(late, star, axes)
-        .groupBy(*axes)
-        .agg(
+        late_sales.groupBy(*axes).agg(
             F.count_distinct("order_id").alias("late_orders"),
             total_money("freight_value").alias("total_freight"),
             F.count("*").alias("items"),

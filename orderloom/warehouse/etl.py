@@ -9,23 +9,34 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators.iceberg import Pruning
 from orderloom.sources.lake import Lake
-from orderloom.tables import SOURCES, Table
+from orderloom.tables import SOURCES, Frames, Table
 from orderloom.warehouse import cubes
 from orderloom.warehouse.extract import Source, extract
 from orderloom.warehouse.load import load
-from orderloom.warehouse.schema import LOGISTICS_CUBE, SALES_CUBE, STAR
+from orderloom.warehouse.sales import stored_sales
+from orderloom.warehouse.schema import FACT_SALES, LOGISTICS_CUBE, SALES_CUBE, STAR
 from orderloom.warehouse.star import transform
 from orderloom.warehouse.store import Warehouse
-from orderloom.workspace import in_parallel
+from orderloom.workspace import in_parallel, temporary_steps
 
 log = logging.getLogger(__name__)
 
 STEPS = ("extract", "transform", "load")
 
 
-def transform_latest(lake: Lake) -> dict[str, DataFrame]:
-    """Transform the newest finished snapshot of each source; fails naming those without one."""
-    return transform(lake.staged.read_all_latest(SOURCES), lake.transformed)
+def transform_latest(lake: Lake) -> Frames:
+    """Transform the newest finished snapshot of each source; fails naming those without one.
+
+    The run is stamped with the time at which its newest input was written. A restart therefore
+    recognises a transform that already finished on the same input and does not repeat it.
+    """
+    inputs = lake.staged.latest([table.name for table in SOURCES])
+    stamp = max(snapshot.attempt for snapshot in inputs.values())
+    done = next(lake.transformed.newest_first(FACT_SALES.name), None)
+    if done and done.stamp == stamp:
+        log.info("transform: run %s is up to date", stamp)
+        return lake.transformed.read_all_latest(STAR)
+    return transform(lake.staged.read_all_latest(SOURCES), lake.transformed, stamp)
 
 
 def run_etl(
@@ -53,7 +64,8 @@ def run_etl(
             continue
         log.info("%s: started", step)
         try:
-            actions[step]()
+            with temporary_steps(lake.spark):
+                actions[step]()
         except Exception:
             log.error("%s: failed", step)
             raise
@@ -68,12 +80,15 @@ def store_cubes(
     star = warehouse.star()
 
     def store_sales() -> None:
-        warehouse.write(SALES_CUBE.name, cubes.sales_cube(star, sales))
+        all_sales = stored_sales(star, SALES_CUBE.key)
+        warehouse.write(SALES_CUBE.name, cubes.sales_cube(all_sales, sales))
 
     def store_logistics() -> None:
-        warehouse.write(LOGISTICS_CUBE.name, cubes.logistics_cube(star, logistics))
+        late_sales = stored_sales(star, LOGISTICS_CUBE.key, late_only=True)
+        warehouse.write(LOGISTICS_CUBE.name, cubes.logistics_cube(late_sales, logistics))
 
-    in_parallel(warehouse.spark, {"sales": store_sales, "logistics": store_logistics})
+    with temporary_steps(warehouse.spark):
+        in_parallel(warehouse.spark, {"sales": store_sales, "logistics": store_logistics})
 
 
 def rebuild(

@@ -14,15 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.constraints import broken_keys, orphans
 from orderloom.operators.joins import new_rows, null_safe_join
 from orderloom.operators.ordering import number_rows
-from orderloom.operators.reshape import union_all
+from orderloom.operators.reshape import long_form, union_all
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import LONG, TEXT, Frames, Table, schema_of
 from orderloom.warehouse.schema import DIM_DATE, DIMENSIONS, FACT_SALES, STAR, Dimension
 from orderloom.warehouse.store import Warehouse
-from orderloom.workspace import in_parallel, materialize, small_table
+from orderloom.workspace import RowCounter, in_parallel, materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -85,23 +84,32 @@ def _newest_run(transformed: SnapshotStore, tables: Sequence[Table]) -> dict[str
 
 
 def _check_keys(incoming: Frames) -> None:
-    findings = []
-    for dimension in DIMENSIONS:
-        members, key = incoming[dimension.name], dimension.surrogate
-        repeated = broken_keys(members, [key])
-        dangling = orphans(incoming[FACT_SALES.name], members, key)
-        findings.append(repeated.select(F.lit(f"{key} is repeated or null").alias("finding")))
-        findings.append(dangling.select(F.lit(f"{key} has no dimension row").alias("finding")))
-    if found := union_all(findings).distinct().collect():
-        raise IntegrityError("; ".join(sorted(row.finding for row in found)))
+    """Insist that each surrogate key names exactly one member, in one pass over all tables."""
+    keys = {dimension.surrogate: F.col(dimension.surrogate) for dimension in DIMENSIONS}
+    used = long_form(incoming[FACT_SALES.name], keys).withColumn("members", F.lit(0))
+    offered = (
+        incoming[name].selectExpr(f"'{key}' AS measure", f"{key} AS value", "1 AS members")
+        for key, name in FACT_SALES.parents.items()
+    )
+    mentions = union_all([used, *offered])
+    counts = mentions.groupBy("measure", "value").agg(F.sum("members").alias("n"))
+    problem = F.when(F.col("n") == 0, "has no dimension row").otherwise("is repeated or null")
+    findings = counts.where("n != 1 OR value IS NULL").select("measure", problem).distinct()
+    if found := findings.collect():
+        raise IntegrityError("; ".join(sorted(" ".join(finding) for finding in found)))
+
+
+def _unseen(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """A stored copy of the incoming rows whose key is new; None if there are none."""
+    counter = RowCounter()
+    fresh = materialize(counter.watch(new_rows(incoming, stored, key)))
+    return fresh if counter.total else None
 
 
 def _new_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame | None:
     """The members that ``stored`` lacks, with keys that follow its own; None without any."""
-    fresh = materialize(new_rows(members, stored, dimension.key))
-    if fresh.isEmpty():
-        return None
-    if dimension is DIM_DATE:
+    fresh = _unseen(members, stored, dimension.key)
+    if fresh is None or dimension is DIM_DATE:
         return fresh
     highest = stored.agg(F.max(dimension.surrogate)).first()[0]
     fresh = fresh.withColumnRenamed(dimension.surrogate, "run_key")
@@ -109,11 +117,12 @@ def _new_members(members: DataFrame, stored: DataFrame, dimension: Dimension) ->
 
 
 def _load_facts(incoming: Frames, warehouse: Warehouse, renumbered: Sequence[Dimension]) -> None:
-    facts = new_rows(incoming[FACT_SALES.name], warehouse.read(FACT_SALES.name), FACT_SALES.key)
-    if renumbered:
-        facts = materialize(facts)
-        if facts.isEmpty():
-            return
+    """Append the unseen facts, with the stored keys of the ``renumbered`` dimensions."""
+    facts = incoming[FACT_SALES.name]
+    if warehouse.was_written(FACT_SALES.name):
+        facts = _unseen(facts, warehouse.read(FACT_SALES.name), FACT_SALES.key)
+    if facts is None:
+        return
     for dimension in renumbered:
         facts = _repoint(facts, incoming[dimension.name], warehouse.read(dimension.name), dimension)
     warehouse.write(FACT_SALES.name, facts)

@@ -5,28 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import is_after
 from orderloom.operators.sketches import distinct_sketch
+from orderloom.operators.skew import HotKeys, lookup_join
 from orderloom.tables import CUSTOMERS, DELIVERY, ESTIMATE, ITEMS, ORDERS, SELLERS, Frames
+from orderloom.workspace import materialize
 
 _ROUTE = ("seller_state", "customer_state")
 
 
-def late_route_estimates(staged: Frames) -> DataFrame:
+def late_items(complete: Frames) -> DataFrame:
+    """The items of late orders with their seller and customer, from complete source rows.
+
+    Few orders are late, so the large tables lose their repeats only after being cut down.
+    """
+    late = complete[ORDERS.name].where(is_after(DELIVERY, ESTIMATE)).distinct()
+    late = materialize(late.select("order_id", "customer_id"))
+    buyers = late.select("customer_id").distinct()
+    customers = complete[CUSTOMERS.name].join(buyers, "customer_id", "left_semi").distinct()
+    orders = lookup_join(late, customers, "customer_id", "left", spread_by=ORDERS.key)
+
+    items, sellers = complete[ITEMS.name], complete[SELLERS.name].distinct()
+    hot = HotKeys(items, "order_id", "seller_id")
+    items = hot.join(items, late, "order_id", "left_semi", spread_by=ITEMS.key).distinct()
+    items = hot.join(items, orders, "order_id", "inner", spread_by=ITEMS.key)
+    return hot.join(items, sellers, "seller_id", "left", spread_by=ITEMS.key)
+
+
+def late_route_estimates(items: DataFrame) -> DataFrame:
     """Late items and estimated distinct late orders per route, per seller state and overall.
 
     Each route gets one sketch of its orders; the subtotals merge those sketches.
     """
-    late_orders = (
-        staged[ORDERS.name]
-        .where(F.col(DELIVERY) > F.col(ESTIMATE))
-        .join(staged[CUSTOMERS.name], "customer_id", "left")
-    )
-    routes = (
-        staged[ITEMS.name]
-        .join(late_orders, "order_id")
-        .join(staged[SELLERS.name], "seller_id", "left")
-        .groupBy(*_ROUTE)
-        .agg(F.count("*").alias("items"), distinct_sketch("order_id").alias("orders"))
+    routes = items.groupBy(*_ROUTE).agg(
+        F.count("*").alias("items"), distinct_sketch("order_id").alias("orders")
     )
     scope = (
         F.when(F.grouping("seller_state") == 1, "all")

@@ -25,6 +25,7 @@ class Dimension(Table):
 
     @property
     def surrogate(self) -> str:
+        """The name of the key that facts point at."""
         return self.columns[0]
 
 

@@ -1,16 +1,21 @@
-"""Transform: from staged tables to five dimensions and the sales fact."""
+"""Transform: from staged tables to five dimensions and the sales fact.
+
+Every builder removes repeats itself, after narrowing its rows. Its input therefore only has to
+be complete, not distinct.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import date_key, is_after
+from orderloom.functions.times import calendar_parts, date_key, is_after
 from orderloom.operators.joins import null_safe_join
 from orderloom.operators.ordering import number_rows
+from orderloom.operators.skew import HotKeys, lookup_join
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import (
     APPROVAL,
@@ -23,7 +28,9 @@ from orderloom.tables import (
     PAYMENTS,
     PRODUCTS,
     SELLERS,
+    WEIGHT,
     Frames,
+    Table,
 )
 from orderloom.warehouse.schema import (
     DIM_CUSTOMER,
@@ -31,14 +38,16 @@ from orderloom.warehouse.schema import (
     DIM_ORDER_INFO,
     DIM_PRODUCT,
     DIM_SELLER,
-    DIMENSIONS,
     FACT_SALES,
     Dimension,
 )
 from orderloom.workspace import in_parallel, materialize
 
+PAYMENT_SUMMARY = ("payment_type", "max_payment_installments")
+
 
 def item_value() -> Column:
+    """What the customer pays for an item."""
     return F.col("price") + F.col("freight_value")
 
 
@@ -52,14 +61,28 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 
 def order_details(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Everything that the star schema takes from an order; unpaid orders stay."""
-    return orders.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        F.to_date(APPROVAL).alias("full_date"),
-        is_after(DELIVERY, ESTIMATE).alias("is_late_delivery"),
-    ).join(payment_summary(payments), "order_id", "left")
+    """``orders`` with their late flag and payment summary; unpaid orders stay."""
+    flagged = orders.withColumn("is_late_delivery", is_after(DELIVERY, ESTIMATE))
+    return flagged.join(payment_summary(payments), "order_id", "left")
+
+
+def customer_members(customers: DataFrame) -> DataFrame:
+    """The columns that make a row of the customer dimension."""
+    return customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
+
+
+def seller_members(sellers: DataFrame) -> DataFrame:
+    """The columns that make a row of the seller dimension."""
+    return sellers.select("seller_id", "seller_city", "seller_state")
+
+
+def product_members(products: DataFrame) -> DataFrame:
+    """The columns that make a row of the product dimension."""
+    volume = F.col("product_width_cm") * F.col("product_height_cm") * F.col("product_length_cm")
+    photos = F.round("product_photos_qty").try_cast("bigint").alias("product_photos_qty")
+    return products.select(
+        "product_id", CATEGORY, WEIGHT, volume.alias("product_volume_cm3"), photos
+    )
 
 
 def _numbered(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -68,27 +91,19 @@ def _numbered(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
-    members = customers.select(
-        "customer_id", "customer_unique_id", "customer_city", "customer_state"
-    )
-    return _numbered(members, DIM_CUSTOMER).withColumn("is_current", F.lit(True))
+    """One keyed row per checkout id and address."""
+    numbered = _numbered(customer_members(customers), DIM_CUSTOMER)
+    return numbered.withColumn("is_current", F.lit(True))
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:
-    members = sellers.select("seller_id", "seller_city", "seller_state")
-    return _numbered(members, DIM_SELLER).withColumn("is_current", F.lit(True))
+    """One keyed row per seller id and address."""
+    return _numbered(seller_members(sellers), DIM_SELLER).withColumn("is_current", F.lit(True))
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
-    volume = F.col("product_width_cm") * F.col("product_height_cm") * F.col("product_length_cm")
-    members = products.select(
-        "product_id",
-        CATEGORY,
-        "product_weight_g",
-        volume.alias("product_volume_cm3"),
-        F.round("product_photos_qty").try_cast("bigint").alias("product_photos_qty"),
-    )
-    return _numbered(members, DIM_PRODUCT)
+    """One keyed row per product id and description."""
+    return _numbered(product_members(products), DIM_PRODUCT)
 
 
 def order_info_dimension(details: DataFrame) -> DataFrame:
@@ -96,83 +111,91 @@ def order_info_dimension(details: DataFrame) -> DataFrame:
     return _numbered(details.select(*DIM_ORDER_INFO.key), DIM_ORDER_INFO)
 
 
-def date_dimension(orders: DataFrame) -> DataFrame:
-    """The days on which an order was approved; weekdays run from 0 for Monday."""
-    days = orders.select(F.to_date(APPROVAL).alias("full_date")).dropna().distinct()
-    return days.select(
-        date_key("full_date").alias("date_key"),
-        "full_date",
-        F.dayofmonth("full_date").alias("day"),
-        F.month("full_date").alias("month"),
-        F.year("full_date").alias("year"),
-        F.quarter("full_date").alias("quarter"),
-        F.weekday("full_date").alias("day_of_week"),
-        (F.weekday("full_date") >= 5).alias("is_weekend"),
-        F.lit(False).alias("is_holiday"),
-    )
+def date_dimension(orders: DataFrame, time: str = APPROVAL) -> DataFrame:
+    """The days on which an order was approved. Gaps stay, and no day counts as a holiday."""
+    days = orders.select(F.to_date(time).alias("full_date")).dropna().distinct()
+    parts = {**calendar_parts("full_date"), "is_holiday": F.lit(False)}
+    return days.withColumns(parts).select(*DIM_DATE.columns)
 
 
-def write_dimensions(
-    staged: Frames, store: SnapshotStore, stamp: str | None = None
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Write the five dimensions side by side; return the order details and the stored tables."""
-    orders = staged[ORDERS.name]
-    details = cache(lambda: materialize(order_details(orders, staged[PAYMENTS.name])))
-    builders = {
-        DIM_ORDER_INFO.name: lambda: order_info_dimension(details()),
-        DIM_CUSTOMER.name: partial(customer_dimension, staged[CUSTOMERS.name]),
-        DIM_PRODUCT.name: partial(product_dimension, staged[PRODUCTS.name]),
-        DIM_SELLER.name: partial(seller_dimension, staged[SELLERS.name]),
-        DIM_DATE.name: partial(date_dimension, orders),
-    }
-
-    def write(name: str) -> DataFrame:
-        return store.write(name, builders[name](), stamp)
+def keyed_orders(
+    orders: DataFrame, payments: DataFrame, customers: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
+    """The half of a fact that comes from its order, with ``attributes`` of payment or customer.
 
-    dimensions = in_parallel(store.spark, {name: partial(write, name) for name in builders})
-    return details(), dimensions
+    Facts must be distinct. Making both halves distinct before they meet gives the same rows as
+    a distinct afterwards, for less work.
+    """
+    placed = lookup_join(orders, customers, "customer_id", "left", spread_by=ORDERS.key)
+    day = F.to_date(APPROVAL).alias("full_date")
+    return (
+        order_details(placed, payments)
+        .select("order_id", day, "customer_key", "order_status", "is_late_delivery", *attributes)
+        .distinct()
+    )
 
 
-def _keys_of(dimension: Dimension, dimensions: Frames) -> DataFrame:
-    return dimensions[dimension.name].select(*dimension.key, dimension.surrogate)
+def hot_item_keys(items: DataFrame) -> HotKeys:
+    """The orders, products and sellers that hold very many of ``items``."""
+    return HotKeys(items, *ITEMS.parents)
 
 
-def order_keys(details: DataFrame, dimensions: Frames) -> DataFrame:
-    """The three keys that an order gives its items, looked up once per order."""
-    return (
-        null_safe_join(details, _keys_of(DIM_ORDER_INFO, dimensions), DIM_ORDER_INFO.key, "left")
-        .join(_keys_of(DIM_CUSTOMER, dimensions), "customer_id", "left")
-        .withColumn("date_key", date_key("full_date"))
-        .select("order_id", "date_key", "customer_key", "order_info_key")
+def keyed_items(
+    items: DataFrame,
+    hot: HotKeys,
+    sellers: DataFrame,
+    products: DataFrame,
+    attributes: Sequence[str] = (),
+) -> DataFrame:
+    """The half of a fact that comes from its item, with ``attributes`` of seller or product."""
+    items = hot.join(items, sellers, "seller_id", "left", spread_by=ITEMS.key)
+    items = hot.join(items, products, "product_id", "left", spread_by=ITEMS.key)
+    narrow = items.withColumnRenamed("order_item_id", "order_id_item").select(
+        *FACT_SALES.key, "product_key", "seller_key", "price", "freight_value", *attributes
     )
+    return hot.partition(narrow, "order_id").distinct().withColumn("total_item_value", item_value())
 
 
-def sales_fact(items: DataFrame, keyed_orders: DataFrame, dimensions: Frames) -> DataFrame:
-    """One row per distinct item with its five keys; a failed lookup leaves a null key."""
-    facts = (
-        items.select(*ITEMS.key, "product_id", "seller_id", "price", "freight_value")
-        .join(_keys_of(DIM_SELLER, dimensions), "seller_id", "left")
-        .join(_keys_of(DIM_PRODUCT, dimensions), "product_id", "left")
-        .join(keyed_orders, "order_id", "left")
-        .withColumns({"order_id_item": F.col("order_item_id"), "total_item_value": item_value()})
-        .select(*FACT_SALES.columns)
+def sales_fact(items: DataFrame, hot: HotKeys, orders: DataFrame, dimensions: Frames) -> DataFrame:
+    """One row per distinct item with its five keys; a failed lookup leaves a null key.
+
+    ``orders`` comes from ``keyed_orders`` and carries the payment summary.
+    """
+    order_info = dimensions[DIM_ORDER_INFO.name]
+    order_keys = null_safe_join(orders, order_info, DIM_ORDER_INFO.key, "left").select(
+        "order_id", date_key("full_date").alias("date_key"), "customer_key", "order_info_key"
     )
-    # With a shuffle of its own, the distinct leaves Spark free to split a huge order in the join.
-    return facts.repartition(*FACT_SALES.key).distinct()
+    keyed = keyed_items(items, hot, dimensions[DIM_SELLER.name], dimensions[DIM_PRODUCT.name])
+    facts = hot.join(keyed, order_keys, "order_id", "left", spread_by=FACT_SALES.key)
+    return facts.select(*FACT_SALES.columns)
 
 
-def transform(staged: Frames, store: SnapshotStore) -> dict[str, DataFrame]:
+def transform(staged: Frames, store: SnapshotStore, stamp: str | None = None) -> Frames:
     """Write the six star tables under one run stamp, the fact last, and return them as stored."""
-    stamp = new_stamp()
-    details, dimensions = write_dimensions(staged, store, stamp)
-    facts = sales_fact(staged[ITEMS.name], order_keys(details, dimensions), dimensions)
-    return {**dimensions, FACT_SALES.name: store.write(FACT_SALES.name, facts, stamp)}
-
-
-def with_attributes(facts: DataFrame, star: Frames, attributes: Sequence[str]) -> DataFrame:
-    """Add dimension ``attributes`` to facts, joining only the dimensions that hold one."""
-    for dimension in DIMENSIONS:
-        if wanted := [name for name in attributes if name in dimension.columns]:
-            members = star[dimension.name].select(dimension.surrogate, *wanted)
-            facts = facts.join(members, dimension.surrogate, "left")
-    return facts
+    spark, stamp = store.spark, stamp or new_stamp()
+    star: dict[str, DataFrame] = {}
+
+    def write(table: Table, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        star[table.name] = store.write(table.name, build(*inputs), stamp)
+        return star[table.name]
+
+    def write_order_dimensions() -> DataFrame:
+        customers = write(DIM_CUSTOMER, customer_dimension, staged[CUSTOMERS.name])
+        keyed = keyed_orders(staged[ORDERS.name], staged[PAYMENTS.name], customers, PAYMENT_SUMMARY)
+        keyed = materialize(keyed)
+        derived = {
+            "order info": partial(write, DIM_ORDER_INFO, order_info_dimension, keyed),
+            "dates": partial(write, DIM_DATE, partial(date_dimension, time="full_date"), keyed),
+        }
+        in_parallel(spark, derived)
+        return keyed
+
+    branches = {
+        "orders": write_order_dimensions,
+        "sellers": partial(write, DIM_SELLER, seller_dimension, staged[SELLERS.name]),
+        "products": partial(write, DIM_PRODUCT, product_dimension, staged[PRODUCTS.name]),
+        "hot keys": partial(hot_item_keys, staged[ITEMS.name]),
+    }
+    done = in_parallel(spark, branches)
+    write(FACT_SALES, sales_fact, staged[ITEMS.name], done["hot keys"], done["orders"], star)
+    return star

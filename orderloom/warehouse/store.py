@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from orderloom.functions.numbers import total_money
 from orderloom.operators.reshape import union_all
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
-from orderloom.tables import MONEY_TOTAL
+from orderloom.tables import LONG, MONEY_TOTAL, TEXT, schema_of
 from orderloom.warehouse.schema import CUBES, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE, STAR
+from orderloom.workspace import small_table
 
 _DECLARED = {table.name: table for table in (*STAR, *CUBES)}
 _AMOUNTS = {
@@ -18,6 +21,7 @@ _AMOUNTS = {
     SALES_CUBE.name: "total_revenue",
     LOGISTICS_CUBE.name: "total_freight",
 }
+_SUMMARY = schema_of(table_name=TEXT, row_count=LONG, amount=MONEY_TOTAL)
 _GENERATION = "generation-"
 
 
@@ -48,35 +52,48 @@ class Warehouse:
         return store
 
     def table_names(self) -> list[str]:
-        return [name for name in self._store.files.subfolders(self._store.root) if name in _DECLARED]
+        """The tables that the warehouse holds, from its own folders."""
+        folders = self._store.files.subfolders(self._store.root)
+        return [name for name in folders if name in _DECLARED]
+
+    def was_written(self, name: str) -> bool:
+        """Whether any write to a table has finished."""
+        return self._store.latest_path(name) is not None
 
     def read(self, name: str) -> DataFrame:
+        """All rows of a table."""
         table = _DECLARED[name]
-        paths = list(self._store.finished(name).values())
-        return self._store.read_paths(paths[-1:] if table in CUBES else paths, table.schema)
+        snapshots = islice(self._store.newest_first(name), 1 if table in CUBES else None)
+        return self._store.read_paths([snapshot.path for snapshot in snapshots], table.schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Append to a star table or replace a cube, and return the written rows as stored."""
         return self._store.write(name, rows.to(_DECLARED[name].schema))
 
     def star(self) -> dict[str, DataFrame]:
+        """The fact and its five dimensions by name."""
         return {table.name: self.read(table.name) for table in STAR}
 
+    def create_views(self) -> None:
+        """Make each table, as it is now, available to ``spark.sql`` under its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)
+
     def preview(self, name: str, rows: int = 10) -> DataFrame:
+        """A few rows of a table."""
         return self.read(name).limit(rows)
 
     def summary(self) -> DataFrame:
         """Each stored table's ``row_count`` and, for the fact and the cubes, its money total."""
-
-        def size_of(name: str) -> DataFrame:
-            amount = total_money(_AMOUNTS[name]) if name in _AMOUNTS else F.lit(None)
-            return self.read(name).agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                amount.cast(MONEY_TOTAL).alias("amount"),
-            )
-
-        return union_all(map(size_of, self.table_names()))
+        names = self.table_names()
+        # Every table starts from a line of zero, so that the empty ones are listed too.
+        lines = [small_table(self.spark, [(name, 0, None) for name in names], _SUMMARY)]
+        for name in names:
+            line = f"'{name}'", "1", _AMOUNTS.get(name, "null")
+            lines.append(self.read(name).selectExpr(*line).toDF(*_SUMMARY.names))
+        totals = F.sum("row_count").alias("row_count"), total_money("amount").alias("amount")
+        return union_all(lines).groupBy("table_name").agg(*totals)
 
     def row_counts(self) -> dict[str, int]:
+        """The number of rows in each stored table."""
         return dict(self.summary().select("table_name", "row_count").collect())

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import numpy as np
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.sources.filesystem import FileSystem
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 MAX_PARALLEL_STEPS = 8
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -55,11 +60,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     Spark decides whether a join may broadcast it.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = f"{_step_folder.get() or scratch_root(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that ``materialize`` makes inside this block when the block ends.
+
+    Wrap work that stores its own results, such as an ETL step or a micro-batch, so that a job
+    which runs for months does not fill the scratch folder.
+    """
+    root = scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects ``rows`` to have, from file sizes alone; no job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class RowCounter:
     """Counts rows while they are being written, which saves a second pass."""
 
@@ -67,6 +93,7 @@ class RowCounter:
         self._observation = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
+        """``rows`` unchanged; the first action on them fills the counter."""
         return rows.observe(self._observation, F.count("*").alias("rows"))
 
     @property
@@ -104,7 +131,7 @@ def in_parallel(
     """Submit independent Spark actions together, so that a small one never idles the cluster."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -52,7 +52,9 @@ _ORDERS = [
     order("only approved", handover=None, delivery=None),
     order("skipped", status="canceled", approval=None),
     *(order(f"m{i}", f"m{i}") for i in range(5)),
-    *(order(f"v{i}", f"v{i}", purchase=t) for i, t in enumerate(["2023-01-02", "2023-01-01", None])),
+    order("v0", "v0", purchase="2023-01-02"),
+    order("v1", "v1", purchase="2023-01-01"),
+    order("v2", "v2", purchase=None),
 ]
 
 _ITEMS = [

@@ -50,7 +50,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(v.normalize() if isinstance(v, Decimal) else v) for v in row if type(v) is not float]
+    plain = (value.normalize() if isinstance(value, Decimal) else value for value in row)
+    exact = [repr(value) for value in plain if type(value) is not float]
     return exact, [f"{value:.6g}" for value in row if type(value) is float]
 
 

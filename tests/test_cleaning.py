@@ -27,13 +27,17 @@ def test_only_positive_delays_make_the_median(spark):
 
 
 def test_other_statuses_are_voided_but_not_filled(spark):
-    rows = [order("fine", status="canceled"), order("odd", status="canceled", handover="2020-01-01")]
+    rows = [
+        order("fine", status="canceled"),
+        order("odd", status="canceled", handover="2020-01-01"),
+    ]
     repaired = repair_orders(table_of(spark, ORDERS, *rows)).select("order_id", HANDOVER)
     assert_same_rows(repaired, [("fine", datetime(2024, 1, 2, 9)), ("odd", None)])
 
 
 def test_lookalikes_lend_only_what_they_agree_on(spark):
-    kept = [(1, "kites", 1), (1, "kites", 3), (None, "hats", 1), (None, None, None), (2, None, None)]
+    kept = [(1, "kites", 1), (1, "kites", 3), (None, "hats", 1)]
+    kept += [(None, None, None), (2, None, None)]
     rows = frame(spark, "box int, category string, photos int", [*kept, (1, None, None)])
     filled = fill_from_lookalikes(rows, ["box"], ["category", "photos"])
     assert_same_rows(filled, [*kept, (1, "kites", None)])

@@ -75,10 +75,14 @@ def test_features_need_every_cleaned_table(spark):
 )
 def test_segment_filters(spark, wanted, ids):
     values = [("AA", 10), ("AA", 30), ("BB", 30), (None, nan), ("BB", None)]
-    rows = [{"profile_id": i, "customer_state": s, "monetary": m} for i, (s, m) in enumerate(values)]
+    rows = [
+        {"profile_id": i, "customer_state": state, "monetary": spend}
+        for i, (state, spend) in enumerate(values)
+    ]
     segment = dashboard.select_segment(table_of(spark, PROFILES, *rows), wanted)
     assert sorted(row.profile_id for row in segment.collect()) == ids
 
 
 def test_an_empty_segment_still_has_its_headline_row(spark):
-    assert_same_rows(dashboard.overview(table_of(spark, PROFILES)), [("all", "all", 0, *[None] * 5)])
+    figures = dashboard.overview(table_of(spark, PROFILES))
+    assert_same_rows(figures, [("all", "all", 0, *[None] * 5)])

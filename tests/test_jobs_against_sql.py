@@ -62,6 +62,12 @@ WHOLE_RESULTS = {
     quality.product_densities: quality_sql.PRODUCT_DENSITIES,
     quality.clean_products: quality_sql.REPAIRED_PRODUCTS,
     quality.clean_orders: quality_sql.REPAIRED_ORDERS,
+    quality.incomplete_products: quality_sql.INCOMPLETE_PRODUCTS,
+    quality.items_of_high_payments: quality_sql.HIGH_PAYMENT_ITEMS,
+    quality.category_medians: quality_sql.CATEGORY_MEDIANS,
+    quality.median_order_delays: quality_sql.MEDIAN_DELAYS,
+    quality.product_repair_log: quality_sql.PRODUCT_REPAIR_LOG,
+    quality.order_repair_log: quality_sql.ORDER_REPAIR_LOG,
     quality.product_repair_drift: quality_sql.PRODUCT_REPAIR_DRIFT,
     quality.category_repair_counts: quality_sql.CATEGORY_REPAIR_COUNTS,
     quality.order_repair_months: quality_sql.ORDER_REPAIR_MONTHS,

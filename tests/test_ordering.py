@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import number_rows, running_totals
-from orderloom.operators.quantiles import Distribution
+from orderloom.operators.quantiles import group_quantiles
 from orderloom.operators.sampling import sample_rows
 from orderloom.plans.customers import sample_profiles
 from orderloom.session import session_settings
@@ -39,20 +39,26 @@ def test_running_totals_carry_across_ranges(spark):
     assert totals.where(right).count() == 100_000
 
 
-@pytest.mark.parametrize("max_distinct", [0, 10**6])
-def test_quantiles_are_exact_on_both_paths(spark, many_ranges, max_distinct):
+@pytest.mark.parametrize("max_rows", [0, 5000, 10**6])
+def test_quantiles_are_exact_however_few_rows_fit_in_a_task(spark, many_ranges, max_rows):
     random = np.random.default_rng(1)
     groups = {
         "long tail": random.lognormal(0, 3, 3001),
         "mostly one value": np.concatenate([np.full(2000, 5.0), random.normal(5, 1, 1000)]),
+        "packed": 1e9 + random.normal(0, 1e-3, 2000),
+        "around zero": np.concatenate([[-1e300, 0.0, -0.0, 1e300], random.normal(0, 1e-9, 500)]),
         "pair": np.array([-1.0, 2.0]),
         "single": np.array([4.0]),
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
-    wanted = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "most": 1.0}
-    distribution = Distribution(frame(spark, "measure string, value double", rows))
-    expected = [(n, *np.quantile(v, list(wanted.values())).tolist()) for n, v in groups.items()]
-    assert_same_rows(distribution.quantiles(wanted, max_distinct), expected)
+    skipped = [("pair", None), ("pair", np.nan), ("single", np.inf), (None, 1.0)]
+    wanted = [0.0, 0.25, 0.5, 0.99, 1.0]
+    table = frame(spark, "name string, x double", [*rows, *skipped])
+    found = group_quantiles(table, ["x"], wanted, by=["name"], max_rows=max_rows).collect()
+    assert dict(found) == {
+        name: pytest.approx(np.quantile(values, wanted).tolist(), rel=1e-14, abs=0)
+        for name, values in groups.items()
+    }
 
 
 def test_a_sample_depends_only_on_ids_and_seed(spark):
@@ -68,7 +74,8 @@ def test_a_sample_depends_only_on_ids_and_seed(spark):
 def test_the_profile_sample_is_uniform(spark, larger_dir):
     everyone = read_table(spark, larger_dir, PROFILES).toPandas()
     sample = sample_profiles(spark, larger_dir).toPandas()
-    quarters = np.histogram(sample.profile_id, everyone.profile_id.quantile(np.linspace(0, 1, 5)))[0]
+    edges = everyone.profile_id.quantile(np.linspace(0, 1, 5))
+    quarters = np.histogram(sample.profile_id, edges)[0]
     states = [side.customer_state.value_counts(normalize=True) for side in (sample, everyone)]
     assert len(sample) == 4000
     assert np.abs(quarters / 4000 - 0.25).max() < 0.04

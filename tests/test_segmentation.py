@@ -114,7 +114,8 @@ def test_ward_matches_merging_the_cheapest_pair_each_time():
 def test_birch_recovers_planted_groups_and_grows_its_radius_only_when_needed(spark):
     points = spenders(spark, *(1000 * (i % 3) + i for i in range(300)))
     labelled = by_id(birch.fit_birch(points).assign(points))
-    assert len(set(zip(labelled[KEY] % 3, labelled.cluster_no))) == labelled.cluster_no.nunique() == 3
+    assert len(set(zip(labelled[KEY] % 3, labelled.cluster_no))) == 3
+    assert labelled.cluster_no.nunique() == 3
     assert labelled.distance.max() <= birch.RADIUS
 
     assert birch.subclusters(points)[0] == birch.RADIUS
@@ -131,7 +132,8 @@ def test_birch_labels_every_profile(spark, data_dir):
 def test_many_centres_are_searched_like_few(spark, data_dir):
     centres = np.random.default_rng(2).normal(size=(100, 12))
     profiles = read_table(spark, data_dir, PROFILES)
-    found = by_id(CentreModel.fitted("many", centres).assign(Scaler.fit(profiles).transform(profiles)))
+    points = Scaler.fit(profiles).transform(profiles)
+    found = by_id(CentreModel.fitted("many", centres).assign(points))
     distances = brute_force.distances(points_of(data_dir), centres)
     assert list(found.centre_id) == list(distances.argmin(axis=1) + 1)
     assert np.allclose(found.distance, distances.min(axis=1))

@@ -48,12 +48,14 @@ def test_best_sellers_are_the_frequent_ones(spark, larger_dir):
     for column in ("seller_id", "product_id"):
         shares = items[column].value_counts(normalize=True)
         listed = {row.label: row.units / row.n for row in found if row.column_name == column}
-        assert set(shares.index[shares >= 0.01]) <= set(listed) <= set(shares.index[shares >= 0.005])
+        required, allowed = (set(shares.index[shares >= share]) for share in (0.01, 0.005))
+        assert required <= set(listed) <= allowed
         assert listed == pytest.approx(shares[list(listed)].to_dict(), abs=0.002)
 
 
 def test_blank_is_a_value_and_null_is_not(spark):
     rows = frame(spark, "some string, no string", [("", None), ("a", None), *[(None, None)] * 5])
-    assert_same_rows(sketches.distinct_estimates(rows, rows.columns), [("some", 2, 2), ("no", 0, 0)])
+    estimates = sketches.distinct_estimates(rows, rows.columns)
+    assert_same_rows(estimates, [("some", 2, 2), ("no", 0, 0)])
     frequent = sketches.frequent_values(rows, rows.columns)
     assert_same_rows(frequent, [("some", "", 2, 1), ("some", "a", 2, 1)])

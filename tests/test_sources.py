@@ -73,7 +73,8 @@ def test_intake_says_why_files_and_records_were_turned_away(spark, tmp_path):
     (tmp_path / "keyless.csv").write_text("order_id\no\n")
     (tmp_path / "twice.csv").write_text("order_id,order_item_id,order_id\no,1,o\n")
     (tmp_path / "ignored.bak").write_text("order_id,order_item_id\no,1\n")
-    intake = landing.take_in(landing.split_files(landing.scan_lines(spark.read, str(tmp_path))), ITEMS)
+    lines = landing.scan_lines(spark.read, str(tmp_path))
+    intake = landing.take_in(landing.split_files(lines), ITEMS)
 
     assert_same_rows(intake.accepted, [("a b+c.csv", "o", 1, *[None] * 5)])
     assert_same_rows(

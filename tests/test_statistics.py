@@ -4,8 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from orderloom.operators import association, densities, summaries
-from orderloom.operators.reshape import numeric_values
+from orderloom.operators import association, densities, ranks, summaries
 from orderloom.plans.quality import nullity_clusters
 from orderloom.sources.parquet import read_table
 from orderloom.tables import PRODUCT_ATTRIBUTES, PRODUCTS
@@ -31,7 +30,7 @@ def test_describe_degenerate_columns(degenerate):
 def test_charts_of_degenerate_columns(degenerate):
     bins = densities.histograms(degenerate, COLUMNS[1:])
     curves = densities.kernel_densities(degenerate, COLUMNS)
-    boxes = summaries.boxplots(numeric_values(degenerate, ["absent"]), ["absent"])
+    boxes = summaries.boxplots(degenerate, ["absent"])
     assert bins.count() == 30
     assert_same_rows(bins.where("row_count > 0"), [("constant", 15, 0.1, 1 / 30, 4, 30.0)])
     assert_same_rows(curves.groupBy("column_name").count(), [("varied", 200)])
@@ -41,8 +40,9 @@ def test_charts_of_degenerate_columns(degenerate):
 
 def test_correlations_of_degenerate_columns_are_null(degenerate):
     pairs = [("varied", "constant", 4), ("varied", "absent", 0), ("constant", "absent", 0)]
-    assert_same_rows(association.spearman(degenerate, COLUMNS), [(*p, None) for p in pairs])
-    assert_same_rows(association.linear_fits(degenerate, COLUMNS), [(*p, *[None] * 5) for p in pairs])
+    assert_same_rows(ranks.spearman(degenerate, COLUMNS), [(*p, None) for p in pairs])
+    fits = association.linear_fits(degenerate, COLUMNS)
+    assert_same_rows(fits, [(*p, *[None] * 5) for p in pairs])
 
 
 def test_a_perfect_line(spark):
@@ -75,7 +75,8 @@ def test_the_correlation_p_value_matches_numerical_integration(spark):
 )
 def test_chi_square_of_worked_tables(spark, table, expected):
     rows = [cell for cell, count in np.ndenumerate(table) for _ in range(count)]
-    tests = association.chi_square_tests(frame(spark, "a int, b int", [*rows, (1, None)]), ["a", "b"])
+    labels = frame(spark, "a int, b int", [*rows, (1, None)])
+    tests = association.chi_square_tests(labels, ["a", "b"])
     assert_same_rows(tests, [("a", "b", *expected)])
 
 
@@ -84,7 +85,8 @@ def test_the_nullity_tree_always_merges_the_closest_groups(spark, data_dir):
     groups = {name: [name] for name in PRODUCT_ATTRIBUTES}
 
     def distance(a, b):
-        return np.mean([np.linalg.norm(missing[x] - missing[y]) for x in groups[a] for y in groups[b]])
+        gaps = [missing[x] - missing[y] for x in groups[a] for y in groups[b]]
+        return np.linalg.norm(gaps, axis=1).mean()
 
     for merge in sorted(nullity_clusters(spark, data_dir).collect()):
         closest = min((round(distance(*p), 9), *p) for p in combinations(sorted(groups), 2))

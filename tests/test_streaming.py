@@ -171,8 +171,7 @@ def test_requests_are_labelled_once_or_set_aside(spark, tmp_path, root):
 
 
 def test_a_full_write_bounds_what_readers_merge(spark, store):
-    table = UpsertTable(store, SELLERS)
-    table.FULL_EVERY = 2
+    table = UpsertTable(store, SELLERS, full_every=2)
     for batch_id, row in enumerate([seller("a"), seller("b"), seller("a", None), seller("c")]):
         table.write(table_of(spark, SELLERS, row), batch_id)
 

@@ -58,12 +58,19 @@ def test_later_loads_keep_stored_keys_and_point_new_facts_at_them(spark, lake, w
     )
     assert_same_rows(
         warehouse.read("fact_sales").select(*FACT_SALES.key, "seller_key", "order_info_key"),
-        [("o", 1, 2, 1), ("o", 2, 3, 1), ("o", 2, 4, 1), ("unpaid", 1, 1, 2), ("lost", 1, None, None)],
+        [
+            ("o", 1, 2, 1),
+            ("o", 2, 3, 1),
+            ("o", 2, 4, 1),
+            ("unpaid", 1, 1, 2),
+            ("lost", 1, None, None),
+        ],
     )
 
 
 @pytest.mark.parametrize(
-    ("keys", "complaint"), [([1, 1], "seller_key is repeated"), ([2], "seller_key has no dimension")]
+    ("keys", "complaint"),
+    [([1, 1], "seller_key is repeated"), ([2], "seller_key has no dimension")],
 )
 def test_broken_keys_are_refused(spark, lake, warehouse, keys, complaint):
     members = [{"seller_key": key, "seller_id": str(i)} for i, key in enumerate(keys)]
@@ -97,8 +104,9 @@ class FailsOnFacts(Warehouse):
 def test_a_failed_run_resumes_and_a_rebuild_starts_afresh(spark, lake, warehouse, caplog):
     caplog.set_level(logging.INFO, logger="orderloom")
     sources = shop(spark, [seller("s")], [item("o"), item("o", 2)])
+    failing = FailsOnFacts(spark, warehouse.location)
     with pytest.raises(Exception, match="stopped"):
-        etl.run_etl(lambda table: sources[table.name], lake, FailsOnFacts(spark, warehouse.location))
+        etl.run_etl(lambda table: sources[table.name], lake, failing)
     assert "load: failed" in caplog.text
     assert warehouse.row_counts()["fact_sales"] == 0
 

@@ -2,8 +2,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from orderloom.__main__ import main
-from orderloom.warehouse.store import Warehouse
 from orderloom.workspace import in_parallel, materialize, scratch_root
 
 
@@ -29,12 +27,3 @@ def test_intermediate_results_go_to_the_scratch_folder(spark):
 def test_a_failing_step_fails_the_whole(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
-
-
-def test_the_command_line_runs_jobs(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("orderloom.__main__.build_session", lambda: spark)
-    output, location = str(tmp_path / "days"), str(tmp_path / "warehouse")
-    main(["job", "dim_date", "--data", data_dir, "--output", output])
-    main(["cubes", "--warehouse", location, "--sales-top", "0"])
-    assert spark.read.parquet(output).count() > 0
-    assert "sales_cube" in Warehouse(spark, location).table_names()
