@@ -71,7 +71,7 @@ def select_segment(profiles: DataFrame, wanted: SegmentFilter) -> DataFrame:
 
     (spend,) = quantiles(segment, ["monetary"], [HIGH_VALUE_QUANTILE])["monetary"]
     threshold = F.lit(spend).cast("double")
-    return segment.where(F.col("monetary") >= threshold).withColumn("threshold", threshold)
+    return segment.where(finite("monetary") >= threshold).withColumn("threshold", threshold)
 
 
 def default_segment(profiles: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def parse_time(text: Column, spelling: str = ISO_TIME) -> Column:
     """The UTC time that ``text`` spells; any other text or an impossible time gives null."""
     local = F.regexp_extract(text, spelling, 1).try_cast("timestamp_ntz")
     tail = F.substring(text, -6, 6)
-    offset = F.when(tail.rlike("^[+-]..:"), tail.try_cast("interval hour to minute"))
+    has_offset = (F.octet_length(text) >= len("2000-01-01 00:00:00+00:00")) & tail.rlike("^[+-]")
+    offset = F.when(has_offset, tail.try_cast("interval hour to minute"))
     return local - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
 
 

@@ -32,7 +32,7 @@ def squared_length(columns: Sequence[str]) -> Column:
 def element_sql(values: Sequence[float], kind: str, index: str) -> str:
     """SQL for the entry of a constant list at ``index``. A list of any length is one literal."""
     listed = json.dumps(np.asarray(values).tolist())
-    return f"get(CAST(split('{listed[1:-1]}', ', ') AS ARRAY<{kind}>), {index})"
+    return f"get(try_cast(split('{listed[1:-1]}', ', ') AS ARRAY<{kind}>), {index})"
 
 
 def distance_to(columns: Sequence[str], centres: np.ndarray, index: str) -> Column:

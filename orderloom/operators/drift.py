@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.missing import nan_as_null
@@ -13,7 +14,7 @@ from orderloom.functions.text import quoted, sql_text
 from orderloom.functions.times import month_label, month_start
 from orderloom.operators.reshape import per_column
 from orderloom.tables import LONG, TEXT, schema_of
-from orderloom.workspace import small_table
+from orderloom.workspace import in_parallel, small_table
 
 _SIDES = ("before", "after")
 _CHANGES = schema_of(
@@ -94,27 +95,31 @@ def changed_values(
 def compare_values(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per column: the nulls on both sides, and the rows whose value differs for the same key.
 
-    Rows of ``before`` that share a key must be copies. One scan takes a checksum of each column
-    on both sides, and the tables are joined only for the columns whose checksums differ.
+    Rows of ``before`` that share a key must be copies. A scan of each side takes a checksum of
+    each column, and the tables are joined only for the columns whose checksums differ.
     """
-    before, after = nan_as_null(before), nan_as_null(after)
-
-    def aggregates(name: str) -> str:
-        return _per_side(
-            rows="count(*)",
-            nulls=f"count_if({quoted(name)} IS NULL)",
-            checksum=f"sum(CAST(xxhash64({', '.join(key)}, {quoted(name)}) AS DECIMAL(19)))",
-        )
-
-    both = _both_sides(before, after)
-    summary = per_column(both, {name: aggregates(name) for name in before.columns}).collect()
-    touched = [row.column_name for row in summary if row.checksum_before != row.checksum_after]
+    spark, before, after = before.sparkSession, nan_as_null(before), nan_as_null(after)
+    scans = {side: partial(_checksums, rows, key) for side, rows in zip(_SIDES, (before, after))}
+    old, new = in_parallel(spark, scans).values()
+    touched = [name for name in old if old[name].checksum != new[name].checksum]
     changed = _count_changes(before, after, key, touched) if touched else {}
     report = [
-        (name, row.rows_after, row.nulls_before, row.nulls_after, changed.get(name, 0))
-        for name, row in zip(before.columns, summary)
+        (name, new[name].rows, old[name].nulls, new[name].nulls, changed.get(name, 0))
+        for name in old
     ]
-    return small_table(before.sparkSession, report, _CHANGES)
+    return small_table(spark, report, _CHANGES)
+
+
+def _checksums(rows: DataFrame, key: Sequence[str]) -> dict[str, Row]:
+    """Per column: its ``rows``, its ``nulls`` and a ``checksum`` of which key has which value."""
+    aggregates = {
+        name: f"""
+            count(*) AS rows, count_if({quoted(name)} IS NULL) AS nulls,
+            sum(CAST(xxhash64(_key, {quoted(name)}) AS DECIMAL(19))) AS checksum"""
+        for name in rows.columns
+    }
+    summary = per_column(rows.withColumn("_key", F.xxhash64(*key)), aggregates)
+    return {row.column_name: row for row in summary.collect()}
 
 
 def _count_changes(

@@ -15,17 +15,31 @@ def usual_values(
 
     The usual value is the non-null one with the greatest total ``weight``. Without a single
     winner it is the value of the row with the greatest ``position``, even if that is null or
-    not among the tied ones. Two aggregates do this; no group's rows are gathered.
+    not among the tied ones. Two aggregates do this, so no group's rows are gathered; rows that
+    are already partitioned by ``key`` are not shuffled again.
     """
-    # Each tally belongs to one column and has null in the others, which never outranks a value.
-    tallies = rows.groupingSets([[key, name] for name in columns], key, *columns).agg(
-        F.sum(weight).alias("weight"), F.max(position).alias("position")
+    votes = rows.select(key, weight.alias("weight"), position.alias("position"), _ballots(columns))
+    tallies = votes.groupBy(key, *columns).agg(
+        F.sum("weight").alias("weight"), F.max("position").alias("position")
     )
     picks = []
     for name in columns:
-        least_winner = f"(min(struct(-weight, {name})) FILTER (WHERE {name} IS NOT NULL)).{name}"
-        greatest_winner = f"(max(struct(weight, {name})) FILTER (WHERE {name} IS NOT NULL)).{name}"
-        latest = f"max(struct(position, {name})).{name}"
-        usual = f"if({least_winner} = {greatest_winner}, {least_winner}, {latest})"
-        picks += [F.expr(usual).alias(name), F.count(name).alias(f"{name}_kinds")]
+        picks += [_usual(name).alias(name), F.count(name).alias(f"{name}_kinds")]
     return tallies.groupBy(key).agg(*picks)
+
+
+def _ballots(columns: Sequence[str]) -> Column:
+    """One row per column, with null in the other columns, where it never outranks a value."""
+    ballots = (
+        F.struct(*(F.when(F.lit(name == voted), F.col(name)).alias(name) for name in columns))
+        for voted in columns
+    )
+    return F.inline(F.array(*ballots)) if len(columns) > 1 else F.col(columns[0])
+
+
+def _usual(name: str) -> Column:
+    """There is a single winner if the least and the greatest of the heaviest values agree."""
+    least = F.expr(f"min(struct(-weight, {name})) FILTER (WHERE {name} IS NOT NULL)")[name]
+    greatest = F.expr(f"max(struct(weight, {name})) FILTER (WHERE {name} IS NOT NULL)")[name]
+    latest = F.max(F.struct("position", name))[name]
+    return F.when(least == greatest, least).otherwise(latest)

@@ -17,15 +17,15 @@ from orderloom.operators.ordering import top_per_group
 from orderloom.operators.reshape import long_form
 from orderloom.workspace import estimated_bytes
 
-# A key value with about this many rows is hot.
+# A key value with about this many rows is hot; a hundred of them are expected in the sample.
 HOT_KEY_ROWS = 20_000
+SAMPLED_SHARE = 0.005
 # At most this many values of a key are salted. Any other holds less than a thousandth of the
 # table and is left to adaptive execution.
 MAX_SALTED_VALUES = 1000
 # One task handles a table of this size with ease, so it is not even sampled.
 SMALL_TABLE_BYTES = 4 << 20
 
-_SAMPLED_SHARE = 0.005
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 4096
 
@@ -41,10 +41,10 @@ class HotKeys:
         self._hashes: dict[str, list[int]] = {key: [] for key in keys}
         if not keys or estimated_bytes(table) <= SMALL_TABLE_BYTES:
             return
-        sample = table.select(*keys).sample(fraction=_SAMPLED_SHARE, seed=0)
+        sample = table.select(*keys).sample(fraction=SAMPLED_SHARE, seed=0)
         hashed = long_form(sample, {key: F.xxhash64(key) for key in keys})
         counts = hashed.groupBy("measure", "value").count()
-        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE)
+        hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
         for found in top_per_group(hot, "measure", [F.desc("count")], MAX_SALTED_VALUES).collect():
             self._hashes[found.measure].append(found.value)
 

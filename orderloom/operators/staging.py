@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from orderloom.functions.missing import any_null
 from orderloom.functions.numbers import parse_decimal, parse_whole
-from orderloom.functions.text import WHITE_SPACE, clean_text, quoted
+from orderloom.functions.text import WHITE_SPACE, clean_text_sql, quoted
 from orderloom.functions.times import ISO_TIME, instant_in_utc, parse_time
 from orderloom.tables import SOURCES, TEXT, TIME, Frames, Table, type_group
 
@@ -51,10 +51,10 @@ def check_columns(raw: DataFrame, table: Table) -> DataFrame:
 def convert(
     name: str, found: T.DataType, wanted: T.DataType, time_spelling: str = ISO_TIME
 ) -> Column:
-    """A column as the ``wanted`` type. Blank text, NaN and whatever does not fit become null."""
-    if found == TEXT:
-        return parse(clean_text(name), wanted, time_spelling)
+    """A column as the ``wanted`` type; text must be trimmed. NaN and misfits become null."""
     value = F.col(quoted(name))
+    if found == TEXT:
+        return parse(value, wanted, time_spelling)
     if isinstance(found, _FLOATING):
         value = _not_nan(value)
     if found == wanted:
@@ -84,17 +84,30 @@ def parse(text: Column, wanted: T.DataType, time_spelling: str = ISO_TIME) -> Co
     return _not_nan(value) if isinstance(wanted, _FLOATING) else value
 
 
-def with_declared_types(raw: DataFrame, table: Table) -> DataFrame:
-    """Every row of ``raw`` with declared types, leaving text exactly as it is."""
-    rows = check_columns(raw, table)
+def _converted(rows: DataFrame, wanted: Mapping[str, T.DataType], time_spelling: str) -> DataFrame:
+    """``rows`` with the ``wanted`` columns trimmed and typed, and the others untouched.
+
+    Trimming is a step of its own so that the parsers, which read a value several times, share it.
+    """
 
-    def typed(field: T.StructField) -> Column:
-        wanted = table.schema[field.name] if field.name in table.columns else field
-        if wanted.dataType == field.dataType:
-            return F.col(quoted(field.name))
-        return convert(field.name, field.dataType, wanted.dataType).alias(field.name)
+    def trimmed(field: T.StructField) -> str:
+        is_text = field.name in wanted and field.dataType == TEXT
+        name = quoted(field.name)
+        return f"{clean_text_sql(field.name)} AS {name}" if is_text else name
 
-    return rows.select(*map(typed, rows.schema))
+    def typed(field: T.StructField) -> Column | str:
+        kind = wanted.get(field.name)
+        if kind is None or (kind == field.dataType and not isinstance(kind, _FLOATING)):
+            return quoted(field.name)
+        return convert(field.name, field.dataType, kind, time_spelling).alias(field.name)
+
+    return rows.selectExpr(*map(trimmed, rows.schema)).select(*map(typed, rows.schema))
+
+
+def with_declared_types(raw: DataFrame, table: Table) -> DataFrame:
+    """Every row of ``raw`` with declared types, leaving text exactly as it is."""
+    declared = {field.name: field.dataType for field in table.schema if field.dataType != TEXT}
+    return _converted(check_columns(raw, table), declared, ISO_TIME)
 
 
 def conform(raw: DataFrame, table: Table, time_spelling: str = ISO_TIME) -> DataFrame:
@@ -102,17 +115,15 @@ def conform(raw: DataFrame, table: Table, time_spelling: str = ISO_TIME) -> Data
 
     Unexpected columns keep their type, except that text named like a date or time is parsed.
     """
-    rows = check_columns(raw, table)
 
-    def conformed(field: T.StructField) -> Column:
-        wanted = field.dataType
+    def wanted(field: T.StructField) -> T.DataType:
         if field.name in table.columns:
-            wanted = table.schema[field.name].dataType
-        elif wanted == TEXT and _TIME_IN_NAME.search(field.name):
-            wanted = TIME
-        return convert(field.name, field.dataType, wanted, time_spelling).alias(field.name)
+            return table.schema[field.name].dataType
+        is_time = field.dataType == TEXT and _TIME_IN_NAME.search(field.name)
+        return TIME if is_time else field.dataType
 
-    return rows.select(*map(conformed, rows.schema))
+    rows = check_columns(raw, table)
+    return _converted(rows, {field.name: wanted(field) for field in rows.schema}, time_spelling)
 
 
 def complete_rows(

@@ -50,10 +50,11 @@ def clean_files(lake: Lake) -> dict[str, DataFrame]:
     No row is dropped; repeated rows are only reported. The new files supersede earlier ones.
     """
     raw, stamp = read_csv_tables(lake.raw), new_stamp()
+    # A repair scans its table several times, which is far cheaper on Parquet than on CSV.
+    raw |= in_parallel(lake.spark, {name: partial(materialize, raw[name]) for name in REPAIRS})
 
     def clean(name: str) -> None:
-        # A repair scans its table several times, which is far cheaper on Parquet than on CSV.
-        rows = REPAIRS[name](materialize(raw[name])) if name in REPAIRS else raw[name]
+        rows = REPAIRS[name](raw[name]) if name in REPAIRS else raw[name]
         write_csv(rows, lake.cleaned.new_path(name, stamp))
 
     def report_repeats() -> None:

@@ -12,22 +12,35 @@ from orderloom.operators.staging import conform
 from orderloom.tables import ITEMS, MONEY_TOTAL, ORDERS
 
 
+def _item_value() -> Column:
+    return F.zeroifnull("price") + F.zeroifnull("freight_value")
+
+
 def money_entries(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Items as amounts ``due`` and payments as amounts ``paid``, in one batch or stream."""
-    due = F.zeroifnull("price") + F.zeroifnull("freight_value")
-    charges = items.select("order_id", F.col("order_item_id").alias("entry_no"), due.alias("due"))
-    receipts = payments.select(
-        "order_id",
-        F.col("payment_sequential").alias("entry_no"),
-        F.zeroifnull("payment_value").alias("paid"),
-    )
-    return charges.unionByName(receipts, allowMissingColumns=True)
+    """Items and payments as entries with an ``amount``, in one batch or stream.
+
+    Both sides get exactly the same schema, nullability included. A stream's state would
+    otherwise depend on which side happened to have rows in its first batch.
+    """
+
+    def entries(rows: DataFrame, number: str, is_payment: bool, amount: Column) -> DataFrame:
+        return rows.select(
+            "order_id",
+            F.col(number).alias("entry_no"),
+            F.lit(is_payment).alias("is_payment"),
+            F.zeroifnull(amount.cast("decimal(13,2)")).alias("amount"),
+        )
+
+    charges = entries(items, "order_item_id", False, _item_value())
+    return charges.union(entries(payments, "payment_sequential", True, F.col("payment_value")))
 
 
 def order_balances(entries: DataFrame) -> DataFrame:
     """Per order, what is due, what was paid and their difference; a side without rows is null."""
+    is_payment, amount = F.col("is_payment"), F.col("amount")
     totals = entries.groupBy("order_id").agg(
-        total_money("due").alias("amount_due"), total_money("paid").alias("amount_paid")
+        total_money(F.when(~is_payment, amount)).alias("amount_due"),
+        total_money(F.when(is_payment, amount)).alias("amount_paid"),
     )
     difference = F.zeroifnull("amount_paid") - F.zeroifnull("amount_due")
     return totals.withColumn("difference", difference.cast(MONEY_TOTAL))
@@ -53,8 +66,7 @@ def staging_losses(items: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.bool_or(~any_null(ORDERS.columns)).alias("order_whole"))
     )
-    value = F.zeroifnull("price") + F.zeroifnull("freight_value")
-    surplus = F.col("count") - 1
+    value, surplus = _item_value(), F.col("count") - 1
     # Summing per order first leaves at most two rows of any order to join.
     per_order = (
         partition_unless_skewed(conform(items, ITEMS), "order_id")

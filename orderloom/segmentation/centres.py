@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,18 +53,18 @@ class CentreModel:
         """The index of each point's nearest centre."""
         return nearest_centre(SCALED_FEATURES, self.positions)
 
-    def assign(self, points: DataFrame) -> DataFrame:
-        """``points`` with ``centre_id``, ``cluster_no`` and ``distance`` of the nearest centre."""
-        indexed = points.withColumn("_centre", self.nearest())
-        return indexed.withColumns(self.centre_columns("_centre")).drop("_centre")
-
-    def centre_columns(self, index: str) -> dict[str, Column]:
-        """The id and label of the centre in the column ``index``, and the distance to it."""
-        return {
-            "centre_id": F.expr(element_sql(self.centre_ids, "BIGINT", index)),
-            "cluster_no": F.expr(element_sql(self.cluster_nos, "INT", index)),
-            "distance": distance_to(SCALED_FEATURES, self.positions, index),
+    def assign(self, points: DataFrame, index: Column | None = None) -> DataFrame:
+        """``points`` with ``centre_id``, ``cluster_no`` and ``distance`` of the nearest centre.
+
+        ``index`` chooses each point's centre instead.
+        """
+        described = {
+            "centre_id": F.expr(element_sql(self.centre_ids, "BIGINT", "_centre")),
+            "cluster_no": F.expr(element_sql(self.cluster_nos, "INT", "_centre")),
+            "distance": distance_to(SCALED_FEATURES, self.positions, "_centre"),
         }
+        chosen = points.withColumn("_centre", self.nearest() if index is None else index)
+        return chosen.withColumns(described).drop("_centre")
 
 
 def read_models(centres: DataFrame) -> list[CentreModel]:
@@ -113,23 +113,23 @@ def with_labels(points: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
 
 def per_model(labelled: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
     """The rows of ``with_labels`` once for each ``model_name``, with its ``cluster_no``."""
-    names = F.lit([model.name for model in models]).cast("array<string>")
-    pairs = F.inline(F.arrays_zip(names, "labels")).alias("model_name", "cluster_no")
+    pairs = F.inline(F.arrays_zip(_names(models), "labels")).alias("model_name", "cluster_no")
     return labelled.select("*", pairs).drop("labels")
 
 
 def assign_by_name(points: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
     """``assign`` with the model that each row names; an unknown name gives nulls."""
-    nearest = {f"_centre_{i}": model.nearest() for i, model in enumerate(models)}
-    answers = {model.name: model.centre_columns(index) for model, index in zip(models, nearest)}
+    all_centres = CentreModel(
+        "all",
+        np.vstack([np.empty((0, len(SCALED_FEATURES))), *(model.positions for model in models)]),
+        [label for model in models for label in model.cluster_nos],
+        [centre_id for model in models for centre_id in model.centre_ids],
+    )
+    starts = accumulate((len(model.positions) for model in models), initial=0)
+    nearest = F.array(*(model.nearest() + start for model, start in zip(models, starts)))
+    own_model = F.array_position(_names(models), F.col("model_name")).cast("int") - 1
+    return all_centres.assign(points, F.get(nearest.cast("array<int>"), own_model))
 
-    def from_own_model(column: str, kind: str) -> Column:
-        cases = (F.when(F.col("model_name") == name, own[column]) for name, own in answers.items())
-        return F.coalesce(*cases, F.lit(None).cast(kind)).alias(column)
 
-    return points.withColumns(nearest).select(
-        *points.columns,
-        from_own_model("centre_id", "bigint"),
-        from_own_model("cluster_no", "int"),
-        from_own_model("distance", "double"),
-    )
+def _names(models: Sequence[CentreModel]) -> Column:
+    return F.lit([model.name for model in models]).cast("array<string>")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.vectors import squared_length
+from orderloom.operators.reshape import with_column_once
 from orderloom.operators.sampling import lot
 from orderloom.tables import SCALED_FEATURES
 from orderloom.workspace import to_matrix
@@ -41,8 +42,8 @@ def _coreset(points: DataFrame, key: str, total: int, seed: int) -> np.ndarray:
     """Rows of weight and coordinates. Standardised points lie around the origin."""
     importance = 0.5 + 0.5 * squared_length(SCALED_FEATURES) / len(SCALED_FEATURES)
     chance = F.least(importance * (CORESET_SIZE / total), F.lit(1.0))
-    drawn = points.withColumns({"chance": chance, "lot": lot(key, seed)}).where("lot < chance")
-    bounded = drawn.orderBy("lot").limit(2 * CORESET_SIZE)
+    lots = with_column_once(points, "chance", chance).withColumn("lot", lot(key, seed))
+    bounded = lots.where("lot < chance").orderBy("lot").limit(2 * CORESET_SIZE)
     return to_matrix(bounded.selectExpr("1 / chance", *SCALED_FEATURES))
 
 

@@ -60,8 +60,10 @@ def silhouettes(
             break
         probes = math.ceil(1.2 * needed)
 
+    # The last digits depend on the order in which tasks finish; a rerun should not show that.
+    means = {i: round(each.mean(), 10) for i, each in values.items()}
     rows = [
-        (model.name, total, int((model_of == i).sum()), values[i].mean() if i in values else None)
+        (model.name, total, int((model_of == i).sum()), means.get(i))
         for i, model in enumerate(models)
     ]
     return small_table(labelled.sparkSession, rows, _SCORES)

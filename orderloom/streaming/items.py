@@ -20,7 +20,7 @@ from orderloom.tables import ITEMS, LONG, MONEY, MONEY_TOTAL, TEXT, Frames, Tabl
 from orderloom.warehouse import cubes, star
 from orderloom.warehouse.sales import SalesLookup
 from orderloom.warehouse.schema import ITEM_VALUE, SALES_CUBE
-from orderloom.workspace import RowCounter, cached, materialize
+from orderloom.workspace import RowCounter, materialize
 
 log = logging.getLogger(__name__)
 
@@ -147,13 +147,12 @@ class LiveSalesCube(StreamJob):
         return first_arrivals(complete_rows(items, ITEMS).drop("shipping_limit_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch)
+        hot = star.hot_item_keys(arrived)
         # Items that differ only in an unknown product or seller are one fact. The stream's
         # state cannot see that, so those few items are remembered in a table.
         counted = self._unmatched.read(before=batch_id)
-        with cached(batch) as arrived:
-            hot = star.hot_item_keys(arrived)
-            keyed = self._lookup.keyed(arrived, hot)
-            items = materialize(new_rows(keyed, counted, UNMATCHED_ITEMS.columns))
+        items = new_rows(self._lookup.keyed(arrived, hot), counted, UNMATCHED_ITEMS.columns)
         outputs = {
             self.cells: cubes.sales_cells(self._lookup.with_orders(items, hot)),
             self._unmatched: items.where("product_key IS NULL OR seller_key IS NULL"),

@@ -5,7 +5,12 @@ import pytest
 from orderloom.plans import customers_sql
 from orderloom.plans import segmentation as jobs
 from orderloom.segmentation import birch, kmeans, training
-from orderloom.segmentation.centres import CentreModel, UnknownModelError, with_labels
+from orderloom.segmentation.centres import (
+    CentreModel,
+    UnknownModelError,
+    assign_by_name,
+    with_labels,
+)
 from orderloom.segmentation.components import Components
 from orderloom.segmentation.profiles import personas
 from orderloom.segmentation.scaler import Scaler
@@ -221,3 +226,9 @@ def test_personas(spark, clusters, names):
 def test_a_model_without_centres_is_an_error(spark, data_dir):
     with pytest.raises(UnknownModelError, match="retired"):
         jobs.dashboard_cluster_view(spark, data_dir, model_name="retired")
+
+
+def test_without_any_model_no_request_is_scored(spark):
+    points = spenders(spark, 1).selectExpr("*", "'kmeans' AS model_name")
+    scored = assign_by_name(points, []).select("centre_id", "cluster_no", "distance")
+    assert_same_rows(scored, [(None, None, None)])

@@ -8,6 +8,7 @@ from orderloom.operators.iceberg import Pruning, prune
 from orderloom.sources.snapshots import MissingSnapshotError
 from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
 from orderloom.warehouse import etl, star
+from orderloom.warehouse.extract import extract
 from orderloom.warehouse.load import IntegrityError, load
 from orderloom.warehouse.schema import DIM_SELLER, FACT_SALES, STAR
 from orderloom.warehouse.store import Warehouse
@@ -124,6 +125,25 @@ def test_a_failed_run_resumes_and_a_rebuild_starts_afresh(spark, lake, warehouse
     assert warehouse.row_counts()["sales_cube"] == 0
 
 
+def test_a_transform_is_repeated_only_after_a_new_extract(spark, lake):
+    sources = shop(spark, [seller("s")], [item("o")])
+    extract(lambda table: sources[table.name], lake.staged)
+    first, again = (etl.transform_latest(lake)[FACT_SALES.name] for _ in range(2))
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+
+    lake.staged.write(ITEMS.name, table_of(spark, ITEMS, item("o"), item("o", 2)))
+    assert etl.transform_latest(lake)[FACT_SALES.name].count() == 2
+
+
+def test_tables_can_be_queried_in_sql(spark, tmp_path):
+    session = spark.newSession()
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.write(DIM_SELLER.name, table_of(session, DIM_SELLER, {"seller_key": 7}))
+    warehouse.create_views()
+    idle = session.sql("SELECT seller_key FROM dim_seller ANTI JOIN fact_sales USING (seller_key)")
+    assert_same_rows(idle, [(7,)])
+
+
 def test_transform_needs_every_staged_snapshot(lake, warehouse):
     with pytest.raises(MissingSnapshotError, match="order_customers, sellers"):
         etl.run_etl(None, lake, warehouse, skip=["extract"])

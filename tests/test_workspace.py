@@ -1,8 +1,11 @@
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from orderloom.workspace import in_parallel, materialize, scratch_root
+from orderloom.workspace import in_parallel, materialize, scratch_root, temporary_steps
 
 
 def cluster_session(settings):
@@ -27,3 +30,15 @@ def test_intermediate_results_go_to_the_scratch_folder(spark):
 def test_a_failing_step_fails_the_whole(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
+
+
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    def is_stored(rows):
+        return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
+
+    earlier = materialize(spark.range(1))
+    with temporary_steps(spark):
+        inside = in_parallel(spark, {"step": partial(materialize, spark.range(1))})["step"]
+        assert is_stored(inside)
+    later = materialize(spark.range(1))
+    assert [is_stored(rows) for rows in (earlier, inside, later)] == [True, False, True]
