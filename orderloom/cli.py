@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from orderloom.customers import features
 from orderloom.operators.iceberg import Pruning
 from orderloom.operators.staging import with_declared_types
-from orderloom.plans.catalog import JOBS, purpose
+from orderloom.plans.catalog import JOBS, purpose, writes_to_lake
 from orderloom.quality.cleaning import clean_tables
 from orderloom.segmentation import training
 from orderloom.session import build_session
@@ -33,7 +33,10 @@ _DEFAULT_PRUNING = {"sales": cubes.SALES_PRUNING, "logistics": cubes.LOGISTICS_P
 
 def run_job(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job and show or store its result."""
-    result = JOBS[options.name](spark, options.data)
+    if options.lake and not writes_to_lake(options.name):
+        raise SystemExit(f"{options.name} stores nothing in a lake")
+    lake = {"lake_dir": options.lake} if options.lake else {}
+    result = JOBS[options.name](spark, options.data, **lake)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -150,6 +153,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME", help="a name from the jobs command")
     job.add_argument("--data", required=True, help="the folder of the input tables")
     job.add_argument("--output", help="a new folder for the result as Parquet")
+    job.add_argument("--lake", help="where to keep the snapshots, models and exports of the job")
     steps = command("etl", run_etl, source, lake, warehouse)
     steps.add_argument("--skip", nargs="+", choices=etl.STEPS, default=[])
     command("cubes", store_cubes, warehouse, pruning)

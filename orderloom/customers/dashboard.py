@@ -57,8 +57,12 @@ def default_filter(profiles: DataFrame) -> SegmentFilter:
     )
 
 
-def select_segment(profiles: DataFrame, wanted: SegmentFilter) -> DataFrame:
-    """The profiles that pass; with ``high_value``, the spend they reach is added as threshold."""
+def select_segment(profiles: DataFrame, wanted: SegmentFilter | None = None) -> DataFrame:
+    """The profiles that pass ``wanted``, or else the default filter.
+
+    With ``high_value``, the spend that they had to reach is added as ``threshold``.
+    """
+    wanted = wanted or default_filter(profiles)
     conditions = [F.isnotnull(name) for name in wanted.present]
     conditions += [F.col(name).isin(*values) for name, values in wanted.values.items() if values]
     for name, bounds in wanted.ranges.items():
@@ -74,11 +78,6 @@ def select_segment(profiles: DataFrame, wanted: SegmentFilter) -> DataFrame:
     return segment.where(finite("monetary") >= threshold).withColumn("threshold", threshold)
 
 
-def default_segment(profiles: DataFrame) -> DataFrame:
-    """The customers that the dashboard shows before anyone touches a filter."""
-    return select_segment(profiles, default_filter(profiles))
-
-
 def filter_domains(profiles: DataFrame) -> DataFrame:
     """What the filters offer: the choices of each list and whole-number bounds for each range."""
     preselected = (F.col("column_name") != "favorite_category") | F.col("choice").isin(

@@ -63,7 +63,7 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
 
 def _nearest_by_matrix(columns: Sequence[str], slopes: np.ndarray, offsets: np.ndarray) -> Column:
     block = max(8, _BLOCK_CELLS // len(offsets))
-    weights = np.vstack([slopes.T, offsets])
+    weights = np.ascontiguousarray(np.vstack([slopes.T, offsets]))
 
     # The function uses only NumPy and Arrow, so executors do not need this package installed.
     def nearest(*coordinates):

@@ -58,12 +58,12 @@ def fill_from_lookalikes(
     """Fill the rows that lack all of ``columns`` from rows with the same ``match`` values.
 
     Each column is filled on its own, and only when the look-alikes agree on a single value.
-    The rows that need nothing are not shuffled.
+    Only the rows in need take part in the join.
     """
     match = list(match)
     in_need = all_null(columns) & ~any_null(match)
-    needy = rows.where(in_need).drop(*columns)
     agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in columns]
-    lookalikes = rows.join(needy.select(match).distinct(), match, "left_semi")
-    offers = materialize(lookalikes.groupBy(match).agg(*agreed))
-    return rows.where(~in_need).unionByName(needy.join(offers, match, "left"))
+    groups = rows.groupBy(match).agg(*agreed, F.bool_or(in_need).alias("_needed"))
+    offers = materialize(groups.where("_needed").drop("_needed"))
+    filled = rows.where(in_need).drop(*columns).join(offers, match, "left")
+    return rows.where(~in_need).unionByName(filled)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import top_per_group
 from orderloom.operators.reshape import long_form
-from orderloom.workspace import estimated_bytes
+from orderloom.workspace import estimated_bytes, is_broadcastable
 
 # A key value with about this many rows is hot; a hundred of them are expected in the sample.
 HOT_KEY_ROWS = 20_000
@@ -68,7 +68,7 @@ class HotKeys:
         The rows of a hot value are spread by a hash of ``spread_by``, which a repeated task
         computes alike, and their few partners are copied to every salt.
         """
-        if not self.is_skewed(key):
+        if is_broadcastable(lookup) or not self.is_skewed(key):
             return rows.join(lookup, key, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
@@ -82,6 +82,8 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]
 ) -> DataFrame:
     """``HotKeys.join`` for a table that is joined only once."""
+    if is_broadcastable(lookup):
+        return rows.join(lookup, key, how)
     return HotKeys(rows, key).join(rows, lookup, key, how, spread_by)
 
 

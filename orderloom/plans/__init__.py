@@ -1,8 +1,7 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
-``data_dir`` holds the input tables as ``<table>.parquet``. Whatever a job stores on the way goes
-to a fresh lake in the shared scratch folder. To keep those outputs in a place of your own, call
-the functions that the job is made of.
+``data_dir`` holds the input tables as ``<table>.parquet``. A job that stores snapshots, models or
+exports also takes ``lake_dir``; without it, they go to a fresh lake in the shared scratch folder.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare with.
 """

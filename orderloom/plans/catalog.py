@@ -30,3 +30,8 @@ JOBS: dict[str, Job] = {
 def purpose(name: str) -> str:
     """The first line of a job's docstring."""
     return inspect.getdoc(JOBS[name]).splitlines()[0]
+
+
+def writes_to_lake(name: str) -> bool:
+    """Whether a job stores snapshots, models or exports besides returning its result."""
+    return "lake_dir" in inspect.signature(JOBS[name]).parameters

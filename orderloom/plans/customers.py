@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.customers import dashboard, features
+from orderloom.customers.dashboard import SegmentFilter
 from orderloom.operators.densities import pair_grids
 from orderloom.operators.sampling import sample_rows
 from orderloom.quality.cleaning import clean_tables
@@ -14,7 +15,7 @@ from orderloom.sources.parquet import read_table, read_tables
 from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PROFILES
 
 SCATTER_SAMPLE = 4000
-HIGH_VALUE_SEGMENT = dashboard.SegmentFilter(
+HIGH_VALUE_SEGMENT = SegmentFilter(
     values={
         "customer_state": [],
         "dominant_payment_type": ["credit_card", "boleto"],
@@ -50,9 +51,9 @@ def customer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.delivery(read_tables(spark, data_dir, (ORDERS, CUSTOMERS, PAYMENTS, ITEMS)))
 
 
-def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_features(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Repair the raw tables, derive all seventeen features, and export them as CSV."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, lake_dir)
     cleaned = clean_tables(read_tables(spark, data_dir, features.FEATURE_INPUTS), lake.cleaned)
     stored = features.store_features(cleaned, lake.results)
     features.export_features(stored, lake.results)
@@ -64,24 +65,36 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.filter_domains(read_table(spark, data_dir, PROFILES))
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures under its default filters."""
-    return dashboard.overview(dashboard.default_segment(read_table(spark, data_dir, PROFILES)))
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, wanted: SegmentFilter | None = None
+) -> DataFrame:
+    """The dashboard's headline figures, under its default filters unless others are wanted."""
+    segment = dashboard.select_segment(read_table(spark, data_dir, PROFILES), wanted)
+    return dashboard.overview(segment)
 
 
-def dashboard_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default segment on grids of frequency, recency and spend, per payment type."""
-    segment = dashboard.default_segment(read_table(spark, data_dir, PROFILES))
+def dashboard_scatter(
+    spark: SparkSession, data_dir: str, wanted: SegmentFilter | None = None
+) -> DataFrame:
+    """The dashboard's segment on grids of frequency, recency and spend, per payment type."""
+    segment = dashboard.select_segment(read_table(spark, data_dir, PROFILES), wanted)
     cells = pair_grids(segment, dashboard.RANGE_FILTERS, by=["dominant_payment_type"])
     return cells.withColumnRenamed("row_count", "customers")
 
 
-def export_high_value_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_high_value_segment(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    wanted: SegmentFilter = HIGH_VALUE_SEGMENT,
+) -> DataFrame:
     """Export as CSV the top quarter by spend of last year's card and boleto customers."""
-    chosen = dashboard.select_segment(read_table(spark, data_dir, PROFILES), HIGH_VALUE_SEGMENT)
-    write_csv(chosen.drop("threshold"), Lake.scratch(spark).results.new_path("high_value_segment"))
+    chosen = dashboard.select_segment(read_table(spark, data_dir, PROFILES), wanted)
+    results = Lake.at(spark, lake_dir).results
+    write_csv(chosen.select(*PROFILES.columns), results.new_path("high_value_segment"))
     labels = ("customer_state", "favorite_category", "dominant_payment_type")
-    return chosen.select("profile_id", *labels, *dashboard.RANGE_FILTERS, "threshold")
+    threshold = ["threshold"] if wanted.high_value else []
+    return chosen.select("profile_id", *labels, *dashboard.RANGE_FILTERS, *threshold)
 
 
 def sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

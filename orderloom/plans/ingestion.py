@@ -16,9 +16,9 @@ from orderloom.warehouse.extract import extract
 from orderloom.workspace import in_parallel, new_folder
 
 
-def extract_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_and_stage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Snapshot the six source tables in staged form and report what staging removed."""
-    return extract(partial(read_as_found, spark, data_dir), Lake.scratch(spark).staged)
+    return extract(partial(read_as_found, spark, data_dir), Lake.at(spark, lake_dir).staged)
 
 
 def _landing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -31,10 +31,10 @@ def _csv_files(spark: SparkSession, data_dir: str) -> landing.DelimitedFiles:
     return landing.split_files(landing.scan_lines(spark.read, _landing_folder(spark, data_dir)))
 
 
-def ingest_item_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_item_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load CSV item exports into one typed table, and store what was turned away beside it."""
     intake = landing.take_in(_csv_files(spark, data_dir), ITEMS)
-    staged, stamp = Lake.scratch(spark).staged, new_stamp()
+    staged, stamp = Lake.at(spark, lake_dir).staged, new_stamp()
     writes = {
         outcome: partial(staged.write, f"item_files_{outcome}", rows, stamp)
         for outcome, rows in intake._asdict().items()
@@ -54,30 +54,31 @@ def read_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("distinct_ids", "distinct_orders")
 
 
-def stage_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_order_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse the text order feed and snapshot its distinct complete rows."""
-    return feed.stage_feed(read_as_found(spark, data_dir, ORDER_FEED), Lake.scratch(spark).staged)
+    messages = read_as_found(spark, data_dir, ORDER_FEED)
+    return feed.stage_feed(messages, Lake.at(spark, lake_dir).staged)
 
 
-def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_order_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Bring a stored copy of the orders up to date from the feed."""
-    store = Lake.scratch(spark).staged
+    store = Lake.at(spark, lake_dir).staged
     store.write(ORDERS.name, read_table(spark, data_dir, ORDERS))
     return feed.merge_feed(read_table(spark, data_dir, ORDER_FEED), store)
 
 
-def load_new_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_new_sellers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the seller extracts, oldest first, into a dimension whose keys never shift."""
-    store = Lake.scratch(spark).transformed
+    store = Lake.at(spark, lake_dir).transformed
     extracts = read_table(spark, data_dir, SELLER_EXTRACTS)
     for moment in sellers.extract_times(extracts):
         sellers.add_new_sellers(sellers.taken(extracts, "=", moment), store)
     return sellers.known_sellers(store)
 
 
-def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the address history of the earlier seller extracts, then merge the newest into it."""
-    store = Lake.scratch(spark).transformed
+    store = Lake.at(spark, lake_dir).transformed
     extracts = read_table(spark, data_dir, SELLER_EXTRACTS)
     newest = extracts.selectExpr("max(extracted_at)").first()[0]
     if newest is None:

@@ -144,16 +144,16 @@ def median_order_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.median_delays(read_table(spark, data_dir, ORDERS))
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Repair and store the product catalogue."""
     raw = read_tables(spark, data_dir, [PRODUCTS])
-    return clean_tables(raw, Lake.scratch(spark).cleaned)[PRODUCTS.name]
+    return clean_tables(raw, Lake.at(spark, lake_dir).cleaned)[PRODUCTS.name]
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Repair and store the order timelines."""
     raw = read_tables(spark, data_dir, [ORDERS])
-    return clean_tables(raw, Lake.scratch(spark).cleaned)[ORDERS.name]
+    return clean_tables(raw, Lake.at(spark, lake_dir).cleaned)[ORDERS.name]
 
 
 def product_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,15 +47,17 @@ def _stored_models(spark: SparkSession, data_dir: str) -> list[CentreModel]:
     return centres.read_models(read_table(spark, data_dir, SEGMENT_CENTRES))
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Put the twelve features on one scale, and save that scale for later scoring."""
-    scaled = _scaled_profiles(spark, data_dir, save_to=Lake.scratch(spark).models)
+    scaled = _scaled_profiles(spark, data_dir, save_to=Lake.at(spark, lake_dir).models)
     return scaled.select(_KEY, *SCALED_FEATURES)
 
 
-def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_projection(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every customer on the two leading components, with the variance that they explain."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     points = _scaled_profiles(spark, data_dir, save_to=store)
     components = Components.fit(points)
     components.save(store)
@@ -66,15 +68,15 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.transform(points).select(_KEY, "pc1", "pc2", *explained)
 
 
-def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_loadings(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What the two leading components are made of, and the variance that each explains."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     return Components.fit(_scaled_profiles(spark, data_dir, save_to=store)).save(store)
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Three k-means segments, with each customer's distance to the mean of their segment."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     with training.training_points(read_table(spark, data_dir, PROFILES), _KEY, store) as points:
         fit = kmeans.fit_kmeans(points, _KEY)
     centres.save_models([fit.model], store)
@@ -82,27 +84,29 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.model.assign(points).select(_KEY, "cluster_no", distance.alias("distance"))
 
 
-def minibatch_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def minibatch_segments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Three segments learned from random batches instead of full passes."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     points = _scaled_profiles(spark, data_dir, save_to=store)
     model = kmeans.fit_minibatch(points, _KEY)
     centres.save_models([model], store)
     return model.assign(points).select(_KEY, "cluster_no")
 
 
-def birch_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def birch_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Three BIRCH segments, with the subcluster that each customer is nearest to."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     points = _scaled_profiles(spark, data_dir, save_to=store)
     model = fit_birch(points)
     centres.save_models([model], store)
     return model.assign(points).selectExpr(_KEY, "cluster_no", "centre_id AS subcluster_id")
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_warm_start(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Refresh the stored k-means model on today's customers, keeping its cluster numbers."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     model = _stored_model(spark, data_dir, "kmeans")
     with training.training_points(read_table(spark, data_dir, PROFILES), _KEY, store) as points:
         fit = kmeans.refine(points, model)
@@ -110,30 +114,34 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.report(spark)
 
 
-def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_segment_models(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Train, save and reload three models, then label every customer and score the models."""
-    lake, customers = Lake.scratch(spark), read_table(spark, data_dir, PROFILES)
+    lake, customers = Lake.at(spark, lake_dir), read_table(spark, data_dir, PROFILES)
     trained = training.train(customers, _KEY, lake.models)
     return training.label_and_compare(customers, _KEY, trained, lake.results)
 
 
-def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """From the raw tables to a segment and a persona for every customer."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, lake_dir)
     cleaned = clean_tables(read_tables(spark, data_dir, features.FEATURE_INPUTS), lake.cleaned)
     return training.segment(features.store_features(cleaned, lake.results), features.PERSON, lake)
 
 
-def predict_request_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_request_segments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Score hand-entered customers with the saved scaler and the model that each one names."""
-    store = Lake.scratch(spark).models
+    store = Lake.at(spark, lake_dir).models
     Scaler.fit(read_table(spark, data_dir, PROFILES)).save(store)
     centres.save_models(_stored_models(spark, data_dir), store)
     return training.score_requests(read_table(spark, data_dir, SCORE_REQUESTS), store)
 
 
 def _dashboard_members(points: DataFrame, model: CentreModel) -> DataFrame:
-    return model.assign(dashboard.default_segment(points))
+    return model.assign(dashboard.select_segment(points))
 
 
 def dashboard_personas(spark: SparkSession, data_dir: str, model_name: str = "kmeans") -> DataFrame:

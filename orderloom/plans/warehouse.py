@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.iceberg import axis_totals
+from orderloom.operators.iceberg import Pruning, axis_totals
 from orderloom.operators.staging import complete_rows, complete_tables
 from orderloom.sources.csv import write_csv
 from orderloom.sources.lake import Lake
@@ -80,9 +80,11 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.date_dimension(_complete(spark, data_dir, ORDERS))
 
 
-def transform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_star_schema(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Extract, then turn the staged snapshots into the star schema; return the written fact."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, lake_dir)
     extract(partial(read_table, spark, data_dir), lake.staged)
     return etl.transform_latest(lake)[FACT_SALES.name]
 
@@ -102,52 +104,85 @@ def run_etl_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select(*FACT_SALES.key, *_SALE_ATTRIBUTES, "total_item_value")
 
 
-def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole warehouse with both cubes and report the size of each table."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    return etl.rebuild(partial(read_as_found, spark, data_dir), Lake.scratch(spark), warehouse)
+def rebuild_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    location: str | None = None,
+    sales: Pruning = cubes.SALES_PRUNING,
+    logistics: Pruning = cubes.LOGISTICS_PRUNING,
+) -> DataFrame:
+    """Build the whole warehouse with both cubes and report the size of each table.
+
+    Without a ``location``, the warehouse lies inside the lake.
+    """
+    lake = Lake.at(spark, lake_dir)
+    warehouse = Warehouse(spark, location or f"{lake.root}/warehouse")
+    return etl.rebuild(partial(read_as_found, spark, data_dir), lake, warehouse, sales, logistics)
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    pruning: Pruning = cubes.SALES_PRUNING,
+) -> DataFrame:
     """Store the star schema, then its high-value cells by year, payment, state and category."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, lake_dir)
     stored = star.transform(_complete_sources(spark, data_dir), lake.transformed)
     sales = stored_sales(stored, SALES_CUBE.key)
-    return lake.results.write(SALES_CUBE.name, cubes.sales_cube(sales))
+    return lake.results.write(SALES_CUBE.name, cubes.sales_cube(sales, pruning))
 
 
-def logistics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistics_cube(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    pruning: Pruning = cubes.LOGISTICS_PRUNING,
+) -> DataFrame:
     """Store the star schema, then its costly late routes by year and category."""
-    lake = Lake.scratch(spark)
+    lake = Lake.at(spark, lake_dir)
     stored = star.transform(_complete_sources(spark, data_dir), lake.transformed)
     late_sales = stored_sales(stored, LOGISTICS_CUBE.key, late_only=True)
-    return lake.results.write(LOGISTICS_CUBE.name, cubes.logistics_cube(late_sales))
+    return lake.results.write(LOGISTICS_CUBE.name, cubes.logistics_cube(late_sales, pruning))
 
 
-def _publish_and_rank(cube: Table, cells: DataFrame, measure: str) -> DataFrame:
-    results = Lake.scratch(cells.sparkSession).results
-    stored = results.write(cube.name, cells)
-    write_csv(stored, results.new_path(f"{cube.name}_csv"))
+def _publish_and_rank(lake: Lake, cube: Table, cells: DataFrame, measure: str) -> DataFrame:
+    stored = lake.results.write(cube.name, cells)
+    write_csv(stored, lake.results.new_path(f"{cube.name}_csv"))
     return axis_totals(stored, cube.key, measure)
 
 
-def sales_cube_axis_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube_axis_totals(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    pruning: Pruning = cubes.DASHBOARD_PRUNING,
+) -> DataFrame:
     """Store and export the dashboard's sales cube, and rank its revenue along each axis."""
     sales = source_sales(_complete_sources(spark, data_dir), SALES_CUBE.key)
-    cells = cubes.sales_cube(sales, cubes.DASHBOARD_PRUNING)
-    return _publish_and_rank(SALES_CUBE, cells, "total_revenue")
+    cells = cubes.sales_cube(sales, pruning)
+    return _publish_and_rank(Lake.at(spark, lake_dir), SALES_CUBE, cells, "total_revenue")
 
 
-def logistics_cube_axis_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistics_cube_axis_totals(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    pruning: Pruning = cubes.DASHBOARD_PRUNING,
+) -> DataFrame:
     """Store and export the dashboard's late-delivery cube, and rank its orders along each axis."""
     sales = source_sales(_complete_sources(spark, data_dir), LOGISTICS_CUBE.key, late_only=True)
-    cells = cubes.logistics_cube(sales, cubes.DASHBOARD_PRUNING)
-    return _publish_and_rank(LOGISTICS_CUBE, cells, "late_orders")
+    cells = cubes.logistics_cube(sales, pruning)
+    return _publish_and_rank(Lake.at(spark, lake_dir), LOGISTICS_CUBE, cells, "late_orders")
 
 
-def sales_cube_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube_rollups(
+    spark: SparkSession, data_dir: str, support: float = cubes.DASHBOARD_PRUNING.support
+) -> DataFrame:
     """The sales cube at every level, so that a drill-down shows true subtotals."""
-    return cubes.sales_rollups(source_sales(_complete_sources(spark, data_dir), SALES_CUBE.key))
+    sales = source_sales(_complete_sources(spark, data_dir), SALES_CUBE.key)
+    return cubes.sales_rollups(sales, support)
 
 
 def approx_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from orderloom.functions.numbers import sql_double
 from orderloom.operators.reshape import with_column_once
 from orderloom.segmentation.centres import CentreModel
 from orderloom.segmentation.kmeans import CLUSTERS
+from orderloom.segmentation.ward import ward_labels
 from orderloom.tables import SCALED_FEATURES
 from orderloom.workspace import to_matrix
 
@@ -71,38 +72,3 @@ def fit_birch(
     if len(sizes) == 0:
         return CentreModel.fitted("birch", np.zeros((1, len(SCALED_FEATURES))))
     return CentreModel.fitted("birch", centres, ward_labels(centres, sizes, k))
-
-
-def ward_labels(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
-    """Merge weighted centres into ``k`` groups, always adding the least squared distance."""
-    labels = np.arange(len(sizes))
-    cheapest_first = sorted(_ward_merges(centres, sizes))
-    for _, kept, absorbed in cheapest_first[: max(0, len(sizes) - k)]:
-        labels[labels == labels[absorbed]] = labels[kept]
-    return np.unique(labels, return_inverse=True)[1]
-
-
-def _ward_merges(centres: np.ndarray, sizes: np.ndarray) -> list[tuple[float, int, int]]:
-    """Every merge with its cost, found by following nearest neighbours until two are mutual."""
-    centres, sizes = centres.copy(), sizes.astype(float)
-    lengths = (centres * centres).sum(axis=1)
-    merges, chain = [], []
-    while len(merges) < len(sizes) - 1:
-        chain = chain or [int(np.isfinite(lengths).argmax())]
-        last = chain[-1]
-        costs = (lengths + lengths[last] - 2 * (centres @ centres[last])) / (
-            1 / sizes + 1 / sizes[last]
-        )
-        costs[chain[:-2] + [last]] = np.inf
-        nearest = int(costs.argmin())
-        if len(chain) < 2 or costs[nearest] < costs[chain[-2]]:
-            chain.append(nearest)
-            continue
-        pair = chain[-2:]
-        del chain[-2:]
-        kept = pair[0]
-        merges.append((float(costs[kept]), kept, last))
-        centres[kept] = sizes[pair] @ centres[pair] / sizes[pair].sum()
-        sizes[kept] += sizes[last]
-        lengths[kept], lengths[last] = centres[kept] @ centres[kept], np.inf
-    return merges

@@ -49,6 +49,11 @@ class CentreModel:
             raise UnknownModelError(f"Model {name!r} has no centres")
         return found[0]
 
+    def labels_like(self, other: CentreModel) -> bool:
+        """Whether both have the same centres and labels, and so label every point alike."""
+        same_labels = list(self.cluster_nos) == list(other.cluster_nos)
+        return same_labels and np.array_equal(self.positions, other.positions)
+
     def nearest(self) -> Column:
         """The index of each point's nearest centre."""
         return nearest_centre(SCALED_FEATURES, self.positions)

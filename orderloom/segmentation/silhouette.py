@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,28 @@ FIRST_PROBES = 3000
 # Silhouettes lie in [-1, 1], so this is reached with 62,500 probes at the very most.
 STANDARD_ERROR = 0.004
 
-_BLOCK_CELLS = 1 << 17
+# A block of this many distances stays in the processor's cache.
+_BLOCK_CELLS = 1 << 16
 _SCORES = schema_of(model_name=TEXT, customers=LONG, clusters=INT, silhouette=DOUBLE)
 
 
+class _Clusters(NamedTuple):
+    """Three arrays with an entry for each cluster that has members, under any of the models."""
+
+    model: np.ndarray
+    label: np.ndarray
+    size: np.ndarray
+
+    def under(self, model: int) -> int:
+        """How many clusters of one model have members."""
+        return int((self.model == model).sum())
+
+    @property
+    def points(self) -> int:
+        """The number of points; every model labels all of them."""
+        return int(self.size[self.model == 0].sum())
+
+
 def silhouettes(
     labelled: DataFrame,
     key: str,
@@ -40,37 +59,43 @@ def silhouettes(
 
     ``labelled`` comes from ``with_labels`` and should be cached. All models share each scan.
     """
-    census = labelled.select(F.posexplode("labels")).groupBy("pos", "col").count()
-    clusters = np.array(sorted(census.collect()), dtype=np.int64).reshape(-1, 3)
-    model_of, label_of, sizes = clusters.T
-    total = int(sizes[model_of == 0].sum())
-    scored = [i for i in range(len(models)) if (model_of == i).sum() > 1]
+    clusters = _count_clusters(labelled)
+    scored = [i for i in range(len(models)) if clusters.under(i) > 1]
     columns = [*SCALED_FEATURES, *(f"labels[{i}]" for i in range(len(models)))]
 
-    values: dict[int, np.ndarray] = {}
+    scores: dict[int, np.ndarray] = {}
     while scored:
-        sample = to_matrix(sample_rows(labelled, key, probes, seed, total).selectExpr(*columns))
-        coordinates, labels = np.hsplit(sample, [len(SCALED_FEATURES)])
-        sums = _distance_sums(labelled.selectExpr(*columns), coordinates, model_of, label_of)
-        for i in scored:
-            own = model_of == i
-            values[i] = _probe_scores(sums[:, own], sizes[own], labels[:, [i]] == label_of[own])
-        needed = math.ceil(max(each.var() for each in values.values()) / STANDARD_ERROR**2)
-        if probes >= min(needed, total):
+        drawn = sample_rows(labelled, key, probes, seed, clusters.points)
+        positions, labels = np.hsplit(to_matrix(drawn.selectExpr(*columns)), [len(SCALED_FEATURES)])
+        sums = _distance_sums(labelled.selectExpr(*columns), positions, clusters)
+        scores = {i: _probe_scores(sums, labels[:, i], clusters, i) for i in scored}
+        needed = math.ceil(max(each.var() for each in scores.values()) / STANDARD_ERROR**2)
+        if probes >= min(needed, clusters.points):
             break
         probes = math.ceil(1.2 * needed)
 
     # The last digits depend on the order in which tasks finish; a rerun should not show that.
-    means = {i: round(each.mean(), 10) for i, each in values.items()}
+    means = {i: round(each.mean(), 10) for i, each in scores.items()}
     rows = [
-        (model.name, total, int((model_of == i).sum()), means.get(i))
+        (model.name, clusters.points, clusters.under(i), means.get(i))
         for i, model in enumerate(models)
     ]
     return small_table(labelled.sparkSession, rows, _SCORES)
 
 
-def _probe_scores(sums: np.ndarray, sizes: np.ndarray, is_own: np.ndarray) -> np.ndarray:
-    """Each probe's silhouette from its summed distance to the members of each cluster."""
+def _count_clusters(labelled: DataFrame) -> _Clusters:
+    memberships = labelled.select(F.posexplode("labels").alias("model", "label"))
+    sizes = sorted(memberships.groupBy("model", "label").count().collect())
+    return _Clusters(*np.array(sizes, dtype=np.int64).reshape(-1, 3).T)
+
+
+def _probe_scores(
+    sums: np.ndarray, labels: np.ndarray, clusters: _Clusters, model: int
+) -> np.ndarray:
+    """Each probe's silhouette under one model; 0 for a probe that is alone in its cluster."""
+    of_model = clusters.model == model
+    sums, sizes = sums[:, of_model], clusters.size[of_model]
+    is_own = labels[:, None] == clusters.label[of_model]
     companions = is_own @ sizes - 1
     inside = sums[is_own] / np.maximum(companions, 1)
     outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
@@ -79,33 +104,31 @@ def _probe_scores(sums: np.ndarray, sizes: np.ndarray, is_own: np.ndarray) -> np
     return np.divide(outside - inside, larger, out=np.zeros(len(sums)), where=defined)
 
 
-def _distance_sums(
-    rows: DataFrame, probes: np.ndarray, model_of: np.ndarray, label_of: np.ndarray
-) -> np.ndarray:
+def _distance_sums(rows: DataFrame, probes: np.ndarray, clusters: _Clusters) -> np.ndarray:
     """For each probe and cluster, the summed distance to its members.
 
     ``rows`` holds coordinates and then one label per model. Each task returns only its sums.
     """
-    dimensions, shape = probes.shape[1], (len(probes), len(model_of))
+    dimensions, shape = probes.shape[1], (len(probes), len(clusters.size))
+    label_columns, cluster_labels = dimensions + clusters.model, clusters.label
     block = max(8, _BLOCK_CELLS // len(probes))
-    lengths = (probes * probes).sum(axis=1)
     # With a point's own squared length and a 1 appended, one product gives squared distances.
-    shared = rows.sparkSession.sparkContext.broadcast(
-        np.vstack([-2 * probes.T, np.ones(len(probes)), lengths])
-    )
+    weights = np.vstack([-2 * probes.T, np.ones(len(probes)), (probes * probes).sum(axis=1)])
+    shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights))
 
+    # The function uses only NumPy and Arrow, so executors do not need this package installed.
     def add_up(batches):
-        sums = np.zeros(shape)
+        sums = np.zeros(shape[::-1])
         for batch in batches:
             table = np.column_stack([each.to_numpy(zero_copy_only=False) for each in batch.columns])
             points = table[:, :dimensions]
             points = np.column_stack([points, (points * points).sum(axis=1), np.ones(len(points))])
-            membership = (table[:, dimensions + model_of] == label_of).astype(float)
+            membership = (table[:, label_columns] == cluster_labels).T.astype(float)
             for start in range(0, len(points), block):
                 distances = points[start : start + block] @ shared.value
                 np.sqrt(np.abs(distances, out=distances), out=distances)
-                sums += distances.T @ membership[start : start + block]
-        yield pa.record_batch({"cell": np.arange(sums.size), "distance": sums.ravel()})
+                sums += membership[:, start : start + block] @ distances
+        yield pa.record_batch({"cell": np.arange(sums.size), "distance": sums.T.ravel()})
 
     try:
         partial_sums = rows.mapInArrow(add_up, "cell long, distance double")

@@ -74,7 +74,11 @@ def train(customers: DataFrame, key: str, store: SnapshotStore) -> TrainedModels
     log.info("The components explain %s of the variance", components.explained)
     components.save(store)
     save_models(clusterings, store)
-    return TrainedModels.load(store)
+    reloaded = TrainedModels.load(store)
+    saved = {model.name: model for model in reloaded.clusterings}
+    if changed := [model.name for model in clusterings if not model.labels_like(saved[model.name])]:
+        raise RuntimeError(f"Saving changed the models {', '.join(changed)}")
+    return reloaded
 
 
 def label_and_compare(

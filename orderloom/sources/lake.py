@@ -39,6 +39,11 @@ class Lake:
         """An empty lake in the shared scratch folder, for a one-off run."""
         return cls(spark, new_folder(spark, "lake"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Lake:
+        """The lake at ``root``, or a scratch lake if there is none."""
+        return cls(spark, root) if root else cls.scratch(spark)
+
     def inventory(self, stages: Sequence[str] = tuple(DATA_FILES)) -> DataFrame:
         """File count, bytes and latest change per stage. Files are listed, not opened."""
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import new_rows, null_safe_join
 from orderloom.operators.ordering import number_rows
 from orderloom.operators.reshape import long_form, union_all
+from orderloom.operators.skew import HotKeys
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import LONG, TEXT, Frames, Table, schema_of
 from orderloom.warehouse.schema import DIM_DATE, DIMENSIONS, FACT_SALES, STAR, Dimension
@@ -123,26 +124,26 @@ def _load_facts(incoming: Frames, warehouse: Warehouse, renumbered: Sequence[Dim
         facts = _unseen(facts, warehouse.read(FACT_SALES.name), FACT_SALES.key)
     if facts is None:
         return
+    hot = HotKeys(facts, *(dimension.surrogate for dimension in renumbered))
     for dimension in renumbered:
-        facts = _repoint(facts, incoming[dimension.name], warehouse.read(dimension.name), dimension)
+        key = dimension.surrogate
+        swaps = _stored_keys(incoming[dimension.name], warehouse.read(dimension.name), dimension)
+        facts = (
+            hot.join(facts, swaps, key, "left", spread_by=FACT_SALES.key)
+            .where(F.isnull(key) | F.isnotnull("stored_key"))
+            .drop(key)
+            .withColumnRenamed("stored_key", key)
+        )
     warehouse.write(FACT_SALES.name, facts)
 
 
-def _repoint(
-    facts: DataFrame, members: DataFrame, stored: DataFrame, dimension: Dimension
-) -> DataFrame:
-    """Swap one key of the run for the stored key of the same member.
+def _stored_keys(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys of a run's ``members``, each with the ``stored_key`` of the same member.
 
-    An id with several members gave one fact for each. Only the fact of its first member is
-    carried over, and that becomes one fact for each stored member of the id.
+    An id with several members gave one fact for each. Only its first member is listed here, once
+    for every stored member of the id, so that its facts come out once per stored member.
     """
     key = dimension.surrogate
     firsts = members.groupBy(*dimension.key).agg(F.min(key).alias(key))
     targets = stored.select(*dimension.key, F.col(key).alias("stored_key"))
-    swaps = null_safe_join(firsts, targets, dimension.key, "inner").select(key, "stored_key")
-    return (
-        facts.join(swaps, key, "left")
-        .where(F.isnull(key) | F.isnotnull("stored_key"))
-        .drop(key)
-        .withColumnRenamed("stored_key", key)
-    )
+    return null_safe_join(firsts, targets, dimension.key, "inner").select(key, "stored_key")

@@ -34,26 +34,23 @@ from orderloom.warehouse.schema import (
     FACT_SALES,
     Dimension,
 )
-from orderloom.workspace import materialize
-
-# These dimensions grow with the business, so their joins have to be shuffled sooner or later.
-_GROWING = (DIM_SELLER, DIM_PRODUCT, DIM_CUSTOMER)
+from orderloom.workspace import is_broadcastable, materialize
 
 
 def stored_sales(stored: Frames, attributes: Sequence[str], late_only: bool = False) -> DataFrame:
     """The facts of a star schema with ``attributes``; only dimensions that hold one are joined."""
     facts = stored[FACT_SALES.name]
-    hot = HotKeys(facts, *(dimension.surrogate for dimension in _GROWING))
+    lookups = {
+        dimension.surrogate: stored[dimension.name].select(dimension.surrogate, *wanted)
+        for dimension in DIMENSIONS
+        if (wanted := _among(attributes, dimension.columns))
+    }
+    hot = HotKeys(facts, *(key for key in lookups if not is_broadcastable(lookups[key])))
     if late_only:
         late_kinds = stored[DIM_ORDER_INFO.name].where("is_late_delivery")
         facts = facts.join(late_kinds, DIM_ORDER_INFO.surrogate, "left_semi")
-    for dimension in DIMENSIONS:
-        key, wanted = dimension.surrogate, _among(attributes, dimension.columns)
-        members = stored[dimension.name].select(key, *wanted)
-        if wanted and dimension in _GROWING:
-            facts = hot.join(facts, members, key, "left", spread_by=FACT_SALES.key)
-        elif wanted:
-            facts = facts.join(members, key, "left")
+    for key, members in lookups.items():
+        facts = hot.join(facts, members, key, "left", spread_by=FACT_SALES.key)
     return facts
 
 

@@ -86,6 +86,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether ``rows`` is under the session's size limit, so that joins broadcast it unasked."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class RowCounter:
     """Counts rows while they are being written, which saves a second pass."""
 

@@ -6,9 +6,10 @@ from orderloom.customers.features import FEATURE_INPUTS, FEATURE_TABLE
 from orderloom.plans import customers_sql
 from orderloom.plans.catalog import JOBS
 from orderloom.segmentation.training import COMPARISON_TABLE, SEGMENT_TABLE
-from orderloom.sources.csv import write_csv
+from orderloom.sources.csv import read_csv, write_csv
 from orderloom.sources.parquet import read_tables
 from orderloom.streaming.items import ItemFileLoader
+from orderloom.tables import PROFILES
 from orderloom.warehouse.store import Warehouse
 from tests.support import assert_same_rows, run_sql
 
@@ -36,6 +37,15 @@ def test_a_job_stores_its_result(spark, run, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/sellers").count() > 0
 
 
+def test_a_job_exports_to_the_lake_that_it_is_given(spark, run, data_dir, lake):
+    run(f"job export_high_value_segment --data {data_dir} --lake {lake.root}")
+    exported = read_csv(spark, lake.results.latest_path("high_value_segment"), PROFILES)
+    assert exported.columns == PROFILES.columns
+    assert exported.count() == len(run_sql(data_dir, customers_sql.HIGH_VALUE_SEGMENT)[1])
+    with pytest.raises(SystemExit, match="stores nothing"):
+        run(f"job null_profile --data {data_dir} --lake {lake.root}")
+
+
 def test_a_warehouse_is_loaded_cubed_and_inspected(spark, run, data_dir, lake, tmp_path):
     warehouse = f"--warehouse {tmp_path}/warehouse"
     run(f"etl --source {data_dir} --lake {lake.root} {warehouse}")

@@ -16,6 +16,7 @@ from orderloom.segmentation.profiles import personas
 from orderloom.segmentation.scaler import Scaler
 from orderloom.segmentation.scores import separation_scores
 from orderloom.segmentation.silhouette import silhouettes
+from orderloom.segmentation.ward import ward_labels
 from orderloom.sources.parquet import read_table
 from orderloom.tables import PROFILES, SCALED_FEATURES
 from tests import brute_force
@@ -111,7 +112,7 @@ def test_a_centre_without_members_stays(spark):
 def test_ward_matches_merging_the_cheapest_pair_each_time():
     random = np.random.default_rng(5)
     centres, sizes = random.normal(size=(25, 4)), random.integers(1, 50, 25)
-    labels = birch.ward_labels(centres, sizes, 3)
+    labels = ward_labels(centres, sizes, 3)
     groups = {frozenset(np.flatnonzero(labels == label)) for label in range(3)}
     assert groups == brute_force.ward_groups(centres, sizes, 3)
 
