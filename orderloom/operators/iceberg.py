@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.operators.ordering import top_per_group
+from orderloom.workspace import materialize
 
 MIN_SUPPORT, MAX_SUPPORT = 0.1, 0.9
 
@@ -39,10 +40,12 @@ class Pruning:
 def prune(
     cells: DataFrame, axes: Sequence[str], measure: str, average: Column, pruning: Pruning
 ) -> DataFrame:
-    """Apply ``pruning``; equal averages go by ``axes``. Reads ``cells`` twice, so store them."""
+    """Apply ``pruning``; equal averages go by ``axes``. The cells are computed only once."""
     if pruning.top_k is not None:
         cells = cells.orderBy(average.desc(), *map(F.asc_nulls_last, axes)).limit(pruning.top_k)
-    return cells.where(pruning.passes(F.col(measure), cells.agg(F.max(measure)).scalar()))
+    extreme = Observation()
+    stored = materialize(cells.observe(extreme, F.max(measure).alias("largest")))
+    return stored.where(pruning.passes(F.col(measure), F.lit(extreme.get.get("largest"))))
 
 
 def axis_totals(cells: DataFrame, axes: Sequence[str], measure: str, top: int = 12) -> DataFrame:

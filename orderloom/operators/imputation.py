@@ -1,7 +1,7 @@
 """Filling and replacing values from other rows of the same table.
 
-Each operator aggregates first and joins the stored result back, so a group that holds much of
-the table is never gathered in one task. ``total`` is the number of rows, if the caller knows it.
+Each operator aggregates first and joins the result back, so a group that holds much of the
+table is never gathered in one task. ``total`` is the number of rows, if the caller knows it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.missing import all_null, any_null
+from orderloom.operators.joins import MAX_BROADCAST_ROWS
 from orderloom.operators.quantiles import MEDIAN, group_quantiles
 from orderloom.workspace import materialize
 
@@ -22,7 +23,13 @@ def group_medians(
     """The exact ``median_<column>`` of each column for the non-null values of ``group``."""
     found = group_quantiles(rows, columns, MEDIAN, by=[group], total=total)
     medians = (F.get(name, 0).alias(f"median_{name}") for name in columns)
-    return materialize(found.select(group, *medians))
+    return found.select(group, *medians)
+
+
+def _as_lookup(summary: DataFrame, total: int | None) -> DataFrame:
+    """Broadcast the summary of few rows. Store any other, so that Spark can go by its size."""
+    is_small = total is not None and total <= MAX_BROADCAST_ROWS
+    return F.broadcast(summary) if is_small else materialize(summary)
 
 
 def replace_with_group_median(
@@ -30,7 +37,7 @@ def replace_with_group_median(
 ) -> DataFrame:
     """Replace implausible values with the median of the other values of their group."""
     flagged = F.coalesce(implausible, F.lit(False))
-    medians = group_medians(rows.where(~flagged), group, [column], total)
+    medians = _as_lookup(group_medians(rows.where(~flagged), group, [column], total), total)
     replaced = F.when(flagged, F.col(f"median_{column}")).otherwise(F.col(column))
     return rows.join(medians, group, "left").withColumn(column, replaced).select(*rows.columns)
 
@@ -40,8 +47,8 @@ def fill_with_group_median(
 ) -> DataFrame:
     """Fill nulls with the median of their group, where the group has one."""
     filled = {name: F.coalesce(name, f"median_{name}") for name in columns}
-    joined = rows.join(group_medians(rows, group, columns, total), group, "left")
-    return joined.withColumns(filled).select(*rows.columns)
+    medians = _as_lookup(group_medians(rows, group, columns, total), total)
+    return rows.join(medians, group, "left").withColumns(filled).select(*rows.columns)
 
 
 def fill_empty_records(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
@@ -53,7 +60,7 @@ def fill_empty_records(rows: DataFrame, defaults: Mapping[str, object]) -> DataF
 
 
 def fill_from_lookalikes(
-    rows: DataFrame, match: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, match: Sequence[str], columns: Sequence[str], total: int | None = None
 ) -> DataFrame:
     """Fill the rows that lack all of ``columns`` from rows with the same ``match`` values.
 
@@ -64,6 +71,6 @@ def fill_from_lookalikes(
     in_need = all_null(columns) & ~any_null(match)
     agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in columns]
     groups = rows.groupBy(match).agg(*agreed, F.bool_or(in_need).alias("_needed"))
-    offers = materialize(groups.where("_needed").drop("_needed"))
+    offers = _as_lookup(groups.where("_needed").drop("_needed"), total)
     filled = rows.where(in_need).drop(*columns).join(offers, match, "left")
     return rows.where(~in_need).unionByName(filled)

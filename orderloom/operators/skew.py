@@ -65,15 +65,17 @@ class HotKeys:
     ) -> DataFrame:
         """An inner, left or semi join with a ``lookup`` table that has few rows per key.
 
-        The rows of a hot value are spread by a hash of ``spread_by``, which a repeated task
-        computes alike, and their few partners are copied to every salt.
+        The rows of a hot value are spread over many salts, and their few partners are copied to
+        each. A salt comes from ``spread_by`` and from the row's partition, which parts identical
+        rows. Unlike a random number, both are the same when a lost task is run again.
         """
         if is_broadcastable(lookup) or not self.is_skewed(key):
             return rows.join(lookup, key, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
         copies = F.when(F.xxhash64(key).isin(self._hashes[key]), salts).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), copies))
+        spread = F.hash(F.spark_partition_id(), *spread_by)
+        salted = rows.withColumn("_salt", F.pmod(spread, copies))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         return salted.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -72,12 +72,12 @@ def order_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_order_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of status, first payment type, most instalments and lateness."""
     orders, payments = (_complete(spark, data_dir, table) for table in (ORDERS, PAYMENTS))
-    return star.order_info_dimension(star.order_details(orders, payments))
+    return star.order_info_dimension(star.with_payments(star.order_outlines(orders), payments))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar of the days on which complete orders were approved."""
-    return star.date_dimension(_complete(spark, data_dir, ORDERS))
+    return star.date_dimension(star.order_outlines(_complete(spark, data_dir, ORDERS)))
 
 
 def transform_star_schema(

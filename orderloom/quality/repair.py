@@ -47,7 +47,7 @@ def repair_products(products: DataFrame) -> DataFrame:
         .transform(imputation.fill_empty_records, placeholder)
         .transform(imputation.fill_with_group_median, CATEGORY, BOX, total)
         .transform(materialize)
-        .transform(imputation.fill_from_lookalikes, BOX, LISTING)
+        .transform(imputation.fill_from_lookalikes, BOX, LISTING, total)
         .fillna({CATEGORY: UNKNOWN_CATEGORY})
         .transform(imputation.fill_with_group_median, CATEGORY, LISTING_NUMBERS, total)
     )

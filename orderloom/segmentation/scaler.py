@@ -55,8 +55,9 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with each standardised feature added as ``z_<feature>``."""
+        # Spark takes any quotient for nullable; a product spares all later steps their null checks.
         scaled = (
-            f"({_filled_sql(name)} - {sql_double(mean)}) / {sql_double(deviation)} AS z_{name}"
+            f"({_filled_sql(name)} - {sql_double(mean)}) * {sql_double(1 / deviation)} AS z_{name}"
             for name, (mean, deviation) in self.moments.items()
         )
         return rows.selectExpr("*", *scaled)

@@ -121,6 +121,6 @@ def store_segments(customers: DataFrame, key: str, lake: Lake, model_name: str)
 
 def score_requests(requests: DataFrame, store: SnapshotStore) -> DataFrame:
     """Each distinct request's nearest centre in the saved model that it names, or else nulls."""
-    points = Scaler.load(store).transform(requests.distinct())
-    scored = assign_by_name(points, load_models(store))
-    return scored.select("request_id", "model_name", "centre_id", "cluster_no", "distance")
+    scored = assign_by_name(Scaler.load(store).transform(requests), load_models(store))
+    answers = scored.select("request_id", "model_name", "centre_id", "cluster_no", "distance")
+    return answers.distinct()

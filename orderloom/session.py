@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every adaptive re-plan renders the plan as text; the simple form is the cheapest.
+    "spark.sql.ui.explainMode": "simple",
     # One warehouse run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -17,8 +17,7 @@ from orderloom.sources.landing import split_files, take_in
 from orderloom.streaming.job import StreamJob, first_arrivals
 from orderloom.streaming.sinks import BatchTable, UpsertTable, write_all
 from orderloom.tables import ITEMS, LONG, MONEY, MONEY_TOTAL, TEXT, Frames, Table, schema_of
-from orderloom.warehouse import cubes, star
-from orderloom.warehouse.sales import SalesLookup
+from orderloom.warehouse import cubes, sales, star
 from orderloom.warehouse.schema import ITEM_VALUE, SALES_CUBE
 from orderloom.workspace import RowCounter, materialize
 
@@ -141,7 +140,8 @@ class LiveSalesCube(StreamJob):
         sums = dict.fromkeys(cubes.SALES_SUMS, F.sum)
         self.cells = UpsertTable(self.store, SALES_CELLS, sums, full_every=1)
         self._unmatched = BatchTable(self.store, UNMATCHED_ITEMS)
-        self._lookup = SalesLookup(staged, SALES_CUBE.key)
+        self._staged = staged
+        self._orders = materialize(sales.order_halves(staged, SALES_CUBE.key))
 
     def changes(self, items: DataFrame) -> DataFrame:
         return first_arrivals(complete_rows(items, ITEMS).drop("shipping_limit_date"))
@@ -149,12 +149,12 @@ class LiveSalesCube(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
         hot = star.hot_item_keys(arrived)
+        items = sales.item_halves(arrived, hot, self._staged, SALES_CUBE.key)
         # Items that differ only in an unknown product or seller are one fact. The stream's
         # state cannot see that, so those few items are remembered in a table.
-        counted = self._unmatched.read(before=batch_id)
-        items = new_rows(self._lookup.keyed(arrived, hot), counted, UNMATCHED_ITEMS.columns)
+        items = new_rows(items, self._unmatched.read(before=batch_id), UNMATCHED_ITEMS.columns)
         outputs = {
-            self.cells: cubes.sales_cells(self._lookup.with_orders(items, hot)),
+            self.cells: cubes.sales_cells(sales.join_halves(items, hot, self._orders)),
             self._unmatched: items.where("product_key IS NULL OR seller_key IS NULL"),
         }
         write_all(outputs, batch_id)

@@ -35,7 +35,7 @@ def sales_cells(sales: DataFrame) -> DataFrame:
 
 
 def prune_sales(cells: DataFrame, pruning: Pruning) -> DataFrame:
-    """Finish stored sales cells: the top cells by average item value, then support by revenue."""
+    """Finish sales cells: the top cells by average item value, then support by revenue."""
     average = _decimal_average("total_revenue", "qty_items")
     kept = prune(cells, SALES_CUBE.key, "total_revenue", average, pruning)
     return kept.withColumn("avg_item_value", ratio("total_revenue", "qty_items"))
@@ -43,7 +43,7 @@ def prune_sales(cells: DataFrame, pruning: Pruning) -> DataFrame:
 
 def sales_cube(sales: DataFrame, pruning: Pruning = SALES_PRUNING) -> DataFrame:
     """High-value cells by year, payment type, customer state and product category."""
-    return prune_sales(materialize(sales_cells(sales)), pruning)
+    return prune_sales(sales_cells(sales), pruning)
 
 
 def sales_rollups(sales: DataFrame, support: float = DASHBOARD_PRUNING.support) -> DataFrame:
@@ -74,12 +74,10 @@ def logistics_cube(late_sales: DataFrame, pruning: Pruning = LOGISTICS_PRUNING)
     The top cells go by average freight per item, and support by distinct late orders.
     """
     axes = LOGISTICS_CUBE.key
-    cells = materialize(
-        late_sales.groupBy(*axes).agg(
-            F.count_distinct("order_id").alias("late_orders"),
-            total_money("freight_value").alias("total_freight"),
-            F.count("*").alias("items"),
-        )
+    cells = late_sales.groupBy(*axes).agg(
+        F.count_distinct("order_id").alias("late_orders"),
+        total_money("freight_value").alias("total_freight"),
+        F.count("*").alias("items"),
     )
     kept = prune(cells, axes, "late_orders", _decimal_average("total_freight", "items"), pruning)
     return kept.withColumn("avg_freight", ratio("total_freight", "items")).drop("items")

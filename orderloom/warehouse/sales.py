@@ -11,19 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import calendar_parts, is_after
+from orderloom.functions.times import calendar_parts
 from orderloom.operators.skew import HotKeys
-from orderloom.tables import (
-    CUSTOMERS,
-    DELIVERY,
-    ESTIMATE,
-    ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PRODUCTS,
-    SELLERS,
-    Frames,
-)
+from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Frames
 from orderloom.warehouse import star
 from orderloom.warehouse.schema import (
     DIM_CUSTOMER,
@@ -56,44 +46,45 @@ def stored_sales(stored: Frames, attributes: Sequence[str], late_only: bool = Fa
 
 def source_sales(staged: Frames, attributes: Sequence[str], late_only: bool = False) -> DataFrame:
     """The same sales from the complete source rows, without sorting or storing a dimension."""
-    if late_only:
-        staged = {**staged, ORDERS.name: staged[ORDERS.name].where(is_after(DELIVERY, ESTIMATE))}
-    lookup, items = SalesLookup(staged, attributes), staged[ITEMS.name]
+    items, orders = staged[ITEMS.name], order_halves(staged, attributes, late_only)
     hot = star.hot_item_keys(items)
     if late_only:
-        items = hot.join(items, lookup.orders, "order_id", "left_semi", spread_by=ITEMS.key)
-    return lookup.with_orders(lookup.keyed(items, hot), hot)
+        orders = materialize(orders)
+        items = hot.join(items, orders, "order_id", "left_semi", spread_by=ITEMS.key)
+    return join_halves(item_halves(items, hot, staged, attributes), hot, orders)
 
 
-class SalesLookup:
-    """Turns any number of batches of items into sales with ``attributes``.
+def order_halves(staged: Frames, attributes: Sequence[str], late_only: bool = False) -> DataFrame:
+    """What each order contributes to its sales: those ``attributes`` that are not the item's."""
+    customers = _hashed(star.customer_members(staged[CUSTOMERS.name]), DIM_CUSTOMER)
+    outlines = star.order_outlines(staged[ORDERS.name])
+    if late_only:
+        outlines = outlines.where("is_late_delivery")
+    orders = star.keyed_orders(outlines, customers, _among(attributes, customers.columns))
+    orders = star.with_payments(orders, staged[PAYMENTS.name])
+    orders = orders.withColumns(calendar_parts("full_date"))
+    return orders.select(_among(orders.columns, ["order_id", *attributes]))
 
-    Here a key only has to tell apart the few members that one item matches, so a hash of the
-    member takes the place of its gapless number.
-    """
 
-    def __init__(self, staged: Frames, attributes: Sequence[str]):
-        customers = _hashed(star.customer_members(staged[CUSTOMERS.name]), DIM_CUSTOMER)
-        self._sellers = _hashed(star.seller_members(staged[SELLERS.name]), DIM_SELLER)
-        self._products = _hashed(star.product_members(staged[PRODUCTS.name]), DIM_PRODUCT)
-        self._of_items = _among(attributes, self._sellers.columns + self._products.columns)
-        of_orders = _among(attributes, [*customers.columns, *star.PAYMENT_SUMMARY])
-        orders = star.keyed_orders(staged[ORDERS.name], staged[PAYMENTS.name], customers, of_orders)
-        self.orders = materialize(orders)
+def item_halves(
+    items: DataFrame, hot: HotKeys, staged: Frames, attributes: Sequence[str]
+) -> DataFrame:
+    """The distinct ``items`` with those ``attributes`` that belong to seller or product."""
+    sellers = _hashed(star.seller_members(staged[SELLERS.name]), DIM_SELLER)
+    products = _hashed(star.product_members(staged[PRODUCTS.name]), DIM_PRODUCT)
+    wanted = _among(attributes, sellers.columns + products.columns)
+    return star.keyed_items(items, hot, sellers, products, wanted)
 
-    def keyed(self, items: DataFrame, hot: HotKeys) -> DataFrame:
-        """The distinct items with the keys and attributes of their seller and product."""
-        return star.keyed_items(items, hot, self._sellers, self._products, self._of_items)
 
-    def with_orders(self, keyed_items: DataFrame, hot: HotKeys) -> DataFrame:
-        """Keyed items with the attributes of their order, which are null if it is unknown."""
-        sales = hot.join(keyed_items, self.orders, "order_id", "left", spread_by=FACT_SALES.key)
-        return sales.withColumns(calendar_parts("full_date"))
+def join_halves(items: DataFrame, hot: HotKeys, orders: DataFrame) -> DataFrame:
+    """Sales from their two halves; an item without an order has nulls for that half."""
+    return hot.join(items, orders, "order_id", "left", spread_by=FACT_SALES.key)
 
 
 def _hashed(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A key only has to tell apart the few members that one id has, so a hash will do."""
     return members.withColumn(dimension.surrogate, F.xxhash64(*members.columns))
 
 
-def _among(attributes: Sequence[str], columns: Sequence[str]) -> list[str]:
-    return [name for name in attributes if name in columns]
+def _among(names: Sequence[str], allowed: Sequence[str]) -> list[str]:
+    return [name for name in names if name in allowed]

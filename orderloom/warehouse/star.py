@@ -43,7 +43,7 @@ from orderloom.warehouse.schema import (
 )
 from orderloom.workspace import in_parallel, materialize
 
-PAYMENT_SUMMARY = ("payment_type", "max_payment_installments")
+_ORDER_ATTRIBUTES = ("order_status", "full_date", "is_late_delivery")
 
 
 def item_value() -> Column:
@@ -60,10 +60,20 @@ def payment_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def order_details(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """``orders`` with their late flag and payment summary; unpaid orders stay."""
-    flagged = orders.withColumn("is_late_delivery", is_after(DELIVERY, ESTIMATE))
-    return flagged.join(payment_summary(payments), "order_id", "left")
+def order_outlines(orders: DataFrame) -> DataFrame:
+    """What the star schema takes from an order row; ``full_date`` is the day of approval."""
+    return orders.select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        F.to_date(APPROVAL).alias("full_date"),
+        is_after(DELIVERY, ESTIMATE).alias("is_late_delivery"),
+    )
+
+
+def with_payments(outlines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders with their payment summary; unpaid orders stay."""
+    return outlines.join(payment_summary(payments), "order_id", "left")
 
 
 def customer_members(customers: DataFrame) -> DataFrame:
@@ -106,31 +116,28 @@ def product_dimension(products: DataFrame) -> DataFrame:
     return _numbered(product_members(products), DIM_PRODUCT)
 
 
-def order_info_dimension(details: DataFrame) -> DataFrame:
-    """The combinations of status, payment type, instalments and lateness in ``order_details``."""
-    return _numbered(details.select(*DIM_ORDER_INFO.key), DIM_ORDER_INFO)
+def order_info_dimension(paid_outlines: DataFrame) -> DataFrame:
+    """The combinations of status, payment type, instalments and lateness that occur."""
+    return _numbered(paid_outlines.select(*DIM_ORDER_INFO.key), DIM_ORDER_INFO)
 
 
-def date_dimension(orders: DataFrame, time: str = APPROVAL) -> DataFrame:
+def date_dimension(outlines: DataFrame) -> DataFrame:
     """The days on which an order was approved. Gaps stay, and no day counts as a holiday."""
-    days = orders.select(F.to_date(time).alias("full_date")).dropna().distinct()
+    days = outlines.select("full_date").dropna().distinct()
     parts = {**calendar_parts("full_date"), "is_holiday": F.lit(False)}
     return days.withColumns(parts).select(*DIM_DATE.columns)
 
 
-def keyed_orders(
-    orders: DataFrame, payments: DataFrame, customers: DataFrame, attributes: Sequence[str]
-) -> DataFrame:
-    """The half of a fact that comes from its order, with ``attributes`` of payment or customer.
+def keyed_orders(outlines: DataFrame, customers: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The half of a fact that comes from its order, with further ``attributes`` of either input.
 
     Facts must be distinct. Making both halves distinct before they meet gives the same rows as
-    a distinct afterwards, for less work.
+    a distinct afterwards, and both reuse the shuffle that their join needs anyway.
     """
-    placed = lookup_join(orders, customers, "customer_id", "left", spread_by=ORDERS.key)
-    day = F.to_date(APPROVAL).alias("full_date")
     return (
-        order_details(placed, payments)
-        .select("order_id", day, "customer_key", "order_status", "is_late_delivery", *attributes)
+        lookup_join(outlines, customers, "customer_id", "left", spread_by=ORDERS.key)
+        .select("order_id", "customer_key", *_ORDER_ATTRIBUTES, *attributes)
+        .repartition("order_id")
         .distinct()
     )
 
@@ -156,18 +163,16 @@ def keyed_items(
     return hot.partition(narrow, "order_id").distinct().withColumn("total_item_value", item_value())
 
 
-def sales_fact(items: DataFrame, hot: HotKeys, orders: DataFrame, dimensions: Frames) -> DataFrame:
-    """One row per distinct item with its five keys; a failed lookup leaves a null key.
-
-    ``orders`` comes from ``keyed_orders`` and carries the payment summary.
-    """
+def sales_fact(
+    items: DataFrame, hot: HotKeys, paid_outlines: DataFrame, dimensions: Frames
+) -> DataFrame:
+    """One row per distinct item with its five keys; a failed lookup leaves a null key."""
     order_info = dimensions[DIM_ORDER_INFO.name]
-    order_keys = null_safe_join(orders, order_info, DIM_ORDER_INFO.key, "left").select(
-        "order_id", date_key("full_date").alias("date_key"), "customer_key", "order_info_key"
-    )
-    keyed = keyed_items(items, hot, dimensions[DIM_SELLER.name], dimensions[DIM_PRODUCT.name])
-    facts = hot.join(keyed, order_keys, "order_id", "left", spread_by=FACT_SALES.key)
-    return facts.select(*FACT_SALES.columns)
+    outlines = null_safe_join(paid_outlines, order_info, DIM_ORDER_INFO.key, "left")
+    orders = keyed_orders(outlines, dimensions[DIM_CUSTOMER.name], [DIM_ORDER_INFO.surrogate])
+    items = keyed_items(items, hot, dimensions[DIM_SELLER.name], dimensions[DIM_PRODUCT.name])
+    facts = hot.join(items, orders, "order_id", "left", spread_by=FACT_SALES.key)
+    return facts.withColumn("date_key", date_key("full_date")).select(*FACT_SALES.columns)
 
 
 def transform(staged: Frames, store: SnapshotStore, stamp: str | None = None) -> Frames:
@@ -175,23 +180,22 @@ def transform(staged: Frames, store: SnapshotStore, stamp: str | None = None) ->
     spark, stamp = store.spark, stamp or new_stamp()
     star: dict[str, DataFrame] = {}
 
-    def write(table: Table, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    def write(table: Table, build: Callable[..., DataFrame], *inputs: object) -> None:
         star[table.name] = store.write(table.name, build(*inputs), stamp)
-        return star[table.name]
 
     def write_order_dimensions() -> DataFrame:
-        customers = write(DIM_CUSTOMER, customer_dimension, staged[CUSTOMERS.name])
-        keyed = keyed_orders(staged[ORDERS.name], staged[PAYMENTS.name], customers, PAYMENT_SUMMARY)
-        keyed = materialize(keyed)
+        outlines = order_outlines(staged[ORDERS.name])
+        outlines = materialize(with_payments(outlines, staged[PAYMENTS.name]))
         derived = {
-            "order info": partial(write, DIM_ORDER_INFO, order_info_dimension, keyed),
-            "dates": partial(write, DIM_DATE, partial(date_dimension, time="full_date"), keyed),
+            "order info": partial(write, DIM_ORDER_INFO, order_info_dimension, outlines),
+            "dates": partial(write, DIM_DATE, date_dimension, outlines),
         }
         in_parallel(spark, derived)
-        return keyed
+        return outlines
 
     branches = {
         "orders": write_order_dimensions,
+        "customers": partial(write, DIM_CUSTOMER, customer_dimension, staged[CUSTOMERS.name]),
         "sellers": partial(write, DIM_SELLER, seller_dimension, staged[SELLERS.name]),
         "products": partial(write, DIM_PRODUCT, product_dimension, staged[PRODUCTS.name]),
         "hot keys": partial(hot_item_keys, staged[ITEMS.name]),

@@ -46,6 +46,14 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, shuffled_joins, hot_key, how)
     assert largest_task_share(salted) < 0.2 < 1 / 3 < largest_task_share(plain)
 
 
+def test_identical_rows_are_spread_too(spark, shuffled_joins):
+    rows = spark.range(0, 2 * ROWS, 1, 64).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key")
+    lookup = spark.range(1000).toDF("key")
+    salted = skew.lookup_join(rows, lookup, "key", "inner", spread_by=["key"])
+    assert fingerprint(salted) == fingerprint(rows)
+    assert largest_task_share(salted) < 0.2
+
+
 def test_only_a_key_without_hot_values_is_used_to_partition(spark):
     rows = one_third_on(spark, "7")
     hot = HotKeys(rows, "key", "id")
