@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.customers import dashboard, features
+from orderloom.customers import features
+from orderloom.customers.dashboard import SegmentFilter, select_segment
 from orderloom.functions.vectors import distance_to
 from orderloom.quality.cleaning import clean_tables
 from orderloom.segmentation import centres, kmeans, profiles, training
@@ -140,22 +141,26 @@ def predict_request_segments(
     return training.score_requests(read_table(spark, data_dir, SCORE_REQUESTS), store)
 
 
-def _dashboard_members(points: DataFrame, model: CentreModel) -> DataFrame:
-    return model.assign(dashboard.select_segment(points))
-
-
-def dashboard_personas(spark: SparkSession, data_dir: str, model_name: str = "kmeans") -> DataFrame:
-    """Size, mean features and persona of each cluster under the dashboard's default filters."""
-    model = _stored_model(spark, data_dir, model_name)
-    return profiles.personas(_dashboard_members(_scaled_profiles(spark, data_dir), model))
+def dashboard_personas(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "kmeans",
+    wanted: SegmentFilter | None = None,
+) -> DataFrame:
+    """Size, mean features and persona of each cluster among the dashboard's customers."""
+    model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
+    return profiles.personas(model.assign(select_segment(points, wanted)))
 
 
 def dashboard_cluster_view(
-    spark: SparkSession, data_dir: str, model_name: str = "kmeans"
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "kmeans",
+    wanted: SegmentFilter | None = None,
 ) -> DataFrame:
-    """Cluster and persona of the customers under the dashboard's default filters."""
-    model = _stored_model(spark, data_dir, model_name)
-    members = _dashboard_members(_scaled_profiles(spark, data_dir), model)
+    """Cluster and persona of each customer who passes the dashboard's filters."""
+    model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
+    members = model.assign(select_segment(points, wanted))
     clusters = profiles.personas(members)
     for cluster in clusters.collect():
         log.info("%s: %s", model_name, cluster.asDict())
@@ -163,12 +168,15 @@ def dashboard_cluster_view(
 
 
 def dashboard_cluster_map(
-    spark: SparkSession, data_dir: str, model_name: str = "kmeans"
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "kmeans",
+    wanted: SegmentFilter | None = None,
 ) -> DataFrame:
     """The dashboard's customers by cluster, in the plane of the two leading components."""
     model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
-    placed = Components.fit(points).transform(_dashboard_members(points, model))
-    return placed.select(_KEY, "cluster_no", "pc1", "pc2")
+    members = model.assign(select_segment(points, wanted))
+    return Components.fit(points).transform(members).select(_KEY, "cluster_no", "pc1", "pc2")
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:

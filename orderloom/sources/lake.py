@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant_in_utc
 from orderloom.operators.reshape import union_all
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.workspace import new_folder
 
-# The stages that hold tables, and the files in each that count as data.
-DATA_FILES = {
-    "raw": "*.{csv,parquet}",
-    "staged": "*.parquet",
-    "transformed": "*.parquet",
-    "cleaned": "*.{csv,parquet}",
+# The stages that hold tables, and the suffixes, in any case, of the files that count as data.
+DATA_SUFFIXES = {
+    "raw": ("csv", "parquet"),
+    "staged": ("parquet",),
+    "transformed": ("parquet",),
+    "cleaned": ("csv", "parquet"),
 }
 
 
@@ -44,15 +45,16 @@ class Lake:
         """The lake at ``root``, or a scratch lake if there is none."""
         return cls(spark, root) if root else cls.scratch(spark)
 
-    def inventory(self, stages: Sequence[str] = tuple(DATA_FILES)) -> DataFrame:
+    def inventory(self, stages: Sequence[str] = tuple(DATA_SUFFIXES)) -> DataFrame:
         """File count, bytes and latest change per stage. Files are listed, not opened."""
 
         def totals(stage: str) -> DataFrame:
-            store = SnapshotStore(self.spark, f"{self.root}/{stage}")
+            folder = f"{self.root}/{stage}"
+            existing = [folder] if FileSystem(self.spark, folder).exists(folder) else []
             files = (
                 self.spark.read.format("binaryFile")
-                .options(recursiveFileLookup=True, pathGlobFilter=DATA_FILES[stage])
-                .load([store.root] if store.files.exists(store.root) else [])
+                .load(existing, recursiveFileLookup=True)
+                .where(F.lower(F.substring_index("path", ".", -1)).isin(*DATA_SUFFIXES[stage]))
             )
             return files.agg(
                 F.lit(stage).alias("stage"),

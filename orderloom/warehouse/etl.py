@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators.iceberg import Pruning
 from orderloom.sources.lake import Lake
@@ -24,6 +26,18 @@ log = logging.getLogger(__name__)
 STEPS = ("extract", "transform", "load")
 
 
+@contextmanager
+def _step(spark: SparkSession, name: str) -> Iterator[None]:
+    """Log the start or failure of a step, and remove its intermediate results afterwards."""
+    log.info("%s: started", name)
+    try:
+        with temporary_steps(spark):
+            yield
+    except Exception:
+        log.error("%s: failed", name)
+        raise
+
+
 def transform_latest(lake: Lake) -> Frames:
     """Transform the newest finished snapshot of each source; fails naming those without one.
 
@@ -54,21 +68,16 @@ def run_etl(
     if unknown := set(skip) - set(STEPS):
         raise ValueError(f"Unknown steps: {', '.join(sorted(unknown))}")
     actions: dict[str, Callable[[], object]] = {
-        "extract": lambda: extract(source, lake.staged),
-        "transform": lambda: transform_latest(lake),
-        "load": lambda: load(lake.transformed, warehouse, tables),
+        "extract": partial(extract, source, lake.staged),
+        "transform": partial(transform_latest, lake),
+        "load": partial(load, lake.transformed, warehouse, tables),
     }
-    for step in STEPS:
-        if step in skip:
-            log.info("%s: skipped", step)
+    for name in STEPS:
+        if name in skip:
+            log.info("%s: skipped", name)
             continue
-        log.info("%s: started", step)
-        try:
-            with temporary_steps(lake.spark):
-                actions[step]()
-        except Exception:
-            log.error("%s: failed", step)
-            raise
+        with _step(lake.spark, name):
+            actions[name]()
 
 
 def store_cubes(
@@ -87,7 +96,7 @@ def store_cubes(
         late_sales = stored_sales(star, LOGISTICS_CUBE.key, late_only=True)
         warehouse.write(LOGISTICS_CUBE.name, cubes.logistics_cube(late_sales, logistics))
 
-    with temporary_steps(warehouse.spark):
+    with _step(warehouse.spark, "cubes"):
         in_parallel(warehouse.spark, {"sales": store_sales, "logistics": store_logistics})
 
 
@@ -103,8 +112,12 @@ def rebuild(
     The reset waits until the transform has finished, so a bad source leaves the warehouse as
     it was.
     """
-    run_etl(source, lake, warehouse, skip=["load"])
+    with _step(lake.spark, "extract"):
+        extract(source, lake.staged)
+    with _step(lake.spark, "transform"):
+        transform_latest(lake)
     warehouse.reset()
-    run_etl(source, lake, warehouse, skip=["extract", "transform"])
+    with _step(lake.spark, "load"):
+        load(lake.transformed, warehouse)
     store_cubes(warehouse, sales, logistics)
     return warehouse.summary()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -49,6 +51,13 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs, with the details of every scan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     plain = (value.normalize() if isinstance(value, Decimal) else value for value in row)
     exact = [repr(value) for value in plain if type(value) is not float]

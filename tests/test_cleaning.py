@@ -5,13 +5,15 @@ import pytest
 
 from orderloom.operators.drift import compare_values
 from orderloom.operators.imputation import fill_from_lookalikes
+from orderloom.plans import quality_sql
 from orderloom.quality import cleaning
-from orderloom.quality.repair import repair_orders
+from orderloom.quality.repair import repair_orders, repair_products
 from orderloom.sources.csv import write_csv
+from orderloom.sources.parquet import read_table
 from orderloom.sources.snapshots import MissingSnapshotError
-from orderloom.tables import DELIVERY, HANDOVER, ORDERS, SOURCES
+from orderloom.tables import DELIVERY, HANDOVER, ORDERS, PRODUCTS, SOURCES
 from tests.records import customer, item, order, payment, product, seller
-from tests.support import assert_same_rows, frame, table_of
+from tests.support import assert_same_rows, frame, run_sql, table_of
 
 
 def test_only_positive_delays_make_the_median(spark):
@@ -43,6 +45,13 @@ def test_lookalikes_lend_only_what_they_agree_on(spark):
     assert_same_rows(filled, [*kept, (1, "kites", None)])
 
 
+def test_a_large_catalogue_is_repaired_like_a_small_one(spark, data_dir, monkeypatch):
+    products = read_table(spark, data_dir, PRODUCTS)
+    monkeypatch.setattr(products, "count", lambda: 10**9)
+    _, expected = run_sql(data_dir, quality_sql.REPAIRED_PRODUCTS)
+    assert_same_rows(repair_products(products), expected)
+
+
 def test_swapped_values_count_as_changed(spark):
     before = frame(spark, "id int, v string", [(1, "a"), (1, "a"), (2, "b"), (3, None), (4, "")])
     after = frame(spark, "id int, v string", [(1, "b"), (1, "b"), (2, "a"), (3, None), (4, None)])

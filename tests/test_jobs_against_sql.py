@@ -18,7 +18,9 @@ from orderloom.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
+
+SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 WHOLE_RESULTS = {
     ingestion.ingest_item_files: ingestion_sql.ACCEPTED_ITEM_RECORDS,
@@ -118,6 +120,7 @@ def test_job_returns_what_its_sql_states(spark, data_dir, job):
     assert expected
     assert result.columns == columns
     assert_same_rows(result, expected)
+    assert not [node for node in SLOW_AT_SCALE if node in physical_plan(result)]
 
 
 @pytest.mark.parametrize("job", SOME_COLUMNS)
