@@ -27,7 +27,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is
-    delivered millions of times does not pile up in one task.
+    delivered millions of times does not pile up in one task. Every batch has its own fixed
+    timestamp, so a row is new exactly when its first and its latest sighting coincide.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())

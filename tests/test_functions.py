@@ -92,6 +92,10 @@ def test_split_fields(spark):
     cases = {
         "a, b ,": ["a", "b", ""],
         '"a,""b""",""," c "': ['a,"b"', "", "c"],
+        "": [""],
+        '"$1\\","","",x': ["$1\\", "", "", "x"],
+        "\N{NO-BREAK SPACE}a \t b\N{LINE SEPARATOR},\x85,\x1f": ["a \t b", "", "\x1f"],
+        "a" + " " * 50_000 + "b " * 50_000: ["a" + " " * 50_000 + "b " * 49_999 + "b"],
         '"open,b': None,
         'a"b,c': None,
         '"a"b,c': None,
