@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any, TypeVar
 
 import numpy as np
@@ -42,9 +43,13 @@ def scratch_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="orderloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
     return folder
 
 
@@ -59,10 +64,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives lost executors, can be pruned by column, and has a known size, from which
     Spark decides whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{_step_folder.get() or scratch_root(spark)}/step-{uuid.uuid4().hex}"
+    return _store(rows, _step_path(rows.sparkSession))
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the copies that it made on the way."""
+    path = _step_path(spark)
+    with temporary_steps(spark):
+        return _store(build(), path)
+
+
+def _step_path(spark: SparkSession) -> str:
+    return f"{_step_folder.get() or scratch_root(spark)}/step-{uuid.uuid4().hex}"
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
