@@ -194,7 +194,8 @@ def _window_minima(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
 def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Ranges that repeat within a shard and, for crowded anchors, the windows that do not."""
     for batch in arrays.whole_groups(batches, "shard"):
-        by_position = np.lexsort([batch[name].to_numpy() for name in ("start", "variant", "id")])
+        positions = np.array([batch[name].to_numpy() for name in ("start", "variant", "id")])
+        by_position = np.lexsort(positions)
         encoded = batch["bytes"].dictionary_encode()
         codes = encoded.indices.to_numpy()
         data, offsets = arrays.flat_bytes(encoded.dictionary)
@@ -203,7 +204,7 @@ def _search_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         # Equal pieces have equal suffixes, so only the earliest of them is sorted.
         places = np.unique(codes[by_position], return_index=True)[1]
         earliest = by_position[places]
-        later = np.flatnonzero(earliest[codes] != np.arange(len(batch)))
+        later = np.flatnonzero((positions != positions[:, earliest[codes]]).any(axis=0))
         yield _findings(batch, later, 0, sizes[codes[later]])
 
         shards = batch["shard"].to_numpy()[np.unique(codes, return_index=True)[1]]
