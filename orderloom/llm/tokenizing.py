@@ -50,7 +50,9 @@ class TextEncoder:
         """The ids of texts without nulls, in order, a block of texts at a time."""
         offsets = arrays.flat_bytes(texts)[1]
         blocks = [texts[first:last] for first, last in arrays.blocks(offsets, _BLOCK_BYTES)]
-        return self._encode_by_word(blocks) if self.by_word else map(self._encode_each, blocks)
+        if self.by_word and blocks:
+            return self._encode_by_word(blocks)
+        return map(self._encode_each, blocks)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
