@@ -123,14 +123,14 @@ def identify_languages(
     return (
         with_votes.withColumn("joint", F.transform("fit", log_posterior))
         .withColumn("top", F.array_max("joint"))
-        .withColumn("language", F.coalesce(names[_best("joint")], F.lit(UNKNOWN)))
+        .withColumn("language", F.coalesce(F.get(names, _best("joint")), F.lit(UNKNOWN)))
         .withColumn("probability", F.coalesce(1 / odds, F.lit(0.0)))
         .select(
             "key.*",
             "language",
             "probability",
             accepted.alias("accepted"),
-            F.coalesce(names[F.col("vote")], F.lit(UNKNOWN)).alias("text_language"),
+            F.coalesce(F.get(names, "vote"), F.lit(UNKNOWN)).alias("text_language"),
             "declared",
             F.nullif("host", F.lit("")).alias("host"),
         )
