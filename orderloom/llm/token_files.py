@@ -39,7 +39,7 @@ from orderloom.sources.filesystem import FileSystem
 from orderloom.workspace import estimated_bytes, materialize, temporary_steps
 
 # One task tokenizes about this much of the stored input.
-SHARD_BYTES = 96 << 20
+SHARD_BYTES = 40 << 20
 # A block, the unit of random access, holds whole documents with about this many tokens.
 BLOCK_TOKENS = 1 << 16
 

@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from orderloom.llm import batches as arrays
 
 # A task forgets the words that it has encoded once there are this many.
-MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_WORDS = 500_000
 
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 _WORDS_AT_ONCE = 200
 _TRAILING_MARKS = string.punctuation.replace("'", "")
 _PROBE = " The  CAT's\tcafé, (über-Maß)...\n\nIt's 12.5%; x'd ÉTÉ!? 中文 end "
@@ -70,6 +70,8 @@ class TextEncoder:
     def _encode_by_word(self, blocks: list[pa.Array]) -> Iterator[Encoded]:
         split = [_split_words(texts) for texts in blocks]
         entries = self._look_up(pa.concat_arrays([halves for halves, _, _ in split]))
+        # The tables of that search are large; an idle worker would hold on to their memory.
+        pa.default_memory_pool().release_unused()
         remembered, taken = arrays.offsets_of(self._counts), 0
         for halves, codes, text_bounds in split:
             own = entries[taken : taken + len(halves)]
