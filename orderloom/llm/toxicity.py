@@ -31,6 +31,7 @@ class Training:
     unlabelled texts all count. The model sees the ``max_words`` words that are most
     over-represented in confirmed texts, if their log-likelihood ratio reaches ``min_evidence``.
     One classifier is fitted per ``bag_size`` unlabelled texts, and their weights are averaged.
+    Each step hides a ``dropout`` share of the words, so that a word learns to count on its own.
     """
 
     max_positives: int = 20_000
@@ -39,7 +40,8 @@ class Training:
     bag_size: int = 50_000
     steps: int = 300
     step_size: float = 0.3
-    sparsity: float = 0.3
+    weight_decay: float = 0.05
+    dropout: float = 0.6
 
 
 @dataclass(frozen=True)
@@ -165,15 +167,18 @@ def _fit_bags(
         .groupBy("bag")
         .applyInArrow(fit, "number long, weight double")
         .groupBy("number")
-        .avg("weight")
+        .agg(F.avg(F.col("weight").cast("decimal(18,9)")))
     )
-    return [weight for _, weight in sorted(means.collect())]
+    return [float(weight) for _, weight in sorted(means.collect())]
 
 
 class _Examples:
     """Counted patterns of words as a sparse matrix, with a last column of ones for the bias."""
 
     def __init__(self, patterns: pa.Table, n_words: int):
+        # A fixed order makes every sum, and so the whole fit, repeatable.
+        listed = patterns["present"].to_pylist()
+        patterns = patterns.take(sorted(range(len(listed)), key=listed.__getitem__))
         present = patterns["present"].combine_chunks()
         counts = patterns["count"].to_numpy()
         self.size, self.n_words = counts.sum(), n_words
@@ -193,24 +198,29 @@ class _Examples:
 def _minimise_risk(
     toxic: _Examples, unlabelled: _Examples, prior: float, training: Training
 ) -> np.ndarray:
-    """Adam on the non-negative risk with logistic loss. A word can only add to the suspicion."""
+    """Adam on the non-negative risk. A word can only add to the suspicion.
+
+    The loss is the chance given to the wrong class. Being bounded, it keeps a word that happens
+    to be over-represented from buying any amount of negative risk with a huge weight.
+    """
     weights = np.append(np.zeros(toxic.n_words), math.log(prior / (1 - prior)))
-    penalty = np.append(np.full(toxic.n_words, training.sparsity * prior / toxic.size), 0)
+    penalty = np.append(np.full(toxic.n_words, training.weight_decay * prior / toxic.size), 0)
+    # A bias as fast as the words would call every text harmless before they are learnt.
+    pace = training.step_size * np.append(np.ones(toxic.n_words), 0.05)
     momentum, energy = np.zeros((2, len(weights)))
+    random = np.random.default_rng(0)
     for step in range(1, training.steps + 1):
-        on_toxic, on_unlabelled = toxic.margins(weights), unlabelled.margins(weights)
-        harmless_risk = unlabelled.shares @ np.logaddexp(0, on_unlabelled)
-        harmless_risk -= prior * toxic.shares @ np.logaddexp(0, on_toxic)
-        harmless_slope = unlabelled.gradient(_sigmoid(on_unlabelled))
-        harmless_slope -= prior * toxic.gradient(_sigmoid(on_toxic))
-        if harmless_risk < 0:
-            slope = penalty - harmless_slope
-        else:
-            slope = penalty + harmless_slope - prior * toxic.gradient(_sigmoid(-on_toxic))
+        shown = np.append(random.random(toxic.n_words) >= training.dropout, True)
+        on_toxic = _sigmoid(toxic.margins(weights * shown))
+        on_unlabelled = _sigmoid(unlabelled.margins(weights * shown))
+        harmless_risk = unlabelled.shares @ on_unlabelled - prior * toxic.shares @ on_toxic
+        toxic_slope = -prior * toxic.gradient(on_toxic * (1 - on_toxic))
+        harmless_slope = unlabelled.gradient(on_unlabelled * (1 - on_unlabelled)) + toxic_slope
+        slope = shown * (penalty * weights + toxic_slope + (harmless_risk > 0) * harmless_slope)
         momentum = 0.9 * momentum + 0.1 * slope
         energy = 0.99 * energy + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-12)
-        weights -= training.step_size * (1 - step / training.steps) * direction
+        weights -= pace * (1 - step / training.steps) * direction
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
