@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources import folders, landing
 from orderloom.sources.lake import Lake
+from orderloom.sources.listing import unpack_files
 from orderloom.sources.parquet import read_as_found, read_table
 from orderloom.sources.snapshots import new_stamp
-from orderloom.tables import ITEMS, LANDING_LINES, ORDER_FEED, ORDERS, SELLER_EXTRACTS
+from orderloom.tables import ITEMS, LAKE_FILES, LANDING_LINES, ORDER_FEED, ORDERS, SELLER_EXTRACTS
 from orderloom.warehouse import feed, sellers
 from orderloom.warehouse.extract import extract
-from orderloom.workspace import in_parallel, new_folder
+from orderloom.workspace import in_parallel, new_folder, without_leftovers
 
 
 def extract_and_stage(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -31,6 +32,7 @@ def _csv_files(spark: SparkSession, data_dir: str) -> landing.DelimitedFiles:
     return landing.split_files(landing.scan_lines(spark.read, _landing_folder(spark, data_dir)))
 
 
+@without_leftovers
 def ingest_item_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load CSV item exports into one typed table, and store what was turned away beside it."""
     intake = landing.take_in(_csv_files(spark, data_dir), ITEMS)
@@ -54,6 +56,22 @@ def read_mixed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("distinct_ids", "distinct_orders")
 
 
+@without_leftovers
+def audit_lake_files(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, audited: str | None = None
+) -> DataFrame:
+    """Check that every data file of a lake reads to its end, and store why the others do not.
+
+    The ``audited`` lake is only read; by default it is restored from the archived lake files. The
+    report with the reasons is the result ``lake_audit`` in ``lake_dir``.
+    """
+    if audited is None:
+        audited = new_folder(spark, "lake")
+        unpack_files(read_table(spark, data_dir, LAKE_FILES), audited)
+    report = Lake.at(spark, lake_dir).results.write("lake_audit", Lake(spark, audited).audit())
+    return report.drop("reason")
+
+
 def stage_order_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse the text order feed and snapshot its distinct complete rows."""
     messages = read_as_found(spark, data_dir, ORDER_FEED)
@@ -67,6 +85,7 @@ def merge_order_feed(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return feed.merge_feed(read_table(spark, data_dir, ORDER_FEED), store)
 
 
+@without_leftovers
 def load_new_sellers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the seller extracts, oldest first, into a dimension whose keys never shift."""
     store = Lake.at(spark, lake_dir).transformed

@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.staging import with_declared_types
 from orderloom.sources.snapshots import marked_writer
@@ -29,23 +30,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    table: Table,
-    null_tokens: Sequence[str] = (),
-    line_breaks: bool = True,
+    spark: SparkSession, path: str, table: Table, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
     """Read a CSV file or folder, giving columns their declared types by name.
 
     Text stays as written. Values that cannot be parsed become null, and so does any value in
     ``null_tokens``, such as ``NA``. A missing key column is an error.
 
-    A file whose values may hold ``line_breaks`` has to be read by one task. Turn that off for
-    very large files without any, so that Spark reads them in splits.
+    Files are read in splits, except those in which a quoted value holds a line break.
     """
-    # Spark reads "" as null unless null is spelled as something that no field holds.
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
-    text = reader.csv(path)
+
+    def reader(whole_files: bool) -> DataFrameReader:
+        # Spark reads "" as null unless null is spelled as something that no field holds.
+        return spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=uuid.uuid4().hex)
+
+    whole = reader(whole_files=True).csv(path)
+    text = reader(whole_files=False).schema(whole.schema).csv(path)
+    if unsplittable := _files_with_open_quotes(spark, path):
+        is_whole = F.col("_metadata.file_path").isin(unsplittable)
+        text = text.where(~is_whole).union(whole.where(is_whole))
     if null_tokens:
         text = text.replace(list(null_tokens), None)
     return with_declared_types(text, table)
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
+    """The files with a line that ends inside quotes; at most those that Spark lists anyway."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    open_lines = spark.read.text(path).where(quotes % 2 == 1)
+    return [name for (name,) in open_lines.select("_metadata.file_path").distinct().collect()]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class FileSystem:
         if not self.exists(path):
             raise FileNotFoundError(f"No such file or folder: {path}")
 
+    def depth(self, path: str) -> int:
+        """The number of steps from the root of the storage to ``path``."""
+        return self._storage.makeQualified(self._path(path)).depth()
+
     def subfolders(self, folder: str) -> list[str]:
         """The sorted names of the folders directly inside ``folder``, if it exists."""
         if not self.exists(folder):
@@ -37,6 +42,17 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._storage.getContentSummary(self._path(path)).getLength()
 
+    def fingerprint(self, paths: Iterable[str]) -> str:
+        """A digest of the names, sizes and change times of all files at or below ``paths``."""
+        digest = 0
+        for path in paths:
+            files = self._storage.listFiles(self._path(path), True)
+            while files.hasNext():
+                file = files.next()
+                state = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+                digest ^= int.from_bytes(hashlib.sha256(state.encode()).digest())
+        return f"{digest:064x}"
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its missing parents."""
         self._storage.mkdirs(self._path(folder))

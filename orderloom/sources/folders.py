@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.records import json_member, json_object, named_field
 from orderloom.functions.text import clean_text, empty_as_null
-from orderloom.functions.times import instant_in_utc
 from orderloom.operators.reshape import union_all, with_column_once
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.landing import (
     PARTED_PREFIX,
     entry_file_name,
     has_suffix,
+    landed_name,
     scan_lines,
-    source_entry,
     split_files,
     well_formed,
 )
+from orderloom.sources.listing import list_files, suffix_of
+from orderloom.sources.verification import parquet_column
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 _TABULAR = ("csv", "tsv", "json_lines", "parquet")
+# The markers and checksums that Spark leaves beside the files that it writes.
+_BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]*\.crc)$"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -54,74 +57,64 @@ def describe_folder(
     """Format, size, arrival, records and ``distinct_ids`` of every file, one scan per format.
 
     ``arrivals`` gives each ``file_name`` its ``landed_at``; by default that is the time of the
-    file's last change. A file that is not a table counts as one record.
+    file's last change. A file that is not a table counts as one record. A damaged Parquet file is
+    an error. Spark reads no text from files that a leading dot or underscore hides, so their
+    records are unknown, and null.
     """
     FileSystem(spark, folder).require(folder)
-    files = (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .groupBy(source_entry())
-        .agg(
-            F.sum("length").alias("size_bytes"),
-            instant_in_utc(F.max("modificationTime")).alias("landed_at"),
-        )
-        .select("*", entry_file_name())
+    listed = list_files(spark, folder).where(~F.col("file_path").rlike(_BOOKKEEPING))
+    files = listed.groupBy(landed_name(F.col("file_path"))).agg(
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("modified_at").alias("landed_at"),
+        F.bool_or(F.col("file_path").rlike("(^|/)[._]")).alias("hidden"),
     )
     if arrivals is not None:
         files = files.drop("landed_at").join(arrivals, "file_name", "left")
-    contents = (
-        _records(spark, folder, id_column)
-        .groupBy("entry")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_distinct("id").alias("ids"),
-            F.bool_or("unreadable").alias("unreadable"),
-        )
-    )
+    suffix = suffix_of("file_name")
     file_format = (
-        F.when(has_suffix("csv"), "csv")
-        .when(has_suffix("tsv"), "tsv")
-        .when(has_suffix("json"), F.when(F.col("unreadable"), "json").otherwise("json_lines"))
-        .when(has_suffix("parquet") & F.isnotnull("records"), "parquet")
-        .when(has_suffix("txt"), "text")
+        F.when(suffix.isin(*_SEPARATORS, "parquet"), suffix)
+        .when(suffix == "json", F.when(F.col("unreadable"), "json").otherwise("json_lines"))
+        .when(suffix == "txt", "text")
         .otherwise("bytes")
     )
+    none = F.when(~F.col("hidden") | (suffix == "parquet") | (F.col("size_bytes") == 0), 0)
     tabular = F.col("file_format").isin(*_TABULAR)
     return (
-        files.join(contents, "entry", "left")
+        files.join(_contents(listed, folder, id_column), "file_name", "left")
         .withColumn("file_format", file_format)
         .select(
             "file_name",
             "file_format",
             "size_bytes",
             "landed_at",
-            F.when(tabular, F.zeroifnull("records")).otherwise(1).alias("records"),
-            F.when(tabular, F.zeroifnull("ids")).otherwise(0).alias("distinct_ids"),
+            F.when(tabular, F.coalesce("records", none)).otherwise(1).alias("records"),
+            F.when(tabular, F.coalesce("ids", none)).otherwise(0).alias("distinct_ids"),
         )
     )
 
 
-def _records(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """The ``id`` of every record in the folder; a JSON line that is no object is unreadable."""
-    lines = scan_lines(spark.read, folder, [*_SEPARATORS, "json"])
+def _contents(listed: DataFrame, folder: str, id_column: str) -> DataFrame:
+    """The records and distinct ids of each table; a JSON line that is no object is unreadable."""
+    lines = scan_lines(listed.sparkSession.read, folder, [*_SEPARATORS, "json"])
     delimited = well_formed(split_files(lines.where(has_suffix(*_SEPARATORS))).records)
-    parquet = (
-        spark.read.schema(f"{id_column} string")
-        .options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-        .parquet(folder)
-        .select(source_entry(), id_column)
-        .where(has_suffix("parquet"))
-    )
-    members = F.col("members")
+    parquet, members = parquet_column(listed, folder, id_column), F.col("members")
+
+    def count(files: GroupedData, name: Column, record_id: Column, unreadable: Column) -> DataFrame:
+        counts = files.agg(
+            F.count("*").alias("records"),
+            F.count_distinct(record_id).alias("ids"),
+            F.bool_or(unreadable).alias("unreadable"),
+        )
+        return counts.select(name, "records", "ids", "unreadable")
+
+    field, never = named_field("fields", "names", id_column), F.lit(False)
+    by_entry = _json_lines(lines).groupBy("entry", "root_depth")
     formats = [
-        (delimited, named_field("fields", "names", id_column), F.lit(False)),
-        (_json_lines(lines), json_member(members, id_column), members.isNull()),
-        (parquet, clean_text(id_column), F.lit(False)),
+        (delimited.groupBy("file_name"), F.col("file_name"), field, never),
+        (by_entry, entry_file_name(), json_member(members, id_column), members.isNull()),
+        (parquet.groupBy("file_path"), landed_name(F.col("file_path")), clean_text("value"), never),
     ]
-    return union_all(
-        rows.select("entry", record_id.alias("id"), unreadable.alias("unreadable"))
-        for rows, record_id, unreadable in formats
-    )
+    return union_all(count(*each) for each in formats)
 
 
 def _json_lines(lines: DataFrame) -> DataFrame:

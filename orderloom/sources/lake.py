@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import instant_in_utc
 from orderloom.operators.reshape import union_all
-from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.listing import list_files, suffix_of
 from orderloom.sources.snapshots import SnapshotStore
+from orderloom.sources.verification import verify_files
 from orderloom.workspace import new_folder
 
 # The stages that hold tables, and the suffixes, in any case, of the files that count as data.
@@ -45,22 +45,32 @@ class Lake:
         """The lake at ``root``, or a scratch lake if there is none."""
         return cls(spark, root) if root else cls.scratch(spark)
 
+    def data_files(self) -> DataFrame:
+        """The listed files that count as data, with their ``stage`` and ``file_format``."""
+        files = list_files(self.spark, self.root).withColumns(
+            {"stage": F.substring_index("file_path", "/", 1), "file_format": suffix_of("file_path")}
+        )
+        counted = [f"{stage}/{suffix}" for stage, own in DATA_SUFFIXES.items() for suffix in own]
+        return files.where(F.concat_ws("/", "stage", "file_format").isin(counted))
+
     def inventory(self, stages: Sequence[str] = tuple(DATA_SUFFIXES)) -> DataFrame:
         """File count, bytes and latest change per stage. Files are listed, not opened."""
-
-        def totals(stage: str) -> DataFrame:
-            folder = f"{self.root}/{stage}"
-            existing = [folder] if FileSystem(self.spark, folder).exists(folder) else []
-            files = (
-                self.spark.read.format("binaryFile")
-                .load(existing, recursiveFileLookup=True)
-                .where(F.lower(F.substring_index("path", ".", -1)).isin(*DATA_SUFFIXES[stage]))
-            )
-            return files.agg(
+        files = self.data_files()
+        return union_all(
+            files.where(F.col("stage") == stage).agg(
                 F.lit(stage).alias("stage"),
                 F.count("*").alias("file_count"),
-                F.zeroifnull(F.sum("length")).alias("total_bytes"),
-                instant_in_utc(F.max("modificationTime")).alias("latest_change"),
+                F.zeroifnull(F.sum("size_bytes")).alias("total_bytes"),
+                F.max("modified_at").alias("latest_change"),
             )
+            for stage in stages
+        )
 
-        return union_all(map(totals, stages))
+    def audit(self) -> DataFrame:
+        """Read every data file to its end: its counts if ``readable``, or else the ``reason``."""
+        files = self.data_files()
+        verdicts = files.join(verify_files(files, self.root), "file_path")
+        readable = F.isnull("reason").alias("readable")
+        return verdicts.select(
+            "file_path", "stage", "file_format", readable, "row_count", "column_count", "reason"
+        )

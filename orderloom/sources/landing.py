@@ -17,7 +17,9 @@ from orderloom.functions.numbers import PLAIN_NUMBER
 from orderloom.functions.records import named_field, split_fields
 from orderloom.functions.times import EXPORT_TIME
 from orderloom.operators.reshape import with_column_once
+from orderloom.operators.skew import lookup_join
 from orderloom.operators.staging import parse
+from orderloom.sources.filesystem import FileSystem
 from orderloom.tables import Table
 from orderloom.workspace import materialize
 
@@ -57,18 +59,30 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def source_entry() -> Column:
-    """The file, or folder of parts, that a scanned row came from, escaped as in its path."""
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    parted = F.when(parent.startswith(PARTED_PREFIX), parent)
-    return parted.otherwise(F.col("_metadata.file_name")).alias("entry")
+def _source_entry() -> Column:
+    """The path of the file, or folder of parts, that a scanned row came from."""
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_part = F.substring_index(path, "/", -2).startswith(PARTED_PREFIX)
+    folder = F.left(path, F.length(path) - F.length(name) - 1)
+    return F.when(is_part, folder).otherwise(path).alias("entry")
+
+
+def landed_name(relative_path: Column) -> Column:
+    """The name of a file, or of the file that a part belongs to, with its subfolders.
+
+    Other subfolders named ``key=value`` only group files, and are not part of the name.
+    """
+    parted = F.regexp_extract(relative_path, f"(?:^|/){PARTED_PREFIX}([^/]+)", 1)
+    before = F.regexp_replace(relative_path, f"(?<=^|/){PARTED_PREFIX}.+", "")
+    plain = F.regexp_replace(before, "(?<=^|/)[^/=]+=[^/]*/", "")
+    return F.concat(plain, _unescape(parted)).alias("file_name")
 
 
 def entry_file_name() -> Column:
     """The file name that ``entry`` stands for. Decoding is slow, so do it once per file."""
-    name = _unescape(F.col("entry"))
-    parted = _unescape(F.substr(name, F.lit(len(PARTED_PREFIX) + 1)))
-    return F.when(name.startswith(PARTED_PREFIX), parted).otherwise(name).alias("file_name")
+    steps = F.split(F.regexp_replace("entry", "^[^/]*(//[^/]*)?/", ""), "/")
+    first = F.least(F.col("root_depth") + 1, F.size(steps))
+    return landed_name(_unescape(F.array_join(F.slice(steps, first, F.size(steps)), "/")))
 
 
 def has_suffix(*suffixes: str) -> Column:
@@ -83,7 +97,8 @@ def scan_lines(
     """The lines of the files with one of ``suffixes``, as a batch or a stream."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
     return lines.select(
-        source_entry(),
+        _source_entry(),
+        F.lit(FileSystem(lines.sparkSession, folder).depth(folder)).alias("root_depth"),
         F.col("_metadata.file_name").alias("part"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line"),
@@ -96,12 +111,13 @@ def _fields(line: Column) -> Column:
 
 def split_files(lines: DataFrame) -> DelimitedFiles:
     """Tell the header of each file from its records; ``lines`` comes from ``scan_lines``."""
-    # Ids rise in reading order. Storing them keeps them the same for both readers below.
-    numbered = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    # Only first splits can hold a header. Their ids rise in reading order, and storing them keeps
+    # them the same for both readers below.
+    first_splits = lines.where("in_first_split")
+    numbered = materialize(first_splits.withColumn("line_id", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.length("part"), "part", "line_id", "line"))
     headers = materialize(
-        numbered.where("in_first_split")
-        .groupBy("entry")
+        numbered.groupBy("entry", "root_depth")
         .agg(first.alias("first"))
         .select(
             "entry",
@@ -110,8 +126,13 @@ def split_files(lines: DataFrame) -> DelimitedFiles:
             F.coalesce(_fields(F.col("first.line")), F.array()).alias("names"),
         )
     )
-    body = numbered.join(headers, "entry").where("line_id != header_id AND line != ''")
-    body = body.select("entry", "file_name", "line", "names")
+    later = lines.where("NOT in_first_split").withColumn("line_id", F.lit(-1))
+    filled = numbered.union(later).where("line != ''").select("entry", "line_id", "line")
+    body = (
+        lookup_join(filled, headers, "entry", "inner", spread_by=["line"])
+        .where("line_id != header_id")
+        .select("entry", "file_name", "line", "names")
+    )
     records = with_column_once(body, "fields", _fields(F.col("line")))
     return DelimitedFiles(headers.select("file_name", "names"), records)
 
@@ -146,12 +167,19 @@ def take_in(files: DelimitedFiles, table: Table) -> Intake:
         fault = fault.when(values[name].isNull(), f"no valid {name}")
 
     header_fault = _header_fault(table)
-    records = files.records.where(header_fault.isNull()).withColumn("reason", fault)
+    records = materialize(
+        files.records.where(header_fault.isNull())
+        .withColumn("reason", fault)
+        .select(
+            "file_name",
+            F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+            "reason",
+            *(value.alias(name) for name, value in values.items()),
+        )
+    )
     unexpected = F.explode(F.array_except("names", F.lit(table.columns)))
     return Intake(
-        accepted=records.where("reason IS NULL").select(
-            "file_name", *(value.alias(name) for name, value in values.items())
-        ),
+        accepted=records.where("reason IS NULL").select("file_name", *values),
         quarantined=records.where("reason IS NOT NULL").select("file_name", "line", "reason"),
         rejected_files=files.headers.select("file_name", header_fault.alias("reason")).dropna(),
         unexpected_columns=files.headers.select("file_name", unexpected.alias("column_name")),

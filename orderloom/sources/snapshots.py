@@ -8,7 +8,7 @@ leaves the earlier snapshots readable, and running it again is safe.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import NamedTuple
@@ -75,12 +75,14 @@ class SnapshotStore:
         marked_writer(rows).parquet(path, compression="snappy")
         return self.read_paths([path], rows.schema)
 
-    def newest_first(self, table: str) -> Iterator[Snapshot]:
-        """The finished snapshots, one per stamp. Older folders are looked at only when reached."""
+    def newest_first(
+        self, table: str, wanted: Callable[[str], bool] = lambda stamp: True
+    ) -> Iterator[Snapshot]:
+        """The finished snapshots, one per ``wanted`` stamp. A folder is opened only if reached."""
         folder, last_stamp = f"{self.root}/{table}", None
         for name in reversed(self.files.subfolders(folder)):
             match = _FOLDER_NAME.fullmatch(name)
-            if not match or match["stamp"] == last_stamp:
+            if not match or match["stamp"] == last_stamp or not wanted(match["stamp"]):
                 continue
             if self.files.exists(f"{folder}/{name}/_SUCCESS"):
                 last_stamp = match["stamp"]
@@ -105,6 +107,12 @@ class SnapshotStore:
         """The newest finished snapshot, found from folder names alone."""
         return self.read_paths([self.latest([table])[table].path], schema)
 
+    def read_run(self, table: str, stamp: str | None, schema: StructType | None) -> DataFrame:
+        """The finished snapshot with a given stamp; without a stamp, the newest."""
+        for snapshot in self.newest_first(table, lambda own: stamp in (own, None)):
+            return self.read_paths([snapshot.path], schema)
+        raise MissingSnapshotError(self.root, [table])
+
     def read_all_latest(self, tables: Sequence[Table]) -> dict[str, DataFrame]:
         """The newest finished snapshot of each declared table."""
         found = self.latest([table.name for table in tables])

@@ -179,6 +179,11 @@ LANDING_LINES = Table(
     schema_of(file_name=TEXT, line_no=LONG, landed_at=TIME, line_text=TEXT),
     key=("file_name", "line_no"),
 )
+LAKE_FILES = Table(
+    "lake_files",
+    schema_of(file_path=TEXT, modified_at=TIME, content=T.BinaryType()),
+    key=("file_path",),
+)
 SELLER_EXTRACTS = Table(
     "seller_snapshots",
     schema_of(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, wraps
 from typing import Any, TypeVar
 
 import numpy as np
@@ -99,6 +99,17 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
+def without_leftovers(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job inside ``temporary_steps``. It must return rows that it has stored for good."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Any, **options: Any) -> DataFrame:
+        with temporary_steps(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark expects ``rows`` to have, from file sizes alone; no job runs."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.operators.staging import SchemaError
-from orderloom.sources import folders, landing
+from orderloom.plans.ingestion import audit_lake_files
+from orderloom.sources import folders, landing, verification
 from orderloom.sources.csv import read_csv, write_csv
 from orderloom.sources.snapshots import MissingSnapshotError
 from orderloom.tables import ITEMS, LANDING_LINES, SELLERS
@@ -40,14 +41,24 @@ def test_all_missing_snapshots_are_named(store):
         store.read_all_latest([SELLERS, ITEMS])
 
 
-def test_csv_round_trip_is_exact(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "\n", " x ", "", None, '"', '""', "\\", '\\"', "a,b", "#", "NA", "é🎁"]
+@pytest.mark.parametrize("breaks", [[], ["a\r\nb", "\r", "\n"]])
+def test_csv_round_trip_is_exact(spark, tmp_path, breaks):
+    texts = [*breaks, " x ", "", None, '"', '""', "\\", '\\"', "a,b", "#", "NA", "é🎁"]
     rows = [item(text, i, text, due="2024-03-10 02:30:00.000001") for i, text in enumerate(texts)]
     items = table_of(spark, ITEMS, *rows, {"order_id": "bare"})
     write_csv(items.coalesce(2), str(tmp_path / "items"))
     assert_same_rows(read_csv(spark, str(tmp_path / "items"), ITEMS), items.collect())
 
 
+def test_only_csv_files_with_line_breaks_in_values_are_read_whole(spark, tmp_path):
+    (tmp_path / "big 1.csv").write_text("seller_id\n" + ('"a, ' + "b" * 60 + '"\n') * 200_000)
+    (tmp_path / "broken 100%.csv").write_text('seller_id\n"two\nlines"\n')
+    rows = read_csv(spark, str(tmp_path), SELLERS).selectExpr("*", "spark_partition_id() AS task")
+    found = rows.groupBy("seller_id").agg({"*": "count", "task": "collect_set"})
+    tasks = {row["count(1)"]: len(row["collect_set(task)"]) for row in found.collect()}
+    assert tasks.keys() == {1, 200_000} and tasks[200_000] > 1
+
+
 def test_csv_columns_are_typed_by_name(spark, tmp_path):
     path = tmp_path / "items.csv"
     path.write_bytes(
@@ -92,6 +103,18 @@ def test_intake_says_why_files_and_records_were_turned_away(spark, tmp_path):
     assert_same_rows(intake.unexpected_columns, [("a b+c.csv", "note")])
 
 
+def test_files_of_one_name_in_two_subfolders_keep_their_own_headers(spark, tmp_path):
+    for day, amounts in (("day 1", "price,freight_value"), ("day 2", "freight_value,price")):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "items.csv").write_text(f"order_id,order_item_id,{amounts}\no,1,100,5\n")
+    files = landing.split_files(landing.scan_lines(spark.read, str(tmp_path)))
+    prices = landing.take_in(files, ITEMS).accepted.select("file_name", "price")
+    assert_same_rows(prices, [("day 1/items.csv", Decimal(100)), ("day 2/items.csv", Decimal(5))])
+    report = folders.describe_folder(spark, str(tmp_path), "order_id")
+    expected = [("day 1/items.csv", 1), ("day 2/items.csv", 1)]
+    assert_same_rows(report.select("file_name", "records"), expected)
+
+
 def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path):
     (tmp_path / "big.csv").write_text("order_id,order_item_id\n" + ("o" * 60 + ",1\n") * 200_000)
     lines = landing.scan_lines(spark.read, str(tmp_path))
@@ -145,6 +168,73 @@ def test_each_file_has_a_preview(spark, mixed_folder, name, column, rows):
     assert len(preview.select(column).dropna().collect()) == rows
 
 
+def wiped_parquet(path: Path) -> None:
+    """Write a Parquet file and damage its second row group on purpose."""
+    pq.write_table(pa.table({"id": [str(i) for i in range(3000)]}), path, row_group_size=1000)
+    start = pq.read_metadata(path).row_group(1).column(0).dictionary_page_offset
+    content = path.read_bytes()
+    path.write_bytes(content[:start] + bytes(200) + content[start + 200 :])
+
+
+def test_parquet_files_are_read_under_their_own_schema_and_none_is_left_out(spark, tmp_path):
+    pq.write_table(pa.table({"id": [1, 1, 2]}), tmp_path / "integers.parquet")
+    pq.write_table(pa.table({" id ": ["a", " a", ""]}), tmp_path / "_padded.parquet")
+    pq.write_table(pa.table({"id": pa.array([], pa.string())}), tmp_path / "rowless.PARQUET")
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "_hidden.csv").write_text("id\na\n")
+    report = folders.describe_folder(spark, str(tmp_path), "id").drop("size_bytes", "landed_at")
+    expected = [
+        ("integers.parquet", "parquet", 3, 2),
+        ("_padded.parquet", "parquet", 3, 1),
+        ("rowless.PARQUET", "parquet", 0, 0),
+        ("empty.csv", "csv", 0, 0),
+        ("_hidden.csv", "csv", None, None),
+    ]
+    assert_same_rows(report, expected)
+
+    wiped_parquet(tmp_path / "wiped.parquet")
+    with pytest.raises(Exception, match="Cannot read wiped.parquet"):
+        folders.describe_folder(spark, str(tmp_path), "id").collect()
+
+
+def test_the_audit_reads_every_file_to_its_end(lake, monkeypatch):
+    # Made-up files, most of them broken on purpose.
+    texts = {
+        "_sound.CSV": (b'a,b\r\n\r\n"x\n\n""y",1\r\nshort\r\n', 2, 2),
+        "header.csv": (b"\na,b,c", 0, 3),
+        "empty.csv": (b"", None, None),
+        "overlong.csv": (b"a\n1,2\n", None, None),
+        "unclosed.csv": (b'a\n"1\n2\n', None, None),
+        "latin.csv": (b"a\n\xe9\n", None, None),
+        "text.parquet": (b"a\n1\n", None, None),
+    }
+    folder = Path(lake.root, "raw", "a.parquet", "b", "c d")
+    folder.mkdir(parents=True)
+    for name, (content, _, _) in {**texts, "ignored.bak": (b"", 0, 0)}.items():
+        (folder / name).write_bytes(content)
+    wiped_parquet(folder / "wiped.parquet")
+    pq.write_table(pa.table({"n": range(3000)}), folder / ".sound.parquet", row_group_size=1000)
+    monkeypatch.setattr(verification, "SPLIT_BYTES", 10_000)
+
+    found = {Path(row.file_path).name: row for row in lake.audit().collect()}
+    expected = {name: tuple(counts) for name, (_, *counts) in texts.items()}
+    expected |= {"wiped.parquet": (None, None), ".sound.parquet": (3000, 1)}
+    assert {name: (row.row_count, row.column_count) for name, row in found.items()} == expected
+    assert all(row.readable == (row.reason is None) for row in found.values())
+
+
+def test_the_archived_lake_is_restored_and_audited(spark, sample_tables, lake):
+    folder = sample_tables / "sf0.001"
+    archive = pq.read_table(folder / "lake_files.parquet").to_pydict()
+    content = dict(zip(archive["file_path"], archive["content"]))
+    found = audit_lake_files(spark, str(folder), lake.root).collect()
+    assert {row.stage for row in found} == {"raw", "staged", "transformed", "cleaned"}
+    assert 0 < lake.results.read_latest("lake_audit").dropna(subset="reason").count() < len(found)
+    for row in found:
+        if row.readable and row.file_format == "parquet":
+            assert row[-2:] == pq.read_table(pa.BufferReader(content[row.file_path])).shape
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         folders.describe_folder(spark, str(tmp_path / "nowhere"), "id")
