@@ -11,6 +11,7 @@ from orderloom.functions.numbers import as_finite, round_half_even
 from orderloom.functions.tails import chi_square_tail, correlation_tail, zero_if_negligible
 from orderloom.functions.text import quoted
 from orderloom.operators.reshape import column_pairs, for_every_pair
+from orderloom.operators.skew import lookup_join
 from orderloom.workspace import materialize
 
 SIGNIFICANCE = 0.05
@@ -60,10 +61,11 @@ def crosstabs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _contingency_sums(cells: DataFrame) -> DataFrame:
     """Reduce sparse contingency tables to the few sums that their statistics need."""
-    column_totals = materialize(cells.groupBy("pair", "y").agg(F.sum("observed").alias("total")))
+    cells = cells.withColumn("column", F.concat_ws(":", "pair", "y"))
+    column_totals = materialize(cells.groupBy("column").agg(F.sum("observed").alias("total")))
     share = F.col("observed") / F.col("total")
     per_row = (
-        cells.join(column_totals, ["pair", "y"])
+        lookup_join(cells, column_totals, "column", "inner", spread_by=["x"])
         .groupBy("pair", "x")
         .agg(
             F.sum("observed").alias("row_total"),

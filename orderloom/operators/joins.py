@@ -25,3 +25,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet."""
     return null_safe_join(incoming, stored.select(*keys), keys, "left_anti")
+
+
+def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose key occurs in a stored ``batch``.
+
+    The batch is counted. While it is small its keys are broadcast, and the table is not shuffled.
+    """
+    wanted = broadcast_if_small(batch.select(*keys), batch.count())
+    return null_safe_join(table, wanted, keys, "left_semi")

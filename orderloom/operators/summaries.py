@@ -98,11 +98,11 @@ def outliers(rows: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> Dat
 def describe(rows: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """One row per column: exact distribution figures for numbers, the top value for labels."""
     described_labels = _describe_labels(rows, labels)
-    return _describe_numbers(rows, numbers).unionByName(described_labels, allowMissingColumns=True)
+    return describe_numbers(rows, numbers).unionByName(described_labels, allowMissingColumns=True)
 
 
-def _describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Skewness is adjusted for the sample size, and is 0 for a constant column."""
+def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Moments and quartiles. Skewness is adjusted for the sample size, and 0 if constant."""
     n = F.count("*").cast("double")
     constant = F.min("value") == F.max("value")
     adjusted_skewness = F.skewness("value") * F.sqrt(n * (n - 1)) / (n - 2)
