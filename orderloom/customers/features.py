@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import ratio, total_money
 from orderloom.functions.times import days_between, is_after
 from orderloom.operators.modes import usual_values
 from orderloom.operators.skew import HotKeys, lookup_join, partition_unless_skewed
-from orderloom.sources.csv import write_csv
+from orderloom.quality.cleaning import clean_tables
+from orderloom.sources.csv import read_csv, write_csv
+from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.lake import Lake
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import (
     CATEGORY,
@@ -29,8 +32,10 @@ from orderloom.tables import (
     ORDERS,
     PAYMENTS,
     PRODUCTS,
+    PROFILES,
     PURCHASE,
     Frames,
+    Table,
 )
 from orderloom.workspace import materialize
 
@@ -48,6 +53,7 @@ BASKET = (
 FEATURE_INPUTS = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS, PAYMENTS)
 FEATURE_TABLE = "customer_features"
 FEATURE_EXPORT = "customer_features_csv"
+FEATURE_FILE = Table(FEATURE_EXPORT, PROFILES.schema[1:], key=(*FEATURES, *NOMINALS))
 
 
 def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -147,9 +153,22 @@ def store_features(cleaned: Frames, store: SnapshotStore) -> DataFrame:
     return stored
 
 
-def export_features(features: DataFrame, store: SnapshotStore) -> None:
-    """Write the features as anonymous CSV, in which people with equal features are one row."""
-    write_csv(features.drop(PERSON).distinct(), store.new_path(FEATURE_EXPORT))
+def repair_and_store(raw: Frames, lake: Lake) -> DataFrame:
+    """Repair the raw tables and write the feature table that they give."""
+    return store_features(clean_tables(raw, lake.cleaned), lake.results)
+
+
+def export_features(features: DataFrame, store: SnapshotStore) -> str:
+    """Write the feature file, anonymous CSV in which equal people are one row; return its path."""
+    path = store.new_path(FEATURE_EXPORT)
+    write_csv(features.drop(PERSON).distinct(), path)
+    return path
+
+
+def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
+    """A stored copy of a feature file, for the many scans of a report; fails if it is missing."""
+    FileSystem(spark, path).require(path)
+    return materialize(read_csv(spark, path, FEATURE_FILE).select(*FEATURE_FILE.columns))
 
 
 def _known(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,34 +11,34 @@ from pyspark.sql import functions as F
 from orderloom.customers import features
 from orderloom.customers.dashboard import SegmentFilter, select_segment
 from orderloom.functions.vectors import distance_to
-from orderloom.quality.cleaning import clean_tables
-from orderloom.segmentation import centres, kmeans, profiles, training
+from orderloom.segmentation import centres, kmeans, profiles, scoring, training
 from orderloom.segmentation.birch import fit_birch
 from orderloom.segmentation.centres import CentreModel
-from orderloom.segmentation.components import Components
+from orderloom.segmentation.components import COMPONENT_TABLE, Components
 from orderloom.segmentation.scaler import Scaler
 from orderloom.segmentation.scores import separation_scores
-from orderloom.segmentation.silhouette import silhouettes
+from orderloom.segmentation.silhouette import STANDARD_ERROR, silhouettes
+from orderloom.segmentation.store import save_models
+from orderloom.segmentation.training import training_points
 from orderloom.sources.lake import Lake
 from orderloom.sources.parquet import read_table, read_tables
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import PROFILES, SCALED_FEATURES, SCORE_REQUESTS, SEGMENT_CENTRES
-from orderloom.workspace import cached
+from orderloom.workspace import cached, in_parallel, without_leftovers
 
 log = logging.getLogger(__name__)
 
 _KEY = "profile_id"
 
 
-def _scaled_profiles(
-    spark: SparkSession, data_dir: str, save_to: SnapshotStore | None = None
-) -> DataFrame:
-    """All profiles with their standardised features, saving the scaler if a store is given."""
+def _scaler_and_points(spark: SparkSession, data_dir: str) -> tuple[Scaler, DataFrame]:
     customers = read_table(spark, data_dir, PROFILES)
     scaler = Scaler.fit(customers)
-    if save_to:
-        scaler.save(save_to)
-    return scaler.transform(customers)
+    return scaler, scaler.transform(customers)
+
+
+def _scaled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scaler_and_points(spark, data_dir)[1]
 
 
 def _stored_model(spark: SparkSession, data_dir: str, name: str) -> CentreModel:
@@ -52,16 +53,16 @@ def standardize_features(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Put the twelve features on one scale, and save that scale for later scoring."""
-    scaled = _scaled_profiles(spark, data_dir, save_to=Lake.at(spark, lake_dir).models)
-    return scaled.select(_KEY, *SCALED_FEATURES)
+    scaler, points = _scaler_and_points(spark, data_dir)
+    scaler.save(Lake.at(spark, lake_dir).models)
+    return points.select(_KEY, *SCALED_FEATURES)
 
 
 def pca_projection(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every customer on the two leading components, with the variance that they explain."""
-    store = Lake.at(spark, lake_dir).models
-    points = _scaled_profiles(spark, data_dir, save_to=store)
+    scaler, points = _scaler_and_points(spark, data_dir)
     components = Components.fit(points)
-    components.save(store)
+    save_models(Lake.at(spark, lake_dir).models, scaler, components=components)
     explained = (
         F.lit(share).cast("double").alias(f"explained_{number}")
         for number, share in enumerate(components.explained, start=1)
@@ -72,46 +73,49 @@ def pca_projection(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 def pca_loadings(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What the two leading components are made of, and the variance that each explains."""
     store = Lake.at(spark, lake_dir).models
-    return Components.fit(_scaled_profiles(spark, data_dir, save_to=store)).save(store)
+    scaler, points = _scaler_and_points(spark, data_dir)
+    save_models(store, scaler, components=Components.fit(points))
+    return store.read_latest(COMPONENT_TABLE)
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Three k-means segments, with each customer's distance to the mean of their segment."""
-    store = Lake.at(spark, lake_dir).models
-    with training.training_points(read_table(spark, data_dir, PROFILES), _KEY, store) as points:
+    with training_points(read_table(spark, data_dir, PROFILES), _KEY) as (scaler, points):
         fit = kmeans.fit_kmeans(points, _KEY)
-    centres.save_models([fit.model], store)
+    save_models(Lake.at(spark, lake_dir).models, scaler, [fit.model])
     distance = distance_to(SCALED_FEATURES, fit.means, "cluster_no")
     return fit.model.assign(points).select(_KEY, "cluster_no", distance.alias("distance"))
 
 
 def minibatch_segments(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    batch_size: int = kmeans.BATCH_SIZE,
+    tolerance: float = kmeans.BATCH_TOLERANCE,
 ) -> DataFrame:
     """Three segments learned from random batches instead of full passes."""
-    store = Lake.at(spark, lake_dir).models
-    points = _scaled_profiles(spark, data_dir, save_to=store)
-    model = kmeans.fit_minibatch(points, _KEY)
-    centres.save_models([model], store)
+    with training_points(read_table(spark, data_dir, PROFILES), _KEY) as (scaler, points):
+        model = kmeans.fit_minibatch(points, _KEY, batch_size=batch_size, tolerance=tolerance)
+    save_models(Lake.at(spark, lake_dir).models, scaler, [model])
     return model.assign(points).select(_KEY, "cluster_no")
 
 
 def birch_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Three BIRCH segments, with the subcluster that each customer is nearest to."""
-    store = Lake.at(spark, lake_dir).models
-    points = _scaled_profiles(spark, data_dir, save_to=store)
+    scaler, points = _scaler_and_points(spark, data_dir)
     model = fit_birch(points)
-    centres.save_models([model], store)
-    return model.assign(points).selectExpr(_KEY, "cluster_no", "centre_id AS subcluster_id")
+    save_models(Lake.at(spark, lake_dir).models, scaler, [model])
+    labelled = model.assign(points.select(_KEY, *SCALED_FEATURES))
+    return labelled.selectExpr(_KEY, "cluster_no", "centre_id AS subcluster_id")
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Refresh the stored k-means model on today's customers, keeping its cluster numbers."""
-    store = Lake.at(spark, lake_dir).models
     model = _stored_model(spark, data_dir, "kmeans")
-    with training.training_points(read_table(spark, data_dir, PROFILES), _KEY, store) as points:
+    with training_points(read_table(spark, data_dir, PROFILES), _KEY) as (scaler, points):
         fit = kmeans.refine(points, model)
-    centres.save_models([fit.moved], store)
+    save_models(Lake.at(spark, lake_dir).models, scaler, [fit.moved])
     return fit.report(spark)
 
 
@@ -124,11 +128,12 @@ def train_segment_models(
     return training.label_and_compare(customers, _KEY, trained, lake.results)
 
 
+@without_leftovers
 def segment_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """From the raw tables to a segment and a persona for every customer."""
     lake = Lake.at(spark, lake_dir)
-    cleaned = clean_tables(read_tables(spark, data_dir, features.FEATURE_INPUTS), lake.cleaned)
-    return training.segment(features.store_features(cleaned, lake.results), features.PERSON, lake)
+    people = features.repair_and_store(read_tables(spark, data_dir, features.FEATURE_INPUTS), lake)
+    return training.segment(people, features.PERSON, lake)
 
 
 def predict_request_segments(
@@ -136,9 +141,41 @@ def predict_request_segments(
 ) -> DataFrame:
     """Score hand-entered customers with the saved scaler and the model that each one names."""
     store = Lake.at(spark, lake_dir).models
-    Scaler.fit(read_table(spark, data_dir, PROFILES)).save(store)
-    centres.save_models(_stored_models(spark, data_dir), store)
-    return training.score_requests(read_table(spark, data_dir, SCORE_REQUESTS), store)
+    scaler = Scaler.fit(read_table(spark, data_dir, PROFILES))
+    save_models(store, scaler, _stored_models(spark, data_dir))
+    return scoring.score_requests(read_table(spark, data_dir, SCORE_REQUESTS), store)
+
+
+def score_with_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    wanted: SegmentFilter | None = None,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Map, cluster and name the shop's filtered customers and the requests with saved models.
+
+    Without a ``models_dir``, the scaler and components of the profiles and the stored models,
+    k-means refreshed, are first saved in the lake.
+    """
+    lake = Lake.at(spark, lake_dir)
+    raw = read_tables(spark, data_dir, features.FEATURE_INPUTS)
+    steps = {"features": partial(features.repair_and_store, raw, lake)}
+    if not models_dir:
+        steps["models"] = partial(_save_refreshed_models, spark, data_dir, lake.models)
+    customers = select_segment(in_parallel(spark, steps)["features"], wanted)
+    store = SnapshotStore(spark, models_dir) if models_dir else lake.models
+    requests = read_table(spark, data_dir, SCORE_REQUESTS)
+    return scoring.map_and_name(customers, features.PERSON, requests, store, lake.results)
+
+
+def _save_refreshed_models(spark: SparkSession, data_dir: str, store: SnapshotStore) -> None:
+    with training_points(read_table(spark, data_dir, PROFILES), _KEY) as (scaler, points):
+        models = [
+            kmeans.refine(points, model).moved if model.name == "kmeans" else model
+            for model in _stored_models(spark, data_dir)
+        ]
+        save_models(store, scaler, models, Components.fit(points))
 
 
 def dashboard_personas(
@@ -185,12 +222,14 @@ def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation_scores(centres.with_labels(_scaled_profiles(spark, data_dir), models), models)
 
 
-def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean Euclidean silhouette of each stored model."""
+def silhouette_scores(
+    spark: SparkSession, data_dir: str, error: float = STANDARD_ERROR
+) -> DataFrame:
+    """The mean Euclidean silhouette of each stored model, to a given standard error."""
     models = _stored_models(spark, data_dir)
     points = _scaled_profiles(spark, data_dir).select(_KEY, *SCALED_FEATURES)
     with cached(centres.with_labels(points, models)) as labelled:
-        return silhouettes(labelled, _KEY, models)
+        return silhouettes(labelled, _KEY, models, error)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,12 @@
 """Customer segmentation: scaling, principal components, clustering, scores and personas.
 
-"Points" are rows that carry the twelve standardised features. Spark makes every pass over them;
-a fitted model is a few numbers that go back into the plan as literals.
+"Points" are rows that carry the twelve standardised features. Spark makes every pass over them.
+A model of few centres goes back into the plan as literals; one of many stays a table.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry their own code, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,74 +1,148 @@
-"""BIRCH (Zhang, Ramakrishnan and Livny, 1996), with a grid in place of its in-memory tree.
+"""BIRCH (Zhang, Ramakrishnan and Livny, 1996), with sorted blocks in place of its tree.
 
-A subcluster is summed up by its count and coordinate sums, which add up in any order. Points
-are therefore grouped by grid cell, with cells so small that no subcluster can exceed the radius.
-As in the paper, the radius grows until the subclusters fit a fixed budget; Ward's method then
-merges them, and every point takes the cluster of its nearest subcluster.
+A subcluster is summed up by its ``members``, its centre and its ``scatter``, the summed squared
+distance from that centre. Its radius is the root of the scatter per member. Summaries are sorted
+along a space-filling curve and cut into blocks of neighbours, and each task works on one block:
+first to absorb summaries while the radius allows it, then to merge them by Ward's method.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import sql_double
-from orderloom.operators.reshape import with_column_once
-from orderloom.segmentation.centres import CentreModel
+from orderloom.operators.ordering import number_rows
+from orderloom.operators.skew import lookup_join
+from orderloom.segmentation.centre_tables import model_of
+from orderloom.segmentation.centres import CentreModel, Model
 from orderloom.segmentation.kmeans import CLUSTERS
+from orderloom.segmentation.restarts import coordinates
 from orderloom.segmentation.ward import ward_labels
-from orderloom.tables import SCALED_FEATURES
-from orderloom.workspace import to_matrix
-
-log = logging.getLogger(__name__)
+from orderloom.tables import DOUBLE, LONG, SCALED_FEATURES, schema_of
+from orderloom.workspace import RowCounter, materialize
 
 RADIUS = 0.5
-MAX_SUBCLUSTERS = 5000
-_GROWTH = 1.3
-_RADII_PER_SCAN = 10
+BLOCK_SUMMARIES = 4096
 
+# Absorbing is repeated, with other block borders, while it removes this share of the summaries.
+_WORTHWHILE = 0.1
+# Each level of merging leaves one group for this many.
+_MERGED_PER_LEVEL = 8
+# The curve visits cells half a standard deviation wide, 32 of them along each feature.
+_CURVE_BITS = 5
+_SUMMARY = schema_of(id=LONG, members=LONG, **dict.fromkeys(("scatter", *SCALED_FEATURES), DOUBLE))
+_PARENTS = schema_of(id=LONG, group=LONG)
 
-def _cell_sql(radius: str) -> list[str]:
-    """The grid cell of a point; the half diagonal of a cell equals ``radius``."""
-    side_per_radius = sql_double(2 / math.sqrt(len(SCALED_FEATURES)))
-    return [f"floor({name} / ({radius} * {side_per_radius}) + 0.5D)" for name in SCALED_FEATURES]
 
+def fit_birch(
+    points: DataFrame, k: int = CLUSTERS, radius: float = RADIUS, block: int = BLOCK_SUMMARIES
+) -> Model:
+    """Subclusters of at most ``radius``, merged into ``k`` clusters; nothing limits their number.
 
-def _promising_radii(points: DataFrame, radius: float, budget: int) -> Iterator[float]:
-    """Ever larger radii, skipping those whose estimated number of cells is over the budget."""
-    cell = F.expr(f"xxhash64({', '.join(_cell_sql('radius'))})")
-    while True:
-        radii = [radius * _GROWTH**step for step in range(_RADII_PER_SCAN)]
-        trials = points.withColumn("radius", F.explode(F.lit(radii)))
-        by_radius = with_column_once(trials, "cell", cell).groupBy("radius")
-        cells = dict(by_radius.agg(F.approx_count_distinct("cell")).collect())
-        yield from (each for each in radii if cells.get(each, 0) <= budget)
-        radius = radii[-1] * _GROWTH
+    The model labels a point with the cluster of its nearest subcluster.
+    """
+    summaries = subclusters(points, radius, block)
+    if not (size := summaries.count()):
+        return CentreModel.fitted("birch", np.zeros((1, len(SCALED_FEATURES))))
+    centres = summaries.join(_clusters(summaries, size, k, block), "id").select(
+        F.col("id").alias("centre_id"),
+        F.lit("birch").alias("model_name"),
+        F.col("group").cast("int").alias("cluster_no"),
+        *SCALED_FEATURES,
+    )
+    return model_of("birch", materialize(centres))
 
 
 def subclusters(
-    points: DataFrame, radius: float = RADIUS, budget: int = MAX_SUBCLUSTERS
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Summarise all points: the radius reached, and each subcluster's size and centre."""
-    for reached in _promising_radii(points, radius, budget):
-        cell = F.expr(f"array({', '.join(_cell_sql(sql_double(reached)))})").alias("cell")
-        cells = points.groupBy(cell).agg(F.count("*"), *map(F.avg, SCALED_FEATURES))
-        summaries = to_matrix(cells.orderBy("cell").limit(budget + 1).drop("cell"))
-        if len(summaries) <= budget:
-            break
-    return reached, summaries[:, 0], summaries[:, 1:]
+    points: DataFrame, radius: float = RADIUS, block: int = BLOCK_SUMMARIES
+) -> DataFrame:
+    """Stored summaries that hold every point exactly once, none wider than ``radius``."""
+    # A cell whose half diagonal is the radius cannot be too wide; this also pools equal points.
+    side = 2 * radius / math.sqrt(len(SCALED_FEATURES))
+    cell = (F.floor(F.col(name) / side + 0.5) for name in SCALED_FEATURES)
+    summaries = points.groupBy(*cell).agg(
+        F.count("*").alias("members"),
+        F.round(F.count("*") * sum(map(F.var_pop, SCALED_FEATURES)), 9).alias("scatter"),
+        *(_steady(F.avg(name)).alias(name) for name in SCALED_FEATURES),
+    )
+    for turn in count():
+        blocks, before = _in_blocks(summaries, block, turn)
+        after = RowCounter()
+        absorbed = blocks.applyInArrow(lambda rows: _absorb(rows, radius), _SUMMARY)
+        summaries = materialize(after.watch(absorbed))
+        if before <= block or after.total > (1 - _WORTHWHILE) * before:
+            return summaries
 
 
-def fit_birch(
-    points: DataFrame, k: int = CLUSTERS, radius: float = RADIUS, budget: int = MAX_SUBCLUSTERS
-) -> CentreModel:
-    """A model with one centre per subcluster, each carrying one of ``k`` cluster numbers."""
-    reached, sizes, centres = subclusters(points, radius, budget)
-    log.info("%d subclusters of radius at most %.2f", len(sizes), reached)
-    if len(sizes) == 0:
-        return CentreModel.fitted("birch", np.zeros((1, len(SCALED_FEATURES))))
-    return CentreModel.fitted("birch", centres, ward_labels(centres, sizes, k))
+def _clusters(summaries: DataFrame, size: int, k: int, block: int) -> DataFrame:
+    """Each summary's ``id`` and its final ``group``, from merging level by level."""
+    is_last = size <= block
+    blocks, _ = _in_blocks(summaries, block, turn=0)
+    parents = materialize(
+        blocks.applyInArrow(lambda rows: _merge(rows, k if is_last else None), _PARENTS)
+    )
+    if is_last:
+        return parents
+    weight = F.col("members")
+    means = (_steady(F.sum(weight * F.col(x)) / F.sum(weight)).alias(x) for x in SCALED_FEATURES)
+    by_group = summaries.join(parents, "id").groupBy(F.col("group").alias("id"))
+    merged = materialize(by_group.agg(F.sum(weight).alias("members"), *means))
+    above = _clusters(merged, merged.count(), k, block).toDF("group", "final")
+    labelled = lookup_join(parents, above, "group", "inner", ["id"])
+    return labelled.select("id", F.col("final").alias("group"))
+
+
+def _steady(mean: Column) -> Column:
+    """Rounded, so that the order of a sum does not show."""
+    return F.rint(mean * 2.0**30) / 2.0**30
+
+
+def _in_blocks(summaries: DataFrame, block: int, turn: int) -> tuple[GroupedData, int]:
+    """Runs of ``block`` summaries along a Z-order curve that changes with ``turn``; their count."""
+    names = np.roll(SCALED_FEATURES, 5 * turn)
+    middle, last = 2 ** (_CURVE_BITS - 1) + 0.7 * turn, 2**_CURVE_BITS - 1
+    cells = ", ".join(f"floor(least(greatest(2 * {x} + {middle}D, 0), {last}))" for x in names)
+    bits = ", ".join(f"transform(cells, cell -> getbit(cell, {i}))" for i in range(_CURVE_BITS))
+    curve = f"aggregate(reverse(flatten(array({bits}))), 0L, (code, digit) -> 2 * code + digit)"
+    placed = (
+        summaries.select(*(name for name in _SUMMARY.names if name in summaries.columns))
+        .withColumn("cells", F.expr(f"array({cells})"))
+        .withColumn("curve", F.expr(curve))
+        .drop("cells")
+    )
+    numbered = number_rows(placed, ["curve", *SCALED_FEATURES], "place", start=0)
+    blocks = numbered.withColumn("block", F.expr(f"place div {block}")).groupBy("block")
+    return blocks, numbered.count()
+
+
+def _absorb(block: pa.Table, radius: float) -> pa.Table:
+    """Add each summary to the nearest earlier one if the result is narrow enough."""
+    block = block.sort_by("place")
+    centres = coordinates(block)
+    members, scatters = (block[name].to_numpy().copy() for name in ("members", "scatter"))
+    lengths, kept = (centres**2).sum(axis=1), 1
+    for row in range(1, len(block)):
+        into = int((lengths[:kept] - 2 * (centres[:kept] @ centres[row])).argmin())
+        gap, total = centres[row] - centres[into], members[into] + members[row]
+        share = members[row] / total
+        scatter = scatters[into] + scatters[row] + members[into] * share * (gap @ gap)
+        if scatter <= radius**2 * total:
+            merged = centres[into] + share * gap, total, scatter
+        else:
+            into, kept, merged = kept, kept + 1, (centres[row], members[row], scatters[row])
+        centres[into], members[into], scatters[into] = merged
+        lengths[into] = centres[into] @ centres[into]
+    return pa.table([block["place"], members, scatters, *centres.T], _SUMMARY.names)[:kept]
+
+
+def _merge(block: pa.Table, groups: int | None) -> pa.Table:
+    """Merge a block into ``groups``, or else a fixed share; groups are numbered from its start."""
+    block = block.sort_by("place")
+    wanted = groups or math.ceil(len(block) / _MERGED_PER_LEVEL)
+    labels = ward_labels(coordinates(block), block["members"].to_numpy(), wanted)
+    return pa.table({"id": block["id"], "group": labels + block["place"][0].as_py()})

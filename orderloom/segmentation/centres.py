@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from typing import Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.vectors import distance_to, element_sql, nearest_centre
-from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import SCALED_FEATURES, SEGMENT_CENTRES
 from orderloom.workspace import small_table
 
-# Centres travel inside query plans, so their number is bounded.
-MAX_CENTRES = 50_000
-
 
 class UnknownModelError(LookupError):
     """No centres are stored under a model's name."""
 
 
+class Model(Protocol):
+    """What few centres in a query plan and many centres in a table have in common."""
+
+    name: str
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """``points`` with ``centre_id``, ``cluster_no`` and ``distance`` of the nearest centre."""
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per centre, with the columns of ``SEGMENT_CENTRES``."""
+
+
 @dataclass(frozen=True, eq=False)
 class CentreModel:
-    """Centres in standardised units, in the order of their ids, so ties go to the lowest id."""
+    """A few centres in standardised units, in the order of their ids; ties go to the lowest."""
 
     name: str
     positions: np.ndarray
@@ -49,10 +58,11 @@ class CentreModel:
             raise UnknownModelError(f"Model {name!r} has no centres")
         return found[0]
 
-    def labels_like(self, other: CentreModel) -> bool:
-        """Whether both have the same centres and labels, and so label every point alike."""
-        same_labels = list(self.cluster_nos) == list(other.cluster_nos)
-        return same_labels and np.array_equal(self.positions, other.positions)
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per centre."""
+        centres = zip(self.centre_ids, self.cluster_nos, self.positions.tolist())
+        rows = [(number, self.name, label, *position) for number, label, position in centres]
+        return small_table(spark, rows, SEGMENT_CENTRES.schema).coalesce(1)
 
     def nearest(self) -> Column:
         """The index of each point's nearest centre."""
@@ -73,10 +83,8 @@ class CentreModel:
 
 
 def read_models(centres: DataFrame) -> list[CentreModel]:
-    """Every model in a table of centres, by name."""
-    rows = centres.select(*SEGMENT_CENTRES.columns).take(MAX_CENTRES + 1)
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"More than {MAX_CENTRES} centres; read the models one at a time")
+    """Every model in a small table of centres, such as hand-set ones, by name."""
+    rows = centres.select(*SEGMENT_CENTRES.columns).collect()
     rows.sort(key=lambda row: (row.model_name, row.centre_id))
     models = []
     for name, own in groupby(rows, key=lambda row: row.model_name):
@@ -85,38 +93,16 @@ def read_models(centres: DataFrame) -> list[CentreModel]:
     return models
 
 
-def save_models(models: Iterable[CentreModel], store: SnapshotStore) -> None:
-    """Save models together as one table with a row per centre."""
-    rows = [
-        (centre_id, model.name, cluster_no, *position)
-        for model in models
-        for centre_id, cluster_no, position in zip(
-            model.centre_ids, model.cluster_nos, model.positions.tolist()
-        )
-    ]
-    centres = small_table(store.spark, rows, SEGMENT_CENTRES.schema)
-    store.write(SEGMENT_CENTRES.name, centres.coalesce(1))
-
-
-def load_models(store: SnapshotStore) -> list[CentreModel]:
-    """The models that were saved last, by name."""
-    return read_models(store.read_latest(SEGMENT_CENTRES.name, SEGMENT_CENTRES.schema))
-
-
-def load_model(store: SnapshotStore, name: str) -> CentreModel:
-    """One of the models that were saved last."""
-    return CentreModel.named(store.read_latest(SEGMENT_CENTRES.name, SEGMENT_CENTRES.schema), name)
-
-
-def with_labels(points: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
+def with_labels(points: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``points`` with ``labels``, an array of their cluster number under each model."""
-    nearest = {f"_centre_{i}": model.nearest() for i, model in enumerate(models)}
-    labels = (element_sql(model.cluster_nos, "INT", index) for model, index in zip(models, nearest))
-    listed = F.expr(f"CAST(array({', '.join(labels)}) AS ARRAY<INT>)")
-    return points.withColumns(nearest).withColumn("labels", listed).drop(*nearest)
+    labels = [f"_label_{number}" for number in range(len(models))]
+    for model, label in zip(models, labels):
+        assigned = model.assign(points).drop("centre_id", "distance")
+        points = assigned.withColumnRenamed("cluster_no", label)
+    return points.withColumn("labels", F.array(*labels).cast("array<int>")).drop(*labels)
 
 
-def per_model(labelled: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
+def per_model(labelled: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The rows of ``with_labels`` once for each ``model_name``, with its ``cluster_no``."""
     pairs = F.inline(F.arrays_zip(_names(models), "labels")).alias("model_name", "cluster_no")
     return labelled.select("*", pairs).drop("labels")
@@ -136,5 +122,5 @@ def assign_by_name(points: DataFrame, models: Sequence[CentreModel]) -> DataFram
     return all_centres.assign(points, F.get(nearest.cast("array<int>"), own_model))
 
 
-def _names(models: Sequence[CentreModel]) -> Column:
+def _names(models: Sequence[Model]) -> Column:
     return F.lit([model.name for model in models]).cast("array<string>")

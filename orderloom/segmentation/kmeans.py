@@ -6,22 +6,32 @@ on how the input is partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.vectors import nearest_centre
 from orderloom.operators.sampling import DEFAULT_SEED, lot
 from orderloom.segmentation.centres import CentreModel
-from orderloom.segmentation.seeding import starting_centres
+from orderloom.segmentation.restarts import starting_centres, tally
 from orderloom.tables import DOUBLE, INT, LONG, SCALED_FEATURES, schema_of
 from orderloom.workspace import cached, small_table
 
 CLUSTERS = 3
 TOLERANCE = 1e-4
 MAX_PASSES = 300
+BATCH_SIZE = 8192
+BATCH_TOLERANCE = 1e-3
+
+# A restart is given up when this many more passes at its present pace would not make it the best.
+_PATIENCE = 5
+# The first batches only move the centres away from their seeds; the running means start later.
+_BURN_IN = 5
+_BATCHES_PER_SCAN = 32
 
 _REPORT = schema_of(
     centre_id=LONG,
@@ -53,16 +63,6 @@ class KMeansFit:
         return small_table(spark, rows, _REPORT)
 
 
-def _member_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each centre, the number of points nearest to it and the sum of their coordinates."""
-    totals = F.expr(f"array({', '.join(f'sum({name})' for name in SCALED_FEATURES)})")
-    labelled = points.withColumn("centre", nearest_centre(SCALED_FEATURES, centres))
-    members, sums = np.zeros(len(centres), np.int64), np.zeros(centres.shape)
-    for centre, count, total in labelled.groupBy("centre").agg(F.count("*"), totals).collect():
-        members[centre], sums[centre] = count, total
-    return members, sums
-
-
 def refine(
     points: DataFrame,
     model: CentreModel,
@@ -73,41 +73,22 @@ def refine(
 
     Centres keep their ids and cluster numbers; one without members stays where it is.
     """
-    for passes in range(1, max_passes + 1):
-        centres = model.positions
-        members, sums = _member_sums(points, centres)
-        means = np.divide(sums, members[:, None], out=centres.copy(), where=members[:, None] > 0)
-        fit = KMeansFit(model, means, members, passes)
-        if ((means - centres) ** 2).sum() <= tolerance:
-            break
-        model = fit.moved
-    return fit
-
-
-def _start(points: DataFrame, key: str, k: int, seed: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of points, starting centres, and the sampled points behind each centre.
-
-    If the sample holds fewer than ``k`` distinct points, the farthest of all make up the rest.
-    """
-    total = points.count()
-    if total == 0:
-        return total, np.zeros((1, len(SCALED_FEATURES))), np.zeros(1)
-    centres, support = starting_centres(points, key, total, k, seed)
-    while len(centres) < k:
-        by_distance = CentreModel.fitted("start", centres).assign(points).where("distance > 0")
-        farthest = by_distance.agg(F.max(F.struct("distance", *SCALED_FEATURES))).first()[0]
-        if farthest is None:
-            break
-        centres, support = np.vstack([centres, farthest[1:]]), np.append(support, 1)
-    return total, centres, support
+    centres, *outcome = _best_lloyd(points, model.positions[None], tolerance, max_passes)
+    return KMeansFit(replace(model, positions=centres), *outcome)
 
 
 def fit_kmeans(
     points: DataFrame, key: str, k: int = CLUSTERS, seed: int = DEFAULT_SEED
 ) -> KMeansFit:
-    """K-means over all ``points``, which should be cached. ``key`` identifies a point."""
-    _, centres, _ = _start(points, key, k, seed)
-    return refine(points, CentreModel.fitted("kmeans", centres))
+    """The best of several restarts over all ``points``, which should be cached.
+
+    ``key`` identifies a point. The largest cluster is number 0.
+    """
+    starts = starting_centres(points, key, k, seed)
+    centres, means, members, passes = _best_lloyd(points, starts, TOLERANCE, MAX_PASSES)
+    order = _largest_first(centres, members)
+    model = CentreModel.fitted("kmeans", centres[order])
+    return KMeansFit(model, means[order], members[order], passes)
 
 
 def fit_minibatch(
@@ -115,20 +96,59 @@ def fit_minibatch(
     key: str,
     k: int = CLUSTERS,
     seed: int = DEFAULT_SEED,
-    batch_size: int = 65_536,
-    batches: int = 5,
+    batch_size: int = BATCH_SIZE,
+    tolerance: float = BATCH_TOLERANCE,
 ) -> CentreModel:
     """Centres as running means over random batches (Sculley, "Web-Scale K-Means", 2010).
 
-    One scan draws all batches, so the cost of learning does not grow with the table. The sample
-    behind the starting centres counts as the first batch.
+    Batches are drawn until one moves the best restart's centres by at most ``tolerance``, in
+    summed squares. The seeds and the final choice among the restarts come from all ``points``.
     """
-    total, centres, seen = _start(points, key, k, seed)
-    slots = max(batches, total / batch_size)
-    drawn = points.withColumn("batch", F.floor(lot(key, seed + 1) * slots))
-    with cached(drawn.where(F.col("batch") < batches).select("batch", *SCALED_FEATURES)) as pool:
-        for batch in range(batches):
-            members, sums = _member_sums(pool.where(f"batch = {batch}"), centres)
-            seen = seen + members
-            centres = centres + (sums - members[:, None] * centres) / np.maximum(seen, 1)[:, None]
-    return CentreModel.fitted("minibatch_kmeans", centres)
+    if batch_size < 1 or tolerance <= 0:
+        raise ValueError("The batch size and the tolerance must be positive")
+    centres, seen = starting_centres(points, key, k, seed), 0
+    with closing(_random_batches(points, key, seed, batch_size)) as batches:
+        for number, batch in enumerate(batches, start=1):
+            found = tally(batch, centres)
+            seen = found.members + (seen if number > _BURN_IN else 0)
+            pull = (found.members / np.maximum(seen, 1))[..., None]
+            moves = (found.means(centres) - centres) * pull
+            centres = centres + moves
+            if number > _BURN_IN and (moves[found.costs.argmin()] ** 2).sum() <= tolerance:
+                break
+    overall = tally(points, centres)
+    best = overall.costs.argmin()
+    order = _largest_first(centres[best], overall.members[best])
+    return CentreModel.fitted("minibatch_kmeans", centres[best][order])
+
+
+def _best_lloyd(
+    points: DataFrame, centres: np.ndarray, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The best restart's last centres, their members' means and counts, and the passes run."""
+    earlier = np.inf
+    for passes in range(1, max_passes + 1):
+        found = tally(points, centres)
+        means, costs = found.means(centres), found.costs
+        settled = ((means - centres) ** 2).sum(axis=(1, 2)) <= tolerance
+        hopeless = costs - _PATIENCE * np.abs(earlier - costs) > costs.min()
+        if (settled | hopeless).all() or passes == max_passes:
+            break
+        centres, earlier = np.where(settled[:, None, None], centres, means), costs
+    best = costs.argmin()
+    return centres[best], means[best], found.members[best], passes
+
+
+def _random_batches(points: DataFrame, key: str, seed: int, size: int) -> Iterator[DataFrame]:
+    """Endless batches of about ``size`` points. One scan of the table draws many of them."""
+    slots = max(round(points.count() / size), 1)
+    per_scan = min(slots, _BATCHES_PER_SCAN)
+    for scan in count(1):
+        drawn = points.withColumn("batch", F.floor(lot(key, seed + scan) * slots))
+        with cached(drawn.where(F.col("batch") < per_scan)) as pool:
+            for batch in range(per_scan):
+                yield pool.where(F.col("batch") == batch)
+
+
+def _largest_first(centres: np.ndarray, members: np.ndarray) -> np.ndarray:
+    return np.lexsort((*centres.round(6).T, -members))

@@ -40,18 +40,18 @@ class Scaler:
         return cls._from_table(per_column(filled, aggregates))
 
     @classmethod
-    def load(cls, models: SnapshotStore) -> Scaler:
-        """The scaler that was saved last."""
-        return cls._from_table(models.read_latest(_TABLE, _SCHEMA))
+    def load(cls, models: SnapshotStore, stamp: str | None = None) -> Scaler:
+        """The scaler that was saved under ``stamp``, or else last."""
+        return cls._from_table(models.read_run(_TABLE, stamp, _SCHEMA))
 
     @classmethod
     def _from_table(cls, table: DataFrame) -> Scaler:
         return cls({feature: (mean, deviation) for feature, mean, deviation in table.collect()})
 
-    def save(self, models: SnapshotStore) -> None:
+    def save(self, models: SnapshotStore, stamp: str | None = None) -> None:
         """Save the scaler as a table with one row per feature."""
         rows = [(feature, *moments) for feature, moments in self.moments.items()]
-        models.write(_TABLE, small_table(models.spark, rows, _SCHEMA).coalesce(1))
+        models.write(_TABLE, small_table(models.spark, rows, _SCHEMA).coalesce(1), stamp)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with each standardised feature added as ``z_<feature>``."""

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.segmentation.centres import CentreModel, per_model
+from orderloom.segmentation.centres import Model, per_model
 from orderloom.tables import DOUBLE, INT, SCALED_FEATURES, TEXT, schema_of
 from orderloom.workspace import small_table
 
@@ -24,7 +24,7 @@ _SCORES = schema_of(
 )
 
 
-def separation_scores(labelled: DataFrame, models: Sequence[CentreModel]) -> DataFrame:
+def separation_scores(labelled: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Both scores for each model, around each cluster's own mean; null where undefined.
 
     ``labelled`` comes from ``with_labels``. Two passes reduce it to one row per cluster.

@@ -1,9 +1,10 @@
 """The mean Euclidean silhouette, in time linear in the number of points.
 
-The exact mean needs every pair of points. Here a uniform sample of probes gets its exact
-silhouettes, measured against all points in one scan, and the sample grows until the standard
-error of their mean is small. A table no larger than the sample is scored exactly. MLlib's
-evaluator uses squared distances, which gives a different score.
+The exact mean needs every pair of points. Here every point gets a rough silhouette from the means
+and variances of the clusters, which give its root mean square distance to their members. The bias
+of that is measured on uniform probes, whose exact silhouettes take one scan of all points, and
+probes are added until the standard error is small enough. MLlib's evaluator uses squared
+distances, which gives a different score.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import sql_double
+from orderloom.functions.vectors import dot_sql, squared_length
 from orderloom.operators.sampling import DEFAULT_SEED, sample_rows
-from orderloom.segmentation.centres import CentreModel
+from orderloom.segmentation.centres import Model
 from orderloom.tables import DOUBLE, INT, LONG, SCALED_FEATURES, TEXT, schema_of
 from orderloom.workspace import small_table, to_matrix
 
-FIRST_PROBES = 3000
-# Silhouettes lie in [-1, 1], so this is reached with 62,500 probes at the very most.
-STANDARD_ERROR = 0.004
+FIRST_PROBES = 1000
+STANDARD_ERROR = 0.002
 
 # A block of this many distances stays in the processor's cache.
 _BLOCK_CELLS = 1 << 16
@@ -32,11 +34,13 @@ _SCORES = schema_of(model_name=TEXT, customers=LONG, clusters=INT, silhouette=DO
 
 
 class _Clusters(NamedTuple):
-    """Three arrays with an entry for each cluster that has members, under any of the models."""
+    """Arrays with an entry for each cluster that has members, under any of the models."""
 
     model: np.ndarray
     label: np.ndarray
     size: np.ndarray
+    mean_square: np.ndarray
+    mean: np.ndarray
 
     def under(self, model: int) -> int:
         """How many clusters of one model have members."""
@@ -51,31 +55,23 @@ class _Clusters(NamedTuple):
 def silhouettes(
     labelled: DataFrame,
     key: str,
-    models: Sequence[CentreModel],
-    probes: int = FIRST_PROBES,
+    models: Sequence[Model],
+    error: float = STANDARD_ERROR,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The silhouette of each model, or null below two clusters.
+    """The silhouette of each model with a standard ``error`` at most, or null below two clusters.
 
     ``labelled`` comes from ``with_labels`` and should be cached. All models share each scan.
     """
-    clusters = _count_clusters(labelled)
+    clusters = _describe_clusters(labelled)
     scored = [i for i in range(len(models)) if clusters.under(i) > 1]
-    columns = [*SCALED_FEATURES, *(f"labels[{i}]" for i in range(len(models)))]
-
-    scores: dict[int, np.ndarray] = {}
-    while scored:
-        drawn = sample_rows(labelled, key, probes, seed, clusters.points)
-        positions, labels = np.hsplit(to_matrix(drawn.selectExpr(*columns)), [len(SCALED_FEATURES)])
-        sums = _distance_sums(labelled.selectExpr(*columns), positions, clusters)
-        scores = {i: _probe_scores(sums, labels[:, i], clusters, i) for i in scored}
-        needed = math.ceil(max(each.var() for each in scores.values()) / STANDARD_ERROR**2)
-        if probes >= min(needed, clusters.points):
-            break
-        probes = math.ceil(1.2 * needed)
-
-    # The last digits depend on the order in which tasks finish; a rerun should not show that.
-    means = {i: round(each.mean(), 10) for i, each in scores.items()}
+    means = {}
+    if scored:
+        rough = _with_rough_scores(labelled, clusters, scored)
+        overall = rough.agg(*(F.avg(f"rough_{i}") for i in scored)).first()
+        biases = _biases(rough, key, clusters, scored, error, seed)
+        # The last digits depend on the order in which tasks finish; a rerun should not show that.
+        means = dict(zip(scored, np.subtract(overall, biases).round(10).tolist()))
     rows = [
         (model.name, clusters.points, clusters.under(i), means.get(i))
         for i, model in enumerate(models)
@@ -83,10 +79,48 @@ def silhouettes(
     return small_table(labelled.sparkSession, rows, _SCORES)
 
 
-def _count_clusters(labelled: DataFrame) -> _Clusters:
-    memberships = labelled.select(F.posexplode("labels").alias("model", "label"))
-    sizes = sorted(memberships.groupBy("model", "label").count().collect())
-    return _Clusters(*np.array(sizes, dtype=np.int64).reshape(-1, 3).T)
+def _describe_clusters(labelled: DataFrame) -> _Clusters:
+    memberships = labelled.select(*SCALED_FEATURES, F.posexplode("labels").alias("model", "label"))
+    moments = F.count("*"), F.avg(squared_length(SCALED_FEATURES)), *map(F.avg, SCALED_FEATURES)
+    rows = sorted(memberships.groupBy("model", "label").agg(*moments).collect())
+    table = np.array(rows, float).reshape(-1, 2 + len(moments))
+    return _Clusters(*table[:, :3].astype(np.int64).T, table[:, 3], table[:, 4:])
+
+
+def _with_rough_scores(labelled: DataFrame, clusters: _Clusters, scored: list[int]) -> DataFrame:
+    """Add ``rough_<model>``: the silhouette with root mean squares in place of mean distances."""
+    reaches, scores = {}, {}
+    for model in scored:
+        entries = []
+        for i in np.flatnonzero(clusters.model == model):
+            linear = dot_sql(SCALED_FEATURES, -2 * clusters.mean[i])
+            square = f"own_square + {linear} + {sql_double(clusters.mean_square[i])}"
+            reaches[f"reach_{i}"] = F.sqrt(F.abs(F.expr(square)))
+            entries.append((F.col("labels")[model] == int(clusters.label[i]), F.col(f"reach_{i}")))
+        inside = F.coalesce(*(F.when(is_own, reach) for is_own, reach in entries))
+        outside = F.least(*(F.when(~is_own, reach) for is_own, reach in entries))
+        score = F.try_divide(outside - inside, F.greatest(inside, outside))
+        scores[f"rough_{model}"] = F.zeroifnull(score)
+    measured = labelled.withColumn("own_square", squared_length(SCALED_FEATURES))
+    return measured.withColumns(reaches).withColumns(scores)
+
+
+def _biases(
+    rough: DataFrame, key: str, clusters: _Clusters, scored: list[int], error: float, seed: int
+) -> np.ndarray:
+    """By how much the rough scores of each model exceed the exact ones, on average."""
+    columns = [*SCALED_FEATURES, *(f"labels[{i}]" for i in range(clusters.model.max() + 1))]
+    misses, wanted = np.empty((0, len(scored))), FIRST_PROBES
+    while len(misses) < min(wanted, clusters.points):
+        drawn = sample_rows(rough, key, math.ceil(1.2 * wanted), seed, clusters.points)
+        probes = to_matrix(drawn.selectExpr(*columns, *(f"rough_{i}" for i in scored)))
+        cuts = [len(SCALED_FEATURES), len(columns)]
+        positions, labels, guesses = np.hsplit(probes[len(misses) :], cuts)
+        sums = _distance_sums(rough.selectExpr(*columns), positions, clusters)
+        exact = np.column_stack([_probe_scores(sums, labels[:, i], clusters, i) for i in scored])
+        misses = np.vstack([misses, guesses - exact])
+        wanted = math.ceil(misses.var(axis=0).max() / error**2)
+    return misses.mean(axis=0)
 
 
 def _probe_scores(
@@ -116,7 +150,6 @@ def _distance_sums(rows: DataFrame, probes: np.ndarray, clusters: _Clusters) ->
     weights = np.vstack([-2 * probes.T, np.ones(len(probes)), (probes * probes).sum(axis=1)])
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weights))
 
-    # The function uses only NumPy and Arrow, so executors do not need this package installed.
     def add_up(batches):
         sums = np.zeros(shape[::-1])
         for batch in batches:

@@ -8,25 +8,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.reshape import union_all
 from orderloom.segmentation.birch import fit_birch
-from orderloom.segmentation.centres import (
-    CentreModel,
-    assign_by_name,
-    load_model,
-    load_models,
-    per_model,
-    save_models,
-    with_labels,
-)
+from orderloom.segmentation.centres import Model, per_model, with_labels
 from orderloom.segmentation.components import Components
 from orderloom.segmentation.kmeans import fit_kmeans, fit_minibatch
 from orderloom.segmentation.profiles import personas, with_persona
 from orderloom.segmentation.scaler import Scaler
 from orderloom.segmentation.scores import separation_scores
 from orderloom.segmentation.silhouette import silhouettes
+from orderloom.segmentation.store import load_components, load_model, save_models
 from orderloom.sources.lake import Lake
 from orderloom.sources.snapshots import SnapshotStore
 from orderloom.tables import FEATURES, SCALED_FEATURES
@@ -40,45 +34,42 @@ SEGMENT_TABLE = "customer_segments"
 
 @dataclass(frozen=True)
 class TrainedModels:
-    """Everything that scoring needs."""
+    """What one training run saved; the clusterings are in the order of their names."""
 
     scaler: Scaler
     components: Components
-    clusterings: Sequence[CentreModel]
-
-    @classmethod
-    def load(cls, store: SnapshotStore) -> TrainedModels:
-        """The newest saved copy of each part."""
-        return cls(Scaler.load(store), Components.load(store), load_models(store))
+    clusterings: Sequence[Model]
 
 
 @contextmanager
-def training_points(customers: DataFrame, key: str, store: SnapshotStore) -> Iterator[DataFrame]:
-    """Fit and save a scaler, and keep the standardised ``customers`` cached meanwhile."""
+def training_points(customers: DataFrame, key: str) -> Iterator[tuple[Scaler, DataFrame]]:
+    """Fit a scaler, and keep the standardised ``customers`` cached meanwhile."""
     scaler = Scaler.fit(customers)
-    scaler.save(store)
     with cached(scaler.transform(customers).select(key, *SCALED_FEATURES)) as points:
-        yield points
+        yield scaler, points
 
 
 def train(customers: DataFrame, key: str, store: SnapshotStore) -> TrainedModels:
     """Fit and save the scaler, two components and three clusterings; return them reloaded."""
-    with training_points(customers, key, store) as points:
+    with training_points(customers, key) as (scaler, points):
         fits = {
             "components": partial(Components.fit, points),
+            "birch": partial(fit_birch, points),
             "kmeans": lambda: fit_kmeans(points, key).model,
             "minibatch_kmeans": partial(fit_minibatch, points, key),
-            "birch": partial(fit_birch, points),
         }
         components, *clusterings = in_parallel(store.spark, fits).values()
     log.info("The components explain %s of the variance", components.explained)
-    components.save(store)
-    save_models(clusterings, store)
-    reloaded = TrainedModels.load(store)
-    saved = {model.name: model for model in reloaded.clusterings}
-    if changed := [model.name for model in clusterings if not model.labels_like(saved[model.name])]:
-        raise RuntimeError(f"Saving changed the models {', '.join(changed)}")
-    return reloaded
+    save_models(store, scaler, clusterings, components)
+    reloaded = [load_model(store, model.name).model for model in clusterings]
+    if _checksum(store.spark, reloaded) != _checksum(store.spark, clusterings):
+        raise RuntimeError("Saving changed the centres of a model")
+    return TrainedModels(*load_components(store), reloaded)
+
+
+def _checksum(spark: SparkSession, models: Sequence[Model]) -> int:
+    centres = union_all(model.table(spark) for model in models)
+    return centres.agg(F.bit_xor(F.xxhash64(*centres.columns))).first()[0]
 
 
 def label_and_compare(
@@ -105,22 +96,14 @@ def label_and_compare(
 
 def segment(customers: DataFrame, key: str, lake: Lake) -> DataFrame:
     """Fit k-means, save it with its scaler, and store each customer's cluster and persona."""
-    with training_points(customers, key, lake.models) as points:
+    with training_points(customers, key) as (scaler, points):
         model = fit_kmeans(points, key).model
-    save_models([model], lake.models)
+    save_models(lake.models, scaler, [model])
     return store_segments(customers, key, lake, model.name)
 
 
 def store_segments(customers: DataFrame, key: str, lake: Lake, model_name: str) -> DataFrame:
-    """Store each customer's cluster and persona under the newest saved scaler and models."""
-    points = Scaler.load(lake.models).transform(customers.fillna(0, FEATURES))
-    members = load_model(lake.models, model_name).assign(points)
+    """Store each customer's cluster and persona under the newest saved model of a name."""
+    members = load_model(lake.models, model_name).assign(customers.fillna(0, FEATURES))
     labelled = with_persona(members, personas(members)).select(key, "cluster_no", "persona")
     return lake.results.write(SEGMENT_TABLE, labelled)
-
-
-def score_requests(requests: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Each distinct request's nearest centre in the saved model that it names, or else nulls."""
-    scored = assign_by_name(Scaler.load(store).transform(requests), load_models(store))
-    answers = scored.select("request_id", "model_name", "centre_id", "cluster_no", "distance")
-    return answers.distinct()

@@ -1,4 +1,4 @@
-"""Ward's method on weighted centres, the last step of BIRCH, where their number is bounded."""
+"""Ward's method on weighted centres, for one block of BIRCH's subclusters."""
 
 from __future__ import annotations
 

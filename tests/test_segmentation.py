@@ -4,7 +4,7 @@ import pytest
 
 from orderloom.plans import customers_sql
 from orderloom.plans import segmentation as jobs
-from orderloom.segmentation import birch, kmeans, training
+from orderloom.segmentation import birch, centre_tables, kmeans, scoring, training
 from orderloom.segmentation.centres import (
     CentreModel,
     UnknownModelError,
@@ -16,9 +16,11 @@ from orderloom.segmentation.profiles import personas
 from orderloom.segmentation.scaler import Scaler
 from orderloom.segmentation.scores import separation_scores
 from orderloom.segmentation.silhouette import silhouettes
+from orderloom.segmentation.store import load_model, load_models, save_models
 from orderloom.segmentation.ward import ward_labels
 from orderloom.sources.parquet import read_table
-from orderloom.tables import PROFILES, SCALED_FEATURES
+from orderloom.sources.snapshots import MissingSnapshotError
+from orderloom.tables import FEATURES, PROFILES, SCALED_FEATURES, SCORE_REQUESTS
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, table_of
 
@@ -85,11 +87,13 @@ def test_minibatch_comes_close(spark, request, tables):
 
 def test_a_rare_third_kind_of_customer_still_gets_a_cluster(spark):
     blank = table_of(spark, PROFILES, {}).drop(KEY, "monetary")
-    rows = blank.selectExpr("*", f"explode(sequence(0L, 200000L)) AS {KEY}").selectExpr(
+    rows = blank.selectExpr("*", f"explode(sequence(0L, 400000L)) AS {KEY}").selectExpr(
         "*", f"if({KEY} = 0, 1D, 100D * ({KEY} % 2)) AS monetary"
     )
-    fit = kmeans.fit_kmeans(Scaler.fit(rows).transform(rows), KEY)
-    assert sorted(fit.members) == [1, 100_000, 100_000]
+    with training.training_points(rows, KEY) as (_, points):
+        assert list(kmeans.fit_kmeans(points, KEY).members) == [200_000, 200_000, 1]
+        sizes = kmeans.fit_minibatch(points, KEY).assign(points).groupBy("cluster_no").count()
+        assert_same_rows(sizes, [(0, 200_000), (1, 200_000), (2, 1)])
 
 
 def test_warm_start_follows_lloyd_step_by_step(spark, data_dir):
@@ -117,16 +121,29 @@ def test_ward_matches_merging_the_cheapest_pair_each_time():
     assert groups == brute_force.ward_groups(centres, sizes, 3)
 
 
-def test_birch_recovers_planted_groups_and_grows_its_radius_only_when_needed(spark):
+def test_birch_recovers_planted_groups(spark):
     points = spenders(spark, *(1000 * (i % 3) + i for i in range(300)))
     labelled = by_id(birch.fit_birch(points).assign(points))
     assert len(set(zip(labelled[KEY] % 3, labelled.cluster_no))) == 3
     assert labelled.cluster_no.nunique() == 3
     assert labelled.distance.max() <= birch.RADIUS
 
-    assert birch.subclusters(points)[0] == birch.RADIUS
-    radius, sizes, _ = birch.subclusters(points, budget=3)
-    assert radius > birch.RADIUS and len(sizes) <= 3 and sizes.sum() == 300
+
+def test_birch_keeps_its_radius_on_a_table_of_many_blocks(spark, larger_dir):
+    matrix, profiles = points_of(larger_dir), read_table(spark, larger_dir, PROFILES)
+    points = Scaler.fit(profiles).transform(profiles).select(KEY, *SCALED_FEATURES)
+    summaries = birch.subclusters(points).toPandas()
+    squares = summaries.scatter + summaries.members * (summaries[list(SCALED_FEATURES)] ** 2).sum(1)
+    assert np.sqrt(summaries.scatter / summaries.members).max() <= birch.RADIUS
+    assert summaries.members.sum() == len(matrix) > 4 * len(summaries)
+    assert squares.sum() == pytest.approx((matrix**2).sum())
+
+    model, again = birch.fit_birch(points), birch.fit_birch(points.repartition(5))
+    centres, labelled = by_id(model.table(spark), "centre_id"), by_id(model.assign(points))
+    nearest = brute_force.distances(centres[list(SCALED_FEATURES)].to_numpy(), matrix[::100])
+    assert centres.equals(by_id(again.table(spark), "centre_id"))
+    assert list(labelled.centre_id[::100]) == list(centres.centre_id[nearest.argmin(axis=0)])
+    assert_good_clusters(matrix, labelled.cluster_no.to_numpy(), settled=0.8, slack=1.2)
 
 
 def test_birch_labels_every_profile(spark, data_dir):
@@ -135,14 +152,68 @@ def test_birch_labels_every_profile(spark, data_dir):
     assert_good_clusters(points_of(data_dir), result.cluster_no.to_numpy(), settled=0.8, slack=1.2)
 
 
-def test_many_centres_are_searched_like_few(spark, data_dir):
+def test_many_centres_are_searched_like_few(spark, data_dir, monkeypatch):
     centres = np.random.default_rng(2).normal(size=(100, 12))
     profiles = read_table(spark, data_dir, PROFILES)
     points = Scaler.fit(profiles).transform(profiles)
-    found = by_id(CentreModel.fitted("many", centres).assign(points))
     distances = brute_force.distances(points_of(data_dir), centres)
-    assert list(found.centre_id) == list(distances.argmin(axis=1) + 1)
-    assert np.allclose(found.distance, distances.min(axis=1))
+    planned = CentreModel.fitted("many", centres)
+    monkeypatch.setattr(centre_tables, "BLOCK_ROWS", 40)
+    for model in (planned, centre_tables.TableModel("many", planned.table(spark), len(centres))):
+        found = by_id(model.assign(points))
+        assert list(found.centre_id) == list(distances.argmin(axis=1) + 1)
+        assert np.allclose(found.distance, distances.min(axis=1))
+
+
+def test_models_saved_in_turn_keep_their_own_scalers(spark, store):
+    centres = np.array([[0.0] * 12, [1.0] * 12])
+    units = {"a/b": 3.0, "c": 1.0}
+    scalers = {name: Scaler(dict.fromkeys(FEATURES, (0.0, unit))) for name, unit in units.items()}
+    with pytest.raises(MissingSnapshotError):
+        load_models(store)
+    for name, scaler in scalers.items():
+        save_models(store, scaler, [CentreModel.fitted(name, centres)])
+    assert {saved.model.name: saved.scaler for saved in load_models(store)} == scalers
+
+    rows = [{"model_name": name, **dict.fromkeys(FEATURES, 1)} for name in (*scalers, "C", None)]
+    scored = scoring.score_requests(table_of(spark, SCORE_REQUESTS, *rows), store)
+    expected = [("a/b", 0), ("c", 1), ("C", None), (None, None)]
+    assert_same_rows(scored.select("model_name", "cluster_no"), expected)
+    with pytest.raises(UnknownModelError):
+        load_model(store, "C")
+
+
+def test_saved_models_map_and_name_customers_and_requests(spark, data_dir, lake):
+    def filled(rows):
+        return np.nan_to_num(rows[list(FEATURES)].to_numpy(float), nan=0, posinf=0, neginf=0)
+
+    result = jobs.score_with_saved_models(spark, data_dir, lake.root).toPandas()
+    people = lake.results.read_latest("customer_features").toPandas()
+    chosen = people.favorite_category.isin(sorted(people.favorite_category.dropna().unique())[:10])
+    people = people[chosen].dropna(subset=["customer_state", "recency"])
+    requests = pd.read_parquet(f"{data_dir}/score_requests.parquet").drop_duplicates("request_id")
+    ids = [*people.customer_unique_id, *requests.request_id.astype(str)]
+    models = pd.read_parquet(f"{data_dir}/segment_centres.parquet").model_name.nunique()
+    assert len(result) == models * len(people) + len(requests)
+
+    training_rows = filled(pd.read_parquet(f"{data_dir}/shopper_profiles.parquet"))
+    values = pd.DataFrame(np.vstack([filled(people), filled(requests)]), ids).loc[result.subject_id]
+    points = (values.to_numpy() - training_rows.mean(axis=0)) / training_rows.std(axis=0)
+    directions = np.linalg.svd(points_of(data_dir), full_matrices=False)[2][:2]
+    assert np.allclose(result[["pc1", "pc2"]].abs(), np.abs(points @ directions.T))
+
+    clusters = lake.results.read_latest(scoring.CLUSTER_TABLE).toPandas()
+    for name, own in clusters.groupby("model_name"):
+        centres, rows = stored_centres(data_dir, name), result[result.model_name == name]
+        positions = centres[list(SCALED_FEATURES)].to_numpy()
+        if name == "kmeans":
+            positions = brute_force.lloyd(points_of(data_dir), positions)[2]
+        nearest = brute_force.distances(points[rows.index], positions).argmin(axis=1)
+        assert list(rows.cluster_no) == list(centres.cluster_no.to_numpy()[nearest])
+        persona_of = dict(zip(own.cluster_no, own.persona))
+        assert list(rows.persona) == [persona_of.get(number) for number in rows.cluster_no]
+        assert own.customers.sum() == len(people)
+    assert result[~result.model_name.isin(clusters.model_name)].persona.isna().all()
 
 
 def test_sampled_silhouettes_are_close_to_exact(spark, sample_tables):
@@ -180,7 +251,7 @@ def test_reloaded_models_equal_a_fresh_fit_on_other_partitions(spark, data_dir,
     ]
     assert np.allclose(reloaded.components.loadings, Components.fit(points).loadings)
     for saved, again in zip(reloaded.clusterings, fresh, strict=True):
-        assert list(saved.cluster_nos) == again.cluster_nos
+        assert list(saved.cluster_nos) == list(again.cluster_nos)
         assert np.allclose(saved.positions, again.positions)
 
 
