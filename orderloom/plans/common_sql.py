@@ -48,6 +48,13 @@ def union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
+def with_table(name: str, rows: str, statement: str) -> str:
+    """``statement`` with ``rows``, which may read the table ``name``, in place of that table."""
+    return f"""
+    WITH replacement AS MATERIALIZED ({rows})
+    FROM (WITH {name} AS (FROM replacement) FROM ({statement}))"""
+
+
 def tidied(table: Table) -> str:
     """Every row of a table with trimmed text, and blanks and NaN as null."""
     tidy = {TEXT: trimmed, DOUBLE: not_nan}

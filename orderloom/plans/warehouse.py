@@ -9,25 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.iceberg import Pruning, axis_totals
 from orderloom.operators.staging import complete_rows, complete_tables
 from orderloom.sources.csv import write_csv
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.lake import Lake
-from orderloom.sources.parquet import read_as_found, read_table, read_tables
+from orderloom.sources.parquet import read_as_found, read_table, read_tables, table_path
 from orderloom.tables import (
     CATEGORY,
     CUSTOMERS,
     ITEMS,
+    ORDER_FEED,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
     SELLERS,
+    SOURCES,
     Frames,
     Table,
 )
-from orderloom.warehouse import cubes, etl, routes, star
+from orderloom.warehouse import changes, cubes, etl, routes, star
 from orderloom.warehouse.extract import extract
 from orderloom.warehouse.sales import source_sales, stored_sales
-from orderloom.warehouse.schema import DIMENSIONS, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE
+from orderloom.warehouse.schema import DIMENSIONS, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE, STAR
 from orderloom.warehouse.store import Warehouse
-from orderloom.workspace import new_folder
+from orderloom.workspace import new_folder, without_leftovers
 
 _SALE_ATTRIBUTES = (
     "full_date",
@@ -49,6 +52,23 @@ def _complete_sources(spark: SparkSession, data_dir: str) -> Frames:
     return complete_tables(read_tables(spark, data_dir))
 
 
+def _stored_star(spark: SparkSession, data_dir: str, lake: Lake) -> Frames:
+    """The lake's newest star schema if it was built from these very files, or else a new one."""
+    files, store = FileSystem(spark, data_dir), lake.transformed
+    inputs = files.fingerprint([table_path(data_dir, table) for table in SOURCES])
+    newest = next(store.newest_first(FACT_SALES.name), None)
+    if newest and store.files.exists(f"{newest.path}/_INPUTS-{inputs}"):
+        return {each.name: store.read_run(each.name, newest.stamp, each.schema) for each in STAR}
+    stored = star.transform(_complete_sources(spark, data_dir), store)
+    store.files.write_text(f"{store.latest_path(FACT_SALES.name)}/_INPUTS-{inputs}", data_dir)
+    return stored
+
+
+def _described_facts(warehouse: Warehouse) -> DataFrame:
+    sales = stored_sales(warehouse.star(), _SALE_ATTRIBUTES)
+    return sales.select(*FACT_SALES.key, *_SALE_ATTRIBUTES, "total_item_value")
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with gapless keys that do not depend on row order."""
     return star.customer_dimension(_complete(spark, data_dir, CUSTOMERS))
@@ -80,6 +100,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.date_dimension(star.order_outlines(_complete(spark, data_dir, ORDERS)))
 
 
+@without_leftovers
 def transform_star_schema(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -100,8 +121,22 @@ def run_etl_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = Warehouse(spark, location)
     etl.run_etl(source, lake, warehouse, skip=["extract"])
-    sales = stored_sales(warehouse.star(), _SALE_ATTRIBUTES)
-    return sales.select(*FACT_SALES.key, *_SALE_ATTRIBUTES, "total_item_value")
+    return _described_facts(warehouse)
+
+
+def apply_order_changes(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Fill a warehouse, then correct its facts and cubes for the orders that the feed changes.
+
+    Returns the stored facts with the attributes of their dimensions.
+    """
+    lake = Lake.at(spark, lake_dir)
+    warehouse = Warehouse(spark, location or f"{lake.root}/warehouse")
+    etl.rebuild(partial(read_as_found, spark, data_dir), lake, warehouse)
+    lake.raw.write(changes.FED_ORDERS, read_table(spark, data_dir, ORDERS))
+    changes.apply_feed(read_table(spark, data_dir, ORDER_FEED), lake, warehouse)
+    return _described_facts(warehouse)
 
 
 def rebuild_warehouse(
@@ -121,6 +156,7 @@ def rebuild_warehouse(
     return etl.rebuild(partial(read_as_found, spark, data_dir), lake, warehouse, sales, logistics)
 
 
+@without_leftovers
 def sales_cube(
     spark: SparkSession,
     data_dir: str,
@@ -129,11 +165,12 @@ def sales_cube(
 ) -> DataFrame:
     """Store the star schema, then its high-value cells by year, payment, state and category."""
     lake = Lake.at(spark, lake_dir)
-    stored = star.transform(_complete_sources(spark, data_dir), lake.transformed)
+    stored = _stored_star(spark, data_dir, lake)
     sales = stored_sales(stored, SALES_CUBE.key)
     return lake.results.write(SALES_CUBE.name, cubes.sales_cube(sales, pruning))
 
 
+@without_leftovers
 def logistics_cube(
     spark: SparkSession,
     data_dir: str,
@@ -142,7 +179,7 @@ def logistics_cube(
 ) -> DataFrame:
     """Store the star schema, then its costly late routes by year and category."""
     lake = Lake.at(spark, lake_dir)
-    stored = star.transform(_complete_sources(spark, data_dir), lake.transformed)
+    stored = _stored_star(spark, data_dir, lake)
     late_sales = stored_sales(stored, LOGISTICS_CUBE.key, late_only=True)
     return lake.results.write(LOGISTICS_CUBE.name, cubes.logistics_cube(late_sales, pruning))
 

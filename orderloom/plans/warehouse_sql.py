@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from orderloom.plans.common_sql import staged, union_all
+from orderloom.plans.common_sql import staged, union_all, with_table
+from orderloom.plans.ingestion_sql import MERGED_ORDERS
 from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
 
 _SALES_AXES = "year, payment_type, customer_state, product_category_name"
@@ -153,3 +154,7 @@ LEFT JOIN {staged(SELLERS)} USING (seller_id) LEFT JOIN {staged(CUSTOMERS)} USIN
 WHERE order_delivered_customer_date > order_estimated_delivery_date
 GROUP BY ROLLUP (seller_state, customer_state) HAVING count(*) > 0
 """
+
+CORRECTED_FACTS = with_table(
+    ORDERS.name, f"SELECT * EXCLUDE (outcome) FROM ({MERGED_ORDERS})", FACTS_WITH_ATTRIBUTES
+)

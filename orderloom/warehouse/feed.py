@@ -59,15 +59,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return conform(named, ORDER_VERSION, FEED_TIME)
 
 
-def merge_feed(feed: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Upsert the newest version of each order into the order table of ``store``.
+def merge_feed(feed: DataFrame, store: SnapshotStore, table: str = ORDERS.name) -> DataFrame:
+    """Upsert the newest version of each order into an order ``table`` of ``store``.
 
     The merged table is a new snapshot whose ``outcome`` column says what happened to each
     order. Messages without an order id go to the quarantine table.
     """
     stamp = new_stamp()
     row = F.struct(*ORDERS.columns)
-    stored = store.read_latest(ORDERS.name, ORDERS.schema).select("order_id", row.alias("old"))
+    stored = store.read_latest(table, ORDERS.schema).select("order_id", row.alias("old"))
     winners = parse_messages(newest_messages(feed)).select("order_id", row.alias("new"))
     outcome = (
         F.when(F.isnull("old"), "inserted")
@@ -79,6 +79,6 @@ def merge_feed(feed: DataFrame, store: SnapshotStore) -> DataFrame:
         .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
         .select("row.*", "outcome")
     )
-    tables = {ORDERS.name: merged, QUARANTINE: feed.where(F.isnull(clean_text("order_id")))}
+    tables = {table: merged, QUARANTINE: feed.where(F.isnull(clean_text("order_id")))}
     writes = {name: partial(store.write, name, rows, stamp) for name, rows in tables.items()}
-    return in_parallel(store.spark, writes)[ORDERS.name]
+    return in_parallel(store.spark, writes)[table]

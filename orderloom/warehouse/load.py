@@ -39,23 +39,27 @@ def load(
     """Load the newest transform, dimensions first, and report rows inserted and stored.
 
     Stored rows never change, so loading twice, or again after a stop, is safe. ``tables``
-    restricts the load; facts can only be loaded together with the dimensions they use.
+    restricts the load. A table without a snapshot is skipped with a warning, and so are the facts
+    that cannot be tied to a stored member without it; a later load picks them up.
     """
-    incoming = _newest_run(transformed, tables)
-    _check_keys(incoming)
+    found = _newest_run(transformed, tables)
+    incoming = {table.name: transformed.read_paths([], table.schema) for table in STAR} | found
+    present = [dimension for dimension in DIMENSIONS if dimension.name in found]
+    if present:
+        _check_keys(incoming, present)
     before = warehouse.row_counts()
-    occupied = [dimension for dimension in DIMENSIONS if before[dimension.name]]
+    occupied = [dimension for dimension in present if before[dimension.name]]
 
     def load_dimension(dimension: Dimension) -> None:
-        members = incoming[dimension.name]
         if dimension in occupied:
-            members = _new_members(members, warehouse.read(dimension.name), dimension)
-        if members is not None:
-            warehouse.write(dimension.name, members)
+            add_members(found[dimension.name], warehouse, dimension)
+        else:
+            warehouse.write(dimension.name, found[dimension.name])
 
-    steps = {each.name: partial(load_dimension, each) for each in DIMENSIONS if each in tables}
-    in_parallel(warehouse.spark, steps)
-    if FACT_SALES in tables:
+    in_parallel(warehouse.spark, {each.name: partial(load_dimension, each) for each in present})
+    if FACT_SALES.name in found:
+        absent = [dimension for dimension in DIMENSIONS if dimension not in present]
+        incoming[FACT_SALES.name] = _resolvable(found[FACT_SALES.name], warehouse, absent)
         _load_facts(incoming, warehouse, [each for each in occupied if each is not DIM_DATE])
 
     after = warehouse.row_counts()
@@ -66,7 +70,7 @@ def load(
 
 
 def _newest_run(transformed: SnapshotStore, tables: Sequence[Table]) -> dict[str, DataFrame]:
-    """The star tables of one transform; those not wanted or not found are empty.
+    """The star tables of one transform; those not found are left out.
 
     Fact keys only fit the dimensions of their own run, so the newest fact picks the run.
     """
@@ -79,18 +83,20 @@ def _newest_run(transformed: SnapshotStore, tables: Sequence[Table]) -> dict[str
         else:
             log.warning("%s has no snapshot; nothing to load", table.name)
     return {
-        table.name: transformed.read_paths(paths.get(table.name, []), table.schema)
-        for table in STAR
+        table.name: transformed.read_paths(paths[table.name], table.schema)
+        for table in tables
+        if table.name in paths
     }
 
 
-def _check_keys(incoming: Frames) -> None:
+def _check_keys(incoming: Frames, dimensions: Sequence[Dimension]) -> None:
     """Insist that each surrogate key names exactly one member, in one pass over all tables."""
-    keys = {dimension.surrogate: F.col(dimension.surrogate) for dimension in DIMENSIONS}
+    keys = {dimension.surrogate: F.col(dimension.surrogate) for dimension in dimensions}
     used = long_form(incoming[FACT_SALES.name], keys).withColumn("members", F.lit(0))
     offered = (
         incoming[name].selectExpr(f"'{key}' AS measure", f"{key} AS value", "1 AS members")
         for key, name in FACT_SALES.parents.items()
+        if key in keys
     )
     mentions = union_all([used, *offered])
     counts = mentions.groupBy("measure", "value").agg(F.sum("members").alias("n"))
@@ -100,6 +106,28 @@ def _check_keys(incoming: Frames) -> None:
         raise IntegrityError("; ".join(sorted(" ".join(finding) for finding in found)))
 
 
+def _resolvable(facts: DataFrame, warehouse: Warehouse, absent: Sequence[Dimension]) -> DataFrame:
+    """The facts of the items that do not depend on the ``absent`` snapshots.
+
+    A date key spells its day, so a stored day resolves it. Other keys mean nothing outside their
+    run.
+    """
+    if not absent:
+        return facts
+
+    def stranded(dimension: Dimension) -> DataFrame:
+        keyed = facts.where(F.isnotnull(dimension.surrogate))
+        if dimension is DIM_DATE:
+            keyed = keyed.join(warehouse.read(DIM_DATE.name), DIM_DATE.surrogate, "left_anti")
+        return keyed.select(*FACT_SALES.key)
+
+    counter = RowCounter()
+    refused = materialize(counter.watch(union_all(map(stranded, absent)).distinct()))
+    if counter.total:
+        log.warning("Left out %d items whose dimension has no snapshot", counter.total)
+    return new_rows(facts, refused, FACT_SALES.key)
+
+
 def _unseen(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """A stored copy of the incoming rows whose key is new; None if there are none."""
     counter = RowCounter()
@@ -107,14 +135,17 @@ def _unseen(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return fresh if counter.total else None
 
 
-def _new_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame | None:
-    """The members that ``stored`` lacks, with keys that follow its own; None without any."""
+def add_members(members: DataFrame, warehouse: Warehouse, dimension: Dimension) -> None:
+    """Append the members that a stored dimension lacks, with keys that follow its own."""
+    stored = warehouse.read(dimension.name)
     fresh = _unseen(members, stored, dimension.key)
-    if fresh is None or dimension is DIM_DATE:
-        return fresh
-    highest = stored.agg(F.max(dimension.surrogate)).first()[0]
-    fresh = fresh.withColumnRenamed(dimension.surrogate, "run_key")
-    return number_rows(fresh, ["run_key"], dimension.surrogate, start=highest + 1)
+    if fresh is None:
+        return
+    if dimension is not DIM_DATE:
+        highest = stored.agg(F.max(dimension.surrogate)).first()[0] or 0
+        fresh = fresh.withColumnRenamed(dimension.surrogate, "run_key")
+        fresh = number_rows(fresh, ["run_key"], dimension.surrogate, start=highest + 1)
+    warehouse.write(dimension.name, fresh)
 
 
 def _load_facts(incoming: Frames, warehouse: Warehouse, renumbered: Sequence[Dimension]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
@@ -17,8 +18,7 @@ from orderloom.workspace import RowCounter, in_parallel
 
 log = logging.getLogger(__name__)
 
-# Each extract is loaded by jobs of its own, so one call takes only so many.
-MAX_EXTRACTS = 10_000
+_TIMES_PER_SCAN = 10_000
 
 _ADDRESS = ("seller_city", "seller_state")
 KNOWN_SELLERS = Table(
@@ -43,22 +43,25 @@ SELLER_HISTORY = Table(
         valid_from=TIME,
         valid_to=TIME,
         is_current=FLAG,
+        last_seen=TIME,
     ),
     key=("seller_id", "version_no"),
 )
 
 
-def extract_times(extracts: DataFrame) -> list[datetime]:
-    """When the extracts were taken, oldest first."""
-    times = extracts.select("extracted_at").distinct().orderBy("extracted_at")
-    found = times.take(MAX_EXTRACTS + 1)
-    if len(found) > MAX_EXTRACTS:
-        raise ValueError(f"More than {MAX_EXTRACTS} extracts; load them in several calls")
-    return [row.extracted_at for row in found]
+def extract_times(extracts: DataFrame) -> Iterator[datetime]:
+    """When the extracts were taken, oldest first, fetched a page at a time."""
+    while True:
+        times = extracts.select("extracted_at").distinct().orderBy("extracted_at")
+        page = [moment for (moment,) in times.take(_TIMES_PER_SCAN)]
+        yield from page
+        if len(page) < _TIMES_PER_SCAN:
+            return
+        extracts = taken(extracts, ">", page[-1])
 
 
 def taken(extracts: DataFrame, comparison: str, moment: datetime) -> DataFrame:
-    """The rows extracted at (``=``) or before (``<``) a moment, filtered in the scan."""
+    """The rows extracted at (``=``), before or after a moment, filtered in the scan."""
     return extracts.where(f"extracted_at {comparison} TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
@@ -111,9 +114,9 @@ def add_new_sellers(extract: DataFrame, store: SnapshotStore) -> int:
 def merge_seller_history(extracts: DataFrame, store: SnapshotStore) -> DataFrame:
     """Merge extracts into the stored address history and return the new history.
 
-    A version starts whenever a seller's city or state changes. Rows no newer than a seller's
-    current version are ignored, so merging the latest extract again changes nothing. The
-    windows hold at most one row per extract.
+    A version starts whenever a seller's city or state changes. The stored table also keeps when
+    each seller was last seen. Rows no newer than that are ignored, so neither a repeated nor a late
+    extract changes a known seller. The windows hold at most one row per extract.
     """
     latest = store.latest_path(SELLER_HISTORY.name)
     history = store.read_paths([latest] if latest else [], SELLER_HISTORY.schema)
@@ -121,7 +124,7 @@ def merge_seller_history(extracts: DataFrame, store: SnapshotStore) -> DataFrame
         "seller_id",
         "valid_from",
         F.struct(*_ADDRESS).alias("address"),
-        F.col("valid_from").alias("stored_at"),
+        F.coalesce("last_seen", "valid_from").alias("stored_at"),
     )
     arrived = _addresses(extracts).withColumnRenamed("extracted_at", "valid_from")
 
@@ -130,6 +133,7 @@ def merge_seller_history(extracts: DataFrame, store: SnapshotStore) -> DataFrame
     changes = (
         stored.unionByName(arrived, allowMissingColumns=True)
         .withColumn("known_until", F.max("stored_at").over(seller))
+        .withColumn("last_seen", F.greatest("known_until", F.max("valid_from").over(seller)))
         .where("stored_at IS NOT NULL OR known_until IS NULL OR valid_from > known_until")
         .withColumn("previous", F.lag("address").over(timeline))
         .where(~F.equal_null("address", "previous"))
@@ -140,5 +144,7 @@ def merge_seller_history(extracts: DataFrame, store: SnapshotStore) -> DataFrame
         "address.*",
         "valid_from",
         F.lead("valid_from").over(timeline).alias("valid_to"),
-    ).withColumn("is_current", F.isnull("valid_to"))
-    return store.write(SELLER_HISTORY.name, versions)
+        F.isnull(F.lead("valid_from").over(timeline)).alias("is_current"),
+        "last_seen",
+    )
+    return store.write(SELLER_HISTORY.name, versions).drop("last_seen")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total_money
 from orderloom.operators.reshape import union_all
+from orderloom.operators.skew import lookup_join
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import LONG, MONEY_TOTAL, TEXT, schema_of
@@ -23,13 +24,15 @@ _AMOUNTS = {
 }
 _SUMMARY = schema_of(table_name=TEXT, row_count=LONG, amount=MONEY_TOTAL)
 _GENERATION = "generation-"
+_CORRECTIONS = "fact_corrections"
 
 
 class Warehouse:
     """The star schema and the cubes at ``location``; absent star tables are created empty.
 
     Every write is a snapshot, so it happens entirely or not at all. A star table is the sum of
-    its snapshots, and a cube is its newest one.
+    its snapshots, and a cube is its newest one. Corrected facts lie beside the loaded ones and
+    take their place on reading, so a correction rewrites nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -64,7 +67,26 @@ class Warehouse:
         """All rows of a table."""
         table = _DECLARED[name]
         snapshots = islice(self._store.newest_first(name), 1 if table in CUBES else None)
-        return self._store.read_paths([snapshot.path for snapshot in snapshots], table.schema)
+        rows = self._store.read_paths([snapshot.path for snapshot in snapshots], table.schema)
+        return self._corrected(rows) if table is FACT_SALES else rows
+
+    def replace_orders(self, facts: DataFrame) -> None:
+        """Let ``facts`` supersede all facts that are stored so far for their orders."""
+        self._store.write(_CORRECTIONS, facts.to(FACT_SALES.schema))
+
+    def _corrected(self, loaded: DataFrame) -> DataFrame:
+        paths = list(self._store.finished(_CORRECTIONS).values())
+        if not paths:
+            return loaded
+        snapshot = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        corrections = self._store.read_paths(paths, FACT_SALES.schema).withColumn("run", snapshot)
+        newest = corrections.groupBy("order_id").agg(F.max("run").alias("corrected"))
+        facts = loaded.withColumn("run", snapshot).union(corrections)
+        return (
+            lookup_join(facts, newest, "order_id", "left", spread_by=FACT_SALES.key)
+            .where("corrected IS NULL OR run >= corrected")
+            .select(*FACT_SALES.columns)
+        )
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Append to a star table or replace a cube, and return the written rows as stored."""

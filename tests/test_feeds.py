@@ -69,3 +69,9 @@ def test_history_is_the_same_after_merging_an_extract_again(spark, store):
     assert_same_rows(versions, [(1, "x", False), (2, "y", False), (3, "x", True)])
     for extract in extracts[1:]:
         assert_same_rows(sellers.merge_seller_history(extract, store), history.collect())
+
+
+def test_a_late_extract_never_changes_the_current_address(spark, store):
+    for day, city in ((1, "x"), (3, "x"), (2, "y")):
+        history = sellers.merge_seller_history(extract_of(spark, day, a=city), store)
+    assert_same_rows(history.select("version_no", "seller_city", "is_current"), [(1, "x", True)])

@@ -1,18 +1,21 @@
 import logging
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.iceberg import Pruning, prune
+from orderloom.plans import warehouse as jobs
 from orderloom.sources.snapshots import MissingSnapshotError
-from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS
-from orderloom.warehouse import etl, star
+from orderloom.tables import CUSTOMERS, ITEMS, ORDER_FEED, ORDERS, PAYMENTS, PRODUCTS, SELLERS
+from orderloom.warehouse import changes, etl, star
 from orderloom.warehouse.extract import extract
 from orderloom.warehouse.load import IntegrityError, load
 from orderloom.warehouse.schema import DIM_SELLER, FACT_SALES, STAR
 from orderloom.warehouse.store import Warehouse
-from tests.records import customer, item, order, payment, product, seller
+from orderloom.workspace import scratch_root
+from tests.records import customer, item, message, order, payment, product, seller
 from tests.support import assert_same_rows, frame, table_of
 
 
@@ -93,6 +96,55 @@ def test_a_load_keeps_to_one_run_and_goes_on_without_missing_tables(spark, lake,
     assert "dim_product has no snapshot" in caplog.text
 
 
+def test_a_missing_snapshot_holds_back_only_the_facts_that_need_it(spark, lake, store, warehouse):
+    def load_without(missing, stamp):
+        for name in second.keys() - {missing}:
+            lake.transformed.write(name, second[name], stamp)
+        return inserted(load(lake.transformed, warehouse))
+
+    star.transform(shop(spark, [seller("s")], [item("o")]), lake.transformed, "1")
+    load(lake.transformed, warehouse)
+    items = [item("o", 2, seller_id="t"), item("later"), item("later", 2, product_id="unknown")]
+    orders = table_of(spark, ORDERS, order("o"), order("later", approval="2024-01-02"))
+    sources = shop(spark, [seller("s"), seller("t")], items) | {ORDERS.name: orders}
+    second = star.transform(sources, store)
+
+    assert load_without("dim_date", "2") == {"dim_seller": 1, "fact_sales": 1}
+    assert load_without("dim_product", "3") == {"dim_date": 1, "fact_sales": 1}
+    assert load_without(None, "4") == {"fact_sales": 1}
+
+
+def test_order_changes_touch_only_their_facts_and_survive_a_stop(spark, lake, warehouse):
+    class StopsBeforeFacts(Warehouse):
+        def replace_orders(self, facts):
+            raise RuntimeError("stopped")
+
+    sources = shop(spark, [seller("s")], [item("o"), item("unpaid"), item("late")])
+    etl.run_etl(lambda table: sources[table.name], lake, warehouse)
+    lake.raw.write(changes.FED_ORDERS, sources[ORDERS.name])
+    rows = [message(1, "o"), message(2, "unpaid", status=None), message(4, None)]
+    feed = table_of(spark, ORDER_FEED, *rows, message(3, "late", delivery="2024-02-01"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        changes.apply_feed(feed, lake, StopsBeforeFacts(spark, warehouse.location))
+
+    assert changes.apply_feed(feed, lake, warehouse) == 2
+    restored = feed.union(table_of(spark, ORDER_FEED, message(5, "unpaid")))
+    facts = warehouse.read(FACT_SALES.name).select("order_id", "order_info_key")
+    assert_same_rows(facts, [("o", 1), ("unpaid", None), ("late", 3)])
+    assert warehouse.read("logistics_cube").first().late_orders == 1
+    assert changes.apply_feed(restored, lake, warehouse) == 1
+    facts = warehouse.read(FACT_SALES.name).select("order_id", "order_info_key")
+    assert_same_rows(facts, [("o", 1), ("unpaid", 2), ("late", 3)])
+
+
+def test_cubes_share_a_current_star_and_leave_no_steps(spark, data_dir, lake):
+    before = set(Path(scratch_root(spark)).iterdir())
+    jobs.sales_cube(spark, data_dir, lake.root)
+    assert jobs.logistics_cube(spark, data_dir, lake.root).count() > 0
+    assert len(lake.transformed.finished(FACT_SALES.name)) == 1
+    assert set(Path(scratch_root(spark)).iterdir()) == before
+
+
 class FailsOnFacts(Warehouse):
     """A warehouse whose write of the fact table fails while it is running."""
 
