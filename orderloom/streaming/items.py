@@ -10,13 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from orderloom.operators.iceberg import Pruning
-from orderloom.operators.joins import new_rows
+from orderloom.operators.joins import new_rows, rows_matching
 from orderloom.operators.staging import complete_rows
 from orderloom.quality.money import money_entries, order_balances
 from orderloom.sources.landing import split_files, take_in
 from orderloom.streaming.job import StreamJob, first_arrivals
 from orderloom.streaming.sinks import BatchTable, UpsertTable, write_all
-from orderloom.tables import ITEMS, LONG, MONEY, MONEY_TOTAL, TEXT, Frames, Table, schema_of
+from orderloom.tables import (
+    ITEMS,
+    LONG,
+    MONEY,
+    MONEY_TOTAL,
+    PRODUCTS,
+    SELLERS,
+    TEXT,
+    Frames,
+    Table,
+    schema_of,
+)
 from orderloom.warehouse import cubes, sales, star
 from orderloom.warehouse.schema import ITEM_VALUE, SALES_CUBE
 from orderloom.workspace import RowCounter, materialize
@@ -74,7 +85,7 @@ class ItemFileLoader(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         intake = take_in(split_files(batch), ITEMS)
-        stored = self.items.read(before=batch_id)
+        stored = rows_matching(self.items.read(before=batch_id), intake.accepted, ITEMS.key)
         outputs = {
             self.items: self._firsts(intake.accepted).join(stored, list(ITEMS.key), "left_anti"),
             self.quarantine: intake.quarantined,
@@ -102,7 +113,8 @@ class ItemStager(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.items = BatchTable(self.store, STAGED_ITEMS)
-        self._kept: dict[int, int] = {}
+        self._unreported: dict[int, int] = {}
+        self._query: StreamingQuery | None = None
 
     def changes(self, items: DataFrame) -> DataFrame:
         return first_arrivals(complete_rows(items, ITEMS))
@@ -111,17 +123,27 @@ class ItemStager(StreamJob):
         kept = RowCounter()
         valued = batch.withColumn("total_item_value", star.item_value())
         self.items.write(kept.watch(valued), batch_id)
-        self._kept[batch_id] = kept.total
+        self._report()
+        self._unreported = {batch_id: kept.total}
+
+    def start(self, *streams: DataFrame, **options: object) -> StreamingQuery:
+        """Start the job. Each batch's kept and removed rows are logged once it has ended."""
+        self._query = super().start(*streams, **options)
+        return self._query
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
-        """Process what has arrived, and log how many rows each batch kept and removed."""
+        """Process everything that has arrived so far, then report the last batch."""
         query = super().catch_up(*streams, state_partitions=state_partitions)
-        for progress in query.recentProgress:
-            kept = self._kept.pop(progress.batchId, 0)
-            removed = progress.numInputRows - kept
-            log.info("Batch %d: kept %d rows, removed %d", progress.batchId, kept, removed)
+        self._report()
         return query
 
+    def _report(self) -> None:
+        """Spark tells how many rows a batch has read only after that batch."""
+        for progress in self._query.recentProgress if self._query else ():
+            if (kept := self._unreported.pop(progress.batchId, None)) is not None:
+                removed = progress.numInputRows - kept
+                log.info("Batch %d: kept %d rows, removed %d", progress.batchId, kept, removed)
+
     def result(self) -> DataFrame:
         """Every distinct staged item with its total value."""
         return self.items.read()
@@ -140,7 +162,8 @@ class LiveSalesCube(StreamJob):
         sums = dict.fromkeys(cubes.SALES_SUMS, F.sum)
         self.cells = UpsertTable(self.store, SALES_CELLS, sums, full_every=1)
         self._unmatched = BatchTable(self.store, UNMATCHED_ITEMS)
-        self._staged = staged
+        self._sellers = materialize(staged[SELLERS.name])
+        self._products = materialize(staged[PRODUCTS.name])
         self._orders = materialize(sales.order_halves(staged, SALES_CUBE.key))
 
     def changes(self, items: DataFrame) -> DataFrame:
@@ -149,12 +172,20 @@ class LiveSalesCube(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
         hot = star.hot_item_keys(arrived)
-        items = sales.item_halves(arrived, hot, self._staged, SALES_CUBE.key)
+        named = {
+            SELLERS.name: rows_matching(self._sellers, arrived, SELLERS.key),
+            PRODUCTS.name: rows_matching(self._products, arrived, PRODUCTS.key),
+        }
+        orders, unmatched = (
+            rows_matching(rows, arrived, ["order_id"])
+            for rows in (self._orders, self._unmatched.read(before=batch_id))
+        )
+        items = sales.item_halves(arrived, hot, named, SALES_CUBE.key)
         # Items that differ only in an unknown product or seller are one fact. The stream's
         # state cannot see that, so those few items are remembered in a table.
-        items = new_rows(items, self._unmatched.read(before=batch_id), UNMATCHED_ITEMS.columns)
+        items = materialize(new_rows(items, unmatched, UNMATCHED_ITEMS.columns))
         outputs = {
-            self.cells: cubes.sales_cells(sales.join_halves(items, hot, self._orders)),
+            self.cells: cubes.sales_cells(sales.join_halves(items, hot, orders)),
             self._unmatched: items.where("product_key IS NULL OR seller_key IS NULL"),
         }
         write_all(outputs, batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from orderloom.customers.features import PERSON, delivered_orders, payment_totals, purchase_totals
 from orderloom.functions.numbers import ratio
 from orderloom.functions.times import is_after, month_start
+from orderloom.operators.joins import rows_matching
 from orderloom.operators.skew import lookup_join
 from orderloom.streaming.job import StreamJob
 from orderloom.streaming.sinks import UpsertTable
@@ -84,7 +85,9 @@ class LateDeliveries(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        located = lookup_join(batch, self.states, "customer_id", "left", spread_by=["order_id"])
+        arrived = materialize(batch)
+        states = rows_matching(self.states, arrived, ["customer_id"])
+        located = lookup_join(arrived, states, "customer_id", "left", spread_by=["order_id"])
         counts = F.count("*").alias("delivered_orders"), F.count_if("is_late").alias("late_orders")
         self.counts.write(located.groupBy(*DELIVERY_COUNTS.key).agg(*counts), batch_id)
 
@@ -107,8 +110,11 @@ class CustomerPurchases(StreamJob):
         return orders.select("order_id", "customer_id", "order_status", PURCHASE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        orders = delivered_orders(batch, self.customers).where(F.isnotnull(PERSON))
-        paid_orders = orders.join(self.paid, "order_id", "left")
+        arrived = materialize(batch)
+        customers = rows_matching(self.customers, arrived, ["customer_id"])
+        paid = rows_matching(self.paid, arrived, ["order_id"])
+        orders = delivered_orders(arrived, customers).where(F.isnotnull(PERSON))
+        paid_orders = orders.join(paid, "order_id", "left")
         self.people.write(paid_orders.groupBy(PERSON).agg(*purchase_totals()), batch_id)
 
     def result(self) -> DataFrame:

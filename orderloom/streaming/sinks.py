@@ -6,7 +6,8 @@ Spark runs a batch again after a stop, its new snapshot supersedes the first att
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -30,25 +31,42 @@ def _newest(column: str) -> Column:
 
 
 class BatchTable:
-    """A table that every batch appends to."""
+    """A table that every batch appends to.
 
-    def __init__(self, store: SnapshotStore, table: Table):
+    Every ``fan_in``-th batch writes the rows of the batches before it along with its own, and so
+    on for each power of ``fan_in``. Readers thus open a logarithmic number of snapshots.
+    """
+
+    def __init__(self, store: SnapshotStore, table: Table, fan_in: int = 16):
         self.store = store
         self.table = table
+        self.fan_in = fan_in
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store what one batch contributes."""
-        self.store.write(self.table.name, rows.to(self.table.schema), _stamp(batch_id))
+        rows = rows.to(self.table.schema)
+        if absorbed := self._live_paths(batch_id, since=self._first_covered(batch_id)):
+            rows = rows.union(self.store.read_paths(absorbed, self.table.schema))
+        self.store.write(self.table.name, rows, _stamp(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        return self.store.read_paths([path for _, path in self._batches(before)], self.table.schema)
-
-    def _batches(self, before: int | None) -> Iterator[tuple[int, str]]:
-        """The id and path of each stored batch, newest first."""
-        for snapshot in self.store.newest_first(self.table.name):
-            if before is None or int(snapshot.stamp) < before:
-                yield int(snapshot.stamp), snapshot.path
+        return self.store.read_paths(self._live_paths(before), self.table.schema)
+
+    def _first_covered(self, batch_id: int) -> int:
+        """The earliest batch whose rows the snapshot of ``batch_id`` holds."""
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return batch_id + 1 - span
+
+    def _live_paths(self, before: int | None, since: int = 0) -> list[str]:
+        """The snapshots that together hold each batch of a range once, newest first."""
+        paths, end = [], math.inf if before is None else before
+        for snapshot in self.store.newest_first(self.table.name, lambda n: since <= int(n) < end):
+            paths.append(snapshot.path)
+            end = self._first_covered(int(snapshot.stamp))
+        return paths
 
 
 class UpsertTable(BatchTable):
@@ -84,14 +102,8 @@ class UpsertTable(BatchTable):
         versions = self._versions(paths)
         return (self._merged(versions) if len(paths) > 1 else versions).drop("batch_id")
 
-    def _live_paths(self, before: int | None) -> list[str]:
-        """The last full write and the batches since."""
-        paths = []
-        for batch_id, path in self._batches(before):
-            paths.append(path)
-            if batch_id % self.full_every == 0:
-                break
-        return paths
+    def _first_covered(self, batch_id: int) -> int:
+        return batch_id if batch_id % self.full_every else 0
 
     def _versions(self, paths: list[str]) -> DataFrame:
         return self.store.read_paths(paths, self._stored_schema)

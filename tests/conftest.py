@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.session import build_session
 from orderloom.sources.lake import Lake
@@ -58,3 +59,25 @@ def store(spark, tmp_path) -> SnapshotStore:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The physical plan of everything that a test writes, counts or collects."""
+    plans = []
+
+    def recording(action, rows_of):
+        def run(self, *args, **options):
+            result = action(self, *args, **options)
+            plans.append(rows_of(self)._jdf.queryExecution().executedPlan().toString())
+            return result
+
+        return run
+
+    frame_type = type(spark.range(0))
+    for name in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name), lambda x: x))
+    for name in ("parquet", "csv", "text"):
+        action = recording(getattr(DataFrameWriter, name), lambda writer: writer._df)
+        monkeypatch.setattr(DataFrameWriter, name, action)
+    return plans

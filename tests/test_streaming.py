@@ -1,6 +1,7 @@
 """Late rows, repeats and stops. The final tables are compared with SQL elsewhere."""
 
 import logging
+import re
 import uuid
 from decimal import Decimal
 
@@ -10,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from orderloom.segmentation.centres import CentreModel
 from orderloom.segmentation.scaler import Scaler
+from orderloom.session import session_settings
 from orderloom.sources.landing import scan_lines
 from orderloom.streaming.items import ItemFileLoader, ItemStager, LiveSalesCube, OpenBalances
 from orderloom.streaming.orders import CustomerPurchases, LateDeliveries, OrderUpserter
 from orderloom.streaming.requests import SegmentMix
-from orderloom.streaming.sinks import UpsertTable
+from orderloom.streaming.sinks import BatchTable, UpsertTable
 from orderloom.tables import (
     CUSTOMERS,
     FEATURES,
@@ -179,3 +181,34 @@ def test_a_full_write_bounds_what_readers_merge(spark, store):
     assert_same_rows(current, [("a", None), ("b", "Birch"), ("c", "Birch")])
     assert len({path.rpartition("/")[0] for path in current.inputFiles()}) == 2
     assert table.read(before=2).where("seller_city = 'Birch'").count() == 2
+
+
+def test_appended_batches_are_compacted(spark, store):
+    table = BatchTable(store, SELLERS, fan_in=2)
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        table.write(table_of(spark, SELLERS, seller(str(batch_id))), batch_id)
+
+    assert_same_rows(table.read().select("seller_id"), zip("01234"))
+    assert_same_rows(table.read(before=3).select("seller_id"), zip("012"))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_large_tables_are_cut_to_a_batch_before_any_shuffle(spark, store, root, executed_plans):
+    rows = customer("c"), seller("s"), {"product_id": "p"}, order("o"), item("o"), payment("o")
+    tables = {t.name: store.write(t.name, table_of(spark, t, row)) for t, row in zip(SOURCES, rows)}
+    customers, orders = tables[CUSTOMERS.name], tables[ORDERS.name]
+    tables[ITEMS.name].write.csv(f"{root}/landing", header=True)
+    loader = ItemFileLoader(spark, root)
+    loader.items.write(tables[ITEMS.name], 0)
+    cuts = [
+        (LateDeliveries(spark, root, customers), orders, 1),
+        (CustomerPurchases(spark, root, customers, tables[PAYMENTS.name]), orders, 2),
+        (LiveSalesCube(spark, root, tables), tables[ITEMS.name], 3),
+        (loader, scan_lines(spark.read, f"{root}/landing"), 1),
+    ]
+    cut_at_the_scan = r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*FileScan"
+    for job, batch, large_tables in cuts:
+        executed_plans.clear()
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job.apply(job.changes(batch), 1)
+        assert len(re.findall(cut_at_the_scan, "".join(executed_plans))) == large_tables
