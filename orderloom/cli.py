@@ -7,14 +7,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.customers import features
+from orderloom.customers import dashboard, features, reports
 from orderloom.operators.iceberg import Pruning
 from orderloom.operators.staging import with_declared_types
 from orderloom.plans.catalog import JOBS, purpose, writes_to_lake
-from orderloom.quality.cleaning import clean_tables
-from orderloom.segmentation import training
+from orderloom.segmentation import scoring, training
 from orderloom.session import build_session
 from orderloom.sources.csv import read_csv
 from orderloom.sources.jdbc import Database
@@ -22,8 +21,8 @@ from orderloom.sources.lake import Lake
 from orderloom.sources.landing import scan_lines
 from orderloom.sources.parquet import read_as_found
 from orderloom.streaming.items import ItemFileLoader
-from orderloom.tables import SCORE_REQUESTS
-from orderloom.warehouse import cubes, etl
+from orderloom.tables import ORDER_FEED, ORDERS, SCORE_REQUESTS
+from orderloom.warehouse import changes, cubes, etl
 from orderloom.warehouse.extract import Source
 from orderloom.warehouse.store import Warehouse
 from orderloom.workspace import temporary_steps
@@ -62,6 +61,15 @@ def rebuild(spark: SparkSession, options: Namespace) -> None:
     etl.rebuild(_source(spark, options), lake, warehouse, *prunings).orderBy("table_name").show()
 
 
+def apply_changes(spark: SparkSession, options: Namespace) -> None:
+    """Correct a loaded warehouse and its cubes from the order feed."""
+    source, lake = _source(spark, options), Lake(spark, options.lake)
+    if lake.raw.latest_path(changes.FED_ORDERS) is None:
+        lake.raw.write(changes.FED_ORDERS, with_declared_types(source(ORDERS), ORDERS))
+    messages = with_declared_types(source(ORDER_FEED), ORDER_FEED)
+    changes.apply_feed(messages, lake, Warehouse(spark, options.warehouse), *_prunings(options))
+
+
 def show_tables(spark: SparkSession, options: Namespace) -> None:
     """Show the size of each warehouse table, or a few rows of one."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -76,12 +84,32 @@ def show_inventory(spark: SparkSession, options: Namespace) -> None:
     Lake(spark, options.lake).inventory().show(truncate=False)
 
 
+def audit_lake(spark: SparkSession, options: Namespace) -> None:
+    """Read every data file of a lake, store the verdicts, and show damaged files."""
+    lake = Lake(spark, options.lake)
+    damaged = lake.results.write("lake_audit", lake.audit()).where("NOT readable")
+    damaged.select("file_path", "reason").show(100, truncate=False)
+
+
 def build_features(spark: SparkSession, options: Namespace) -> None:
     """Repair the source tables, then store and export the customer features."""
     source, lake = _source(spark, options), Lake(spark, options.lake)
     raw = {each.name: with_declared_types(source(each), each) for each in features.FEATURE_INPUTS}
-    stored = features.store_features(clean_tables(raw, lake.cleaned), lake.results)
-    features.export_features(stored, lake.results)
+    features.export_features(features.repair_and_store(raw, lake), lake.results)
+
+
+def show_dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Store the dashboard's panels for a segment of the newest feature file."""
+    lake = Lake(spark, options.lake)
+    customers, wanted = _newest_feature_file(lake), _segment_filter(options)
+    reports.refresh_panels(customers, lake.results, wanted, options.medians).show(50)
+    lake.results.read_latest(reports.HEADLINE_TABLE).show()
+
+
+def show_analysis(spark: SparkSession, options: Namespace) -> None:
+    """Store the statistical report on the newest feature file."""
+    lake = Lake(spark, options.lake)
+    reports.analyse_features(_newest_feature_file(lake), lake.results).show(100)
 
 
 def train_models(spark: SparkSession, options: Namespace) -> None:
@@ -105,7 +133,18 @@ def score_requests(spark: SparkSession, options: Namespace) -> None:
     """Store the segment of each hand-entered customer under the saved model that it names."""
     lake = Lake(spark, options.lake)
     requests = with_declared_types(_source(spark, options)(SCORE_REQUESTS), SCORE_REQUESTS)
-    lake.results.write("request_segments", training.score_requests(requests, lake.models)).show()
+    lake.results.write("request_segments", scoring.score_requests(requests, lake.models)).show()
+
+
+def map_personas(spark: SparkSession, options: Namespace) -> None:
+    """Store cluster, persona and map position of a segment and the requests, by saved models."""
+    lake = Lake(spark, options.lake)
+    people = lake.results.read_latest(features.FEATURE_TABLE)
+    customers = dashboard.select_segment(people, _segment_filter(options))
+    requests = with_declared_types(_source(spark, options)(SCORE_REQUESTS), SCORE_REQUESTS)
+    mapped = scoring.map_and_name(customers, features.PERSON, requests, lake.models, lake.results)
+    lake.results.write("persona_map", mapped)
+    lake.results.read_latest(scoring.CLUSTER_TABLE).show()
 
 
 def load_landed_files(spark: SparkSession, options: Namespace) -> None:
@@ -123,6 +162,21 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     return partial(read_as_found, spark, options.source)
 
 
+def _newest_feature_file(lake: Lake) -> DataFrame:
+    (snapshot,) = lake.results.latest([features.FEATURE_EXPORT]).values()
+    return features.read_feature_file(lake.spark, snapshot.path)
+
+
+def _segment_filter(options: Namespace) -> dashboard.SegmentFilter | None:
+    """The filter that the options spell; without any, None stands for the dashboard's default."""
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    values = {name: given[name] for name in dashboard.LIST_FILTERS if name in given}
+    ranges = {name: tuple(given[name]) for name in dashboard.RANGE_FILTERS if name in given}
+    if values or ranges or options.high_value:
+        return dashboard.SegmentFilter(values, ranges, high_value=options.high_value)
+    return None
+
+
 def _prunings(options: Namespace) -> tuple[Pruning, Pruning]:
     return (
         Pruning(options.sales_support, options.sales_top or None),
@@ -131,7 +185,7 @@ def _prunings(options: Namespace) -> tuple[Pruning, Pruning]:
 
 
 def _parser() -> ArgumentParser:
-    source, lake, warehouse, pruning = (ArgumentParser(add_help=False) for _ in range(4))
+    source, lake, warehouse, pruning, filters = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--source", required=True, help="a folder of tables, or a JDBC URL")
     source.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     lake.add_argument("--lake", required=True, help="the folder for snapshots, models and results")
@@ -139,6 +193,11 @@ def _parser() -> ArgumentParser:
     for cube, default in _DEFAULT_PRUNING.items():
         pruning.add_argument(f"--{cube}-support", type=float, default=default.support)
         pruning.add_argument(f"--{cube}-top", type=int, default=default.top_k, help="0 keeps all")
+    for name in dashboard.LIST_FILTERS:
+        filters.add_argument(f"--{name.replace('_', '-')}", nargs="*", metavar="VALUE")
+    for name in dashboard.RANGE_FILTERS:
+        filters.add_argument(f"--{name}", nargs=2, type=float, metavar=("LOW", "HIGH"))
+    filters.add_argument("--high-value", action="store_true", help="only the top quarter by spend")
 
     parser = ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -158,12 +217,18 @@ def _parser() -> ArgumentParser:
     steps.add_argument("--skip", nargs="+", choices=etl.STEPS, default=[])
     command("cubes", store_cubes, warehouse, pruning)
     command("rebuild", rebuild, source, lake, warehouse, pruning)
+    command("changes", apply_changes, source, lake, warehouse, pruning)
     command("tables", show_tables, warehouse).add_argument("--preview", metavar="TABLE")
     command("inventory", show_inventory, lake)
+    command("audit", audit_lake, lake)
     command("features", build_features, source, lake)
+    panels = command("dashboard", show_dashboard, lake, filters)
+    panels.add_argument("--medians", action="store_true", help="headline medians, not means")
+    command("analyse", show_analysis, lake)
     command("train", train_models, lake)
     command("segment", label_customers, lake).add_argument("--model", default="kmeans")
     command("score", score_requests, source, lake)
+    command("personas", map_personas, source, lake, filters)
     command("land", load_landed_files, lake).add_argument("--folder", required=True)
     return parser
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import finite, finite_sql, ratio
 from orderloom.operators.quantiles import quantiles
 from orderloom.operators.reshape import per_column, text_values
+from orderloom.tables import DOUBLE, schema_of
 from orderloom.workspace import materialize, small_table
 
 LIST_FILTERS = ("customer_state", "dominant_payment_type", "favorite_category")
@@ -19,6 +20,7 @@ RANGE_FILTERS = ("frequency", "recency", "monetary")
 DEFAULT_CATEGORIES = 10
 HIGH_VALUE_QUANTILE = 0.75
 TOP_STATES = 12
+SCATTER_SAMPLE = 4000
 HEADLINE_MEANS = {
     "avg_monetary": "monetary",
     "avg_recency": "recency",
@@ -118,3 +120,13 @@ def overview(segment: DataFrame) -> DataFrame:
     )
     share = ratio("customers", F.lit(overall[groups.columns.index("customers")]))
     return rows.select("axis", "label", "customers", share.alias("share"), *HEADLINE_MEANS)
+
+
+def headline(segment: DataFrame, medians: bool = False) -> DataFrame:
+    """One row with a segment's spend, recency, frequency and delay, as means or exact medians."""
+    columns = list(HEADLINE_MEANS.values())
+    if not medians:
+        return segment.agg(*(F.avg(finite(name)).alias(name) for name in columns))
+    found = quantiles(segment, columns, [0.5])
+    schema = schema_of(**dict.fromkeys(columns, DOUBLE))
+    return small_table(segment.sparkSession, [[found[name][0] for name in columns]], schema)

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.customers import dashboard, features
+from orderloom.customers import dashboard, features, reports
 from orderloom.customers.dashboard import SegmentFilter
 from orderloom.operators.densities import pair_grids
 from orderloom.operators.sampling import sample_rows
-from orderloom.quality.cleaning import clean_tables
 from orderloom.sources.csv import write_csv
 from orderloom.sources.lake import Lake
 from orderloom.sources.parquet import read_table, read_tables
 from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PROFILES
+from orderloom.workspace import without_leftovers
 
-SCATTER_SAMPLE = 4000
 HIGH_VALUE_SEGMENT = SegmentFilter(
     values={
         "customer_state": [],
@@ -51,15 +50,48 @@ def customer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.delivery(read_tables(spark, data_dir, (ORDERS, CUSTOMERS, PAYMENTS, ITEMS)))
 
 
+@without_leftovers
 def customer_features(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Repair the raw tables, derive all seventeen features, and export them as CSV."""
     lake = Lake.at(spark, lake_dir)
-    cleaned = clean_tables(read_tables(spark, data_dir, features.FEATURE_INPUTS), lake.cleaned)
-    stored = features.store_features(cleaned, lake.results)
+    stored = features.repair_and_store(read_tables(spark, data_dir, features.FEATURE_INPUTS), lake)
     features.export_features(stored, lake.results)
     return stored
 
 
+def _feature_file(spark: SparkSession, data_dir: str, lake: Lake, path: str | None) -> DataFrame:
+    """The feature file at ``path``, or else a new one made from the raw tables."""
+    if path is None:
+        customer_features(spark, data_dir, lake.root)
+        path = lake.results.latest_path(features.FEATURE_EXPORT)
+    return features.read_feature_file(spark, path)
+
+
+@without_leftovers
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    wanted: SegmentFilter | None = None,
+    feature_file: str | None = None,
+    medians: bool = False,
+) -> DataFrame:
+    """Every overview panel for the shop's own customers, under one set of filters."""
+    lake = Lake.at(spark, lake_dir)
+    customers = _feature_file(spark, data_dir, lake, feature_file)
+    return reports.refresh_panels(customers, lake.results, wanted, medians)
+
+
+@without_leftovers
+def analyse_customer_features(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, feature_file: str | None = None
+) -> DataFrame:
+    """Show which of the shop's own customer features are skewed or redundant."""
+    lake = Lake.at(spark, lake_dir)
+    customers = _feature_file(spark, data_dir, lake, feature_file)
+    return reports.analyse_features(customers, lake.results)
+
+
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices and ranges that the dashboard's filters offer."""
     return dashboard.filter_domains(read_table(spark, data_dir, PROFILES))
@@ -102,4 +134,4 @@ def sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     plotted = read_table(spark, data_dir, PROFILES).select(
         "profile_id", *dashboard.RANGE_FILTERS, "customer_state", "dominant_payment_type"
     )
-    return sample_rows(plotted, "profile_id", SCATTER_SAMPLE)
+    return sample_rows(plotted, "profile_id", dashboard.SCATTER_SAMPLE)

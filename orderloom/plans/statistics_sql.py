@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from orderloom.plans.common_sql import finite, union_all
-from orderloom.plans.customers_sql import DEFAULT_SEGMENT
+from orderloom.plans.common_sql import finite, union_all, with_table
+from orderloom.plans.customers_sql import CUSTOMER_FEATURES, DASHBOARD_OVERVIEW, DEFAULT_SEGMENT
 from orderloom.plans.quality_sql import boxplots_of, densities_of
 from orderloom.tables import CONTINUOUS_FEATURES, COUNT_FEATURES, FEATURES, NOMINALS
 
@@ -149,3 +149,32 @@ SELECT first AS feature_x, second AS feature_y, dominant_payment_type, x AS bin_
        count(*) AS customers
 FROM {_pairs(_binned("plotted"))} JOIN segment USING (profile_id) GROUP BY ALL
 """
+
+_FEATURE_FILE = f"""
+SELECT row_number() OVER () AS profile_id, *
+FROM (SELECT DISTINCT * EXCLUDE (customer_unique_id) FROM ({CUSTOMER_FEATURES}))
+"""
+
+_PANELS = f"""
+SELECT 'customers' AS panel, 'file' AS label, count(*) AS n FROM shopper_profiles
+UNION ALL SELECT 'customers', 'segment', count(*) FROM ({DEFAULT_SEGMENT})
+UNION ALL SELECT axis, label, customers FROM ({DASHBOARD_OVERVIEW}) WHERE axis <> 'all'
+UNION ALL BY NAME
+SELECT 'column' AS panel, column_name AS label, * EXCLUDE (column_name, skewness)
+FROM ({with_table("shopper_profiles", DEFAULT_SEGMENT, PROFILE_DESCRIPTION)})
+"""
+DASHBOARD_PANELS = with_table("shopper_profiles", _FEATURE_FILE, _PANELS)
+
+# Rounding in the averaged features can split ties, so rho is left out along with the p-values.
+_ANALYSIS = f"""
+SELECT 'feature' AS analysis, column_name AS column_a, n, mean, std, median, skewness
+FROM ({PROFILE_DESCRIPTION}) WHERE column_name IN {FEATURES}
+UNION ALL BY NAME
+SELECT 'rank' AS analysis, feature_a AS column_a, feature_b AS column_b, n FROM ({SPEARMAN_MATRIX})
+UNION ALL BY NAME
+SELECT 'linear' AS analysis, feature_x AS column_a, feature_y AS column_b, n, r
+FROM ({FITTED_LINES}) WHERE feature_x = 'avg_delivery_days' AND feature_y = 'avg_shipping_delay'
+UNION ALL BY NAME
+SELECT 'nominal' AS analysis, * EXCLUDE (dof) FROM ({CHI_SQUARE_STATISTICS})
+"""
+FEATURE_ANALYSIS = with_table("shopper_profiles", _FEATURE_FILE, _ANALYSIS)

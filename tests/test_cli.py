@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from orderloom import cli
+from orderloom.customers import reports
 from orderloom.customers.features import FEATURE_INPUTS, FEATURE_TABLE
 from orderloom.plans import customers_sql
 from orderloom.plans.catalog import JOBS
@@ -55,6 +56,7 @@ def test_a_warehouse_is_loaded_cubed_and_inspected(spark, run, data_dir, lake, t
     assert "logistics_cube" in run(f"tables {warehouse}")
     assert "avg_item_value" in run(f"tables {warehouse} --preview sales_cube")
     assert "transformed" in run(f"inventory --lake {lake.root}")
+    assert ".parquet" not in run(f"audit --lake {lake.root}")
 
 
 def test_csv_exports_become_features_models_and_segments(spark, run, data_dir, lake, tmp_path):
@@ -73,6 +75,22 @@ def test_csv_exports_become_features_models_and_segments(spark, run, data_dir, l
     requests = pd.read_parquet(f"{data_dir}/score_requests.parquet")
     assert lake.results.read_latest("request_segments").count() == requests.request_id.nunique()
 
+    filters = "--dominant-payment-type boleto --monetary 50 500"
+    everyone = lake.results.read_latest(FEATURE_TABLE).toPandas()
+    spend = everyone[everyone.dominant_payment_type == "boleto"].monetary.astype(float)
+    spend = spend[spend.between(50, 500)]
+    run(f"dashboard --lake {lake.root} --medians {filters}")
+    headline = lake.results.read_latest(reports.HEADLINE_TABLE).first()
+    described = lake.results.read_latest(reports.PANEL_TABLE).where("label = 'monetary'").first()
+    assert (described.n, described.maximum) == (len(spend), spend.max())
+    assert headline.monetary == pytest.approx(spend.median())
+    assert lake.results.read_latest(reports.SCATTER_TABLE).count() == len(spend)
+
+    assert "vip" in run(f"personas --source {data_dir} --lake {lake.root} {filters}")
+    mapped = lake.results.read_latest("persona_map")
+    assert mapped.where("subject = 'customer'").count() == 3 * len(spend)
+    assert mapped.where("subject = 'request' AND persona IS NOT NULL").count() > 0
+
 
 def test_landed_files_are_loaded_call_by_call(spark, run, lake, tmp_path):
     folder = tmp_path / "landing"
