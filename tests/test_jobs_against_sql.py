@@ -18,7 +18,8 @@ from orderloom.plans import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from orderloom.workspace import materialize
+from tests.support import assert_same_rows, run_sql
 
 SLOW_AT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -40,6 +41,7 @@ WHOLE_RESULTS = {
     warehouse.transform_star_schema: warehouse_sql.FACT_SALES,
     warehouse.run_etl_with_restart: warehouse_sql.FACTS_WITH_ATTRIBUTES,
     warehouse.rebuild_warehouse: warehouse_sql.WAREHOUSE_SIZES,
+    warehouse.apply_order_changes: warehouse_sql.CORRECTED_FACTS,
     warehouse.sales_cube: warehouse_sql.SALES_CUBE,
     warehouse.logistics_cube: warehouse_sql.LOGISTICS_CUBE,
     warehouse.sales_cube_axis_totals: warehouse_sql.SALES_AXIS_TOTALS,
@@ -78,6 +80,7 @@ WHOLE_RESULTS = {
     customers.customer_basket: customers_sql.CUSTOMER_BASKET,
     customers.customer_delivery: customers_sql.CUSTOMER_DELIVERY,
     customers.customer_features: customers_sql.CUSTOMER_FEATURES,
+    customers.refresh_dashboard: statistics_sql.DASHBOARD_PANELS,
     customers.filter_domains: customers_sql.FILTER_DOMAINS,
     customers.dashboard_overview: customers_sql.DASHBOARD_OVERVIEW,
     customers.dashboard_scatter: statistics_sql.SEGMENT_SCATTER,
@@ -108,22 +111,33 @@ WHOLE_RESULTS = {
 }
 SOME_COLUMNS = {
     ingestion.extract_and_stage: ingestion_sql.STAGING_COUNTS,
+    customers.analyse_customer_features: statistics_sql.FEATURE_ANALYSIS,
     statistics.linear_fits: statistics_sql.FITTED_LINES,
     statistics.nominal_associations: statistics_sql.CHI_SQUARE_STATISTICS,
 }
 
 
+def slow_nodes(plans):
+    return [node for node in SLOW_AT_SCALE if any(node in plan for plan in plans)]
+
+
 @pytest.mark.parametrize("job", WHOLE_RESULTS)
-def test_job_returns_what_its_sql_states(spark, data_dir, job):
+def test_job_returns_what_its_sql_states(spark, data_dir, executed_plans, job):
     columns, expected = run_sql(data_dir, WHOLE_RESULTS[job])
     result = job(spark, data_dir)
     assert expected
     assert result.columns == columns
     assert_same_rows(result, expected)
-    assert not [node for node in SLOW_AT_SCALE if node in physical_plan(result)]
+    assert not slow_nodes(executed_plans)
 
 
 @pytest.mark.parametrize("job", SOME_COLUMNS)
-def test_job_agrees_on_the_columns_that_sql_can_state(spark, data_dir, job):
+def test_job_agrees_on_the_columns_that_sql_can_state(spark, data_dir, executed_plans, job):
     columns, expected = run_sql(data_dir, SOME_COLUMNS[job])
     assert_same_rows(job(spark, data_dir).select(*columns), expected)
+    assert not slow_nodes(executed_plans)
+
+
+def test_a_cross_join_before_a_write_is_noticed(spark, executed_plans):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert slow_nodes(executed_plans) and not slow_nodes(executed_plans[-1:])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import ranks, skew
 from orderloom.operators.skew import HotKeys
-from orderloom.plans import customers, quality, statistics, streams, warehouse
+from orderloom.plans import customers, ingestion, quality, statistics, streams, warehouse
 from orderloom.session import session_settings
 from tests.support import assert_same_rows, run_sql
 from tests.test_jobs_against_sql import WHOLE_RESULTS
@@ -72,12 +72,20 @@ def test_only_a_key_without_hot_values_is_used_to_partition(spark):
         quality.reconcile_payments,
         quality.staging_revenue_loss,
         statistics.spearman_matrix,
+        statistics.nominal_associations,
+        ingestion.ingest_item_files,
         streams.stream_late_deliveries,
     ],
 )
-def test_the_plans_for_skewed_data_give_the_same_result(spark, data_dir, monkeypatch, job):
+def test_the_plans_for_skewed_data_give_the_same_result(
+    spark, data_dir, monkeypatch, shuffled_joins, executed_plans, job
+):
     monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(ranks, "MAX_BROADCAST_ROWS", 100)
     assert_same_rows(job(spark, data_dir), run_sql(data_dir, WHOLE_RESULTS[job])[1])
+    if job is quality.reconcile_payments:
+        assert not any("REPARTITION_BY_COL" in plan for plan in executed_plans)
+    else:
+        assert any("_salt" in plan for plan in executed_plans)
