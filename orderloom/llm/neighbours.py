@@ -209,7 +209,8 @@ def _closest(asked: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> tuple[np.nd
 def _best(held: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
     columns = [np.concatenate(column) for column in zip(*held)]
     found = pa.table(columns, ["query_id", "vec_id", "score"])
-    distinct = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
+    by_pair = found.group_by(["query_id", "vec_id"], use_threads=False)
+    distinct = by_pair.aggregate([("score", "min")])
     query_ids, ids, scores = (distinct[c].to_numpy() for c in ("query_id", "vec_id", "score_min"))
     order = np.lexsort([ids, scores, query_ids])
     bounds = run_bounds(query_ids[order])

@@ -24,7 +24,6 @@ from itertools import accumulate, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ from orderloom.llm.token_codec import decode_numbers, encode_numbers
 from orderloom.llm.tokenizing import TextEncoder
 from orderloom.session import session_settings
 from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.listing import storage_of
 from orderloom.workspace import estimated_bytes, materialize, temporary_steps
 
 # One task tokenizes about this much of the stored input.
@@ -150,12 +150,6 @@ def _write_ranks(tokenized: DataFrame, folder: str, n_ids: int, id_type: np.dtyp
     return ranks["token_id"].to_numpy()
 
 
-def _storage(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    if ":" not in folder.split("/")[0]:
-        return pyarrow.fs.LocalFileSystem(), folder
-    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
-
 def _adjacent_blocks(
     batches: Iterator[pa.RecordBatch], shard_starts: dict[int, int]
 ) -> Iterator[tuple[int, int, pa.RecordBatch]]:
@@ -181,7 +175,7 @@ def _write_files(
     id_type: np.dtype,
     shard_starts: dict[int, int],
 ) -> Iterator[pa.RecordBatch]:
-    storage, root = _storage(folder)
+    storage, root = storage_of(folder)
     for stretch, blocks in groupby(_adjacent_blocks(batches, shard_starts), lambda b: b[0]):
         name = f"{stretch:016d}-{uuid.uuid4().hex[:8]}.bin"
         with storage.open_output_stream(f"{root}/blocks/{name}") as file:
@@ -203,7 +197,7 @@ def _write_files(
 def _read_blocks(
     batches: Iterator[pa.RecordBatch], folder: str, id_of: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    storage, root = _storage(folder)
+    storage, root = storage_of(folder)
     entries = chain.from_iterable(batch.to_pylist() for batch in batches)
     for name, blocks in groupby(entries, lambda entry: entry["file"]):
         with storage.open_input_file(f"{root}/blocks/{name}") as file:
