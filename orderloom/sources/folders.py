@@ -67,17 +67,18 @@ def describe_folder(
         F.sum("size_bytes").alias("size_bytes"),
         F.max("modified_at").alias("landed_at"),
         F.bool_or(F.col("file_path").rlike("(^|/)[._]")).alias("hidden"),
+        F.bool_or(suffix_of("file_path") == "parquet").alias("is_parquet"),
     )
     if arrivals is not None:
         files = files.drop("landed_at").join(arrivals, "file_name", "left")
     suffix = suffix_of("file_name")
     file_format = (
-        F.when(suffix.isin(*_SEPARATORS, "parquet"), suffix)
+        F.when(suffix.isin(*_SEPARATORS) | F.col("is_parquet"), suffix)
         .when(suffix == "json", F.when(F.col("unreadable"), "json").otherwise("json_lines"))
         .when(suffix == "txt", "text")
         .otherwise("bytes")
     )
-    none = F.when(~F.col("hidden") | (suffix == "parquet") | (F.col("size_bytes") == 0), 0)
+    none = F.when(~F.col("hidden") | F.col("is_parquet") | (F.col("size_bytes") == 0), 0)
     tabular = F.col("file_format").isin(*_TABULAR)
     return (
         files.join(_contents(listed, folder, id_column), "file_name", "left")
