@@ -8,13 +8,14 @@ reduced per order, and the size of the other side becomes a weight.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import ratio, total_money
 from orderloom.functions.times import days_between, is_after
-from orderloom.operators.modes import usual_values
+from orderloom.operators.modes import usual_values, vote
 from orderloom.operators.skew import HotKeys, lookup_join, partition_unless_skewed
 from orderloom.quality.cleaning import clean_tables
 from orderloom.sources.csv import read_csv, write_csv
@@ -64,18 +65,31 @@ def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order, its number of payment rows and what they ``paid``."""
-    return payments.groupBy("order_id").agg(
-        F.count("*").alias("payment_rows"), F.sum("payment_value").alias("paid")
-    )
+    return _totals(payments, _payment_sums())
 
 
-def order_ledger(tables: Frames, paired: bool = True) -> DataFrame:
+def order_ledger(tables: Frames, paired: bool = True, habits: bool = False) -> DataFrame:
     """One row per delivered order with its person, its totals and its weights.
 
     ``item_weight`` is the number of detail rows that each item row stands for, and
     ``payment_weight`` the same for a payment row. With ``paired`` off both are 1, so that
-    splitting a payment no longer multiplies an order's items.
+    splitting a payment no longer multiplies an order's items. With ``habits``, each order also
+    lists its ``categories`` and ``payment_types``, from the same single scan of either table.
     """
+    items, payments = tables[ITEMS.name], tables[PAYMENTS.name]
+    if habits:
+        hot = HotKeys(items, "order_id", "product_id")
+        catalogue = tables[PRODUCTS.name].select("product_id", CATEGORY)
+        bought = hot.join(items, catalogue, "product_id", "left", spread_by=ITEMS.key)
+        items = _labelled_totals(
+            hot.partition(bought, "order_id"), _item_sums(), CATEGORY, ITEMS, "categories"
+        )
+        by_order = partition_unless_skewed(payments, "order_id")
+        payments = _labelled_totals(
+            by_order, _payment_sums(), "payment_type", PAYMENTS, "payment_types"
+        )
+    else:
+        items, payments = _totals(items, _item_sums()), payment_totals(payments)
 
     def weight(other_side: str) -> Column:
         return F.coalesce(other_side, F.lit(1)) if paired else F.lit(1)
@@ -83,8 +97,8 @@ def order_ledger(tables: Frames, paired: bool = True) -> DataFrame:
     return (
         delivered_orders(tables[ORDERS.name], tables[CUSTOMERS.name])
         .select("order_id", PERSON, *ADDRESS, PURCHASE, DELIVERY, ESTIMATE)
-        .join(payment_totals(tables[PAYMENTS.name]), "order_id", "left")
-        .join(_item_totals(tables[ITEMS.name]), "order_id", "left")
+        .join(payments, "order_id", "left")
+        .join(items, "order_id", "left")
         .withColumns({"item_weight": weight("payment_rows"), "payment_weight": weight("item_rows")})
     )
 
@@ -109,16 +123,16 @@ def rfm(delivered: DataFrame, payments: DataFrame) -> DataFrame:
 def location(delivered: DataFrame) -> DataFrame:
     """Each person's usual zip, city and state, each chosen on its own."""
     orders = materialize(_known(delivered).select(PERSON, "order_id", PURCHASE, *ADDRESS))
-    return _usual_address(partition_unless_skewed(orders, PERSON))
+    return _usual(orders, _address_ballots()).select(PERSON, *ADDRESS)
 
 
 def basket(tables: Frames, paired: bool = True) -> DataFrame:
     """Each person's item count, range of categories, favourite category and payment habits."""
-    columns = ("order_id", PERSON, PURCHASE, "item_rows", "item_weight", "payment_weight")
-    ledger = materialize(_known(order_ledger(tables, paired)).select(*columns))
+    orders = _known(order_ledger(tables, paired, habits=True))
+    weighted = ("item_rows", "item_weight", "payment_weight", "categories", "payment_types")
+    ledger = materialize(orders.select("order_id", PERSON, PURCHASE, *weighted))
     people = ledger.groupBy(PERSON).agg(_item_count())
-    habits = _habits(ledger, tables, HotKeys(ledger, PERSON))
-    return people.join(habits, PERSON).select(PERSON, *BASKET)
+    return people.join(_usual(ledger, _habit_ballots()), PERSON).select(PERSON, *BASKET)
 
 
 def delivery(tables: Frames, paired: bool = True) -> DataFrame:
@@ -130,15 +144,13 @@ def all_features(tables: Frames, paired: bool = True) -> DataFrame:
     """The seventeen features of every person with a delivered order."""
     if missing := [table.name for table in FEATURE_INPUTS if table.name not in tables]:
         raise ValueError(f"Features need the cleaned tables {', '.join(missing)}")
-    all_orders = materialize(order_ledger(tables, paired))
+    all_orders = materialize(order_ledger(tables, paired, habits=True))
     ledger = _known(all_orders)
-    hot_people = HotKeys(ledger, PERSON)
     return (
         ledger.groupBy(PERSON)
         .agg(*purchase_totals(), _item_count(), *_delivery_averages())
         .withColumn("recency", _recency(all_orders, PURCHASE))
-        .join(_usual_address(hot_people.partition(ledger, PERSON)), PERSON)
-        .join(_habits(ledger, tables, hot_people), PERSON)
+        .join(_usual(ledger, _address_ballots() | _habit_ballots()), PERSON)
         .select(PERSON, *FEATURES, *NOMINALS)
     )
 
@@ -175,15 +187,33 @@ def _known(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull(PERSON))
 
 
-def _item_totals(items: DataFrame) -> DataFrame:
+def _payment_sums() -> dict[str, Column]:
+    return {"payment_rows": F.count("*"), "paid": F.sum("payment_value")}
+
+
+def _item_sums() -> dict[str, Column]:
     freight_ratio = ratio("freight_value", F.col("price") + F.col("freight_value"))
-    return items.groupBy("order_id").agg(
-        F.count("*").alias("item_rows"),
-        F.count("freight_value").alias("freight_rows"),
-        F.sum("freight_value").cast("double").alias("freight_sum"),
-        F.count(freight_ratio).alias("ratio_rows"),
-        F.sum(freight_ratio).alias("ratio_sum"),
-    )
+    return {
+        "item_rows": F.count("*"),
+        "freight_rows": F.count("freight_value"),
+        "freight_sum": F.sum("freight_value"),
+        "ratio_rows": F.count(freight_ratio),
+        "ratio_sum": F.sum(freight_ratio),
+    }
+
+
+def _totals(rows: DataFrame, sums: Mapping[str, Column], *labels: str) -> DataFrame:
+    return rows.groupBy("order_id", *labels).agg(*(sums[name].alias(name) for name in sums))
+
+
+def _labelled_totals(
+    rows: DataFrame, sums: Mapping[str, Column], label: str, table: Table, listed: str
+) -> DataFrame:
+    """The ``sums`` per order, with one vote for each label that its rows in ``table`` carry."""
+    tallies = {"rows": F.count("*"), "last_row": F.max(table.key[-1])}
+    votes = F.collect_list(vote(F.col(label), F.col("rows"), F.col("last_row")))
+    per_label = _totals(rows, {**sums, **tallies}, label)
+    return _totals(per_label, {**{name: F.sum(name) for name in sums}, listed: votes})
 
 
 def _recency(everyone: DataFrame, purchase: str) -> Column:
@@ -216,35 +246,27 @@ def _delivery_averages() -> list[Column]:
     ]
 
 
-def _position(*within_order: str) -> Column:
-    """Sorts a person's rows by purchase time, nulls last, then by order and place in it."""
-    return F.struct(F.isnull(PURCHASE), PURCHASE, "order_id", *within_order)
+def _address_ballots() -> dict[str, Column]:
+    return {name: F.array(vote(F.col(name))) for name in ADDRESS}
 
 
-def _usual_address(orders: DataFrame) -> DataFrame:
-    return usual_values(orders, PERSON, ADDRESS, F.lit(1), _position()).select(PERSON, *ADDRESS)
+def _habit_ballots() -> dict[str, Column]:
+    def weighted(votes: str, by: str) -> Column:
+        return F.transform(votes, lambda one: vote(one.value, one.weight * F.col(by), one.place))
 
+    return {
+        "favorite_category": weighted("categories", "item_weight"),
+        "dominant_payment_type": weighted("payment_types", "payment_weight"),
+    }
 
-def _habits(ledger: DataFrame, tables: Frames, hot_people: HotKeys) -> DataFrame:
-    """Each person's usual category and payment type, and how many of each they have used."""
-    items, payments = tables[ITEMS.name], tables[PAYMENTS.name]
-    hot_items = HotKeys(items, "order_id", "product_id")
-    catalogue = tables[PRODUCTS.name].select("product_id", CATEGORY)
-    bought = hot_items.join(items, catalogue, "product_id", "left", spread_by=ITEMS.key)
-
-    def usual(rows: DataFrame, hot_rows: HotKeys, label: str, place: str, weight: str) -> DataFrame:
-        per_order = (
-            hot_rows.partition(rows, "order_id")
-            .groupBy("order_id", label)
-            .agg(F.count("*").alias("rows"), F.max(place).alias("last_row"))
-        )
-        votes = hot_people.partition(ledger.join(per_order, "order_id", "left"), PERSON)
-        detail_rows = F.col("rows") * F.col(weight)
-        return usual_values(votes, PERSON, [label], detail_rows, _position("last_row"))
-
-    hot_payments = HotKeys(payments, "order_id")
-    categories = usual(bought, hot_items, CATEGORY, "order_item_id", "item_weight")
-    kinds = usual(payments, hot_payments, "payment_type", "payment_sequential", "payment_weight")
-    return categories.toDF(PERSON, "favorite_category", "unique_category").join(
-        kinds.toDF(PERSON, "dominant_payment_type", "payment_type_diversity"), PERSON
-    )
+
+def _usual(orders: DataFrame, ballots: Mapping[str, Column]) -> DataFrame:
+    """Each person's usual values. Orders run by purchase time, nulls last, then by id."""
+    position = F.struct(F.isnull(PURCHASE), PURCHASE, "order_id")
+    usual = usual_values(partition_unless_skewed(orders, PERSON), PERSON, ballots, position)
+    typed = {name: F.col(name).cast(PROFILES.schema[name].dataType) for name in ballots}
+    counts = {
+        "favorite_category_kinds": "unique_category",
+        "dominant_payment_type_kinds": "payment_type_diversity",
+    }
+    return usual.withColumns(typed).withColumnsRenamed(counts)

@@ -2,44 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def vote(value: Column, weight: Column | int = 1, place: Column | int = 0) -> Column:
+    """A vote for ``value``. ``place`` orders the votes that one row casts."""
+    return F.struct(
+        value.cast("string").alias("value"),
+        F.lit(weight).cast("long").alias("weight"),
+        F.lit(place).cast("long").alias("place"),
+    )
+
+
 def usual_values(
-    rows: DataFrame, key: str, columns: Sequence[str], weight: Column, position: Column
+    rows: DataFrame, key: str, ballots: Mapping[str, Column], position: Column
 ) -> DataFrame:
-    """For each ``key``, the usual value of each column and its number of ``<column>_kinds``.
+    """For each ``key``, the usual value on each ballot, as text, and its ``<ballot>_kinds``.
 
-    The usual value is the non-null one with the greatest total ``weight``. Without a single
-    winner it is the value of the row with the greatest ``position``, even if that is null or
-    not among the tied ones. Two aggregates do this, so no group's rows are gathered; rows that
-    are already partitioned by ``key`` are not shuffled again.
+    ``ballots`` gives the array of votes that a row casts on each. The usual value is the non-null
+    one with the greatest total weight. Without a single winner it is the last vote by
+    ``position``, even if that is null or not among the tied ones. One tally serves all ballots and
+    no group's rows are gathered; rows already partitioned by ``key`` are not shuffled again.
     """
-    votes = rows.select(key, weight.alias("weight"), position.alias("position"), _ballots(columns))
-    tallies = votes.groupBy(key, *columns).agg(
-        F.sum("weight").alias("weight"), F.max("position").alias("position")
+    numbered = F.posexplode(F.array(*ballots.values())).alias("ballot", "votes")
+    value, weight = F.col("value"), F.col("weight")
+    # There is a single winner if the least and the greatest of the heaviest values agree.
+    least = F.min(F.when(value.isNotNull(), F.struct(-weight, value)))["value"]
+    greatest = F.max(F.when(value.isNotNull(), F.struct(weight, value)))["value"]
+    usual = F.when(least == greatest, least).otherwise(F.max(F.struct("last", value))["value"])
+    picks = (
+        F.max(F.when(F.col("ballot") == number, F.col(figure))).alias(name + suffix)
+        for number, name in enumerate(ballots)
+        for figure, suffix in (("usual", ""), ("kinds", "_kinds"))
     )
-    picks = []
-    for name in columns:
-        picks += [_usual(name).alias(name), F.count(name).alias(f"{name}_kinds")]
-    return tallies.groupBy(key).agg(*picks)
-
-
-def _ballots(columns: Sequence[str]) -> Column:
-    """One row per column, with null in the other columns, where it never outranks a value."""
-    ballots = (
-        F.struct(*(F.when(F.lit(name == voted), F.col(name)).alias(name) for name in columns))
-        for voted in columns
+    return (
+        rows.select(key, position.alias("position"), numbered)
+        .select(key, "position", "ballot", F.inline_outer("votes"))
+        .groupBy(key, "ballot", value)
+        .agg(F.sum(weight).alias("weight"), F.max(F.struct("position", "place")).alias("last"))
+        .groupBy(key, "ballot")
+        .agg(usual.alias("usual"), F.count(value).alias("kinds"))
+        .groupBy(key)
+        .agg(*picks)
     )
-    return F.inline(F.array(*ballots)) if len(columns) > 1 else F.col(columns[0])
-
-
-def _usual(name: str) -> Column:
-    """There is a single winner if the least and the greatest of the heaviest values agree."""
-    least = F.expr(f"min(struct(-weight, {name})) FILTER (WHERE {name} IS NOT NULL)")[name]
-    greatest = F.expr(f"max(struct(weight, {name})) FILTER (WHERE {name} IS NOT NULL)")[name]
-    latest = F.max(F.struct("position", name))[name]
-    return F.when(least == greatest, least).otherwise(latest)
