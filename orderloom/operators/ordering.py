@@ -8,12 +8,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from orderloom.workspace import materialize
+from orderloom.workspace import estimated_bytes, materialize
 
 # monotonically_increasing_id holds the row's position within its partition in these low bits.
 _POSITION_BITS = 33
 # A running total is taken over at most 2^15 rows at a time.
 _WINDOW_BITS = 15
+# One task sorts a table of this size faster than ranges can be drawn and stored.
+ONE_RANGE_BYTES = 16 << 20
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -35,6 +37,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return ranges.select((earlier + F.col("_position") + start).alias(name), *rows.columns)
 
 
+def number_for_writing(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """``number_rows`` for a result that is read once; a small table is not stored on the way."""
+    if estimated_bytes(rows) > ONE_RANGE_BYTES:
+        return number_rows(rows, order, name)
+    in_order = rows.coalesce(1).sortWithinPartitions(*map(F.asc_nulls_last, order))
+    return in_order.select((F.monotonically_increasing_id() + 1).alias(name), *rows.columns)
+
+
 def _rows_in_earlier_ranges(ranges: DataFrame) -> Column:
     """A lookup by ``_range`` in a list with one number per shuffle partition."""
     sizes = dict(ranges.groupBy("_range").count().collect())

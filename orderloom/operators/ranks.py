@@ -19,7 +19,7 @@ from orderloom.functions.numbers import as_finite
 from orderloom.operators.joins import MAX_BROADCAST_ROWS
 from orderloom.operators.ordering import running_totals
 from orderloom.operators.reshape import numbered_values
-from orderloom.operators.skew import HotKeys
+from orderloom.operators.skew import lookup_join
 from orderloom.tables import DOUBLE, LONG, TEXT, schema_of
 from orderloom.workspace import materialize, small_table
 
@@ -87,15 +87,28 @@ def _with_ranks(values: DataFrame, ranks: DataFrame, spreads: Sequence[_Spread])
 
     # Columns with many distinct values need a shuffle, so they go while the rows are narrow.
     shuffled = [i for i, spread in enumerate(spreads) if spread.distinct > MAX_BROADCAST_ROWS]
-    hot, ranked = HotKeys(values, *(f"v{i}" for i in shuffled)), values
-    for i in shuffled:
-        ranked = hot.join(ranked, ranks_of(i), f"v{i}", "left", spread_by=values.columns)
+    ranked = _with_shuffled_ranks(values, ranks, shuffled) if shuffled else values
     for i in range(len(spreads)):
         if i not in shuffled:
             ranked = ranked.join(F.broadcast(ranks_of(i)), f"v{i}", "left")
     return ranked
 
 
+def _with_shuffled_ranks(values: DataFrame, ranks: DataFrame, positions: list[int]) -> DataFrame:
+    """Look up the ranks of several columns with one join of their cells, then regroup by row."""
+    rows = materialize(values.withColumn("row", F.monotonically_increasing_id()))
+    listed = ", ".join(f"struct({i} AS position, v{i} AS value)" for i in positions)
+    cells = rows.selectExpr("row", f"explode(array({listed})) AS cell")
+    lookup = ranks.where(F.col("position").isin(positions)).select(
+        F.struct("position", "value").alias("cell"), "ranks"
+    )
+    found = lookup_join(cells.where("cell.value IS NOT NULL"), lookup, "cell", "inner", ["row"])
+    by_position = F.map_from_entries(F.collect_list(F.struct("cell.position", "ranks")))
+    regrouped = found.groupBy("row").agg(by_position.alias("found"))
+    own = (F.try_element_at("found", F.lit(i)).alias(f"ranks{i}") for i in positions)
+    return rows.join(regrouped, "row", "left").select(*values.columns, *own)
+
+
 def _rank_products(ranked: DataFrame, width: int) -> dict[int, list[float]]:
     """For each column, the summed products of its ranks with those of each partner."""
     all_ranks = ", ".join(f"ranks{i}" for i in range(width))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import calendar_parts, date_key, is_after
 from orderloom.operators.joins import null_safe_join
-from orderloom.operators.ordering import number_rows
-from orderloom.operators.skew import HotKeys, lookup_join
+from orderloom.operators.ordering import number_for_writing
+from orderloom.operators.skew import HotKeys, lookup_join, partition_unless_skewed
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import (
     APPROVAL,
@@ -54,7 +54,9 @@ def item_value() -> Column:
 def payment_summary(payments: DataFrame) -> DataFrame:
     """Per order, the type of its first typed payment and its largest number of instalments."""
     typed = F.when(F.isnotnull("payment_type"), F.struct("payment_sequential", "payment_type"))
-    return payments.groupBy("order_id").agg(
+    # The aggregate has to sort. Shuffling first lets it sort once instead of on both sides.
+    by_order = partition_unless_skewed(payments, "order_id")
+    return by_order.groupBy("order_id").agg(
         F.min(typed)["payment_type"].alias("payment_type"),
         F.max("payment_installments").alias("max_payment_installments"),
     )
@@ -97,7 +99,7 @@ def product_members(products: DataFrame) -> DataFrame:
 
 def _numbered(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct members, keyed 1 to n in the order of all their columns."""
-    return number_rows(members.distinct(), members.columns, dimension.surrogate)
+    return number_for_writing(members.distinct(), members.columns, dimension.surrogate)
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:

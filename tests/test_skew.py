@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators import ranks, skew
+from orderloom.operators import ordering, ranks, skew
 from orderloom.operators.skew import HotKeys
 from orderloom.plans import customers, ingestion, quality, statistics, streams, warehouse
 from orderloom.session import session_settings
 from tests.support import assert_same_rows, run_sql
-from tests.test_jobs_against_sql import WHOLE_RESULTS
+from tests.test_jobs_against_sql import SOME_COLUMNS, WHOLE_RESULTS
 
 ROWS = 600_000
 
@@ -83,9 +83,12 @@ def test_the_plans_for_skewed_data_give_the_same_result(
     monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(ordering, "ONE_RANGE_BYTES", 0)
     monkeypatch.setattr(ranks, "MAX_BROADCAST_ROWS", 100)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, WHOLE_RESULTS[job])[1])
-    if job is quality.reconcile_payments:
+    columns, expected = run_sql(data_dir, (WHOLE_RESULTS | SOME_COLUMNS)[job])
+    assert_same_rows(job(spark, data_dir).select(*columns), expected)
+    # These two have no join to salt; they must aggregate before they shuffle.
+    if job in (quality.reconcile_payments, quality.staging_revenue_loss):
         assert not any("REPARTITION_BY_COL" in plan for plan in executed_plans)
     else:
         assert any("_salt" in plan for plan in executed_plans)
