@@ -6,7 +6,7 @@ indexed by restart, cluster and feature, and each pass costs one scan however ma
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -14,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from orderloom.tables import SCALED_FEATURES
+from orderloom.tables import SCALED_FEATURES, schema_of
 
 RESTARTS = 12
+# Each task of a pass returns one row of a few kilobytes, and this bounds their number.
+MAX_TASKS = 8192
 
 
 class Tally(NamedTuple):
@@ -45,27 +48,22 @@ def starting_centres(points: DataFrame, key: str, k: int, seed: int) -> np.ndarr
     luck comes from its ``key``, so partitioning has no say. Fewer than ``k`` distinct points give
     fewer centres, and none give the origin.
     """
-    centres = np.empty((RESTARTS, 0, len(SCALED_FEATURES)))
+    width = len(SCALED_FEATURES)
+    centres = np.empty((RESTARTS, 0, width))
     lots = points.select(*SCALED_FEATURES, F.xxhash64(F.lit(seed), key).alias("lot"))
     while centres.shape[1] < k:
-        entries = lots.mapInArrow(
-            partial(_race, centres=centres), "restart long, time double, point array<double>"
-        )
-        winners = sorted(entries.groupBy("restart").agg(F.min(F.struct("time", "point"))).collect())
-        if len(winners) < RESTARTS:
+        entries = _per_task(lots, partial(_race, centres=centres)).reshape(-1, RESTARTS, width + 1)
+        if not np.isfinite(entries[..., 0]).any(axis=0).all():
             break
-        centres = np.hstack([centres, np.array([[winner.point] for _, winner in winners])])
-    return centres if centres.size else np.zeros((RESTARTS, 1, len(SCALED_FEATURES)))
+        winners = entries[entries[..., 0].argmin(axis=0), np.arange(RESTARTS), 1:]
+        centres = np.hstack([centres, winners[:, None]])
+    return centres if centres.size else np.zeros((RESTARTS, 1, width))
 
 
 def tally(points: DataFrame, centres: np.ndarray) -> Tally:
     """Give every point its nearest centre in each restart. A task returns only its totals."""
-    totals = np.zeros((*centres.shape[:2], centres.shape[2] + 2))
-    parts = points.select(*SCALED_FEATURES).mapInArrow(
-        partial(_add_up, centres=centres), "cell long, total double"
-    )
-    for cell, total in parts.groupBy("cell").sum("total").collect():
-        totals.flat[cell] = total
+    parts = _per_task(points.select(*SCALED_FEATURES), partial(_add_up, centres=centres))
+    totals = parts.reshape(-1, *centres.shape[:2], centres.shape[2] + 2).sum(axis=0)
     members, squares, sums = totals[..., 0], totals[..., 1], totals[..., 2:]
     errors = squares + ((members[..., None] * centres - 2 * sums) * centres).sum(axis=2)
     return Tally(members.astype(np.int64), sums, errors)
@@ -76,7 +74,17 @@ def coordinates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in SCALED_FEATURES])
 
 
-def _race(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _per_task(rows: DataFrame, reduce: Callable[[Iterator], np.ndarray]) -> np.ndarray:
+    """What ``reduce`` makes of the batches of each task, without a shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"numbers": [reduce(batches).tobytes()]})
+
+    parts = rows.coalesce(MAX_TASKS).mapInArrow(run, schema_of(numbers=BinaryType())).collect()
+    return np.frombuffer(b"".join(numbers for (numbers,) in parts))
+
+
+def _race(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
     """Each point gets an exponential time whose rate is its weight; the earliest wins."""
     restarts, earlier, width = centres.shape
     mixers = np.random.default_rng(earlier).integers(0, 2**64, restarts, np.uint64) | np.uint64(1)
@@ -90,11 +98,10 @@ def _race(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa
             waits = np.divide(waits, weights, out=np.full(len(points), np.inf), where=weights > 0)
             if waits.min() < times[restart]:
                 times[restart], winners[restart] = waits.min(), points[waits.argmin()]
-    if len(ran := np.flatnonzero(times < np.inf)):
-        yield pa.record_batch({"restart": ran, "time": times[ran], "point": winners[ran].tolist()})
+    return np.column_stack([times, winners])
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
     restarts, k, width = centres.shape
     flat, totals = centres.reshape(-1, width), np.zeros((restarts * k, width + 2))
     for batch in filter(len, batches):
@@ -103,4 +110,4 @@ def _add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[
         is_nearest = scores.reshape(-1, restarts, k).argmin(axis=2)[..., None] == np.arange(k)
         terms = np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
         totals += is_nearest.reshape(len(points), -1).T.astype(float) @ terms
-    yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+    return totals
