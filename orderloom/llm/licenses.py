@@ -109,10 +109,10 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None) -> Da
     if nothing applies. Null and empty texts hold no notice, and a null or empty path inherits
     nothing. Of equally close licences the first by name wins. Other columns are ignored.
     """
-    shared = files.sparkSession.sparkContext.broadcast(matcher or LicenseMatcher())
+    matcher = matcher or LicenseMatcher()
 
     def match(texts: pa.Array) -> pa.Array:
-        found = [shared.value.best(text) if text else None for text in objects(texts)]
+        found = [matcher.best(text) if text else None for text in objects(texts)]
         return pa.array(found, pa.struct([("license", pa.string()), ("similarity", pa.float64())]))
 
     with_cue = F.when(whole_text().rlike(f"(?i){_CUE}"), whole_text())
