@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import LONG, MONEY_TOTAL, TEXT, schema_of
 from orderloom.warehouse.schema import CUBES, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE, STAR
-from orderloom.workspace import small_table
+from orderloom.workspace import in_parallel, small_table
 
 _DECLARED = {table.name: table for table in (*STAR, *CUBES)}
 _AMOUNTS = {
@@ -46,6 +47,19 @@ class Warehouse:
         """Start again with empty tables. Earlier generations are never read again."""
         self._store = self._open(_GENERATION + new_stamp())
 
+    def compact(self) -> None:
+        """Copy every table into a single snapshot of a new generation.
+
+        That generation gets its name only when it is complete, so a stop leaves the old one in use.
+        """
+        draft = self._open(f"compacting-{new_stamp()}")
+        written = filter(self.was_written, self.table_names())
+        copies = {name: partial(draft.write, name, self.read(name)) for name in written}
+        in_parallel(self.spark, copies)
+        generation = _GENERATION + new_stamp()
+        draft.files.move(draft.root, f"{self.location}/{generation}")
+        self._store = self._open(generation)
+
     def _open(self, generation: str) -> SnapshotStore:
         store = SnapshotStore(self.spark, f"{self.location}/{generation}")
         for table in STAR:

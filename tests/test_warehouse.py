@@ -136,6 +136,11 @@ def test_order_changes_touch_only_their_facts_and_survive_a_stop(spark, lake, wa
     facts = warehouse.read(FACT_SALES.name).select("order_id", "order_info_key")
     assert_same_rows(facts, [("o", 1), ("unpaid", 2), ("late", 3)])
 
+    warehouse.compact()
+    compacted = Warehouse(spark, warehouse.location).read(FACT_SALES.name)
+    assert_same_rows(compacted.select(facts.columns), facts.collect())
+    assert len({path.rpartition("/")[0] for path in compacted.inputFiles()}) == 1
+
 
 def test_cubes_share_a_current_star_and_leave_no_steps(spark, data_dir, lake):
     before = set(Path(scratch_root(spark)).iterdir())
