@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.customers import dashboard, features, reports
 from orderloom.operators.iceberg import Pruning
 from orderloom.operators.staging import with_declared_types
-from orderloom.plans.catalog import JOBS, purpose, writes_to_lake
+from orderloom.plans.catalog import JOBS, purpose, takes
 from orderloom.segmentation import scoring, training
 from orderloom.session import build_session
 from orderloom.sources.csv import read_csv
@@ -32,10 +32,17 @@ _DEFAULT_PRUNING = {"sales": cubes.SALES_PRUNING, "logistics": cubes.LOGISTICS_P
 
 def run_job(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made job and show or store its result."""
-    if options.lake and not writes_to_lake(options.name):
-        raise SystemExit(f"{options.name} stores nothing in a lake")
-    lake = {"lake_dir": options.lake} if options.lake else {}
-    result = JOBS[options.name](spark, options.data, **lake)
+    offered = {
+        "lake_dir": (options.lake, "stores nothing in a lake"),
+        "feature_file": (options.features, "reads no feature file"),
+        "models_dir": (options.models, "uses no saved models"),
+        "wanted": (_segment_filter(options), "takes no filters"),
+    }
+    given = {parameter: value for parameter, (value, _) in offered.items() if value}
+    for parameter in given:
+        if not takes(options.name, parameter):
+            raise SystemExit(f"{options.name} {offered[parameter][1]}")
+    result = JOBS[options.name](spark, options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -70,6 +77,11 @@ def apply_changes(spark: SparkSession, options: Namespace) -> None:
     changes.apply_feed(messages, lake, Warehouse(spark, options.warehouse), *_prunings(options))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the loads and corrections of a warehouse into one snapshot per table."""
+    Warehouse(spark, options.warehouse).compact()
+
+
 def show_tables(spark: SparkSession, options: Namespace) -> None:
     """Show the size of each warehouse table, or a few rows of one."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -208,16 +220,19 @@ def _parser() -> ArgumentParser:
         return own
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
-    job = command("job", run_job)
+    job = command("job", run_job, filters)
     job.add_argument("name", choices=JOBS, metavar="NAME", help="a name from the jobs command")
     job.add_argument("--data", required=True, help="the folder of the input tables")
     job.add_argument("--output", help="a new folder for the result as Parquet")
     job.add_argument("--lake", help="where to keep the snapshots, models and exports of the job")
+    job.add_argument("--features", help="a feature file to use in place of the stored profiles")
+    job.add_argument("--models", help="the folder of saved models, such as LAKE/models")
     steps = command("etl", run_etl, source, lake, warehouse)
     steps.add_argument("--skip", nargs="+", choices=etl.STEPS, default=[])
     command("cubes", store_cubes, warehouse, pruning)
     command("rebuild", rebuild, source, lake, warehouse, pruning)
     command("changes", apply_changes, source, lake, warehouse, pruning)
+    command("compact", compact, warehouse)
     command("tables", show_tables, warehouse).add_argument("--preview", metavar="TABLE")
     command("inventory", show_inventory, lake)
     command("audit", audit_lake, lake)

@@ -6,9 +6,9 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom.customers import dashboard
+from orderloom.customers.population import with_profile_ids
 from orderloom.operators.association import chi_square_tests, linear_fits
 from orderloom.operators.ranks import spearman
 from orderloom.operators.reshape import union_all
@@ -42,12 +42,12 @@ def refresh_panels(
     spark, stamp = results.spark, new_stamp()
     segment = materialize(dashboard.select_segment(customers, wanted).select(*customers.columns))
     size = segment.count()
-    identified = segment.withColumn("row_hash", F.xxhash64(F.to_json(F.struct(*segment.columns))))
-    scatter = sample_rows(identified, "row_hash", dashboard.SCATTER_SAMPLE, total=size)
+    identified = with_profile_ids(segment)
+    scatter = sample_rows(identified, "profile_id", dashboard.SCATTER_SAMPLE, total=size)
     steps = {
         "groups": partial(dashboard.overview, segment),
         "columns": partial(describe, segment, FEATURES, dashboard.LIST_FILTERS),
-        "scatter": partial(results.write, SCATTER_TABLE, scatter.drop("row_hash"), stamp),
+        "scatter": partial(results.write, SCATTER_TABLE, scatter.drop("profile_id"), stamp),
         "export": partial(write_csv, segment, results.new_path(SEGMENT_EXPORT, stamp)),
     }
     groups, columns, *_ = in_parallel(spark, steps).values()

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.customers.population import Population
 from orderloom.plans import (
     customers,
     ingestion,
@@ -32,6 +33,8 @@ def purpose(name: str) -> str:
     return inspect.getdoc(JOBS[name]).splitlines()[0]
 
 
-def writes_to_lake(name: str) -> bool:
-    """Whether a job stores snapshots, models or exports besides returning its result."""
-    return "lake_dir" in inspect.signature(JOBS[name]).parameters
+def takes(name: str, parameter: str) -> bool:
+    """Whether a job has an option; with ``lake_dir`` it stores snapshots, models or exports."""
+    return parameter in inspect.signature(JOBS[name]).parameters or (
+        parameter in Population.__annotations__ and takes(name, "who")
+    )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.customers import dashboard, features, reports
 from orderloom.customers.dashboard import SegmentFilter
+from orderloom.customers.population import Population, read_profiles
 from orderloom.operators.densities import pair_grids
 from orderloom.operators.sampling import sample_rows
 from orderloom.sources.csv import write_csv
@@ -92,24 +95,30 @@ def analyse_customer_features(
     return reports.analyse_features(customers, lake.results)
 
 
-def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_domains(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """The choices and ranges that the dashboard's filters offer."""
-    return dashboard.filter_domains(read_table(spark, data_dir, PROFILES))
+    return dashboard.filter_domains(read_profiles(spark, data_dir, **who))
 
 
 def dashboard_overview(
-    spark: SparkSession, data_dir: str, wanted: SegmentFilter | None = None
+    spark: SparkSession,
+    data_dir: str,
+    wanted: SegmentFilter | None = None,
+    feature_file: str | None = None,
 ) -> DataFrame:
     """The dashboard's headline figures, under its default filters unless others are wanted."""
-    segment = dashboard.select_segment(read_table(spark, data_dir, PROFILES), wanted)
+    segment = dashboard.select_segment(read_profiles(spark, data_dir, feature_file), wanted)
     return dashboard.overview(segment)
 
 
 def dashboard_scatter(
-    spark: SparkSession, data_dir: str, wanted: SegmentFilter | None = None
+    spark: SparkSession,
+    data_dir: str,
+    wanted: SegmentFilter | None = None,
+    feature_file: str | None = None,
 ) -> DataFrame:
     """The dashboard's segment on grids of frequency, recency and spend, per payment type."""
-    segment = dashboard.select_segment(read_table(spark, data_dir, PROFILES), wanted)
+    segment = dashboard.select_segment(read_profiles(spark, data_dir, feature_file), wanted)
     cells = pair_grids(segment, dashboard.RANGE_FILTERS, by=["dominant_payment_type"])
     return cells.withColumnRenamed("row_count", "customers")
 
@@ -119,9 +128,10 @@ def export_high_value_segment(
     data_dir: str,
     lake_dir: str | None = None,
     wanted: SegmentFilter = HIGH_VALUE_SEGMENT,
+    feature_file: str | None = None,
 ) -> DataFrame:
     """Export as CSV the top quarter by spend of last year's card and boleto customers."""
-    chosen = dashboard.select_segment(read_table(spark, data_dir, PROFILES), wanted)
+    chosen = dashboard.select_segment(read_profiles(spark, data_dir, feature_file), wanted)
     results = Lake.at(spark, lake_dir).results
     write_csv(chosen.select(*PROFILES.columns), results.new_path("high_value_segment"))
     labels = ("customer_state", "favorite_category", "dominant_payment_type")
@@ -129,9 +139,9 @@ def export_high_value_segment(
     return chosen.select("profile_id", *labels, *dashboard.RANGE_FILTERS, *threshold)
 
 
-def sample_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_profiles(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """A repeatable uniform sample of customers for scatter plots."""
-    plotted = read_table(spark, data_dir, PROFILES).select(
+    plotted = read_profiles(spark, data_dir, **who).select(
         "profile_id", *dashboard.RANGE_FILTERS, "customer_state", "dominant_payment_type"
     )
     return sample_rows(plotted, "profile_id", dashboard.SCATTER_SAMPLE)

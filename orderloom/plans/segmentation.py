@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from orderloom.customers import features
 from orderloom.customers.dashboard import SegmentFilter, select_segment
+from orderloom.customers.population import read_profiles
 from orderloom.functions.vectors import distance_to
 from orderloom.segmentation import centres, kmeans, profiles, scoring, training
 from orderloom.segmentation.birch import fit_birch
-from orderloom.segmentation.centres import CentreModel
+from orderloom.segmentation.centres import CentreModel, Model
 from orderloom.segmentation.components import COMPONENT_TABLE, Components
 from orderloom.segmentation.scaler import Scaler
 from orderloom.segmentation.scores import separation_scores
 from orderloom.segmentation.silhouette import STANDARD_ERROR, silhouettes
-from orderloom.segmentation.store import save_models
+from orderloom.segmentation.store import load_components, load_model, save_models
 from orderloom.segmentation.training import training_points
 from orderloom.sources.lake import Lake
 from orderloom.sources.parquet import read_table, read_tables
@@ -49,6 +50,18 @@ def _stored_models(spark: SparkSession, data_dir: str) -> list[CentreModel]:
     return centres.read_models(read_table(spark, data_dir, SEGMENT_CENTRES))
 
 
+def _model_and_points(
+    spark: SparkSession, data_dir: str, name: str, feature_file: str | None, models_dir: str | None
+) -> tuple[Model, DataFrame]:
+    """A saved model with its scaler, or else the data folder's with one fitted to the profiles."""
+    customers = read_profiles(spark, data_dir, feature_file)
+    if models_dir:
+        scaler, model = load_model(SnapshotStore(spark, models_dir), name)
+    else:
+        model, scaler = _stored_model(spark, data_dir, name), Scaler.fit(customers)
+    return model, scaler.transform(customers)
+
+
 def standardize_features(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -183,9 +196,11 @@ def dashboard_personas(
     data_dir: str,
     model_name: str = "kmeans",
     wanted: SegmentFilter | None = None,
+    feature_file: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Size, mean features and persona of each cluster among the dashboard's customers."""
-    model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
+    model, points = _model_and_points(spark, data_dir, model_name, feature_file, models_dir)
     return profiles.personas(model.assign(select_segment(points, wanted)))
 
 
@@ -194,9 +209,11 @@ def dashboard_cluster_view(
     data_dir: str,
     model_name: str = "kmeans",
     wanted: SegmentFilter | None = None,
+    feature_file: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Cluster and persona of each customer who passes the dashboard's filters."""
-    model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
+    model, points = _model_and_points(spark, data_dir, model_name, feature_file, models_dir)
     members = model.assign(select_segment(points, wanted))
     clusters = profiles.personas(members)
     for cluster in clusters.collect():
@@ -209,11 +226,18 @@ def dashboard_cluster_map(
     data_dir: str,
     model_name: str = "kmeans",
     wanted: SegmentFilter | None = None,
+    feature_file: str | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """The dashboard's customers by cluster, in the plane of the two leading components."""
-    model, points = _stored_model(spark, data_dir, model_name), _scaled_profiles(spark, data_dir)
+    model, points = _model_and_points(spark, data_dir, model_name, feature_file, models_dir)
     members = model.assign(select_segment(points, wanted))
-    return Components.fit(points).transform(members).select(_KEY, "cluster_no", "pc1", "pc2")
+    if models_dir:
+        plane = load_components(SnapshotStore(spark, models_dir))
+        mapped = plane.project(members.drop(*SCALED_FEATURES))
+    else:
+        mapped = Components.fit(points).transform(members)
+    return mapped.select(_KEY, "cluster_no", "pc1", "pc2")
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +263,13 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cluster_profiles(centres.per_model(labelled, models))
 
 
-def cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored k-means clusters by payment type and by the five largest states."""
-    model = _stored_model(spark, data_dir, "kmeans")
-    return profiles.cluster_composition(model.assign(_scaled_profiles(spark, data_dir)))
+def cluster_composition(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "kmeans",
+    feature_file: str | None = None,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """The clusters of a stored model by payment type and by the five largest states."""
+    model, points = _model_and_points(spark, data_dir, model_name, feature_file, models_dir)
+    return profiles.cluster_composition(model.assign(points))

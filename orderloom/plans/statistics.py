@@ -1,78 +1,85 @@
-"""Jobs that describe the customer file, column by column and pair by pair."""
+"""Jobs that describe the customer file, column by column and pair by pair.
+
+Each takes a ``feature_file`` to read in place of the stored profiles, and a ``wanted`` segment.
+"""
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.customers.population import Population, read_profiles
 from orderloom.operators import association, densities, profiling, ranks, summaries
 from orderloom.operators.reshape import name_pairs
-from orderloom.sources.parquet import read_table
 from orderloom.tables import CONTINUOUS_FEATURES, COUNT_FEATURES, FEATURES, NOMINALS, PROFILES
 
 TOP_VALUES = 15
 _CUSTOMER_TERMS = {"measure": "feature", "row_count": "customers"}
 
 
-def describe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_profiles(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """Moments, quartiles and skewness of the features, and the top value of each label."""
     labels = ("customer_state", "favorite_category", "dominant_payment_type")
-    return summaries.describe(read_table(spark, data_dir, PROFILES), FEATURES, labels)
+    return summaries.describe(read_profiles(spark, data_dir, **who), FEATURES, labels)
 
 
-def top_profile_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_profile_values(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """The most frequent values of each discrete column."""
-    profiles = read_table(spark, data_dir, PROFILES)
+    profiles = read_profiles(spark, data_dir, **who)
     top = profiling.top_values(profiles, (*COUNT_FEATURES, *NOMINALS), TOP_VALUES)
     return top.withColumnsRenamed(_CUSTOMER_TERMS)
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histograms(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """A thirty-bin histogram of each continuous feature."""
-    bins = densities.histograms(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
+    bins = densities.histograms(read_profiles(spark, data_dir, **who), CONTINUOUS_FEATURES)
     return bins.withColumnsRenamed(_CUSTOMER_TERMS)
 
 
-def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_densities(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """The density curve to draw over each feature's histogram."""
-    profiles = read_table(spark, data_dir, PROFILES)
+    profiles = read_profiles(spark, data_dir, **who)
     return densities.kernel_densities(profiles, CONTINUOUS_FEATURES, overhang=0)
 
 
-def feature_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_boxplots(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """Quartiles, fences and whiskers of each continuous feature."""
-    return summaries.boxplots(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
+    return summaries.boxplots(read_profiles(spark, data_dir, **who), CONTINUOUS_FEATURES)
 
 
-def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_outliers(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """The customers beyond the box-plot fences of each continuous feature."""
-    profiles = read_table(spark, data_dir, PROFILES)
+    profiles = read_profiles(spark, data_dir, **who)
     found = summaries.outliers(profiles, CONTINUOUS_FEATURES, PROFILES.key)
     return found.withColumnsRenamed(_CUSTOMER_TERMS)
 
 
-def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def spearman_matrix(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """The rank correlation of every two features."""
-    return ranks.spearman(read_table(spark, data_dir, PROFILES), FEATURES)
+    return ranks.spearman(read_profiles(spark, data_dir, **who), FEATURES)
 
 
-def linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_fits(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """The correlation test and fitted line of every two continuous features."""
-    return association.linear_fits(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
+    return association.linear_fits(read_profiles(spark, data_dir, **who), CONTINUOUS_FEATURES)
 
 
-def nominal_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+def nominal_crosstabs(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """Customers per pair of labels for every two nominal columns, without the empty cells."""
-    cells = association.crosstabs(read_table(spark, data_dir, PROFILES), NOMINALS)
+    cells = association.crosstabs(read_profiles(spark, data_dir, **who), NOMINALS)
     named = name_pairs(cells, NOMINALS, "column_a", "column_b")
     return named.withColumnsRenamed({"x": "label_a", "y": "label_b", "observed": "customers"})
 
 
-def nominal_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def nominal_associations(
+    spark: SparkSession, data_dir: str, **who: Unpack[Population]
+) -> DataFrame:
     """The chi-square test and Cramer's V of every two nominal columns."""
-    return association.chi_square_tests(read_table(spark, data_dir, PROFILES), NOMINALS)
+    return association.chi_square_tests(read_profiles(spark, data_dir, **who), NOMINALS)
 
 
-def pair_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_densities(spark: SparkSession, data_dir: str, **who: Unpack[Population]) -> DataFrame:
     """Customers on a grid for every two continuous features, in place of scatter plots."""
-    cells = densities.pair_grids(read_table(spark, data_dir, PROFILES), CONTINUOUS_FEATURES)
+    cells = densities.pair_grids(read_profiles(spark, data_dir, **who), CONTINUOUS_FEATURES)
     return cells.withColumnsRenamed(_CUSTOMER_TERMS)

@@ -3,7 +3,7 @@ import pytest
 
 from orderloom import cli
 from orderloom.customers import reports
-from orderloom.customers.features import FEATURE_INPUTS, FEATURE_TABLE
+from orderloom.customers.features import FEATURE_EXPORT, FEATURE_INPUTS, FEATURE_TABLE
 from orderloom.plans import customers_sql
 from orderloom.plans.catalog import JOBS
 from orderloom.segmentation.training import COMPARISON_TABLE, SEGMENT_TABLE
@@ -91,6 +91,12 @@ def test_csv_exports_become_features_models_and_segments(spark, run, data_dir, l
     assert mapped.where("subject = 'customer'").count() == 3 * len(spend)
     assert mapped.where("subject = 'request' AND persona IS NOT NULL").count() > 0
 
+    own = f"--data {data_dir} --features {lake.results.latest_path(FEATURE_EXPORT)} {filters}"
+    run(f"job sample_profiles {own} --output {tmp_path}/sample")
+    run(f"job dashboard_cluster_map {own} --models {lake.models.root} --output {tmp_path}/map")
+    sampled, placed = (pd.read_parquet(tmp_path / name) for name in ("sample", "map"))
+    assert len(sampled.merge(placed)) == len(spend)
+
 
 def test_landed_files_are_loaded_call_by_call(spark, run, lake, tmp_path):
     folder = tmp_path / "landing"
