@@ -22,14 +22,16 @@ from orderloom.llm.cells import Cells, map_cells
 from orderloom.llm.components import connected_components
 from orderloom.llm.corpus import as_one_column, counted, stored, whole_text
 from orderloom.llm.minhash import MinHash
-from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.joins import broadcast_if_small, rows_matching
 from orderloom.operators.ordering import top_per_group
-from orderloom.operators.skew import lookup_join
+from orderloom.operators.skew import HotKeys, lookup_join
 from orderloom.workspace import materialize
 
 # One side of a cell holds about this many shingles; a short text counts as `_LEAST_WEIGHT`.
 BLOCK_SHINGLES = 1 << 17
 _LEAST_WEIGHT = 512
+# A shared bucket is two numbers, so this many make a broadcast of under 100 MB.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 @stored
@@ -48,20 +50,12 @@ def near_duplicate_groups(
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"), whole_text().cast("binary").alias("text")
     )
-    signed = materialize(
-        texts.mapInArrow(
-            partial(_sign, minhash=minhash),
-            "id long, n_shingles long, digest binary, signature binary",
-        )
-    )
-    linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
-    originals = materialize(top_per_group(linkable, "digest", ["id"], 1))
-    first_ids = originals.select("digest", F.col("id").alias("component"))
-    copies = lookup_join(linkable.select("id", "digest"), first_ids, "digest", "inner", ["id"])
-    links = copies.select("id", "component").union(
-        _near_links(texts, originals, minhash, block_shingles)
-    )
-    rows = signed.select("id", "n_shingles")
+    banded = _banded(texts, minhash)
+    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+    members = banded.select(F.explode("groups").alias("group"), "id", weight).distinct()
+    near_links = _near_links(texts, materialize(members), minhash, block_shingles)
+    links = banded.select("id", "original").union(near_links)
+    rows = banded.select("id", "n_shingles")
     return lookup_join(rows, connected_components(links), "id", "left", ["n_shingles"]).select(
         F.col("id").alias("doc_id"),
         "n_shingles",
@@ -91,11 +85,50 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return kept.select("row.*")
 
 
+@stored
+def _banded(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each row's ``n_shingles``, the ``original`` with the same set, and the ``groups`` it is in.
+
+    The signatures of the whole corpus are needed only here, and are removed afterwards.
+    """
+    signed = materialize(
+        texts.mapInArrow(
+            partial(_sign, minhash=minhash),
+            "id long, n_shingles long, digest binary, signature binary",
+        )
+    )
+    linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
+    originals = materialize(top_per_group(linkable, "digest", ["id"], 1))
+    first_ids = originals.select("digest", F.col("id").alias("original"))
+    rows = lookup_join(signed.drop("signature"), first_ids, "digest", "left", ["id"])
+    groups = _leaders(originals, minhash)
+    return HotKeys(signed, "id").join(rows.drop("digest"), groups, "id", "left", ["n_shingles"])
+
+
+def _leaders(originals: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each document, the smallest ids of the buckets that it shares; one per band at most."""
+    width = 2 * minhash.band_size
+    band = F.substring("signature", F.col("band") * width + 1, F.lit(width))
+    entries = originals.withColumn(
+        "band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1)))
+    ).select(F.xxhash64("band", band).alias("bucket"), "id")
+    shared, count = counted(
+        entries.groupBy("bucket")
+        .agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+        .where("size > 1")
+        .drop("size")
+    )
+    if count <= MAX_BROADCAST_BUCKETS:
+        members = entries.join(F.broadcast(shared), "bucket")
+    else:
+        members = lookup_join(entries, shared, "bucket", "inner", ["id"])
+    return members.groupBy("id").agg(F.collect_set("leader").alias("groups"))
+
+
 def _near_links(
-    texts: DataFrame, originals: DataFrame, minhash: MinHash, block_shingles: int
+    texts: DataFrame, members: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
     """Enough confirmed links to connect whatever all links within buckets would connect."""
-    members = materialize(_group_members(originals, minhash))
     ids, count = counted(members.select("id").distinct())
     involved = texts.join(broadcast_if_small(ids, count), "id", "left_semi").distinct()
     sets = materialize(
@@ -131,26 +164,6 @@ def _near_links(
     return joined.union(compare(outsiders_first))
 
 
-def _group_members(originals: DataFrame, minhash: MinHash) -> DataFrame:
-    """The documents that share a bucket with another, under the smallest id of that bucket."""
-    width = 2 * minhash.band_size
-    band = F.substring("signature", F.col("band") * width + 1, F.lit(width))
-    entries = originals.withColumn(
-        "band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1)))
-    ).select(
-        F.xxhash64("band", band).alias("bucket"),
-        "id",
-        F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
-    )
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("id").alias("group"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    members = lookup_join(entries, shared, "bucket", "inner", ["id"])
-    return members.select("group", "id", "weight").distinct()
-
-
 def _confirmed_links(
     sides: DataFrame, sets: DataFrame, minhash: MinHash, block_weight: int
 ) -> DataFrame:
@@ -162,12 +175,13 @@ def _confirmed_links(
         "group long, id long, component long, weight long, is_left boolean",
         load=lambda rows: rows.join(sets.select("id", "signature"), "id"),
     )
+    promising = materialize(promising.distinct())
     return map_cells(
-        materialize(promising.distinct()),
+        promising,
         block_weight,
         partial(_confirm, minhash=minhash),
         "id long, component long",
-        load=lambda rows: rows.join(sets, "id"),
+        load=lambda rows: rows.join(rows_matching(sets, promising, ["id"]), "id"),
     )
 
 
