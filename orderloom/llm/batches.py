@@ -75,6 +75,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(unfinished)
 
 
+def combined(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that, but for the last, hold at least ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= size:
+            batch, held = pa.concat_batches(held), []
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
+
+
 def letter_words(texts: pa.Array) -> Iterator[list[bytes]]:
     """The runs of letters in each text, in lower case, as UTF-8. Null has none."""
     lowered = pc.utf8_lower(texts.fill_null(""))

@@ -15,7 +15,11 @@ from orderloom.workspace import RowCounter, materialize, stored_result
 STEP_SETTINGS = {
     # Every step ends in a stored table, so its shuffle files can go as soon as it is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A batch exists several times over, outside the heap, on its way to Python and back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Rows of text are wide, and a task holds a whole batch or row group of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "parquet.block.size": str(32 << 20),
 }
 
 

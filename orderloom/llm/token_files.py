@@ -17,6 +17,7 @@ those that the index names count, so lost executors and speculation do no harm.
 from __future__ import annotations
 
 import math
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -39,10 +40,11 @@ from orderloom.sources.listing import storage_of
 from orderloom.workspace import estimated_bytes, materialize, temporary_steps
 
 # One task tokenizes about this much of the stored input.
-SHARD_BYTES = 40 << 20
+SHARD_BYTES = 32 << 20
 # A block, the unit of random access, holds whole documents with about this many tokens.
 BLOCK_TOKENS = 1 << 16
 
+_ENCODED_AT_ONCE = 7 << 20
 _TOKENIZED = "shard int, start long, doc_id long, n_tokens long, ids binary"
 _INDEX = (
     "file string, offset long, n_bytes long, start long, doc_ids array<long>, lengths array<long>"
@@ -108,8 +110,10 @@ def _in_order(docs: DataFrame) -> DataFrame:
 def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core; the library's own threads would only cost memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     shard, encoder, start = TaskContext.get().partitionId(), None, 0
-    for batch in filter(len, batches):
+    for batch in arrays.combined(batches, _ENCODED_AT_ONCE):
         encoder, row = encoder or TextEncoder(definition.value), 0
         for ids, counts in encoder.encode(batch["text"]):
             ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)

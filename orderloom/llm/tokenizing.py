@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from orderloom.llm import batches as arrays
 
 # A task forgets the words that it has encoded once there are this many.
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 450_000
 
 _BLOCK_BYTES = 1 << 20
 _WORDS_AT_ONCE = 200
