@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.missing import all_null, any_null
 from orderloom.operators.joins import MAX_BROADCAST_ROWS
 from orderloom.operators.quantiles import MEDIAN, group_quantiles
+from orderloom.operators.skew import lookup_join
 from orderloom.workspace import materialize
 
 
@@ -32,14 +33,21 @@ def _as_lookup(summary: DataFrame, total: int | None) -> DataFrame:
     return F.broadcast(summary) if is_small else materialize(summary)
 
 
+def _with_medians(rows: DataFrame, medians: DataFrame, group: str, total: int | None) -> DataFrame:
+    if total is not None and total <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(medians), group, "left")
+    return lookup_join(rows, materialize(medians), group, "left", spread_by=rows.columns)
+
+
 def replace_with_group_median(
     rows: DataFrame, group: str, column: str, implausible: Column, total: int | None = None
 ) -> DataFrame:
     """Replace implausible values with the median of the other values of their group."""
     flagged = F.coalesce(implausible, F.lit(False))
-    medians = _as_lookup(group_medians(rows.where(~flagged), group, [column], total), total)
+    medians = group_medians(rows.where(~flagged), group, [column], total)
     replaced = F.when(flagged, F.col(f"median_{column}")).otherwise(F.col(column))
-    return rows.join(medians, group, "left").withColumn(column, replaced).select(*rows.columns)
+    joined = _with_medians(rows, medians, group, total)
+    return joined.withColumn(column, replaced).select(*rows.columns)
 
 
 def fill_with_group_median(
@@ -47,8 +55,8 @@ def fill_with_group_median(
 ) -> DataFrame:
     """Fill nulls with the median of their group, where the group has one."""
     filled = {name: F.coalesce(name, f"median_{name}") for name in columns}
-    medians = _as_lookup(group_medians(rows, group, columns, total), total)
-    return rows.join(medians, group, "left").withColumns(filled).select(*rows.columns)
+    medians = group_medians(rows, group, columns, total)
+    return _with_medians(rows, medians, group, total).withColumns(filled).select(*rows.columns)
 
 
 def fill_empty_records(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
