@@ -21,12 +21,13 @@ from orderloom.sources.landing import (
     well_formed,
 )
 from orderloom.sources.listing import list_files, suffix_of
-from orderloom.sources.verification import parquet_column
+from orderloom.sources.verification import parquet_column, text_lines
 
 _SEPARATORS = {"csv": ",", "tsv": "\t"}
 _TABULAR = ("csv", "tsv", "json_lines", "parquet")
 # The markers and checksums that Spark leaves beside the files that it writes.
 _BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]*\.crc)$"
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -58,15 +59,13 @@ def describe_folder(
 
     ``arrivals`` gives each ``file_name`` its ``landed_at``; by default that is the time of the
     file's last change. A file that is not a table counts as one record. A damaged Parquet file is
-    an error. Spark reads no text from files that a leading dot or underscore hides, so their
-    records are unknown, and null.
+    an error.
     """
     FileSystem(spark, folder).require(folder)
     listed = list_files(spark, folder).where(~F.col("file_path").rlike(_BOOKKEEPING))
     files = listed.groupBy(landed_name(F.col("file_path"))).agg(
         F.sum("size_bytes").alias("size_bytes"),
         F.max("modified_at").alias("landed_at"),
-        F.bool_or(F.col("file_path").rlike("(^|/)[._]")).alias("hidden"),
         F.bool_or(suffix_of("file_path") == "parquet").alias("is_parquet"),
     )
     if arrivals is not None:
@@ -78,7 +77,6 @@ def describe_folder(
         .when(suffix == "txt", "text")
         .otherwise("bytes")
     )
-    none = F.when(~F.col("hidden") | F.col("is_parquet") | (F.col("size_bytes") == 0), 0)
     tabular = F.col("file_format").isin(*_TABULAR)
     return (
         files.join(_contents(listed, folder, id_column), "file_name", "left")
@@ -88,15 +86,15 @@ def describe_folder(
             "file_format",
             "size_bytes",
             "landed_at",
-            F.when(tabular, F.coalesce("records", none)).otherwise(1).alias("records"),
-            F.when(tabular, F.coalesce("ids", none)).otherwise(0).alias("distinct_ids"),
+            F.when(tabular, F.zeroifnull("records")).otherwise(1).alias("records"),
+            F.when(tabular, F.zeroifnull("ids")).otherwise(0).alias("distinct_ids"),
         )
     )
 
 
 def _contents(listed: DataFrame, folder: str, id_column: str) -> DataFrame:
     """The records and distinct ids of each table; a JSON line that is no object is unreadable."""
-    lines = scan_lines(listed.sparkSession.read, folder, [*_SEPARATORS, "json"])
+    lines = _all_lines(listed, folder, [*_SEPARATORS, "json"])
     delimited = well_formed(split_files(lines.where(has_suffix(*_SEPARATORS))).records)
     parquet, members = parquet_column(listed, folder, id_column), F.col("members")
 
@@ -118,6 +116,17 @@ def _contents(listed: DataFrame, folder: str, id_column: str) -> DataFrame:
     return union_all(count(*each) for each in formats)
 
 
+def _all_lines(listed: DataFrame, folder: str, suffixes: list[str]) -> DataFrame:
+    """``scan_lines``, and the files that it skips for a leading dot or underscore."""
+    lines = scan_lines(listed.sparkSession.read, folder, suffixes)
+    hidden = listed.where(F.col("file_path").rlike(_HIDDEN))
+    if hidden.isEmpty():
+        return lines
+    skipped = union_all(text_lines(hidden, folder, suffix) for suffix in suffixes)
+    entry = "concat('/', replace(file_path, '%', '%25'))"
+    return lines.union(skipped.selectExpr(entry, "0", "file_path", "true", "line"))
+
+
 def _json_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(has_suffix("json")).where(clean_text("line").isNotNull())
     return with_column_once(filled, "members", json_object(F.col("line")))

@@ -10,6 +10,7 @@ import io
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -74,6 +75,17 @@ def parquet_column(files: DataFrame, root: str, column: str) -> DataFrame:
     return _read_splits(files, root, "parquet", read, schema)
 
 
+def text_lines(files: DataFrame, root: str, suffix: str) -> DataFrame:
+    """Each ``line``, in order, of the listed files with a suffix; for files that Spark hides."""
+    schema = pa.schema({"line": pa.string()})
+
+    def read(file: pa.NativeFile, split: int, splits: int) -> Iterator[pa.RecordBatch]:
+        for lines in batched(io.TextIOWrapper(file, "utf-8-sig", errors="replace"), 8192):
+            yield pa.record_batch([[line.removesuffix("\n") for line in lines]], schema)
+
+    return _read_splits(files, root, suffix, read, schema)
+
+
 def _read_splits(
     files: DataFrame, root: str, suffix: str, read: Reader, schema: pa.Schema
 ) -> DataFrame:

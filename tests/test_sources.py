@@ -188,7 +188,7 @@ def test_parquet_files_are_read_under_their_own_schema_and_none_is_left_out(spar
         ("_padded.parquet", "parquet", 3, 1),
         ("rowless.PARQUET", "parquet", 0, 0),
         ("empty.csv", "csv", 0, 0),
-        ("_hidden.csv", "csv", None, None),
+        ("_hidden.csv", "csv", 1, 1),
     ]
     assert_same_rows(report, expected)
 
