@@ -62,12 +62,19 @@ def running_totals(
     ``keys`` must not be null, and ``order`` must be unique within a group. Each group is cut
     into ranges; one window runs inside a range and another over the subtotals of the ranges.
     """
+    group = f"PARTITION BY {', '.join(keys)}"
+    if estimated_bytes(rows) <= ONE_RANGE_BYTES:
+        so_far = f"{group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        return rows.selectExpr(
+            *rows.columns,
+            *(f"sum({x}) OVER ({so_far} CURRENT ROW) AS {x}_so_far" for x in amounts),
+            *(f"sum({x}) OVER ({so_far} UNBOUNDED FOLLOWING) AS {x}_overall" for x in amounts),
+        )
     ranges = materialize(
         rows.repartitionByRange(*keys, order)
         .sortWithinPartitions(*keys, order)
         .withColumn("_range", F.shiftright(F.monotonically_increasing_id(), _WINDOW_BITS))
     )
-    group = f"PARTITION BY {', '.join(keys)}"
     earlier_ranges = f"{group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     own_range = f"{group}, _range ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     subtotals = ranges.groupBy(*keys, "_range").agg(

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import ordering
 from orderloom.operators.ordering import number_rows, running_totals
 from orderloom.operators.quantiles import group_quantiles
 from orderloom.operators.sampling import sample_rows
@@ -31,7 +32,9 @@ def test_numbering_nothing(spark):
     assert number_rows(frame(spark, "name string", []), ["name"], "key").collect() == []
 
 
-def test_running_totals_carry_across_ranges(spark):
+@pytest.mark.parametrize("one_range_bytes", [0, ordering.ONE_RANGE_BYTES])
+def test_running_totals_carry_across_ranges(spark, monkeypatch, one_range_bytes):
+    monkeypatch.setattr(ordering, "ONE_RANGE_BYTES", one_range_bytes)
     rows = spark.range(100_000).selectExpr("int(id = 7) AS part", "id", "2 AS amount")
     totals = running_totals(rows, ["part"], "id", ["amount"])
     so_far = "if(part = 1, 2, 2 * (id + int(id < 7)))"
