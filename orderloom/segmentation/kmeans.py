@@ -27,8 +27,8 @@ MAX_PASSES = 300
 BATCH_SIZE = 8192
 BATCH_TOLERANCE = 1e-3
 
-# A restart is given up when this many more passes at its present pace would not make it the best.
-_PATIENCE = 5
+# A restart is waited for if this many more passes at its pace would beat the best by this share.
+_PATIENCE, _WORTH_WAITING = 5, 1e-3
 # The first batches only move the centres away from their seeds; the running means start later.
 _BURN_IN = 5
 _BATCHES_PER_SCAN = 32
@@ -131,11 +131,11 @@ def _best_lloyd(
         found = tally(points, centres)
         means, costs = found.means(centres), found.costs
         settled = ((means - centres) ** 2).sum(axis=(1, 2)) <= tolerance
-        hopeless = costs - _PATIENCE * np.abs(earlier - costs) > costs.min()
-        if (settled | hopeless).all() or passes == max_passes:
+        best, reachable = costs.argmin(), costs - _PATIENCE * np.abs(earlier - costs)
+        rivals = ~settled & (reachable < (1 - _WORTH_WAITING) * costs[best])
+        if (settled[best] and not rivals.any()) or passes == max_passes:
             break
         centres, earlier = np.where(settled[:, None, None], centres, means), costs
-    best = costs.argmin()
     return centres[best], means[best], found.members[best], passes
 
 

@@ -103,11 +103,14 @@ def _race(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
 
 def _add_up(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
     restarts, k, width = centres.shape
-    flat, totals = centres.reshape(-1, width), np.zeros((restarts * k, width + 2))
+    totals = np.zeros((restarts, k, width + 2))
     for batch in filter(len, batches):
         points = coordinates(batch)
-        scores = (flat**2).sum(axis=1) - 2 * (points @ flat.T)
-        is_nearest = scores.reshape(-1, restarts, k).argmin(axis=2)[..., None] == np.arange(k)
+        scores = (centres**2).sum(axis=2, keepdims=True) + (-2 * centres) @ points.T
         terms = np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
-        totals += is_nearest.reshape(len(points), -1).T.astype(float) @ terms
+        lowest, is_free = scores.min(axis=1), True
+        for centre in range(k):
+            joins = (scores[:, centre] == lowest) & is_free
+            totals[:, centre] += joins.astype(float) @ terms
+            is_free = is_free & ~joins
     return totals
