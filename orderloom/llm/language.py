@@ -66,18 +66,23 @@ def identify_pages(
     return identify_languages(texts, ["page_id"], model, rules)
 
 
+def identify_documents(
+    docs: DataFrame, model: LanguageModel, rules: LanguageRules = LanguageRules()
+) -> DataFrame:
+    """``identify_languages`` for documents, with ``lang`` as declared and ``source`` as host."""
+    origin = F.col("lang").alias("declared"), F.col("source").alias("host")
+    texts = docs.select("doc_id", text_hash(), "text", *origin)
+    return identify_languages(texts, ["doc_id", "text_hash"], model, rules)
+
+
 def keep_languages(
     docs: DataFrame, model: LanguageModel, rules: LanguageRules = LanguageRules()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``identify_languages`` accepts.
+    """The rows of ``docs``, unchanged, that ``identify_documents`` accepts.
 
-    ``lang`` is the declared language and ``source`` the host. Rows equal in ``doc_id`` and text
-    go together if one of them is rejected.
+    Rows equal in ``doc_id`` and text go together if one of them is rejected.
     """
-    origin = F.col("lang").alias("declared"), F.col("source").alias("host")
-    texts = docs.select("doc_id", text_hash(), "text", *origin)
-    verdicts = identify_languages(texts, ["doc_id", "text_hash"], model, rules)
-    return without(docs, verdicts.where(~F.col("accepted")))
+    return without(docs, identify_documents(docs, model, rules).where(~F.col("accepted")))
 
 
 @stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import read_corpus
 from orderloom.llm.decontamination import find_overlaps
-from orderloom.llm.language import identify_pages
+from orderloom.llm.language import identify_documents, identify_pages
 from orderloom.llm.language_model import fit_language_model
 from orderloom.llm.mixing import Mixture, allocate_copies
 from orderloom.llm.near_duplicates import near_duplicate_groups
@@ -94,10 +94,18 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify the language of every web page, with a text model learnt from the documents."""
-    model = fit_language_model(read_corpus(spark, data_dir, "documents"))
-    return identify_pages(read_corpus(spark, data_dir, "pages"), model)
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every web page and every document, and say which would be kept.
+
+    The text model is learnt from the documents. A row has either a ``doc_id`` or a ``page_id``.
+    """
+    docs, pages = (read_corpus(spark, data_dir, name) for name in ("documents", "pages"))
+    model = fit_language_model(docs)
+    both = identify_documents(docs, model).unionByName(
+        identify_pages(pages, model), allowMissingColumns=True
+    )
+    verdict = "language", "probability", F.col("accepted").alias("kept")
+    return both.select("doc_id", "page_id", *verdict, "text_language", "declared", "host")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,8 @@ def test_the_filter_keeps_clean_rows_unchanged(spark, model):
 
 def test_the_job_agrees_with_the_addresses_of_the_sample_pages(spark, corpus_dir):
     pages = read_corpus(spark, corpus_dir, "pages")
-    found = queries.page_languages(spark, corpus_dir).join(pages, "page_id").collect()
-    assert len(found) == pages.count()
+    result = queries.language_id(spark, corpus_dir)
+    found = result.join(pages, "page_id").collect()
+    assert len(found) == pages.count() == result.where("doc_id IS NULL").count()
+    assert result.count() == len(found) + read_corpus(spark, corpus_dir, "documents").count()
     assert np.mean([f"/{row.language}/" in row.url for row in found]) >= 0.97
