@@ -170,7 +170,7 @@ def test_models_saved_in_turn_keep_their_own_scalers(spark, store):
     units = {"a/b": 3.0, "c": 1.0}
     scalers = {name: Scaler(dict.fromkeys(FEATURES, (0.0, unit))) for name, unit in units.items()}
     with pytest.raises(MissingSnapshotError):
-        load_models(store)
+        scoring.score_requests(table_of(spark, SCORE_REQUESTS), store)
     for name, scaler in scalers.items():
         save_models(store, scaler, [CentreModel.fitted(name, centres)])
     assert {saved.model.name: saved.scaler for saved in load_models(store)} == scalers
