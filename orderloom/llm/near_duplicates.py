@@ -28,7 +28,7 @@ from orderloom.operators.skew import HotKeys, lookup_join
 from orderloom.workspace import materialize
 
 # One side of a cell holds about this many shingles; a short text counts as `_LEAST_WEIGHT`.
-BLOCK_SHINGLES = 1 << 17
+BLOCK_SHINGLES = 1 << 16
 _LEAST_WEIGHT = 512
 # A shared bucket is two numbers, so this many make a broadcast of under 100 MB.
 MAX_BROADCAST_BUCKETS = 1_000_000
