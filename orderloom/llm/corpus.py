@@ -8,7 +8,8 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import broadcast_if_small
+from orderloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from orderloom.operators.skew import lookup_join
 from orderloom.session import session_settings
 from orderloom.workspace import RowCounter, materialize, stored_result
 
@@ -45,6 +46,13 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(counter.watch(rows)), counter.total
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join a stored table of narrow rows: broadcast if it counts few, else with hot keys salted."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
+    return lookup_join(rows, lookup, key, "inner", [spread_by])
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

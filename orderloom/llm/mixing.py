@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import as_one_column, stored, whole_text
+from orderloom.llm.corpus import as_one_column, join_stored, stored, whole_text
 from orderloom.operators.ordering import number_rows, running_totals
-from orderloom.operators.skew import lookup_join
 from orderloom.workspace import materialize
 
 
@@ -52,7 +51,7 @@ def allocate_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Rows equal in id, source and text tie and are taken together. Other columns are ignored.
     """
     measured = materialize(_measured(docs, mixture, F.col("doc_id")))
-    return _with_copies(measured, _plan(measured, mixture)).select(
+    return _with_copies(measured, materialize(_plan(measured, mixture))).select(
         "doc_id", "source", "size", "source_size", "target", "copies"
     )
 
@@ -105,7 +104,7 @@ def _plan(measured: DataFrame, mixture: Mixture) -> DataFrame:
         )
     )
     ranked = (
-        lookup_join(measured.where("size > 0"), plan, "source_key", "inner", ["draw"])
+        join_stored(measured.where("size > 0"), plan, "source_key", spread_by="draw")
         .where("rest > 0")
         .groupBy("source_key", "rest", _pareto_rank().alias("pareto"))
         .agg(F.sum("size").alias("words"))
@@ -153,5 +152,5 @@ def _pareto_rank() -> Column:
 def _with_copies(measured: DataFrame, plan: DataFrame) -> DataFrame:
     is_drawn = F.coalesce(_pareto_rank() <= F.col("last_rank"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + is_drawn.cast("int")).otherwise(0)
-    joined = lookup_join(measured, plan, "source_key", "inner", ["draw"])
+    joined = join_stored(measured, plan, "source_key", spread_by="draw")
     return joined.withColumn("copies", copies.cast("int"))
