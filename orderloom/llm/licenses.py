@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import objects
-from orderloom.llm.corpus import stored, whole_text
+from orderloom.llm.corpus import join_stored, stored, whole_text
 from orderloom.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from orderloom.operators.skew import lookup_join
 from orderloom.workspace import materialize
@@ -154,7 +154,7 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None) -> Da
 def _inheritance(scanned: DataFrame) -> DataFrame:
     """For each folder, the deepest folder on its path that holds licence files."""
     names = F.sort_array(F.collect_set(F.coalesce("own.license", F.lit(UNRECOGNISED))))
-    declared = (
+    declared = materialize(
         scanned.where("is_license_file")
         .groupBy(F.col("folder").alias("ancestor"))
         .agg(
@@ -168,8 +168,7 @@ def _inheritance(scanned: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps))))
         .withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
     )
-    return materialize(
-        lookup_join(lineage, declared, "ancestor", "inner", ["folder"])
-        .groupBy("folder")
-        .agg(F.max(F.struct("depth", "ancestor", "license", "similarity")).alias("nearest"))
-    )
+    # Every folder lies below the root, so the upper folders are hot keys.
+    covered = join_stored(lineage, declared, "ancestor", spread_by="folder")
+    deepest = F.max(F.struct("depth", "ancestor", "license", "similarity"))
+    return materialize(covered.groupBy("folder").agg(deepest.alias("nearest")))
