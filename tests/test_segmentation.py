@@ -1,10 +1,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.plans import customers_sql
 from orderloom.plans import segmentation as jobs
 from orderloom.segmentation import birch, centre_tables, kmeans, scoring, training
+from orderloom.segmentation.boxes import Boxes
 from orderloom.segmentation.centres import (
     CentreModel,
     UnknownModelError,
@@ -22,7 +24,7 @@ from orderloom.sources.parquet import read_table
 from orderloom.sources.snapshots import MissingSnapshotError
 from orderloom.tables import FEATURES, PROFILES, SCALED_FEATURES, SCORE_REQUESTS
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, table_of
+from tests.support import assert_same_rows, frame, run_sql, table_of
 
 KEY = "profile_id"
 
@@ -165,6 +167,31 @@ def test_many_centres_are_searched_like_few(spark, data_dir, monkeypatch):
         assert np.allclose(found.distance, distances.min(axis=1))
 
 
+def test_ties_across_boxes_and_equal_centres_go_to_the_lowest_id(spark, monkeypatch):
+    chance = np.random.default_rng(4)
+    centres, matrix = np.zeros((120, 12)), np.zeros((200, 12))
+    centres[:80, :2] = chance.integers(0, 8, (80, 2))
+    matrix[:, :2] = chance.integers(-4, 20, (200, 2)) / 2
+    matrix[0] = 1e4
+    schema = ", ".join([f"{KEY} long", *(f"{name} double" for name in SCALED_FEATURES)])
+    points = frame(spark, schema, [(number, *row) for number, row in enumerate(matrix)])
+    monkeypatch.setattr(centre_tables, "BLOCK_ROWS", 8)
+    table = CentreModel.fitted("grid", centres).table(spark)
+    found = by_id(centre_tables.TableModel("grid", table, len(centres)).assign(points))
+    squares = ((matrix[:, None] - centres) ** 2).sum(axis=2)
+    assert list(found.centre_id) == list(squares.argmin(axis=1) + 1)
+
+
+def test_a_search_visits_few_of_many_boxes(spark):
+    sample = np.random.default_rng(5).random((4096, 3))
+    boxes, position = Boxes.around(sample, depth=8), F.col("position")
+    points = frame(spark, "position array<double>", [(row,) for row in sample.tolist()])
+    found = points.select(boxes.home(position), boxes.others_within(position, F.lit(0.02)))
+    homes, others = zip(*found.collect())
+    assert list(np.bincount(homes)[256:]) == [16] * 256
+    assert 0 < np.mean([len(own) for own in others]) < 2
+
+
 def test_models_saved_in_turn_keep_their_own_scalers(spark, store):
     centres = np.array([[0.0] * 12, [1.0] * 12])
     units = {"a/b": 3.0, "c": 1.0}
