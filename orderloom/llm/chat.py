@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.chat_template import ChatTemplate, Turn
-from orderloom.llm.corpus import counted, stored, whole_text
-from orderloom.operators.joins import broadcast_if_small, null_safe_join
+from orderloom.llm.corpus import counted, join_stored, stored, whole_text
+from orderloom.operators.ordering import number_rows
+from orderloom.workspace import materialize
 
 # A conversation with more turns or characters than this is rendered in several parts.
 PART_TURNS = 512
@@ -56,7 +57,7 @@ def format_conversations(
 
     Each result row has the ``formatted`` text, the ``loss_spans`` in code points of what the
     ``trained_roles`` say, ``n_turns`` and ``n_escaped``. A conversation is one row unless it is
-    very long. Then it is spread over tasks by ``section``, a range of turn numbers, and cut
+    very long. Then it is spread over tasks by ``section``, a run of ``part_turns`` turns, and cut
     between turns into ``part`` 0, 1 and so on; each part parses on its own. No text is shortened.
 
     A null text or role is empty, and a role without markers is written out by name. Null turn
@@ -69,12 +70,9 @@ def format_conversations(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    long, n_long = counted(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    section = F.when(F.col("count").isNull(), 0).otherwise(F.floor(F.col("turn") / part_turns))
-    render = partial(_render, template=template, roles=trained_roles, part_turns=part_turns)
+    render = partial(_render, template=template, roles=trained_roles)
     return (
-        null_safe_join(rows, broadcast_if_small(long, n_long), ["conv_id"], "left")
-        .withColumn("section", section)
+        _in_sections(rows, part_turns)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "section", "role", "text")
@@ -100,6 +98,28 @@ def digest_conversations(
     )
 
 
+def _in_sections(turns: DataFrame, size: int) -> DataFrame:
+    """``turns`` with the ``section`` of their conversation; none holds more than ``size`` turns.
+
+    Long conversations are counted off in sorted ranges, so it does not matter whether their turn
+    numbers repeat, leave gaps or are missing.
+    """
+    # Inside a struct, a null id equals itself.
+    rows = turns.withColumn("key", F.struct("conv_id"))
+    long, n_long = counted(rows.groupBy("key").count().where(F.col("count") > size))
+    only_section = F.lit(0).cast("long").alias("section")
+    if not n_long:
+        return turns.select("*", only_section)
+    marked = join_stored(rows, long, "key", spread_by="turn", how="left")
+    # Equal rows may swap places freely; their partition lets the ranges part them.
+    crowded = marked.where("count IS NOT NULL").withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(crowded, [*turns.columns, "origin"], "place")
+    starts = materialize(numbered.groupBy("key").agg(F.min("place").alias("start")))
+    section = F.expr(f"(place - start) div {size}").alias("section")
+    cut = join_stored(numbered, starts, "key", spread_by="place").select(*turns.columns, section)
+    return marked.where("count IS NULL").select(*turns.columns, only_section).union(cut)
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
 
@@ -115,10 +135,10 @@ def _in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _parts(turns: Iterable[Turn], part_turns: int) -> Iterator[list[Turn]]:
+def _parts(turns: Iterable[Turn]) -> Iterator[list[Turn]]:
     part, chars = [], 0
     for turn in turns:
-        if len(part) == part_turns or chars >= PART_CHARS:
+        if chars >= PART_CHARS:
             yield part
             part, chars = [], 0
         part.append(turn)
@@ -127,11 +147,11 @@ def _parts(turns: Iterable[Turn], part_turns: int) -> Iterator[list[Turn]]:
 
 
 def _render(
-    batches: Iterator[pa.RecordBatch], template: ChatTemplate, roles: Sequence[str], part_turns: int
+    batches: Iterator[pa.RecordBatch], template: ChatTemplate, roles: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     def examples() -> Iterator[dict]:
         for (conv_id, section), rows in groupby(_records(batches), lambda row: row[:2]):
-            for part, turns in enumerate(_parts((Turn(*row[2:]) for row in rows), part_turns)):
+            for part, turns in enumerate(_parts(Turn(*row[2:]) for row in rows)):
                 formatted, spans, n_escaped = template.render_checked(turns)
                 trained = [span for span, turn in zip(spans, turns) if turn.role in roles]
                 values = conv_id, section, part, formatted, trained, len(turns), n_escaped

@@ -46,11 +46,13 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(counter.watch(rows)), counter.total
 
 
-def join_stored(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join a stored table of narrow rows: broadcast if it counts few, else with hot keys salted."""
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key)
-    return lookup_join(rows, lookup, key, "inner", [spread_by])
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup, key, how, [spread_by])
 
 
 def whole_text() -> Column:

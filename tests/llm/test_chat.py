@@ -71,7 +71,19 @@ def test_awkward_and_very_long_conversations_survive(spark):
         digest(None, ("", ""), ("tool", ""), ("assistant", "")),
     ]
     assert_same_rows(digest_conversations(formatted).drop("formatted_chars"), expected)
-    assert formatted.where("conv_id = 1").selectExpr("count(*)", "max(n_turns)").first() == (8, 8)
+    assert formatted.where("conv_id = 1").selectExpr("count(*)", "max(n_turns)").first() == (7, 8)
+
+
+def test_long_conversations_are_cut_evenly_whatever_their_turn_numbers(spark):
+    said = [("assistant", f"answer {number:02}") for number in range(40)]
+    rows = [(None, 0, "user", "the same")] * 40
+    rows += [(1, None, *turn) for turn in said[::-1]]
+    rows += [(2, 10**9 * number - 5, *turn) for number, turn in enumerate(said)]
+    formatted = format_conversations(conversations(spark, rows), part_turns=8)
+    expected = [digest(None, *[("user", "the same")] * 40), digest(1, *said), digest(2, *said)]
+    assert_same_rows(digest_conversations(formatted).drop("formatted_chars"), expected)
+    sections = [(conv_id, section, 8) for conv_id in (None, 1, 2) for section in range(5)]
+    assert_same_rows(formatted.select("conv_id", "section", "n_turns"), sections)
 
 
 def test_no_turns_give_no_rows(spark):
