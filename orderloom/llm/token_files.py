@@ -64,8 +64,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1)
-    definition = spark.sparkContext.broadcast(tokenizer.to_str())
-    tokenize = partial(_tokenize, definition=definition, end_id=end_id, id_type=id_type)
+    shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+    tokenize = partial(_tokenize, shared=shared, end_id=end_id, id_type=id_type)
     with session_settings(spark, STEP_SETTINGS), temporary_steps(spark):
         tokenized = materialize(_in_order(docs).mapInArrow(tokenize, _TOKENIZED))
         rank_of = np.zeros(n_ids, np.uint32)
@@ -107,15 +107,25 @@ def _in_order(docs: DataFrame) -> DataFrame:
     return ranges.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
 
 
+def _worker_encoder(shared: Broadcast) -> TextEncoder:
+    """A worker keeps its copy of a broadcast between tasks, and with it the words it has encoded.
+
+    They only save time: a new worker gives the same ids.
+    """
+    if "encoder" not in shared.value:
+        # A task has one core; the library's own threads would only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, id_type: np.dtype
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core; the library's own threads would only cost memory.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    shard, encoder, start = TaskContext.get().partitionId(), None, 0
+    shard, start = TaskContext.get().partitionId(), 0
     for batch in arrays.combined(batches, _ENCODED_AT_ONCE):
-        encoder, row = encoder or TextEncoder(definition.value), 0
-        for ids, counts in encoder.encode(batch["text"]):
+        row = 0
+        for ids, counts in _worker_encoder(shared).encode(batch["text"]):
             ended = np.insert(ids.astype(id_type), np.cumsum(counts), end_id)
             offsets = arrays.offsets_of(counts + 1)
             yield pa.record_batch(

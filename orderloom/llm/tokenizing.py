@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from orderloom.llm import batches as arrays
 
-# A task forgets the words that it has encoded once there are this many.
+# Once it has encoded this many words, an encoder forgets the half that it has needed least.
 MAX_REMEMBERED_WORDS = 450_000
 
 _BLOCK_BYTES = 1 << 20
@@ -36,7 +36,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_string()), np.empty(0, np.uint32)
+        self._counts, self._uses = np.empty((2, 0), np.int64)
         vocabulary = self._tokenizer.get_vocab()
         ending = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -54,9 +55,13 @@ class TextEncoder:
             return self._encode_by_word(blocks)
         return map(self._encode_each, blocks)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+    def _forget_rare_words(self) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: MAX_REMEMBERED_WORDS // 2])
+        counts = self._counts[kept]
+        self._ids = self._ids[arrays.ranges(arrays.offsets_of(self._counts)[kept], counts)]
+        # Halving lets the words of earlier texts give way to those of later ones.
+        self._uses = self._uses[kept] // 2
+        self._words, self._counts = self._words.take(kept), counts
 
     def _encode_each(self, texts: pa.Array) -> Encoded:
         rows = [
@@ -85,18 +90,23 @@ class TextEncoder:
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Where the ids of each word are remembered, after encoding the new ones."""
         if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = encoded.dictionary[known:]
+            self._forget_rare_words()
+        known, encoded = len(self._words), words.dictionary_encode()
+        places = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        met, entries = np.flatnonzero(places >= 0), np.full(len(encoded.dictionary), -1)
+        entries[places[met]] = met
+        self._uses[met] += 1
+
+        unseen = np.flatnonzero(entries < 0)
+        new = encoded.dictionary.take(unseen)
         is_plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
         plain, others = new.filter(is_plain), new.filter(~is_plain)
         parts = [(self._ids, self._counts), *self._encode_plain(plain), self._encode_each(others)]
         self._ids, self._counts = (np.concatenate(column) for column in zip(*parts))
         self._words = pa.concat_arrays([self._words, plain, others])
-        entries = np.arange(len(self._words))
-        entries[known + np.argsort(~is_plain, kind="stable")] = entries[known:].copy()
-        return entries[encoded.indices.to_numpy()[known:]]
+        self._uses = np.append(self._uses, np.ones(len(new), np.int64))
+        entries[unseen[np.argsort(~is_plain, kind="stable")]] = np.arange(known, len(self._words))
+        return entries[encoded.indices.to_numpy()]
 
     def _encode_plain(self, words: pa.Array) -> Iterator[Encoded]:
         """Encode many words as one text, and cut after each token that ends a word."""

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from orderloom.llm import queries
+from orderloom.llm import queries, tokenizing
 from orderloom.llm.token_codec import decode_numbers, encode_numbers
 from orderloom.llm.token_files import read_token_files, write_token_files
 from orderloom.llm.tokenizing import TextEncoder
@@ -72,6 +72,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts)
     assert encoded_texts(encoder, texts) == expected
 
 
+def test_forgetting_rare_words_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
+    forgetful = TextEncoder(tokenizer.to_str())
+    for seed in range(12):
+        texts = [f"{prose(0, 10)}, {prose(seed % 5, 40)}!", "", prose(seed, 30).title()]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoded_texts(forgetful, texts) == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     other = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     encoder, text = TextEncoder(other.to_str()), "Two  spaces,\nand a line"
