@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.key_filter import KeyFilter, key_hash
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -31,6 +33,9 @@ def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     """The rows of a large ``table`` whose key occurs in a stored ``batch``.
 
     The batch is counted. While it is small its keys are broadcast, and the table is not shuffled.
+    Otherwise only the rows that pass a filter of its keys are.
     """
-    wanted = broadcast_if_small(batch.select(*keys), batch.count())
-    return null_safe_join(table, wanted, keys, "left_semi")
+    wanted, count = batch.select(*keys), batch.count()
+    if count > MAX_BROADCAST_ROWS:
+        table, _ = KeyFilter(wanted.select(key_hash(keys)), count).split(table, keys)
+    return null_safe_join(table, broadcast_if_small(wanted, count), keys, "left_semi")

@@ -15,7 +15,7 @@ from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import LONG, MONEY_TOTAL, TEXT, schema_of
 from orderloom.warehouse.schema import CUBES, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE, STAR
-from orderloom.workspace import in_parallel, small_table
+from orderloom.workspace import DENSE, in_parallel, small_table
 
 _DECLARED = {table.name: table for table in (*STAR, *CUBES)}
 _AMOUNTS = {
@@ -61,7 +61,7 @@ class Warehouse:
         self._store = self._open(generation)
 
     def _open(self, generation: str) -> SnapshotStore:
-        store = SnapshotStore(self.spark, f"{self.location}/{generation}")
+        store = SnapshotStore(self.spark, f"{self.location}/{generation}", DENSE)
         for table in STAR:
             declaration = f"{store.root}/{table.name}/_schema.json"
             if not store.files.exists(declaration):
