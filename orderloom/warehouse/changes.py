@@ -22,7 +22,7 @@ from orderloom.warehouse.feed import merge_feed
 from orderloom.warehouse.load import add_members
 from orderloom.warehouse.schema import DIM_CUSTOMER, DIM_DATE, DIM_ORDER_INFO, FACT_SALES
 from orderloom.warehouse.store import Warehouse
-from orderloom.workspace import in_parallel, materialize, temporary_steps
+from orderloom.workspace import DENSE, in_parallel, materialize, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,8 @@ def apply_feed(messages: DataFrame, lake: Lake, warehouse: Warehouse, *prunings:
     """
     with temporary_steps(warehouse.spark):
         merged = merge_feed(messages, lake.raw, FED_ORDERS).drop("outcome")
-        named = materialize(messages.select(clean_text("order_id").alias("order_id")).distinct())
+        named = messages.select(clean_text("order_id").alias("order_id"))
+        named = materialize(named.distinct(), DENSE)
         orders, payments, stored = (
             rows_matching(rows, named, ["order_id"])
             for rows in (
@@ -48,7 +49,7 @@ def apply_feed(messages: DataFrame, lake: Lake, warehouse: Warehouse, *prunings:
                 warehouse.read(FACT_SALES.name),
             )
         )
-        outlines = materialize(star.with_payments(star.order_outlines(orders), payments))
+        outlines = materialize(star.with_payments(star.order_outlines(orders), payments), DENSE)
         additions = {
             "dates": partial(add_members, star.date_dimension(outlines), warehouse, DIM_DATE),
             "order info": lambda: add_members(
@@ -57,9 +58,9 @@ def apply_feed(messages: DataFrame, lake: Lake, warehouse: Warehouse, *prunings:
         }
         in_parallel(warehouse.spark, additions)
 
-        stored = materialize(stored)
-        wanted = materialize(_rebuilt_facts(stored, outlines, warehouse))
-        changed = materialize(_differing_orders(stored, wanted))
+        stored = materialize(stored, DENSE)
+        wanted = materialize(_rebuilt_facts(stored, outlines, warehouse), DENSE)
+        changed = materialize(_differing_orders(stored, wanted), DENSE)
         if count := changed.count():
             warehouse.replace_orders(rows_matching(wanted, changed, ["order_id"]))
     log.info("Corrected the facts of %d orders", count)

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.text import clean_text
 from orderloom.functions.times import FEED_TIME
+from orderloom.operators.key_filter import KeyFilter, key_hash
+from orderloom.operators.reshape import union_all
 from orderloom.operators.staging import conform, write_staged
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import ORDER_FEED, ORDERS, Table
-from orderloom.workspace import in_parallel
+from orderloom.workspace import in_parallel, is_broadcastable
 
 log = logging.getLogger(__name__)
 
@@ -67,18 +69,23 @@ def merge_feed(feed: DataFrame, store: SnapshotStore, table: str = ORDERS.name)
     """
     stamp = new_stamp()
     row = F.struct(*ORDERS.columns)
-    stored = store.read_latest(table, ORDERS.schema).select("order_id", row.alias("old"))
+    stored, parts = store.read_latest(table, ORDERS.schema), []
     winners = parse_messages(newest_messages(feed)).select("order_id", row.alias("new"))
     outcome = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new") | F.equal_null("old", "new"), "unchanged")
         .otherwise("updated")
     )
-    merged = (
-        stored.join(winners, "order_id", "full")
+    if not is_broadcastable(stored):
+        named = feed.select(clean_text("order_id").alias("order_id")).select(key_hash(ORDERS.key))
+        stored, unnamed = KeyFilter(named, feed.count()).split(stored, ORDERS.key)
+        parts.append(unnamed.withColumn("outcome", F.lit("unchanged")))
+    parts.append(
+        stored.select("order_id", row.alias("old"))
+        .join(winners, "order_id", "full")
         .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
         .select("row.*", "outcome")
     )
-    tables = {table: merged, QUARANTINE: feed.where(F.isnull(clean_text("order_id")))}
+    tables = {table: union_all(parts), QUARANTINE: feed.where(F.isnull(clean_text("order_id")))}
     writes = {name: partial(store.write, name, rows, stamp) for name, rows in tables.items()}
     return in_parallel(store.spark, writes)[table]

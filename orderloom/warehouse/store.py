@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import total_money
+from orderloom.operators.key_filter import KeyFilter, key_hash
 from orderloom.operators.reshape import union_all
 from orderloom.operators.skew import lookup_join
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.snapshots import SnapshotStore, new_stamp
 from orderloom.tables import LONG, MONEY_TOTAL, TEXT, schema_of
 from orderloom.warehouse.schema import CUBES, FACT_SALES, LOGISTICS_CUBE, SALES_CUBE, STAR
-from orderloom.workspace import DENSE, in_parallel, small_table
+from orderloom.workspace import DENSE, in_parallel, is_broadcastable, small_table
 
 _DECLARED = {table.name: table for table in (*STAR, *CUBES)}
 _AMOUNTS = {
@@ -95,12 +96,14 @@ class Warehouse:
         snapshot = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         corrections = self._store.read_paths(paths, FACT_SALES.schema).withColumn("run", snapshot)
         newest = corrections.groupBy("order_id").agg(F.max("run").alias("corrected"))
-        facts = loaded.withColumn("run", snapshot).union(corrections)
-        return (
-            lookup_join(facts, newest, "order_id", "left", spread_by=FACT_SALES.key)
-            .where("corrected IS NULL OR run >= corrected")
-            .select(*FACT_SALES.columns)
-        )
+        loaded, parts = loaded.withColumn("run", snapshot), []
+        if not is_broadcastable(newest):
+            corrected = KeyFilter(corrections.select(key_hash(["order_id"])), corrections.count())
+            loaded, *parts = corrected.split(loaded, ["order_id"])
+        facts = loaded.union(corrections)
+        dated = lookup_join(facts, newest, "order_id", "left", spread_by=FACT_SALES.key)
+        parts.append(dated.where("corrected IS NULL OR run >= corrected"))
+        return union_all(part.select(*FACT_SALES.columns) for part in parts)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Append to a star table or replace a cube, and return the written rows as stored."""
