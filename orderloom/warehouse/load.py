@@ -11,7 +11,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.bits import word_and_bit
@@ -180,16 +180,30 @@ def _load_facts(incoming: Frames, warehouse: Warehouse, renumbered: Sequence[Dim
     hot = HotKeys(facts, *(dimension.surrogate for dimension in renumbered))
     for dimension in renumbered:
         key = dimension.surrogate
-        swaps = _stored_keys(incoming[dimension.name], warehouse.read(dimension.name), dimension)
+        moved = _moved_keys(incoming[dimension.name], warehouse.read(dimension.name), dimension)
+        if (moved := _stored_if_any(moved)) is None:
+            continue
         facts = (
-            hot.join(facts, swaps, key, "left", spread_by=FACT_SALES.key)
-            .where(F.isnull(key) | F.isnotnull("stored_key"))
-            .drop(key)
-            .withColumnRenamed("stored_key", key)
+            hot.join(facts, moved.withColumn("moved", F.lit(True)), key, "left", FACT_SALES.key)
+            .where(F.isnull("moved") | F.isnotnull("stored_key"))
+            .withColumn(key, F.coalesce("stored_key", key))
+            .drop("moved", "stored_key")
         )
     warehouse.write(FACT_SALES.name, facts)
 
 
+def _moved_keys(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The keys whose facts cannot be stored as they are, with each ``stored_key`` that they get.
+
+    After a restart there are few or none, so the facts need no shuffle.
+    """
+    key = dimension.surrogate
+    swaps = members.select(key).join(_stored_keys(members, stored, dimension), key, "left")
+    targets = F.count("*").over(Window.partitionBy(key))
+    stays = F.equal_null(key, "stored_key") & (targets == 1)
+    return swaps.withColumn("stays", stays).where("NOT stays").drop("stays")
+
+
 def _stored_keys(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The keys of a run's ``members``, each with the ``stored_key`` of the same member.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import calendar_parts
+from orderloom.operators.packed import pack
 from orderloom.operators.skew import HotKeys
 from orderloom.tables import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, SELLERS, Frames
 from orderloom.warehouse import star
@@ -35,12 +36,16 @@ def stored_sales(stored: Frames, attributes: Sequence[str], late_only: bool = Fa
         for dimension in DIMENSIONS
         if (wanted := _among(attributes, dimension.columns))
     }
-    hot = HotKeys(facts, *(key for key in lookups if not is_broadcastable(lookups[key])))
+    large = {key: pack(rows, key) for key, rows in lookups.items() if not is_broadcastable(rows)}
+    hot = HotKeys(facts, *(key for key, packed in large.items() if not packed))
     if late_only:
         late_kinds = stored[DIM_ORDER_INFO.name].where("is_late_delivery")
         facts = facts.join(late_kinds, DIM_ORDER_INFO.surrogate, "left_semi")
     for key, members in lookups.items():
-        facts = hot.join(facts, members, key, "left", spread_by=FACT_SALES.key)
+        if packed := large.get(key):
+            facts = packed.describe(facts)
+        else:
+            facts = hot.join(facts, members, key, "left", spread_by=FACT_SALES.key)
     return facts
 
 
