@@ -41,7 +41,7 @@ from orderloom.warehouse.schema import (
     FACT_SALES,
     Dimension,
 )
-from orderloom.workspace import in_parallel, materialize
+from orderloom.workspace import DENSE, in_parallel, materialize
 
 _ORDER_ATTRIBUTES = ("order_status", "full_date", "is_late_delivery")
 
@@ -99,7 +99,7 @@ def product_members(products: DataFrame) -> DataFrame:
 
 def _numbered(members: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct members, keyed 1 to n in the order of all their columns."""
-    return number_for_writing(members.distinct(), members.columns, dimension.surrogate)
+    return number_for_writing(members, members.columns, dimension.surrogate)
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def transform(staged: Frames, store: SnapshotStore, stamp: str | None = None) ->
 
     def write_order_dimensions() -> DataFrame:
         outlines = order_outlines(staged[ORDERS.name])
-        outlines = materialize(with_payments(outlines, staged[PAYMENTS.name]))
+        outlines = materialize(with_payments(outlines, staged[PAYMENTS.name]), DENSE)
         derived = {
             "order info": partial(write, DIM_ORDER_INFO, order_info_dimension, outlines),
             "dates": partial(write, DIM_DATE, date_dimension, outlines),
